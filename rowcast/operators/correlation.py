@@ -1,0 +1,140 @@
+"""Pearson correlations. Each operator finds all of its correlations in one scan."""
+
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.frames import local_frame, none_if_nan
+from rowcast.functions.aggregates import correlation, within_one_sql
+from rowcast.functions.values import finite_or, finite_sql, literal
+from rowcast.operators.encoding import Features
+from rowcast.operators.moments import NumericTotals, cell_sums, roll_up
+from rowcast.storage import checkpointed
+
+
+def correlations(
+    rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Correlate pairs of columns per group, reading null, NaN and infinite values as 0.
+
+    ``DataFrame.corr`` treats null the same way. The result has the ``by`` columns, ``column_a``,
+    ``column_b``, ``n_rows`` and ``correlation``, which is null if either column is constant.
+    Works on streams too.
+    """
+    names = dict.fromkeys(name for pair in pairs for name in pair)
+    distinct = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
+    wanted = literal(
+        [{"a": a, "b": b, "slot": distinct.index(tuple(sorted((a, b))))} for a, b in pairs],
+        "array<struct<a: string, b: string, slot: int>>",
+    )
+    return (
+        rows.select(*by, *[finite_or(name, 0).alias(name) for name in names])
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.array(*[correlation(a, b) for a, b in distinct]).alias("values"),
+        )
+        .withColumn("pair", F.explode(wanted))
+        .selectExpr(
+            *by, "pair.a AS column_a", "pair.b AS column_b", "n_rows", "values[pair.slot] AS correlation"
+        )
+    )
+
+
+def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Correlate every ordered pair of columns over the rows where both are finite.
+
+    Rows are summed per pattern of gaps, which takes one product per pair where separate
+    correlations would take ten running values. Each pair then adds up the patterns that have both
+    of its columns. The result has ``column_a``, ``column_b``, ``n_rows`` and ``correlation``.
+    """
+    size = len(columns)
+    totals = _pair_totals(rows, columns, None)
+    alone = [totals[index, index] for index in range(size)]
+    if any(column.is_far_from_zero for column in alone):
+        totals = _pair_totals(rows, columns, np.array([column.mean[0] for column in alone]))
+    results = {
+        pair: (sums.n, none_if_nan(sums.moments().correlation[0, int(pair[0] != pair[1])]))
+        for pair, sums in totals.items()
+    }
+    return local_frame(
+        rows.sparkSession,
+        [
+            (columns[a], columns[b], *results[min(a, b), max(a, b)])
+            for a in range(size)
+            for b in range(size)
+        ],
+        "column_a string, column_b string, n_rows bigint, correlation double",
+    )
+
+
+def _pair_totals(
+    rows: DataFrame, columns: Sequence[str], origin: np.ndarray | None
+) -> dict[tuple[int, int], NumericTotals]:
+    slots = {
+        pair: slot
+        for slot, pair in enumerate(combinations_with_replacement(range(len(columns)), 2))
+    }
+    pairs = literal(
+        [{"a": a, "b": b, "aa": slots[a, a], "ab": slots[a, b], "bb": slots[b, b]} for a, b in slots],
+        "array<struct<a: int, b: int, aa: int, ab: int, bb: int>>",
+    )
+    filled = rows.select(
+        F.expr(f"array({', '.join(map(finite_sql, columns))}) AS _is_finite"),
+        *[finite_or(name, 0).alias(name) for name in columns],
+    )
+    summed = (
+        cell_sums(filled, columns, part=F.col("_is_finite"), origin=origin)
+        .select("*", F.inline(pairs))
+        .filter("part[a] AND part[b]")
+        .groupBy("ab")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("array(sum(sums[a]), sum(sums[b])) AS sums"),
+            F.expr("array(min(lows[a]), min(lows[b])) AS lows"),
+            F.expr("array(max(highs[a]), max(highs[b])) AS highs"),
+            F.expr("array(sum(products[aa]), sum(products[ab]), sum(products[bb])) AS products"),
+        )
+        .toArrow()
+    )
+    found = summed["ab"].to_numpy()
+    return {pair: NumericTotals.of(summed.filter(found == slot), 2) for pair, slot in slots.items()}
+
+
+def term_correlations(rows: DataFrame, features: Features, labels: Mapping[str, str]) -> DataFrame:
+    """Correlate every numeric feature, and an indicator for every category value, with labels.
+
+    ``labels`` maps result columns to label columns. An indicator's correlation follows from its
+    value's row count and label sum, so the categories may have any number of values.
+    """
+    numeric, categorical = [*features.numeric, *labels.values()], features.categorical
+    cells = cell_sums(rows, numeric, categorical)
+    sums = checkpointed(roll_up(cells, len(numeric), len(categorical), order=1))
+    moments = NumericTotals.of(sums.filter("n_values = 0").toArrow(), len(numeric)).moments()
+    first_label = len(features.numeric)
+
+    numeric_terms = local_frame(
+        rows.sparkSession,
+        [
+            (name, *map(none_if_nan, values[first_label:]))
+            for name, values in zip(features.numeric, moments.correlation)
+        ],
+        "term string, " + ", ".join(f"{name} double" for name in labels),
+    )
+    if not categorical:
+        return numeric_terms
+
+    def with_indicator(label: int) -> str:
+        excess = f"(sums[{label}] / n_rows - {moments.mean[label]}D)"
+        odds = f"try_divide(n_rows, {moments.n} - n_rows)"
+        return within_one_sql(f"try_divide({excess} * sqrt({odds}), {moments.deviation[label]}D)")
+
+    names = [F.concat(F.lit(f"{name}="), f"c{index}") for index, name in enumerate(categorical)]
+    indicator_terms = sums.filter("n_values = 1").select(
+        F.coalesce(*names).alias("term"),
+        *[F.expr(with_indicator(i)).alias(name) for i, name in enumerate(labels, first_label)],
+    )
+    return numeric_terms.unionByName(indicator_terms)

@@ -1,0 +1,148 @@
+"""Feature vectors: numeric columns first, then one 0/1 indicator per category value."""
+
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Self
+
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.frames import local_frame, union_all
+from rowcast.functions.values import quoted
+from rowcast.operators.dictionaries import Dictionary
+
+
+@dataclass(frozen=True)
+class Features:
+    """The columns that a model reads, in order.
+
+    With ``omit_rarest``, each category's last value has no indicator, so that the indicators do
+    not add up to the intercept. Null and unknown values never set an indicator.
+    """
+
+    numeric: tuple[str, ...]
+    categorical: tuple[str, ...] = ()
+    omit_rarest: bool = True
+
+    def n_indicators(self, n_values: int) -> int:
+        """How many indicators a category with ``n_values`` values has."""
+        return max(n_values - 1, 0) if self.omit_rarest else n_values
+
+
+@dataclass(frozen=True)
+class Block:
+    """The run of positions that one category's indicators take in the vector."""
+
+    column: str
+    offset: int
+    width: int
+
+    @property
+    def code(self) -> str:
+        """The name of the working column that holds the category's code."""
+        return f"_code_{self.column}"
+
+    @property
+    def position_sql(self) -> str:
+        """SQL for the position of a row's indicator, which is null if the row sets none."""
+        code = quoted(self.code)
+        return f"if({code} < {self.width}, {code} + {self.offset}, NULL)"
+
+
+@dataclass(frozen=True, eq=False)
+class Encoding:
+    """Features together with the dictionary that fixes every indicator's position."""
+
+    features: Features
+    dictionary: Dictionary
+
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Features) -> Self:
+        return cls(features, Dictionary.learn(rows, features.categorical))
+
+    @property
+    def blocks(self) -> list[Block]:
+        columns = self.features.categorical
+        widths = [self.features.n_indicators(self.dictionary.sizes[name]) for name in columns]
+        offsets = accumulate(widths, initial=len(self.features.numeric))
+        return list(map(Block, columns, offsets, widths))
+
+    @property
+    def size(self) -> int:
+        return len(self.features.numeric) + sum(block.width for block in self.blocks)
+
+    def terms(self) -> DataFrame:
+        """The ``position`` and ``term`` name of every feature; indicators read 'country=US'."""
+        spark = self.dictionary.table.sparkSession
+        numeric = local_frame(spark, enumerate(self.features.numeric), "position int, term string")
+        indicators = [
+            self.dictionary.entries(block.column)
+            .filter(f"category_code < {block.width}")
+            .selectExpr(
+                f"category_code + {block.offset} AS position",
+                "concat(column_name, '=', category) AS term",
+            )
+            for block in self.blocks
+        ]
+        return union_all([numeric, *indicators])
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the working column ``Block.code`` of every category."""
+        for block in self.blocks:
+            rows = self.dictionary.encode(rows, block.column, block.code)
+        return rows
+
+    def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the vector as plain columns that any tool can read.
+
+        ``positions`` lists the non-zero features out of ``vector_size``, and ``feature_values``
+        holds their values. ``n_unseen`` counts the row's categories that the dictionary lacks.
+        """
+        numeric = [quoted(name) for name in self.features.numeric]
+        positions = [f"if({name} != 0, {index}, NULL)" for index, name in enumerate(numeric)]
+        values = [f"nullif(double({name}), 0)" for name in numeric]
+        unseen = ["0"]
+        for block in self.blocks:
+            positions.append(block.position_sql)
+            values.append(f"if({block.position_sql} IS NULL, NULL, 1D)")
+            unseen.append(f"int(isnotnull({quoted(block.column)}) AND isnull({quoted(block.code)}))")
+        return self.with_codes(rows).selectExpr(
+            *map(quoted, rows.columns),
+            f"{self.size} AS vector_size",
+            f"array_compact(array({', '.join(positions)})) AS positions",
+            f"array_compact(array({', '.join(values)})) AS feature_values",
+            f"{' + '.join(unseen)} AS n_unseen",
+        )
+
+    def with_dense_vector(
+        self, rows: DataFrame, output: str = "features", indicators_first: bool = False
+    ) -> DataFrame:
+        """Add the vector as an ``array<double>``."""
+        numeric = [f"double({quoted(name)})" for name in self.features.numeric]
+        indicators = [
+            f"double({quoted(block.code)} <=> {code})"
+            for block in self.blocks
+            for code in range(block.width)
+        ]
+        elements = indicators + numeric if indicators_first else numeric + indicators
+        return self.with_codes(rows).selectExpr(
+            *map(quoted, rows.columns), f"array({', '.join(elements)}) AS {quoted(output)}"
+        )
+
+    def with_ml_vector(self, rows: DataFrame, output: str = "features") -> DataFrame:
+        """Add the vector in the form that MLlib estimators take."""
+        coded = self.with_codes(rows)
+        inputs = list(self.features.numeric)
+        for block in self.blocks:
+            if block.width == 0:
+                continue
+            # Rows that set no indicator take one extra code, which the encoder drops.
+            slot = F.least(quoted(block.code), F.lit(block.width)).cast("double")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": block.width + 1}}
+            coded = coded.withColumn(block.code, slot).withMetadata(block.code, nominal)
+            encoder = OneHotEncoder(inputCol=block.code, outputCol=f"{block.code}_indicators")
+            coded = encoder.fit(coded).transform(coded)
+            inputs.append(encoder.getOutputCol())
+        assembled = VectorAssembler(inputCols=inputs, outputCol=output).transform(coded)
+        return assembled.select(*map(quoted, rows.columns), output)

@@ -1,0 +1,67 @@
+"""One least-squares model per group, for any number and size of groups."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.functions.values import all_finite, quoted
+from rowcast.functions.vectors import from_matrix, to_matrix
+from rowcast.operators.penalties import COLLINEARITY_TOLERANCE
+
+
+def regression_per_group(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], label: str, min_rows: int = 1
+) -> DataFrame:
+    """Fit ``label`` on numeric ``features`` within each group, on rows where all are finite.
+
+    A group is reduced to its means and covariances by partial aggregation, so a huge group is never
+    gathered in one task. The result has the ``by`` columns, ``n_rows``, ``intercept``, one
+    ``coef_<feature>`` each, ``r2`` and ``rmse``. The model's columns are null if the group has
+    fewer than ``min_rows`` rows, a constant label or no unique solution.
+    """
+    columns = [quoted(name) for name in (*features, label)]
+    covariances = [f"covar_pop({min(a, b)}, {max(a, b)})" for a in columns for b in columns]
+    conditions = [f"count(*) >= {min_rows}", *[f"min({name}) < max({name})" for name in columns]]
+    groups = (
+        rows.filter(all_finite(*features, label))
+        .groupBy(*by)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"{' AND '.join(conditions)} AS is_eligible"),
+            F.expr(f"array({', '.join(f'avg({name})' for name in columns)}) AS means"),
+            F.expr(f"array({', '.join(covariances)}) AS covariances"),
+        )
+    )
+    fit = F.arrow_udf(_solve_groups, "array<double>")("is_eligible", "means", "covariances")
+    results = ["intercept", *[f"coef_{name}" for name in features], "r2", "rmse"]
+    return groups.withColumn("fit", fit).selectExpr(
+        *by,
+        "n_rows",
+        *[f"nanvl(fit[{index}], NULL) AS {quoted(name)}" for index, name in enumerate(results)],
+    )
+
+
+def _solve_groups(is_eligible: pa.Array, means: pa.Array, covariances: pa.Array) -> pa.Array:
+    """Per group: the intercept, the coefficients, R squared and RMSE; all NaN without a model."""
+    mean = to_matrix(means)
+    size = mean.shape[1]
+    eligible = is_eligible.to_numpy(zero_copy_only=False)
+    covariance = to_matrix(covariances).reshape(-1, size, size)
+    covariance = np.where(eligible[:, None, None], covariance, np.eye(size))
+    deviation = np.sqrt(np.einsum("gii->gi", covariance))
+    correlation = covariance / (deviation[:, :, None] * deviation[:, None, :])
+    among_features, with_label = correlation[:, :-1, :-1], correlation[:, :-1, -1]
+
+    spectrum = np.linalg.eigvalsh(among_features)
+    unique = eligible & (spectrum[:, 0] > COLLINEARITY_TOLERANCE * spectrum[:, -1])
+    scaled = np.full(with_label.shape, np.nan)
+    scaled[unique] = np.linalg.solve(among_features[unique], with_label[unique, :, None])[..., 0]
+
+    coefficients = scaled * deviation[:, -1:] / deviation[:, :-1]
+    intercept = mean[:, -1] - (coefficients * mean[:, :-1]).sum(axis=1)
+    r2 = np.minimum((scaled * with_label).sum(axis=1), 1)
+    rmse = deviation[:, -1] * np.sqrt(1 - r2)
+    return from_matrix(np.column_stack([intercept, coefficients, r2, rmse]))

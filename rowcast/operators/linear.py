@@ -1,0 +1,209 @@
+"""Least squares with ridge, lasso or elastic-net penalties.
+
+A fit minimises the same objective as MLlib's ``LinearRegression``::
+
+    MSE / 2 + lasso * sum(|s * w|) + ridge * sum((s * w)^2) / (2 * t)
+
+where ``w`` are the coefficients, and ``s`` and ``t`` the population deviations of the features and
+the label. MLlib scans the rows for every fit and again for every score. Here one scan serves a
+whole grid, cross-validation or backtest. Models too wide for that are handed to MLlib.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Hashable, Sequence
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.frames import cached
+from rowcast.operators.encoding import Encoding, Features
+from rowcast.operators.linear_model import LinearModel
+from rowcast.operators.metrics import RegressionScores, regression_metrics
+from rowcast.operators.moments import Moments, Summary
+from rowcast.operators.penalties import NO_PENALTY, Penalty, minimise_quadratic
+from rowcast.operators.splits import PartedRows, Parts
+
+ITERATIVE_SOLVER = {"maxIter": 1_000, "tol": 1e-10}
+
+
+class Solution(NamedTuple):
+    """The fitted part of a ``LinearModel``."""
+
+    intercept: float | None
+    coefficients: np.ndarray
+    objective: float | None
+    n_rows: int
+
+
+def solve(moments: Moments, penalty: Penalty = NO_PENALTY) -> Solution:
+    """Regress the last variable on the others. Constant features get the coefficient 0."""
+    coefficients = np.zeros(len(moments.mean) - 1)
+    if moments.n == 0:
+        return Solution(None, coefficients, None, 0)
+    used = np.flatnonzero(moments.varies[:-1])
+    label_deviation = moments.deviation[-1]
+    objective = label_deviation**2 / 2
+    if label_deviation > 0 and used.size:
+        scale = moments.deviation[used]
+        ridge = np.eye(used.size) * penalty.ridge / label_deviation
+        curvature = moments.correlation[np.ix_(used, used)] + ridge
+        slope = moments.covariance[used, -1] / scale
+        lasso = np.full(used.size, penalty.lasso)
+        scaled = minimise_quadratic(curvature, slope, lasso)
+        coefficients[used] = scaled / scale
+        objective += scaled @ curvature @ scaled / 2 - slope @ scaled + lasso @ np.abs(scaled)
+    intercept = moments.mean[-1] - coefficients @ moments.mean[:-1]
+    return Solution(float(intercept), coefficients, max(float(objective), 0.0), moments.n)
+
+
+def score(moments: Moments, fit: Solution | LinearModel) -> RegressionScores:
+    """Score a fit on the rows that ``moments`` describe, without visiting them again."""
+    if moments.n == 0 or fit.intercept is None:
+        return RegressionScores(moments.n)
+    mean_prediction = float(fit.intercept + fit.coefficients @ moments.mean[:-1])
+    error_weights = np.append(fit.coefficients, -1.0)
+    error_variance = max(error_weights @ moments.covariance @ error_weights, 0.0)
+    mse = float(error_variance + (mean_prediction - moments.mean[-1]) ** 2)
+    r2 = float(1 - mse / moments.covariance[-1, -1]) if moments.varies[-1] else None
+    return RegressionScores(moments.n, r2, math.sqrt(mse), mean_prediction)
+
+
+class LinearProblem(ABC):
+    """Labelled rows, divided into parts, on any of which models can be fitted and scored."""
+
+    @property
+    @abstractmethod
+    def parts(self) -> list[Hashable]:
+        """The parts that have rows."""
+
+    @abstractmethod
+    def fit_each(
+        self, penalties: Sequence[Penalty], parts: Parts = None, without: Sequence[str] = ()
+    ) -> list[LinearModel]:
+        """Fit one model per penalty on ``parts``. Numeric features in ``without`` get 0."""
+
+    @abstractmethod
+    def evaluate_each(
+        self, models: Sequence[LinearModel], parts: Parts = None
+    ) -> list[RegressionScores]:
+        """Score models of this problem on ``parts``."""
+
+    def fit(
+        self, penalty: Penalty = NO_PENALTY, parts: Parts = None, without: Sequence[str] = ()
+    ) -> LinearModel:
+        return self.fit_each([penalty], parts, without)[0]
+
+    def evaluate(self, model: LinearModel, parts: Parts = None) -> RegressionScores:
+        return self.evaluate_each([model], parts)[0]
+
+
+def linear_problem(
+    rows: DataFrame,
+    features: Features,
+    label: str = "label",
+    part: Column | None = None,
+    shared_dictionary: bool = False,
+) -> LinearProblem:
+    """Prepare rows with a finite label and finite numeric features for regression.
+
+    ``part`` divides the rows into a few parts. Every fit learns its category dictionary from the
+    parts that it trains on, or from all rows if ``shared_dictionary`` is set.
+    """
+    summary = Summary.scan(rows, features, label, part)
+    if summary is None:
+        return _WideProblem(PartedRows(rows, part), features, label, shared_dictionary)
+    return SummarisedProblem(summary, shared_dictionary)
+
+
+class SummarisedProblem(LinearProblem):
+    """Fits and scores from collected sums, without further Spark jobs."""
+
+    def __init__(self, summary: Summary, shared_dictionary: bool = False):
+        self._summary = summary
+        self._shared_dictionary = shared_dictionary
+        self._encodings: dict[frozenset | None, Encoding] = {}
+
+    @property
+    def parts(self) -> list[Hashable]:
+        return self._summary.parts
+
+    def fit_each(
+        self, penalties: Sequence[Penalty], parts: Parts = None, without: Sequence[str] = ()
+    ) -> list[LinearModel]:
+        encoded_on = None if self._shared_dictionary or parts is None else frozenset(parts)
+        if encoded_on not in self._encodings:
+            self._encodings[encoded_on] = self._summary.encoding(encoded_on)
+        encoding = self._encodings[encoded_on]
+        unused = [encoding.features.numeric.index(name) for name in without]
+        moments = self._summary.moments(parts, encoded_on).held_constant(unused)
+        return [LinearModel(encoding, penalty, *solve(moments, penalty)) for penalty in penalties]
+
+    def evaluate_each(
+        self, models: Sequence[LinearModel], parts: Parts = None
+    ) -> list[RegressionScores]:
+        in_use = {model.encoding for model in models}
+        moments = {
+            encoding: self._summary.moments(parts, encoded_on)
+            for encoded_on, encoding in self._encodings.items()
+            if encoding in in_use
+        }
+        return [score(moments[model.encoding], model) for model in models]
+
+
+class _WideProblem(LinearProblem):
+    """Fits with MLlib's iterative solver on sparse vectors, and scores by scanning the rows."""
+
+    def __init__(self, rows: PartedRows, features: Features, label: str, shared_dictionary: bool):
+        self._rows = rows
+        self._features = features
+        self._label = label
+        self._shared = Encoding.learn(rows.within(None), features) if shared_dictionary else None
+
+    @cached_property
+    def parts(self) -> list[Hashable]:
+        return self._rows.parts()
+
+    def fit_each(
+        self, penalties: Sequence[Penalty], parts: Parts = None, without: Sequence[str] = ()
+    ) -> list[LinearModel]:
+        rows = self._rows.within(parts).withColumns(dict.fromkeys(without, F.lit(0)))
+        encoding = self._shared or Encoding.learn(rows, self._features)
+        label = F.col(self._label).cast("double").alias("label")
+        with cached(encoding.with_ml_vector(rows).select("features", label)) as examples:
+            n, mean, variance = examples.selectExpr(
+                "count(*)", "avg(label)", "if(min(label) < max(label), var_samp(label), 0)"
+            ).first()
+            if not variance:
+                flat = Solution(mean, np.zeros(encoding.size), 0.0 if n else None, n)
+                return [LinearModel(encoding, penalty, *flat) for penalty in penalties]
+            return [
+                LinearModel(encoding, penalty, *_solve_iteratively(examples, penalty, n, variance))
+                for penalty in penalties
+            ]
+
+    def evaluate_each(
+        self, models: Sequence[LinearModel], parts: Parts = None
+    ) -> list[RegressionScores]:
+        rows = self._rows.within(parts)
+        n_rows = rows.count()
+        results = [
+            regression_metrics(model.transform(rows), label=self._label).first() for model in models
+        ]
+        return [RegressionScores(n_rows, row.r2, row.rmse, row.mean_prediction) for row in results]
+
+
+def _solve_iteratively(examples: DataFrame, penalty: Penalty, n: int, variance: float) -> Solution:
+    # This solver scales by sample deviations, and reports its objective in label variances.
+    fitted = LinearRegression(
+        regParam=penalty.reg_param * math.sqrt((n - 1) / n),
+        elasticNetParam=penalty.elastic_net,
+        solver="l-bfgs",
+        **ITERATIVE_SOLVER,
+    ).fit(examples)
+    objective = fitted.summary.objectiveHistory[-1] * variance
+    return Solution(fitted.intercept, fitted.coefficients.toArray(), objective, n)

@@ -1,0 +1,120 @@
+"""A fitted linear or logistic model: scoring with built-in expressions, saving and loading."""
+
+from dataclasses import dataclass
+from typing import ClassVar, Self
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowcast.frames import local_frame
+from rowcast.functions.values import all_finite, flag, quoted
+from rowcast.functions.vectors import vector_literal
+from rowcast.operators import dictionaries
+from rowcast.operators.dictionaries import Dictionary
+from rowcast.operators.encoding import Encoding, Features
+from rowcast.operators.penalties import Penalty
+
+_SAVED_SCHEMA = (
+    "kind string, numeric array<string>, categorical array<string>, omit_rarest boolean, "
+    "reg_param double, elastic_net double, intercept double, coefficients array<double>, "
+    "objective double, n_rows bigint"
+)
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """An intercept and one coefficient per encoded feature, in the features' own units.
+
+    ``objective`` is the minimised loss, penalty included, over ``n_rows`` training rows. A model
+    fitted on no rows has neither an objective nor an intercept, and predicts null.
+    """
+
+    PARAMETERS_SCHEMA: ClassVar[str] = (
+        "reg_param double, elastic_net double, intercept double, coefficients array<double>"
+    )
+
+    encoding: Encoding
+    penalty: Penalty
+    intercept: float | None
+    coefficients: np.ndarray
+    objective: float | None
+    n_rows: int
+
+    @property
+    def parameters(self) -> tuple:
+        """The values of the columns in ``PARAMETERS_SCHEMA``."""
+        return self.penalty.reg_param, self.penalty.elastic_net, self.intercept, self.coefficients
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, which is null where a numeric feature is missing or not finite."""
+        return self._with_margin(rows, "prediction")
+
+    def coefficient_table(self) -> DataFrame:
+        """One ``term`` and ``estimate`` for the intercept and for each feature."""
+        terms = self.encoding.terms()
+        intercept = local_frame(
+            terms.sparkSession, [("intercept", self.intercept)], "term string, estimate double"
+        )
+        estimate = F.get(vector_literal(self.coefficients), "position")
+        return intercept.unionByName(terms.select("term", estimate.alias("estimate")))
+
+    def save(self, path: str) -> None:
+        """Write the model and its dictionary as two Parquet tables under a new ``path``."""
+        features, codes = self.encoding.features, self.encoding.dictionary.table
+        record = (
+            type(self).__name__,
+            features.numeric,
+            features.categorical,
+            features.omit_rarest,
+            *self.parameters,
+            self.objective,
+            self.n_rows,
+        )
+        codes.write.parquet(f"{path}/dictionary")
+        local_frame(codes.sparkSession, [record], _SAVED_SCHEMA).write.parquet(f"{path}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that ``save`` wrote."""
+        (saved,) = spark.read.schema(_SAVED_SCHEMA).parquet(f"{path}/model").collect()
+        if saved.kind != cls.__name__:
+            raise ValueError(f"{path} holds a {saved.kind}, not a {cls.__name__}")
+        features = Features(tuple(saved.numeric), tuple(saved.categorical), saved.omit_rarest)
+        codes = spark.read.schema(dictionaries.SCHEMA).parquet(f"{path}/dictionary")
+        return cls(
+            Encoding(features, Dictionary.from_table(codes, features.categorical)),
+            Penalty(saved.reg_param, saved.elastic_net),
+            saved.intercept,
+            np.array(saved.coefficients),
+            saved.objective,
+            saved.n_rows,
+        )
+
+    def _with_margin(self, rows: DataFrame, output: str) -> DataFrame:
+        numeric = self.encoding.features.numeric
+        products = [
+            f"{weight!r}D * {quoted(name)}"
+            for name, weight in zip(numeric, self.coefficients.tolist())
+        ]
+        margin = F.lit(self.intercept) + F.expr(" + ".join(products) or "0D")
+        weights = vector_literal(self.coefficients)
+        for block in self.encoding.blocks:
+            margin += F.coalesce(weights[F.expr(block.position_sql)], F.lit(0.0))
+        kept = [quoted(name) for name in rows.columns if name != output]
+        return self.encoding.with_codes(rows).select(
+            *kept, F.when(all_finite(*numeric), margin).alias(output)
+        )
+
+
+class LogisticModel(LinearModel):
+    """A linear model of the log-odds that the label is 1."""
+
+    def transform(self, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """Add ``probability``, and ``prediction``, which is 1 above the threshold and else 0."""
+        probability = F.col("probability")
+        return (
+            self._with_margin(rows, "probability")
+            .withColumn("probability", F.expr("1 / (1 + exp(-probability))"))
+            .withColumn("prediction", F.when(probability.isNotNull(), flag(probability > threshold)))
+        )

@@ -1,0 +1,290 @@
+"""Binary logistic regression with ridge, lasso or elastic-net penalties.
+
+A fit minimises the same objective as MLlib's ``LogisticRegression``::
+
+    mean log-loss + lasso * sum(|s * w|) + ridge * sum((s * w)^2) / 2
+
+where ``w`` are the coefficients and ``s`` the sample deviations of the features. MLlib makes dozens
+of passes for each penalty. Here equal examples are merged first, and then every pass takes one
+proximal Newton step (Lee, Sun and Saunders, 2014) for all penalties at once, so that a whole grid
+costs about six passes. Models too wide for a Hessian per task are handed to MLlib.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.frames import cached
+from rowcast.functions.values import quoted
+from rowcast.operators.encoding import Encoding, Features
+from rowcast.operators.linear import ITERATIVE_SOLVER, Solution
+from rowcast.operators.linear_model import LogisticModel
+from rowcast.operators.metrics import Confusion
+from rowcast.operators.moments import Moments, Summary
+from rowcast.operators.passes import Passes, passes_over
+from rowcast.operators.penalties import NO_PENALTY, Penalty, minimise_quadratic
+from rowcast.operators.splits import PartedRows, Parts, is_among
+
+MAX_NEWTON_TERMS = 400
+MAX_PASSES = 100
+# A fit is done once its next step promises less than this decrease of the objective.
+MIN_DECREASE = 1e-8
+# Log-odds at which a probability is 0 or 1 to double precision; used if only one label occurs.
+CERTAIN_LOG_ODDS = 40.0
+
+
+class LogisticProblem(ABC):
+    """Rows with a 0/1 label, divided into parts, on which models can be fitted and scored."""
+
+    @abstractmethod
+    def fit_each(self, penalties: Sequence[Penalty], parts: Parts = None) -> list[LogisticModel]:
+        """Fit one model per penalty on ``parts``."""
+
+    @abstractmethod
+    def evaluate_each(
+        self, models: Sequence[LogisticModel], parts: Parts = None
+    ) -> list[Confusion]:
+        """Count the hits and misses on ``parts`` of this problem's models, at threshold 0.5."""
+
+    def fit(self, penalty: Penalty = NO_PENALTY, parts: Parts = None) -> LogisticModel:
+        return self.fit_each([penalty], parts)[0]
+
+    def evaluate(self, model: LogisticModel, parts: Parts = None) -> Confusion:
+        return self.evaluate_each([model], parts)[0]
+
+
+@contextmanager
+def logistic_problem(
+    rows: DataFrame, features: Features, label: str = "label", part: Column | None = None
+) -> Iterator[LogisticProblem]:
+    """Prepare rows with a 0/1 label and finite numeric features, caching them for the block.
+
+    ``part`` divides the rows into a few parts. The category dictionary is learnt from all rows.
+    """
+    parted = PartedRows(rows, part)
+    summary = Summary.scan(rows, features, label, part)
+    encoding = summary.encoding() if summary else Encoding.learn(rows, features)
+    if summary is None or encoding.size > MAX_NEWTON_TERMS:
+        yield _WideProblem(parted, encoding, label)
+        return
+    with passes_over(_distinct_examples(parted, encoding, label)) as examples:
+        yield _NewtonProblem(examples, encoding, summary)
+
+
+def _distinct_examples(parted: PartedRows, encoding: Encoding, label: str) -> DataFrame:
+    """Count the rows and the positives per part and feature vector."""
+    numeric = encoding.features.numeric
+    values = [f"double({quoted(name)}) AS value_{i}" for i, name in enumerate(numeric)]
+    positions = [
+        f"coalesce({block.position_sql}, -1) AS position_{i}"
+        for i, block in enumerate(encoding.blocks)
+    ]
+    examples = (
+        encoding.with_codes(parted.rows)
+        .withColumn("_part", parted.part)
+        .selectExpr(f"{quoted(label)} AS label", "_part AS part", *values, *positions)
+    )
+    return examples.groupBy(examples.columns[1:]).agg(
+        F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_positive")
+    )
+
+
+class _Examples:
+    """A batch of distinct examples as sparse vectors, in which slot 0 is the intercept's."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        slots, values = [np.zeros(batch.num_rows, dtype=int)], [np.ones(batch.num_rows)]
+        for name in batch.schema.names:
+            if name.startswith("value_"):
+                slots.append(np.full(batch.num_rows, len(slots)))
+                values.append(batch[name].to_numpy())
+            elif name.startswith("position_"):
+                slots.append(batch[name].to_numpy() + 1)
+                values.append(slots[-1] > 0)
+        self.slots, self.values = np.column_stack(slots), np.column_stack(values)
+        self.n_rows = batch["n_rows"].to_numpy().astype(float)
+        self.n_positive = batch["n_positive"].to_numpy().astype(float)
+
+    def log_odds(self, weights: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", weights[self.slots], self.values)
+
+
+def _loss_derivatives(candidates: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Per row of weights: the summed log-loss, then its gradient, then its flattened Hessian."""
+    examples, size = _Examples(batch), candidates.shape[1]
+    first, second = np.triu_indices(examples.slots.shape[1])
+    pair_slots = (examples.slots.take(first, 1) * size + examples.slots.take(second, 1)).ravel()
+    pair_values = examples.values.take(first, 1) * examples.values.take(second, 1)
+    results = []
+    for weights in candidates:
+        log_odds = examples.log_odds(weights)
+        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+        probability = np.exp(log_odds - softplus)
+        loss = examples.n_rows @ softplus - examples.n_positive @ log_odds
+        residual = (examples.n_rows * probability - examples.n_positive)[:, None]
+        gradient = np.bincount(examples.slots.ravel(), (examples.values * residual).ravel(), size)
+        variance = (examples.n_rows * probability * (1 - probability))[:, None]
+        upper = np.bincount(pair_slots, (pair_values * variance).ravel(), size**2)
+        hessian = upper.reshape(size, size) + np.triu(upper.reshape(size, size), 1).T
+        results.append(np.concatenate([[loss], gradient, hessian.ravel()]))
+    return np.array(results)
+
+
+def _confusion_cells(candidates: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    examples = _Examples(batch)
+    outcomes = np.column_stack([examples.n_positive, examples.n_rows - examples.n_positive])
+    flagged = np.array([examples.log_odds(weights) > 0 for weights in candidates])
+    return np.hstack([flagged @ outcomes, ~flagged @ outcomes])
+
+
+class _NewtonSearch:
+    """One penalty's way to its minimum, in the coordinates of standardised features."""
+
+    def __init__(self, moments: Moments, penalty: Penalty, start: LogisticModel | None):
+        used = np.flatnonzero(moments.varies[:-1])
+        mean = moments.mean[used]
+        scale = moments.deviation[used] * math.sqrt(moments.n / (moments.n - 1))
+        self._to_weights = np.zeros((len(moments.mean), 1 + used.size))
+        self._to_weights[0] = np.append(1, -mean / scale)
+        self._to_weights[1 + used, 1 + np.arange(used.size)] = 1 / scale
+        is_penalised = np.arange(1 + used.size) > 0
+        self._lasso, self._ridge = penalty.lasso * is_penalised, penalty.ridge * is_penalised
+        self._point = self._accepted = np.zeros(1 + used.size)
+        self._objective, self.is_done = math.inf, False
+        self._n_rows = moments.n
+        if start is None:
+            self._leave_base_rate(moments)
+        else:
+            intercept = start.intercept + start.coefficients @ moments.mean[:-1]
+            self._point = np.append(intercept, start.coefficients[used] * scale)
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The intercept and the coefficients at the current point, in the features' own units."""
+        return self._to_weights @ self._point
+
+    @property
+    def solution(self) -> Solution:
+        return Solution(float(self.weights[0]), self.weights[1:], self._objective, self._n_rows)
+
+    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Take a step, given the mean log-loss and its derivatives at ``weights``."""
+        point = self._point
+        objective = loss + self._penalty_at(point)
+        if objective > self._objective:
+            self._point = (self._accepted + point) / 2
+            return
+        gradient = self._to_weights.T @ gradient
+        hessian = self._to_weights.T @ hessian @ self._to_weights
+        curvature, slope = hessian + np.diag(self._ridge), hessian @ point - gradient
+        self._accepted, self._point = point, minimise_quadratic(curvature, slope, self._lasso, point)
+        step = self._point - point
+        expected = loss + gradient @ step + step @ hessian @ step / 2 + self._penalty_at(self._point)
+        self.is_done = objective - expected < MIN_DECREASE
+        self._objective = float(expected if self.is_done else objective)
+
+    def _penalty_at(self, point: np.ndarray) -> float:
+        return self._lasso @ np.abs(point) + self._ridge @ point**2 / 2
+
+    def _leave_base_rate(self, moments: Moments) -> None:
+        """Take the first step without a pass: at the base rate, moments give all derivatives."""
+        rate, mean = moments.mean[-1], np.append(1, moments.mean[:-1])
+        self._point[0] = math.log(rate / (1 - rate))
+        entropy = -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
+        mean_products = np.pad(moments.covariance[:-1, :-1], (1, 0)) + np.outer(mean, mean)
+        gradient = np.append(0, -moments.covariance[:-1, -1])
+        self.advance(entropy, gradient, rate * (1 - rate) * mean_products)
+
+
+def _single_label_solution(n_rows: int, label: float | None, size: int) -> Solution:
+    """The fit of rows that all have the same label."""
+    if n_rows == 0:
+        return Solution(None, np.zeros(size), None, 0)
+    return Solution(math.copysign(CERTAIN_LOG_ODDS, label - 0.5), np.zeros(size), 0.0, n_rows)
+
+
+class _NewtonProblem(LogisticProblem):
+    def __init__(self, examples: Passes, encoding: Encoding, summary: Summary):
+        self._examples = examples
+        self._encoding = encoding
+        self._summary = summary
+        self._warm_starts: dict[Penalty, LogisticModel] = {}
+
+    def fit_each(self, penalties: Sequence[Penalty], parts: Parts = None) -> list[LogisticModel]:
+        moments, size = self._summary.moments(parts), 1 + self._encoding.size
+        if not moments.varies[-1]:
+            flat = _single_label_solution(moments.n, moments.mean[-1], size - 1)
+            return [LogisticModel(self._encoding, penalty, *flat) for penalty in penalties]
+
+        examples = self._examples.where(is_among(F.col("part"), parts))
+        searches = [_NewtonSearch(moments, each, self._warm_starts.get(each)) for each in penalties]
+        n_passes = 0
+        while unfinished := [search for search in searches if not search.is_done]:
+            if (n_passes := n_passes + 1) > MAX_PASSES:
+                raise ArithmeticError(f"the logistic fit did not converge in {MAX_PASSES} passes")
+            candidates = np.array([search.weights for search in unfinished])
+            shape = (len(candidates), 1 + size + size**2)
+            means = examples.total(partial(_loss_derivatives, candidates), shape) / moments.n
+            for search, row in zip(unfinished, means):
+                search.advance(row[0], row[1 : 1 + size], row[1 + size :].reshape(size, size))
+
+        models = [
+            LogisticModel(self._encoding, penalty, *search.solution)
+            for penalty, search in zip(penalties, searches)
+        ]
+        # An unpenalised fit can run off to huge weights, which would be a poor start elsewhere.
+        self._warm_starts.update({fit.penalty: fit for fit in models if fit.penalty.reg_param > 0})
+        return models
+
+    def evaluate_each(
+        self, models: Sequence[LogisticModel], parts: Parts = None
+    ) -> list[Confusion]:
+        candidates = np.array([np.append(fit.intercept or 0.0, fit.coefficients) for fit in models])
+        examples = self._examples.where(is_among(F.col("part"), parts))
+        cells = examples.total(partial(_confusion_cells, candidates), (len(models), 4))
+        return [Confusion(*row) for row in cells.astype(int).tolist()]
+
+
+class _WideProblem(LogisticProblem):
+    """Fits with MLlib on sparse vectors, and scores by scanning the rows."""
+
+    def __init__(self, rows: PartedRows, encoding: Encoding, label: str):
+        self._rows = rows
+        self._encoding = encoding
+        self._label = label
+
+    def fit_each(self, penalties: Sequence[Penalty], parts: Parts = None) -> list[LogisticModel]:
+        vectors = self._encoding.with_ml_vector(self._rows.within(parts))
+        with cached(vectors.select("features", F.col(self._label).alias("label"))) as examples:
+            n, rate = examples.selectExpr("count(*)", "avg(label)").first()
+            if rate in (None, 0, 1):
+                solutions = [_single_label_solution(n, rate, self._encoding.size)] * len(penalties)
+            else:
+                solutions = [_solve_iteratively(examples, penalty, n) for penalty in penalties]
+        return [
+            LogisticModel(self._encoding, penalty, *solution)
+            for penalty, solution in zip(penalties, solutions)
+        ]
+
+    def evaluate_each(
+        self, models: Sequence[LogisticModel], parts: Parts = None
+    ) -> list[Confusion]:
+        rows = self._rows.within(parts)
+        scored = [model.transform(rows).fillna({"prediction": 0}) for model in models]
+        return [Confusion.of(table, self._label) for table in scored]
+
+
+def _solve_iteratively(examples: DataFrame, penalty: Penalty, n_rows: int) -> Solution:
+    fitted = LogisticRegression(
+        regParam=penalty.reg_param, elasticNetParam=penalty.elastic_net, **ITERATIVE_SOLVER
+    ).fit(examples)
+    objective = fitted.summary.objectiveHistory[-1]
+    return Solution(fitted.intercept, fitted.coefficients.toArray(), objective, n_rows)

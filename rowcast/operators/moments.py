@@ -1,0 +1,305 @@
+"""Means and covariances of numeric columns and category indicators, from a single scan.
+
+Least squares needs nothing else from the rows, and sums can be added up. One scan that keeps them
+per part (split, fold or month) therefore serves every fit and every score on any union of parts.
+
+Indicators are never built. The scan sums the numeric columns per cell, which is one combination of
+category values. Cells then roll up to totals, single values and pairs of values, whose number
+depends on the model's width and not on the rows.
+"""
+
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass
+from itertools import combinations, combinations_with_replacement
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowcast.frames import collect_within
+from rowcast.functions.values import quoted
+from rowcast.functions.vectors import to_matrix
+from rowcast.operators.dictionaries import Dictionary, in_code_order
+from rowcast.operators.encoding import Encoding, Features
+from rowcast.operators.splits import Parts
+
+MAX_SUMMARY_ROWS = 1_000_000
+MAX_DENSE_TERMS = 2_048
+# A variance computed from sums loses as many digits as its ratio to the squared mean has.
+MAX_CANCELLATION = 1e5
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The row count, means and population covariance of some variables.
+
+    A constant variable has exactly 0 in its row and column of ``covariance``.
+    """
+
+    n: int
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def from_sums(
+        cls, n: int, sums: np.ndarray, products: np.ndarray, varies: np.ndarray, origin: np.ndarray
+    ) -> Self:
+        """Build moments from the sums and summed products of ``variables - origin``."""
+        mean = sums.astype(np.longdouble) / max(n, 1)
+        covariance = products.astype(np.longdouble) / max(n, 1) - np.outer(mean, mean)
+        varies = varies & (np.diag(covariance) > 0)
+        covariance = np.where(np.outer(varies, varies), covariance, 0)
+        return cls(n, (mean + origin).astype(float), covariance.astype(float))
+
+    @property
+    def deviation(self) -> np.ndarray:
+        return np.sqrt(np.diag(self.covariance))
+
+    @property
+    def varies(self) -> np.ndarray:
+        return np.diag(self.covariance) > 0
+
+    @property
+    def correlation(self) -> np.ndarray:
+        """Pearson's correlations, with NaN for constant variables."""
+        deviation = np.where(self.varies, self.deviation, np.nan)
+        matrix = np.clip(self.covariance / np.outer(deviation, deviation), -1, 1)
+        np.fill_diagonal(matrix, np.where(self.varies, 1, np.nan))
+        return matrix
+
+    def held_constant(self, variables: Sequence[int]) -> Self:
+        """The moments with some variables fixed at their means, so that no fit can use them."""
+        is_free = ~np.isin(np.arange(len(self.mean)), variables)
+        return type(self)(self.n, self.mean, self.covariance * np.outer(is_free, is_free))
+
+    def select(self, variables: Sequence[int]) -> Self:
+        """The moments of some of the variables, in the given order."""
+        chosen = list(variables)
+        return type(self)(self.n, self.mean[chosen], self.covariance[np.ix_(chosen, chosen)])
+
+
+def cell_sums(
+    rows: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str] = (),
+    part: Column | None = None,
+    origin: np.ndarray | None = None,
+) -> DataFrame:
+    """Aggregate ``numeric - origin`` per part and cell. Works on streams too.
+
+    The result has ``part``, the categories ``c0, c1, ...``, ``n_rows``, and the arrays ``sums``,
+    ``lows``, ``highs`` and ``products``. The last holds the upper triangle, row by row.
+    """
+    shifts = [0.0] * len(numeric) if origin is None else origin.tolist()
+    xs = [f"x{index}" for index in range(len(numeric))]
+    cs = [f"c{index}" for index in range(len(categorical))]
+    projected = rows.withColumn("_part", F.lit(0) if part is None else part).selectExpr(
+        "_part AS part",
+        *[f"{quoted(name)} AS {c}" for name, c in zip(categorical, cs)],
+        *[f"{quoted(name)} - {shift!r}D AS {x}" for name, shift, x in zip(numeric, shifts, xs)],
+    )
+    return projected.groupBy("part", *cs).agg(
+        F.expr("count(*) AS n_rows"),
+        _each("sum", xs, "sums"),
+        _each("min", xs, "lows"),
+        _each("max", xs, "highs"),
+        _each("sum", [f"{a} * {b}" for a, b in combinations_with_replacement(xs, 2)], "products"),
+    )
+
+
+def _each(aggregate: str, values: Sequence[str], name: str) -> Column:
+    return F.expr(f"array({', '.join(f'{aggregate}({value})' for value in values)}) AS {name}")
+
+
+def roll_up(cells: DataFrame, n_numeric: int, n_categorical: int, order: int = 2) -> DataFrame:
+    """Add up cells per part and per combination of at most ``order`` non-null category values.
+
+    ``n_values`` tells how many categories a row names; its other categories are null.
+    """
+    cs = [f"c{index}" for index in range(n_categorical)]
+    if not cs:
+        return cells.withColumn("n_values", F.lit(0))
+
+    def elements(name: str, size: int = n_numeric) -> list[str]:
+        return [f"{name}[{index}]" for index in range(size)]
+
+    sets = [["part", *names] for size in range(order + 1) for names in combinations(cs, size)]
+    return (
+        cells.groupingSets(sets, "part", *cs)
+        .agg(
+            F.expr(f"{n_categorical} - bit_count(grouping_id()) AS n_values"),
+            F.expr("sum(n_rows) AS n_rows"),
+            _each("sum", elements("sums"), "sums"),
+            _each("min", elements("lows"), "lows"),
+            _each("max", elements("highs"), "highs"),
+            _each("sum", elements("products", n_numeric * (n_numeric + 1) // 2), "products"),
+        )
+        .filter("n_values = " + " + ".join(f"int({c} IS NOT NULL)" for c in cs))
+        .selectExpr(
+            "part",
+            *[f"string({c}) AS {c}" for c in cs],
+            "n_values",
+            "n_rows",
+            "if(n_values <= 1, sums, NULL) AS sums",
+            *[f"if(n_values = 0, {name}, NULL) AS {name}" for name in ("lows", "highs", "products")],
+        )
+    )
+
+
+class Summary:
+    """The collected sums of a table, from which the moments of any of its parts follow."""
+
+    def __init__(self, spark: SparkSession, sums: pa.Table, features: Features, origin: np.ndarray):
+        self.features = features
+        self._spark = spark
+        self._sums = sums
+        self._origin = origin
+        self._columns = {name: f"c{index}" for index, name in enumerate(features.categorical)}
+
+    @classmethod
+    def scan(
+        cls, rows: DataFrame, features: Features, label: str, part: Column | None = None
+    ) -> Self | None:
+        """Summarise rows whose numeric features and label are finite.
+
+        Returns None if the categories have too many values for a dense covariance matrix. A second
+        scan is made only if a column lies so far from 0 that its variance would lose precision.
+        """
+        numeric = [*features.numeric, label]
+        summary = cls.from_cells(cell_sums(rows, numeric, features.categorical, part), features)
+        origin = summary._better_origin() if summary else None
+        if origin is None:
+            return summary
+        cells = cell_sums(rows, numeric, features.categorical, part, origin)
+        return cls.from_cells(cells, features, origin)
+
+    @classmethod
+    def from_cells(
+        cls, cells: DataFrame, features: Features, origin: np.ndarray | None = None
+    ) -> Self | None:
+        """Collect the ``cell_sums`` of the numeric features and a label, if they are few enough."""
+        n_numeric = len(features.numeric) + 1
+        rolled_up = roll_up(cells, n_numeric, len(features.categorical))
+        sums = collect_within(rolled_up, MAX_SUMMARY_ROWS)
+        if sums is None:
+            return None
+        origin = np.zeros(n_numeric) if origin is None else origin
+        summary = cls(cells.sparkSession, sums, features, origin)
+        n_values = sum(map(len, summary._counts(None).values()))
+        return summary if n_values <= MAX_DENSE_TERMS else None
+
+    @property
+    def parts(self) -> list[Hashable]:
+        """The parts that have rows."""
+        return self._sums["part"].unique().to_pylist()
+
+    def encoding(self, parts: Parts = None) -> Encoding:
+        """The encoding whose dictionary is learnt from ``parts``."""
+        return Encoding(self.features, Dictionary.from_counts(self._spark, self._counts(parts)))
+
+    def moments(self, parts: Parts = None, encoded_on: Parts = None) -> Moments:
+        """The moments over ``parts`` of the features of ``encoding(encoded_on)``, then the label."""
+        indicated = {
+            name: in_code_order(counts)[: self.features.n_indicators(len(counts))]
+            for name, counts in self._counts(encoded_on).items()
+        }
+        n_numeric = len(self.features.numeric)
+        size = n_numeric + sum(map(len, indicated.values())) + 1
+        numeric = np.array([*range(n_numeric), size - 1])
+        sums, products = np.zeros(size), np.zeros((size, size))
+
+        singles, (position,) = self._indicator_rows(parts, indicated, 1)
+        np.add.at(sums, position, singles["n_rows"].to_numpy())
+        if singles.num_rows:
+            np.add.at(products, np.ix_(position, numeric), to_matrix(singles["sums"]))
+        pairs, (first, second) = self._indicator_rows(parts, indicated, 2)
+        np.add.at(products, (first, second), pairs["n_rows"].to_numpy())
+        products = products + products.T + np.diag(sums)
+
+        totals = NumericTotals.of(self._rows(parts, 0), len(numeric))
+        varies, origin = (sums > 0) & (sums < totals.n), np.zeros(size)
+        sums[numeric], varies[numeric], origin[numeric] = totals.sums, totals.varies, self._origin
+        products[np.ix_(numeric, numeric)] = totals.products
+        return Moments.from_sums(totals.n, sums, products, varies, origin)
+
+    def _better_origin(self) -> np.ndarray | None:
+        totals = NumericTotals.of(self._rows(None, 0), len(self._origin))
+        return self._origin + totals.mean if totals.is_far_from_zero else None
+
+    def _rows(self, parts: Parts, n_values: int) -> pa.Table:
+        wanted = pc.equal(self._sums["n_values"], n_values)
+        if parts is not None:
+            column = self._sums["part"]
+            wanted = pc.and_(wanted, pc.is_in(column, pa.array(list(parts), column.type)))
+        return self._sums.filter(wanted)
+
+    def _counts(self, parts: Parts) -> dict[str, dict[str, int]]:
+        singles = self._rows(parts, 1)
+        counts = {}
+        for name, column in self._columns.items():
+            counted = singles.group_by(column).aggregate([("n_rows", "sum")]).drop_null()
+            counts[name] = dict(zip(counted[column].to_pylist(), counted["n_rows_sum"].to_pylist()))
+        return counts
+
+    def _indicator_rows(
+        self, parts: Parts, indicated: dict[str, list[str]], n_values: int
+    ) -> tuple[pa.Table, np.ndarray]:
+        """The rows that name ``n_values`` values with an indicator, and those values' positions."""
+        rows = self._rows(parts, n_values)
+        positions = np.empty((rows.num_rows, len(indicated)))
+        offset = len(self.features.numeric)
+        for index, (name, values) in enumerate(indicated.items()):
+            column = rows[self._columns[name]]
+            codes = pc.index_in(column, pa.array(values, column.type))
+            positions[:, index] = codes.to_numpy() + offset
+            offset += len(values)
+        known = ~np.isnan(positions)
+        complete = known.sum(axis=1) == n_values
+        found = positions[complete][known[complete]].astype(int).reshape(-1, n_values)
+        return rows.filter(complete), found.T
+
+
+@dataclass(frozen=True)
+class NumericTotals:
+    """The sums of the numeric columns over several rows of ``cell_sums``."""
+
+    n: int
+    sums: np.ndarray
+    products: np.ndarray
+    varies: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, size: int) -> Self:
+        def stacked(name: str, width: int = size) -> np.ndarray:
+            return to_matrix(rows[name]).reshape(-1, width)
+
+        upper = np.triu_indices(size)
+        products = np.zeros((size, size))
+        products[upper] = products.T[upper] = stacked("products", len(upper[0])).sum(axis=0)
+        lows = stacked("lows").min(axis=0, initial=np.inf)
+        highs = stacked("highs").max(axis=0, initial=-np.inf)
+        n = sum(rows["n_rows"].to_pylist())
+        return cls(n, stacked("sums").sum(axis=0), products, lows < highs)
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.sums / max(self.n, 1)
+
+    @property
+    def is_far_from_zero(self) -> bool:
+        """Whether some column must be summed about its mean for its variance to be precise."""
+        variance = np.diag(self.moments().covariance)
+        return bool(np.any(self.varies & (self.mean**2 > MAX_CANCELLATION * variance)))
+
+    def moments(self) -> Moments:
+        origin = np.zeros_like(self.sums)
+        return Moments.from_sums(self.n, self.sums, self.products, self.varies, origin)
+
+
+def numeric_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of finite numeric columns."""
+    *others, last = columns
+    return Summary.scan(rows, Features(tuple(others)), last).moments()

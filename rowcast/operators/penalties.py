@@ -1,0 +1,82 @@
+"""Elastic-net penalties, and the model-sized quadratic problem that penalised fits come down to."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+# Directions in which standardised features vary less than this, relatively, count as collinear.
+COLLINEARITY_TOLERANCE = 1e-11
+OPTIMALITY_TOLERANCE = 1e-11
+MAX_SWEEPS = 1_000
+
+
+@dataclass(frozen=True)
+class Penalty:
+    """``reg_param`` is the strength. ``elastic_net`` runs from ridge at 0 to lasso at 1."""
+
+    reg_param: float = 0.0
+    elastic_net: float = 0.0
+
+    def __post_init__(self) -> None:
+        if self.reg_param < 0 or not 0 <= self.elastic_net <= 1:
+            raise ValueError("reg_param must be at least 0, and elastic_net between 0 and 1")
+
+    @property
+    def lasso(self) -> float:
+        return self.reg_param * self.elastic_net
+
+    @property
+    def ridge(self) -> float:
+        return self.reg_param * (1 - self.elastic_net)
+
+
+NO_PENALTY = Penalty()
+
+
+def penalty_grid(reg_params: Sequence[float], elastic_nets: Sequence[float]) -> tuple[Penalty, ...]:
+    """Every combination, by strength first."""
+    return tuple(Penalty(float(reg), float(mix)) for reg in reg_params for mix in elastic_nets)
+
+
+def minimise_quadratic(
+    curvature: np.ndarray, slope: np.ndarray, lasso: np.ndarray, start: np.ndarray | None = None
+) -> np.ndarray:
+    """Minimise ``b @ curvature @ b / 2 - slope @ b + lasso @ abs(b)`` over ``b``.
+
+    Without a lasso term this is a linear system, whose shortest solution is taken if features are
+    collinear. Otherwise coordinate descent picks the non-zero coefficients and an exact solve
+    settles their values. Descent alone would crawl on nearly collinear indicators.
+    """
+    if not lasso.any():
+        return np.linalg.lstsq(curvature, slope, rcond=COLLINEARITY_TOLERANCE)[0]
+
+    curvature = curvature + np.eye(len(slope)) * COLLINEARITY_TOLERANCE * curvature.max()
+    solution = np.zeros(len(slope)) if start is None else start.copy()
+    tolerance = OPTIMALITY_TOLERANCE * np.abs(slope).max()
+    for _ in range(MAX_SWEEPS):
+        for j, row in enumerate(curvature):
+            pull = slope[j] - row @ solution + row[j] * solution[j]
+            solution[j] = np.sign(pull) * max(abs(pull) - lasso[j], 0) / row[j]
+        _settle_non_zero(curvature, slope, lasso, solution)
+        unmet_pull = np.abs(slope - curvature @ solution) - lasso
+        if np.all(unmet_pull[solution == 0] <= tolerance):
+            return solution + 0.0
+    raise ArithmeticError(f"the penalised fit did not converge in {MAX_SWEEPS} sweeps")
+
+
+def _settle_non_zero(
+    curvature: np.ndarray, slope: np.ndarray, lasso: np.ndarray, solution: np.ndarray
+) -> None:
+    """Optimise the non-zero coefficients in place, dropping each one that would change sign."""
+    while (active := np.flatnonzero(solution)).size:
+        current = solution[active]
+        pull = slope[active] - lasso[active] * np.sign(current)
+        target = np.linalg.solve(curvature[np.ix_(active, active)], pull)
+        crossing = np.flatnonzero((target * current < 0) & (lasso[active] > 0))
+        if not crossing.size:
+            solution[active] = target
+            return
+        reach = current[crossing] / (current[crossing] - target[crossing])
+        solution[active] = current + reach.min() * (target - current)
+        solution[active[crossing[reach.argmin()]]] = 0.0

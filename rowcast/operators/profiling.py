@@ -1,0 +1,117 @@
+"""Descriptions of a table's columns, each from one scan."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.functions.aggregates import bounded_mean_sql, exact_variance_sql
+from rowcast.functions.values import all_finite, all_present, finite_or, literal, quoted
+from rowcast.storage import checkpointed
+
+
+def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of each column's finite values.
+
+    Unlike ``DataFrame.describe``, it gives one row per column, and numbers instead of text.
+    """
+    descriptions = [
+        f"struct(count({x}) AS n_values, {bounded_mean_sql(x)} AS mean_value, "
+        f"{exact_variance_sql(x, 'stddev_samp')} AS std_dev, "
+        f"min({x}) AS min_value, max({x}) AS max_value)"
+        for x in map(quoted, columns)
+    ]
+    described = rows.select([finite_or(name).alias(name) for name in columns]).selectExpr(
+        f"array({', '.join(descriptions)}) AS per_column"
+    )
+    return _one_row_per_column(described, columns).select("column_name", "value.*")
+
+
+def count_usable(rows: DataFrame, is_usable: Column) -> DataFrame:
+    """One row: ``n_rows`` in all, of which a job keeps ``n_used`` and leaves out ``n_skipped``."""
+    counts = rows.agg(F.count("*").alias("n_rows"), F.count_if(is_usable).alias("n_used"))
+    return counts.selectExpr("*", "n_rows - n_used AS n_skipped")
+
+
+def count_bad_values(rows: DataFrame, is_good: Mapping[str, Column]) -> DataFrame:
+    """Per checked column: ``n_rows``, ``n_bad`` in that column, and ``n_unusable`` in any."""
+    n_rows = F.count("*")
+    counts = rows.agg(
+        n_rows.alias("n_rows"),
+        F.array(*[n_rows - F.count_if(check) for check in is_good.values()]).alias("per_column"),
+        (n_rows - F.count_if(reduce(and_, is_good.values()))).alias("n_unusable"),
+    )
+    return _one_row_per_column(counts, list(is_good)).selectExpr(
+        "column_name", "n_rows", "value AS n_bad", "n_unusable"
+    )
+
+
+def quantiles(
+    rows: DataFrame,
+    column: str,
+    shares: Mapping[str, float],
+    by: Sequence[str] = (),
+    rank_error: float = 0.001,
+) -> DataFrame:
+    """Estimate quantiles of the finite values per group; ``shares`` names the result columns.
+
+    Each estimate is a value of the group whose rank is off by at most ``rank_error`` of the rows.
+    Mergeable sketches do the work, so no group is sorted or gathered in one task.
+    """
+    estimates = F.percentile_approx(column, list(shares.values()), round(1 / rank_error))
+    return (
+        rows.filter(all_finite(column))
+        .groupBy(*by)
+        .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
+        .selectExpr(*by, "n_rows", *[f"estimates[{i}] AS {name}" for i, name in enumerate(shares)])
+    )
+
+
+def bin_edges(
+    rows: DataFrame, columns: Sequence[str], n_bins: int, rank_error: float = 0.00025
+) -> DataFrame:
+    """Estimate the inner edges of ``n_bins`` equally filled bins of each column's non-null values.
+
+    The result has ``column_name``, ``edge_no`` from 1, ``edge_value`` and ``n_values``.
+    """
+    shares = ", ".join(f"{edge / n_bins}D" for edge in range(1, n_bins))
+    sketches = [
+        f"struct(percentile_approx({x}, array({shares}), {round(1 / rank_error)}) AS edges, "
+        f"count({x}) AS n_values)"
+        for x in map(quoted, columns)
+    ]
+    sketched = rows.selectExpr(f"array({', '.join(sketches)}) AS per_column")
+    return (
+        _one_row_per_column(sketched, columns)
+        .selectExpr("column_name", "value.n_values", "posexplode(value.edges)")
+        .selectExpr("column_name", "pos + 1 AS edge_no", "col AS edge_value", "n_values")
+    )
+
+
+def distinct_estimates(
+    rows: DataFrame, by: str, member: str, relative_error: float = 0.02
+) -> DataFrame:
+    """Estimate the distinct members of each group, and of all groups together.
+
+    Rows with a null group or member are left out. The result has ``by``, ``n_rows``,
+    ``approx_members`` and ``approx_all_members``. ``relative_error`` is the standard error of the
+    HyperLogLog++ sketches, which neither repeated rows nor row order can change.
+    """
+    counted = checkpointed(
+        rows.filter(all_present(by, member))
+        .rollup(by)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.approx_count_distinct(member, relative_error).alias("approx_members"),
+        )
+    )
+    overall = counted.filter(F.isnull(by)).select("approx_members").scalar()
+    return counted.filter(F.isnotnull(by)).withColumn("approx_all_members", overall)
+
+
+def _one_row_per_column(aggregated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Unfold the array ``per_column`` into rows of ``column_name`` and ``value``."""
+    named = F.map_from_arrays(literal(list(columns), "array<string>"), "per_column")
+    return aggregated.select("*", F.explode(named).alias("column_name", "value"))

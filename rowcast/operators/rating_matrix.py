@@ -1,0 +1,141 @@
+"""The user by item matrix: its rows, and the correlations between its columns."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.frames import collect_within
+from rowcast.functions.aggregates import within_one_sql
+
+MAX_MATRIX_COLUMNS = 100_000
+ITEMS_PER_TILE = 512
+# The most matrix cells, or products, that a task works on at a time.
+MAX_CELLS = 1_000_000
+
+_GRAM_SCHEMA = (
+    "item_a bigint, item_b bigint, n double, a double, b double, aa double, bb double, ab double, "
+    "low_a double, low_b double, high_a double, high_b double"
+)
+
+
+class RatingMatrix:
+    """Summed ratings, with one row per ``user_id`` and one column per ``item_id``, ascending."""
+
+    def __init__(self, ratings: DataFrame):
+        items = collect_within(ratings.select("item_id").distinct(), MAX_MATRIX_COLUMNS)
+        if items is None:
+            raise ValueError(f"a dense matrix row holds at most {MAX_MATRIX_COLUMNS} items")
+        self.item_ids = np.sort(items["item_id"].to_numpy())
+        self._ratings = ratings
+
+    def as_arrays(self) -> DataFrame:
+        """``user_id``, the ``n_items`` rated, and ``ratings`` with null for every unrated item."""
+        item_ids, width = self.item_ids, len(self.item_ids)
+        step = max(1, MAX_CELLS // max(width, 1))
+
+        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for users in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
+                rated, totals = (field.to_numpy() for field in users["cells"].flatten().flatten())
+                row_starts = pc.list_parent_indices(users["cells"]).to_numpy() * width
+                filled = row_starts + np.searchsorted(item_ids, rated)
+                values = np.zeros(users.num_rows * width)
+                is_null = np.ones(len(values), dtype=bool)
+                values[filled], is_null[filled] = totals, False
+                offsets = np.arange(users.num_rows + 1) * width
+                ratings = pa.ListArray.from_arrays(offsets, pa.array(values, mask=is_null))
+                yield pa.record_batch(
+                    [users["user_id"], pc.list_value_length(users["cells"]), ratings],
+                    ["user_id", "n_items", "ratings"],
+                )
+
+        return (
+            self._ratings.groupBy("user_id", "item_id")
+            .agg(F.expr("double(sum(rating)) AS total"))
+            .groupBy("user_id")
+            .agg(F.expr("collect_list(struct(item_id, total)) AS cells"))
+            .mapInArrow(unfold, "user_id bigint, n_items int, ratings array<double>")
+        )
+
+    def as_columns(self) -> DataFrame:
+        """``user_id``, then one column per item, named by its id."""
+        columns = [f"ratings[{index}] AS `{item}`" for index, item in enumerate(self.item_ids)]
+        return self.as_arrays().selectExpr("user_id", *columns)
+
+
+def item_correlations(cells: DataFrame, n_items: int, min_users: int = 2) -> DataFrame:
+    """Correlate each pair of items over the users who have a value for both.
+
+    ``cells`` has one ``value`` per ``user_id`` and ``item_id``, for roughly ``n_items`` items. The
+    result has ``item_a < item_b``, ``n_users`` and ``correlation``, which is null if either item's
+    values are all equal among those users.
+
+    The sums are entries of the sparse matrix's Gram product. Each task multiplies its own users'
+    rows and emits sums per pair of items, so no row is made or shuffled per user and pair. A large
+    catalogue is cut into tiles of columns, which are multiplied tile by tile. That bounds every
+    row, and spreads the work of a user who has rated a great many items over the cluster.
+    """
+    n_tiles = max(1, math.ceil(n_items / ITEMS_PER_TILE))
+    strips = cells.groupBy("user_id", F.expr(f"pmod(xxhash64(item_id), {n_tiles}) AS tile")).agg(
+        F.expr("collect_list(struct(item_id, double(value))) AS strip")
+    )
+    if n_tiles == 1:
+        factors = strips.selectExpr("strip AS left", "strip AS right")
+    else:
+        factors = (
+            strips.selectExpr("user_id", "tile AS left_tile", "strip AS left")
+            .join(strips.selectExpr("user_id", "strip AS right").hint("merge"), "user_id")
+            .repartition("user_id", "left_tile")
+            .select("left", "right")
+        )
+    sums = (
+        factors.mapInArrow(_gram_products, _GRAM_SCHEMA)
+        .groupBy("item_a", "item_b")
+        .agg(
+            *[F.expr(f"sum({name}) AS {name}") for name in ("n", "a", "b", "aa", "bb", "ab")],
+            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
+        )
+    )
+    spread = "sqrt(greatest(n * aa - a * a, 0) * greatest(n * bb - b * b, 0))"
+    correlation = within_one_sql(f"try_divide(n * ab - a * b, {spread})")
+    return sums.filter(f"n >= {min_users}").selectExpr(
+        "item_a", "item_b", "bigint(n) AS n_users", f"if(both_vary, {correlation}, NULL) AS correlation"
+    )
+
+
+def _gram_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (pc.list_value_length(column).to_numpy() for column in batch.columns)
+        share = np.cumsum(left.astype(np.int64) * right) // MAX_CELLS
+        _, starts, lengths = np.unique(share, return_index=True, return_counts=True)
+        for start, length in zip(starts, lengths):
+            yield _gram_product(*batch.slice(start, length).columns)
+
+
+def _gram_product(left: pa.ListArray, right: pa.ListArray) -> pa.RecordBatch:
+    """Multiply two sparse matrices with the same rows, keeping the cells above the diagonal."""
+    left_items, left_values = (field.to_numpy() for field in left.flatten().flatten())
+    right_items, right_values = (field.to_numpy() for field in right.flatten().flatten())
+    row = pc.list_parent_indices(left).to_numpy()
+    right_lengths = pc.list_value_length(right).to_numpy()
+    partners = right_lengths[row]
+    i = np.repeat(np.arange(len(row)), partners)
+    j = np.arange(len(i)) + (np.cumsum(right_lengths)[row] - np.cumsum(partners))[i]
+    is_upper = left_items[i] < right_items[j]
+    i, j = i[is_upper], j[is_upper]
+
+    a, b = left_values[i], right_values[j]
+    products = pa.table(
+        {"item_a": left_items[i], "item_b": right_items[j], "n": np.ones(len(a))}
+        | {"a": a, "b": b, "aa": a * a, "bb": b * b, "ab": a * b}
+    )
+    extremes = [("a", "min"), ("b", "min"), ("a", "max"), ("b", "max")]
+    summed = products.group_by(["item_a", "item_b"], use_threads=False).aggregate(
+        [(name, "sum") for name in products.column_names[2:]] + extremes
+    )
+    names = [*products.column_names, "low_a", "low_b", "high_a", "high_b"]
+    return pa.record_batch([column.combine_chunks() for column in summed.columns], names)

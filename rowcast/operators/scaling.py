@@ -1,0 +1,42 @@
+"""Standardisation, so that no feature dominates a distance because of its unit."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.functions.values import quoted
+from rowcast.operators.profiling import describe_columns
+
+
+@dataclass(frozen=True, eq=False)
+class Standardiser:
+    """The means and sample deviations of some numeric columns."""
+
+    columns: tuple[str, ...]
+    mean: np.ndarray
+    deviation: np.ndarray
+
+    @classmethod
+    def learn(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        described = {row.column_name: row for row in describe_columns(rows, columns).collect()}
+        return cls(
+            tuple(columns),
+            np.array([described[name].mean_value or 0.0 for name in columns]),
+            np.array([described[name].std_dev or 0.0 for name in columns]),
+        )
+
+    def vector(self) -> Column:
+        """The columns, centred and divided by their deviations. A constant column gives 0."""
+        elements = [
+            f"({quoted(name)} - {mean}D) / {deviation}D" if deviation else "0D"
+            for name, mean, deviation in zip(self.columns, self.mean, self.deviation)
+        ]
+        return F.expr(f"array({', '.join(elements)})")
+
+    def restore(self, vectors: np.ndarray) -> np.ndarray:
+        """Bring standardised vectors back to the columns' own units."""
+        return self.mean + vectors * self.deviation

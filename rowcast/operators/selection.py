@@ -1,0 +1,75 @@
+"""Which numeric features repeat each other, and which add most to a fit. One scan each."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from rowcast.frames import local_frame
+from rowcast.functions.values import all_finite
+from rowcast.operators.linear import score, solve
+from rowcast.operators.metrics import RegressionScores
+from rowcast.operators.moments import Moments, numeric_moments
+
+FULLY_EXPLAINED = 0.999999
+CORRELATION_TIE = 1e-12
+R2_TIE = 1e-9
+
+
+def collinearity(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How well the other features explain each one, on the rows where all are finite.
+
+    ``r2`` is that of the feature's regression on the others, and ``inflation`` is the variance
+    inflation factor, which is null for a fully explained feature. ``closest_feature`` is the one
+    with the strongest ``correlation`` to it. All four are null for a constant feature.
+    """
+    moments = numeric_moments(rows.filter(all_finite(*features)), features)
+    report = []
+    for index, name in enumerate(features):
+        if not moments.varies[index]:
+            report.append((name, None, None, None, None))
+            continue
+        others = [other for other in np.flatnonzero(moments.varies) if other != index]
+        r2 = _least_squares_scores(moments, others, index).r2
+        closest = (None, None)
+        if others:
+            values = moments.correlation[index, others]
+            best = _first_of_highest(np.abs(values), CORRELATION_TIE)
+            closest = (features[others[best]], values[best])
+        report.append((name, r2, None if r2 > FULLY_EXPLAINED else 1 / (1 - r2), *closest))
+    return local_frame(
+        rows.sparkSession,
+        report,
+        "feature string, r2 double, inflation double, closest_feature string, correlation double",
+    )
+
+
+def forward_selection(rows: DataFrame, candidates: Sequence[str], label: str) -> DataFrame:
+    """Add, step by step, the candidate that raises R squared most; the first listed wins a tie.
+
+    Only rows where all columns are finite count. A constant label gives no steps.
+    """
+    columns = [*candidates, label]
+    moments = numeric_moments(rows.filter(all_finite(*columns)), columns)
+    remaining = list(range(len(candidates))) if moments.varies[-1] else []
+    chosen, steps = [], []
+    while remaining:
+        trials = [_least_squares_scores(moments, [*chosen, index], -1) for index in remaining]
+        best = _first_of_highest(np.array([trial.r2 for trial in trials]), R2_TIE)
+        chosen.append(remaining.pop(best))
+        r2, rmse = trials[best].r2, trials[best].rmse
+        if steps and r2 < steps[-1][2]:
+            # A redundant feature changes nothing; only rounding made it look harmful.
+            r2, rmse = steps[-1][2:]
+        steps.append((len(chosen), candidates[chosen[-1]], r2, rmse))
+    schema = "step_no int, feature string, r2 double, rmse double"
+    return local_frame(rows.sparkSession, steps, schema)
+
+
+def _least_squares_scores(moments: Moments, features: Sequence[int], label: int) -> RegressionScores:
+    subset = moments.select([*features, label])
+    return score(subset, solve(subset))
+
+
+def _first_of_highest(values: np.ndarray, tie: float) -> int:
+    return int(np.argmax(values >= values.max() - tie))

@@ -1,0 +1,99 @@
+"""How compact and how well separated the clusters of a given grouping are.
+
+A point's silhouette is ``(b - a) / max(a, b)``. ``a`` is its mean squared distance to the other
+members of its cluster, and ``b`` the smallest such mean to another cluster. A lone member scores 0,
+as does a point for which both are 0. This is the definition of MLlib's ``ClusteringEvaluator``.
+
+No pairs of points are needed: the mean squared distance from a point to a cluster's members is its
+squared distance to their mean, plus their own mean squared distance to that mean.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowcast.functions.aggregates import bounded_mean_sql, exact_variance_sql
+from rowcast.functions.values import all_finite, all_present, quoted
+from rowcast.operators.lookups import attach
+from rowcast.operators.matching import top_matches
+from rowcast.storage import checkpointed
+
+
+def cluster_cohesion(rows: DataFrame, cluster: str, coordinates: Sequence[str]) -> DataFrame:
+    """Per value of ``cluster``: ``n_rows``, ``center``, ``sse`` and the mean ``silhouette``.
+
+    Rows without a cluster or with a coordinate that is not finite are left out. The silhouette is
+    null if there is only one cluster.
+    """
+    xs = [f"x{index}" for index in range(len(coordinates))]
+    points = rows.filter(all_present(cluster) & all_finite(*coordinates)).selectExpr(
+        f"{quoted(cluster)} AS cluster",
+        *[f"double({quoted(name)}) AS {x}" for name, x in zip(coordinates, xs)],
+    )
+    clusters = checkpointed(
+        points.groupBy("cluster")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"array({', '.join(map(bounded_mean_sql, xs))}) AS center"),
+            F.expr(f"{' + '.join(map(exact_variance_sql, xs))} AS spread"),
+        )
+        .withColumn("item_id", F.monotonically_increasing_id())
+    )
+    n_clusters, row_bytes, *origin = clusters.selectExpr(
+        "count(*)",
+        f"nvl(max(octet_length(string(cluster))), 0) + {8 * (len(xs) + 4)}",
+        *[f"nvl(percentile_approx(center[{i}], 0.5), 0D)" for i in range(len(xs))],
+    ).first()
+    measured = {"frequency": "n_rows", "n_keys": n_clusters, "row_bytes": row_bytes}
+
+    def with_cluster(table: DataFrame, key: str, name: str) -> DataFrame:
+        lookup = clusters.selectExpr(key, "n_rows", f"(item_id, n_rows, center, spread) AS {name}")
+        return attach(table, lookup, [key], **measured)
+
+    def mean_distance(name: str) -> str:
+        to_center = " + ".join(f"pow({x} - {name}.center[{i}], 2)" for i, x in enumerate(xs))
+        return f"({to_center} + {name}.spread)"
+
+    distinct = points.groupBy("cluster", *xs).agg(F.expr("count(*) AS n_copies"))
+    near = with_cluster(_two_nearest(distinct, clusters, n_clusters, origin), "cluster", "own")
+    other_id = F.expr("get(array_remove(matches.item_id, own.item_id), 0)")
+    scores = (
+        with_cluster(near.withColumn("item_id", other_id), "item_id", "other")
+        .selectExpr(
+            "cluster",
+            "n_copies",
+            f"{mean_distance('own')} * try_divide(own.n_rows, own.n_rows - 1) AS a",
+            f"{mean_distance('other')} AS b",
+        )
+        .groupBy("cluster")
+        .agg(F.expr("sum(n_copies * nvl(try_divide(b - a, greatest(a, b)), 0)) AS total"))
+    )
+    return clusters.join(scores, "cluster").selectExpr(
+        f"cluster AS {quoted(cluster)}",
+        "n_rows",
+        "center",
+        "n_rows * spread AS sse",
+        f"if({n_clusters} > 1, total / n_rows, NULL) AS silhouette",
+    )
+
+
+def _two_nearest(
+    points: DataFrame, clusters: DataFrame, n_clusters: int, origin: Sequence[float]
+) -> DataFrame:
+    """Add the two clusters with the smallest mean distance; at least one is not the point's own.
+
+    Minimising ``|x - c|^2 + spread`` is maximising the dot product of ``(2x, -1)`` and
+    ``(c, |c|^2 + spread)``. Measuring from an origin amid the clusters keeps that product precise.
+    """
+    point = [f"2 * (x{i} - {shift}D)" for i, shift in enumerate(origin)]
+    center = [f"(center[{i}] - {shift}D)" for i, shift in enumerate(origin)]
+    reach = " + ".join([*[f"pow({axis}, 2)" for axis in center], "spread"])
+    return top_matches(
+        points.selectExpr("*", f"array({', '.join(point)}, -1D) AS vector"),
+        clusters.selectExpr("item_id", f"array({', '.join(center)}, {reach}) AS vector"),
+        2,
+        key=points.columns,
+        n_items=n_clusters,
+        width=len(origin) + 1,
+    )

@@ -1,0 +1,31 @@
+"""The feature encoding as a stage of an MLlib ``Pipeline``, to feed any MLlib estimator."""
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame
+
+from rowcast.operators.encoding import Encoding, Features
+
+
+class FeatureEncoderModel(Model):
+    """Adds the ``features`` vector. ``encoding`` holds the dictionary that was learnt."""
+
+    def __init__(self, encoding: Encoding):
+        super().__init__()
+        self.encoding = encoding
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.encoding.with_ml_vector(dataset)
+
+
+class FeatureEncoder(Estimator):
+    """Does the work of a string indexer, a one-hot encoder and a vector assembler in one stage.
+
+    Unlike them, it accepts empty text, null and unknown values in a category.
+    """
+
+    def __init__(self, features: Features):
+        super().__init__()
+        self.features = features
+
+    def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
+        return FeatureEncoderModel(Encoding.learn(dataset, self.features))

@@ -1,0 +1,85 @@
+"""Choose a penalty on validation rows, and refit the winner on all training rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowcast.frames import local_frame
+from rowcast.operators.linear import LinearProblem
+from rowcast.operators.linear_model import LinearModel
+from rowcast.operators.logistic import LogisticProblem
+from rowcast.operators.metrics import Confusion, RegressionScores
+from rowcast.operators.penalties import Penalty
+from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION
+
+Problem = LinearProblem | LogisticProblem
+Scores = RegressionScores | Confusion
+
+
+@dataclass(frozen=True)
+class GridSearch:
+    """One candidate model per penalty, with its scores on the validation rows."""
+
+    candidates: Sequence[LinearModel]
+    scores: Sequence[Scores]
+
+    @property
+    def best(self) -> LinearModel:
+        """The candidate with the highest R squared, or the first of several.
+
+        For a classifier this is the most accurate one. Accuracy itself decides if the validation
+        rows have a single label, which leaves R squared undefined.
+        """
+        merits = [
+            getattr(scores, "accuracy", None) or 0.0 if scores.r2 is None else scores.r2
+            for scores in self.scores
+        ]
+        return self.candidates[merits.index(max(merits))]
+
+    def report(self, spark: SparkSession, **metrics: str) -> DataFrame:
+        """One row per candidate. ``metrics`` maps result columns to the scores that they show."""
+        best = self.best
+        rows = [
+            (
+                model.penalty.reg_param,
+                model.penalty.elastic_net,
+                model.objective,
+                scores.n_rows,
+                *[getattr(scores, name) for name in metrics.values()],
+                model is best,
+            )
+            for model, scores in zip(self.candidates, self.scores)
+        ]
+        return local_frame(
+            spark,
+            rows,
+            "reg_param double, elastic_net double, objective double, validation_rows bigint, "
+            + "".join(f"{column} double, " for column in metrics)
+            + "is_best boolean",
+        )
+
+
+def search_grid(problem: Problem, grid: Sequence[Penalty]) -> GridSearch:
+    """Fit every penalty on the fitting part of a ``Split``, and score it on the validation part."""
+    candidates = problem.fit_each(grid, [FIT])
+    return GridSearch(candidates, problem.evaluate_each(candidates, [VALIDATION]))
+
+
+@dataclass(frozen=True)
+class TunedModel:
+    """The winner of a grid search, refitted on all training rows and scored on both sides."""
+
+    search: GridSearch
+    model: LinearModel
+    train: Scores
+    holdout: Scores
+
+
+def tune(problem: Problem, grid: Sequence[Penalty]) -> TunedModel:
+    """Search the grid and refit the winner. The holdout rows serve only for the final scores."""
+    search = search_grid(problem, grid)
+    model = problem.fit(search.best.penalty, TRAINING)
+    return TunedModel(
+        search, model, problem.evaluate(model, TRAINING), problem.evaluate(model, [HOLDOUT])
+    )
