@@ -140,3 +140,5 @@ EXPORT_FILES = Table(
         "file_text": "string",
     },
 )
+
+ALL_TABLES = (GYM_COMPETITORS, FREE_TRIALS, HOUSES, CHAPTER_VIEWS, COURSE_VIEWS, EXPORT_FILES)
