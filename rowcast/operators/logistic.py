@@ -75,14 +75,18 @@ def logistic_problem(
     if summary is None or encoding.size > MAX_NEWTON_TERMS:
         yield _WideProblem(parted, encoding, label)
         return
-    with passes_over(_distinct_examples(parted, encoding, label)) as examples:
-        yield _NewtonProblem(examples, encoding, summary)
+    # Numeric features are measured from their means, which keeps the summed Hessian precise.
+    origin = summary.moments().mean[:-1] * (np.arange(encoding.size) < len(features.numeric))
+    with passes_over(_distinct_examples(parted, encoding, label, origin)) as examples:
+        yield _NewtonProblem(examples, encoding, summary, origin)
 
 
-def _distinct_examples(parted: PartedRows, encoding: Encoding, label: str) -> DataFrame:
+def _distinct_examples(
+    parted: PartedRows, encoding: Encoding, label: str, origin: np.ndarray
+) -> DataFrame:
     """Count the rows and the positives per part and feature vector."""
     numeric = encoding.features.numeric
-    values = [f"double({quoted(name)}) AS value_{i}" for i, name in enumerate(numeric)]
+    values = [f"{quoted(name)} - {origin[i]}D AS value_{i}" for i, name in enumerate(numeric)]
     positions = [
         f"coalesce({block.position_sql}, -1) AS position_{i}"
         for i, block in enumerate(encoding.blocks)
@@ -148,9 +152,12 @@ def _confusion_cells(candidates: np.ndarray, batch: pa.RecordBatch) -> np.ndarra
 class _NewtonSearch:
     """One penalty's way to its minimum, in the coordinates of standardised features."""
 
-    def __init__(self, moments: Moments, penalty: Penalty, start: LogisticModel | None):
+    def __init__(
+        self, moments: Moments, origin: np.ndarray, penalty: Penalty, start: LogisticModel | None
+    ):
+        self._origin = origin
         used = np.flatnonzero(moments.varies[:-1])
-        mean = moments.mean[used]
+        mean = moments.mean[used] - origin[used]
         scale = moments.deviation[used] * math.sqrt(moments.n / (moments.n - 1))
         self._to_weights = np.zeros((len(moments.mean), 1 + used.size))
         self._to_weights[0] = np.append(1, -mean / scale)
@@ -168,12 +175,14 @@ class _NewtonSearch:
 
     @property
     def weights(self) -> np.ndarray:
-        """The intercept and the coefficients at the current point, in the features' own units."""
+        """The current log-odds at the origin, then the coefficients in the features' units."""
         return self._to_weights @ self._point
 
     @property
     def solution(self) -> Solution:
-        return Solution(float(self.weights[0]), self.weights[1:], self._objective, self._n_rows)
+        coefficients = self.weights[1:]
+        intercept = float(self.weights[0] - coefficients @ self._origin)
+        return Solution(intercept, coefficients, self._objective, self._n_rows)
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Take a step, given the mean log-loss and its derivatives at ``weights``."""
@@ -196,7 +205,7 @@ class _NewtonSearch:
 
     def _leave_base_rate(self, moments: Moments) -> None:
         """Take the first step without a pass: at the base rate, moments give all derivatives."""
-        rate, mean = moments.mean[-1], np.append(1, moments.mean[:-1])
+        rate, mean = moments.mean[-1], np.append(1, moments.mean[:-1] - self._origin)
         self._point[0] = math.log(rate / (1 - rate))
         entropy = -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
         mean_products = np.pad(moments.covariance[:-1, :-1], (1, 0)) + np.outer(mean, mean)
@@ -212,7 +221,8 @@ def _single_label_solution(n_rows: int, label: float | None, size: int) -> Solut
 
 
 class _NewtonProblem(LogisticProblem):
-    def __init__(self, examples: Passes, encoding: Encoding, summary: Summary):
+    def __init__(self, examples: Passes, encoding: Encoding, summary: Summary, origin: np.ndarray):
+        self._origin = origin
         self._examples = examples
         self._encoding = encoding
         self._summary = summary
@@ -225,7 +235,10 @@ class _NewtonProblem(LogisticProblem):
             return [LogisticModel(self._encoding, penalty, *flat) for penalty in penalties]
 
         examples = self._examples.where(is_among(F.col("part"), parts))
-        searches = [_NewtonSearch(moments, each, self._warm_starts.get(each)) for each in penalties]
+        searches = [
+            _NewtonSearch(moments, self._origin, penalty, self._warm_starts.get(penalty))
+            for penalty in penalties
+        ]
         n_passes = 0
         while unfinished := [search for search in searches if not search.is_done]:
             if (n_passes := n_passes + 1) > MAX_PASSES:
@@ -248,6 +261,7 @@ class _NewtonProblem(LogisticProblem):
         self, models: Sequence[LogisticModel], parts: Parts = None
     ) -> list[Confusion]:
         candidates = np.array([np.append(fit.intercept or 0.0, fit.coefficients) for fit in models])
+        candidates[:, 0] += candidates[:, 1:] @ self._origin
         examples = self._examples.where(is_among(F.col("part"), parts))
         cells = examples.total(partial(_confusion_cells, candidates), (len(models), 4))
         return [Confusion(*row) for row in cells.astype(int).tolist()]

@@ -23,4 +23,5 @@ def chapter_views_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ``python -m rowcast load`` does the same for a folder on disk.
     """
     files = landing.csv_files(EXPORT_FILES.read(spark, data_dir), CHAPTER_VIEWS.name)
-    return landing.load_records(files, CHAPTER_VIEWS, new_run_folder(spark, "load"))["accepted"]
+    output = new_run_folder(spark, "load")
+    return landing.load_records(landing.records_of(files), CHAPTER_VIEWS, output)["accepted"]

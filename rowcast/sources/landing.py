@@ -1,38 +1,35 @@
 """Files of a landing area, checked and loaded line by line.
 
-The functions take a table of files with ``file_name``, ``folder`` and ``file_text``. Empty lines
-are skipped; a file's first line is its header, and every other line is a record.
+A table of *files* has ``file_name``, ``folder`` and ``file_text``. Empty lines are skipped; a file's
+first line is its header, and every other line is a record. A table of *records* has ``file_name``,
+``folder``, the ``record_no`` within the file, and the ``raw_line``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.frames import cached, spread
 from rowcast.functions import csv_text
 from rowcast.functions.csv_text import line_fields, text_lines, typed_value
-from rowcast.sources.csv_files import CSV_PATTERN
 from rowcast.sources.tables import Table
 from rowcast.storage import checkpointed
 
 QUARANTINE_SCHEMA = "file_name string, record_no int, raw_line string, problem string"
 
 
-def read_folder(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) -> DataFrame:
-    """The files of a folder on disk whose names match ``pattern``, as a table of files."""
-    return spark.read.text(path, wholetext=True, pathGlobFilter=pattern).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS folder",
-        "value AS file_text",
-    )
-
-
 def csv_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     """The files named ``*.csv``, of one folder or of all. Partial uploads have other endings."""
     finished = files.filter(F.col("file_name").endswith(".csv"))
     return finished if folder is None else finished.filter(F.col("folder") == folder)
 
 
-def parse_records(files: DataFrame, table: Table) -> DataFrame:
+def records_of(files: DataFrame) -> DataFrame:
+    """Cut files into records, numbered from 1. Works on streams too."""
+    lines = F.posexplode(text_lines("file_text")).alias("record_no", "raw_line")
+    return files.select("file_name", "folder", lines).filter("record_no > 0")
+
+
+def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """Read every record as a row of ``table``, by position. Works on streams too.
 
     The result has the table's columns and those of ``QUARANTINE_SCHEMA``. ``problem`` is null if
@@ -48,7 +45,7 @@ def parse_records(files: DataFrame, table: Table) -> DataFrame:
         for position, (name, type_name) in enumerate(table.columns.items())
     ]
     return (
-        _split_records(files)
+        _with_fields(records)
         .select("*", *values)
         .selectExpr(
             "file_name", "record_no", "raw_line", f"CASE {' '.join(checks)} END AS problem", *table.columns
@@ -66,16 +63,16 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.filter("problem IS NOT NULL").select("file_name", "record_no", "raw_line", "problem")
 
 
-def load_records(files: DataFrame, table: Table, output: str) -> dict[str, DataFrame]:
+def load_records(records: DataFrame, table: Table, output: str) -> dict[str, DataFrame]:
     """Parse once, and write the Parquet tables ``accepted`` and ``quarantined`` under ``output``.
 
     Every record ends up in exactly one of them. Returns both as written.
     """
-    with cached(parse_records(files, table)) as parsed:
+    with cached(parse_records(records, table)) as parsed:
         tables = {"accepted": accepted(parsed), "quarantined": quarantined(parsed)}
         for name, rows in tables.items():
             rows.write.parquet(f"{output}/{name}")
-    reader = files.sparkSession.read
+    reader = records.sparkSession.read
     return {name: reader.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in tables.items()}
 
 
@@ -93,7 +90,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .selectExpr("folder", "size(names) AS width", "posexplode(names) AS (position, column_name)")
     )
     profiles = (
-        _split_records(files)
+        _with_fields(records_of(files))
         .selectExpr("folder", "size(fields) AS width", "posexplode(fields) AS (position, field)")
         .groupBy("folder", "width", "position")
         .agg(
@@ -165,11 +162,8 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no`` from 1, its ``raw_line`` and its ``fields``."""
-    lines = F.posexplode(text_lines("file_text")).alias("record_no", "raw_line")
-    records = spread(files.select("file_name", "folder", lines).filter("record_no > 0"))
-    return records.withColumn("fields", _computed_once(line_fields(F.col("raw_line"))))
+def _with_fields(records: DataFrame) -> DataFrame:
+    return spread(records).withColumn("fields", _computed_once(line_fields(F.col("raw_line"))))
 
 
 def _computed_once(value: Column) -> Column:

@@ -11,7 +11,10 @@ from rowcast.streaming.tables import BatchTable
 
 
 class ExportIngest(StreamingJob):
-    """Append new records of landed CSV files to a typed table, and bad ones to a quarantine."""
+    """Append new records of landed CSV files to a typed table, and bad ones to a quarantine.
+
+    The stream holds the landing area's records. Those in the folder named like the table are taken.
+    """
 
     output_mode = "update"
 
@@ -39,4 +42,4 @@ class ExportIngest(StreamingJob):
 def stream_chapter_views_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed subscriber exports as a stream, and return the distinct sound records."""
     job = ExportIngest(spark, new_run_folder(spark, "ingest"))
-    return job.catch_up(EXPORT_FILES.read_stream(spark, data_dir))
+    return job.catch_up(landing.records_of(EXPORT_FILES.read_stream(spark, data_dir)))

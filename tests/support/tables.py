@@ -5,9 +5,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,3 +89,10 @@ def _is_close(found: object, wanted: object) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-9)
     return found == wanted
+
+
+def close_to(expected: object, tolerance: float = 1e-7) -> object:
+    """Compares equal to numbers near ``expected``. NaN, which stands for null, equals NaN."""
+    if not np.isscalar(expected):
+        expected = np.asarray(expected, float)
+    return pytest.approx(expected, rel=tolerance, abs=tolerance, nan_ok=True)
