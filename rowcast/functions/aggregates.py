@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from rowcast.functions.values import quoted
 
 
-def correlation(a: str, b: str) -> Column:
-    """Pearson's correlation of two columns without gaps; null if either is constant."""
-    x, y = map(quoted, sorted((a, b)))
+def correlation_sql(x: str, y: str) -> str:
+    """SQL for Pearson's correlation of two values without gaps; null if either is constant."""
     quotient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    value = "1D" if a == b else within_one_sql(quotient)
-    return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), {value}, NULL)")
+    value = "1D" if x == y else within_one_sql(quotient)
+    return f"if(min({x}) < max({x}) AND min({y}) < max({y}), {value}, NULL)"
 
 
 def within_one_sql(value: str) -> str:

@@ -87,9 +87,19 @@ def fitting_types(field: Column) -> Column:
 
     ``bit_and`` over a column's fields gives the types that can hold the whole column.
     """
+    wider = {name: sum(map(_TYPE_BITS.get, types)) for name, types in _WIDENINGS.items()}
+    # A failed cast is slow, so whole numbers are cast once and then told apart by their size.
+    number = field.try_cast("bigint")
+    if_whole = (
+        F.when(number.between(-(2**31), 2**31 - 1), wider["int"])
+        .when(number.isNotNull(), wider["bigint"])
+        .otherwise(wider["double"])
+    )
     bits = F.when(field == "", sum(_TYPE_BITS.values()))
-    for name, wider in _WIDENINGS.items():
-        bits = bits.when(typed_value(field, name).isNotNull(), sum(map(_TYPE_BITS.get, wider)))
+    bits = bits.when(_spelt_like(field, _INTEGER), if_whole)
+    bits = bits.when(_spelt_like(field, SPELLINGS["double"]), wider["double"])
+    for name in ("date", "timestamp", "boolean"):
+        bits = bits.when(typed_value(field, name).isNotNull(), wider[name])
     return bits.otherwise(0)
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowcast.functions.values import quoted
+
 N_BUCKETS = 10_000
 
 
@@ -13,9 +15,8 @@ def hash_bucket(key: Sequence[str], seed: int) -> Column:
 
     MD5 is used because every database has it, so other tools can reproduce a split.
     """
-    text = F.concat_ws(":", F.lit(str(seed)), *[F.col(name).cast("string") for name in key])
-    number = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return (number % N_BUCKETS).cast("int")
+    text = f"concat_ws(':', '{seed}', {', '.join(f'string({quoted(name)})' for name in key)})"
+    return F.expr(f"int(bigint(conv(left(md5({text}), 8), 16, 10)) % {N_BUCKETS})")
 
 
 def hash_fraction(*key: Column | str, seed: int) -> Column:

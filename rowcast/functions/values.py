@@ -1,6 +1,7 @@
 """Expressions that test, fill, derive and group single values."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -14,7 +15,7 @@ def quoted(name: str) -> str:
 
 def text_sql(value: str) -> str:
     """Write any text as a SQL constant. Hexadecimal needs no escaping under any parser setting."""
-    return f"string(X'{value.encode().hex()}')"
+    return f"'{value}'" if re.fullmatch(r"\w*", value) else f"string(X'{value.encode().hex()}')"
 
 
 def literal(values: list, array_type: str) -> Column:
@@ -66,14 +67,15 @@ def month_start(date: Column | str) -> Column:
 
 
 def group_values(
-    value: Column, keep: Sequence[str], groups: Mapping[str, Sequence[str]], other: str
+    name: str, keep: Sequence[str], groups: Mapping[str, Sequence[str]], other: str
 ) -> Column:
     """Reduce a category to a few groups, matching exactly.
 
     Values in ``keep`` stay, members of ``groups`` take their group's name, and everything else,
     null included, becomes ``other``.
     """
-    grouped = F.when(value.isin(list(keep)), value)
-    for name, members in groups.items():
-        grouped = grouped.when(value.isin(list(members)), name)
-    return grouped.otherwise(other)
+    cases = [
+        f"WHEN {quoted(name)} IN ({', '.join(map(text_sql, members))}) THEN {text_sql(group)}"
+        for group, members in [*((value, [value]) for value in keep), *groups.items()]
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE {text_sql(other)} END")

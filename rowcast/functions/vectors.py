@@ -49,6 +49,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def struct_list_fields(lists: pa.ListArray) -> list[np.ndarray]:
+    """One array per field of a column of lists of structs, with all the lists laid end to end."""
+    return [field.to_numpy() for field in lists.flatten().flatten()]
+
+
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances, with one row per centre; ``points`` has one column per point.
 

@@ -1,107 +1,123 @@
 """Pearson correlations. Each operator finds all of its correlations in one scan."""
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame, none_if_nan
-from rowcast.functions.aggregates import correlation, within_one_sql
-from rowcast.functions.values import finite_or, finite_sql, literal
+from rowcast.functions.aggregates import correlation_sql, within_one_sql
+from rowcast.functions.values import finite_or, quoted, text_sql
 from rowcast.operators.encoding import Features
-from rowcast.operators.moments import NumericTotals, cell_sums, roll_up
+from rowcast.operators.moments import (
+    MAX_CANCELLATION,
+    NumericTotals,
+    cell_sums,
+    numeric_moments,
+    roll_up,
+)
 from rowcast.storage import checkpointed
 
 
-def correlations(
-    rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
+def target_correlations(
+    rows: DataFrame, target: str, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Correlate pairs of columns per group, reading null, NaN and infinite values as 0.
+    """Correlate ``target`` with each column per group, reading null, NaN and infinity as 0.
 
-    ``DataFrame.corr`` treats null the same way. The result has the ``by`` columns, ``column_a``,
-    ``column_b``, ``n_rows`` and ``correlation``, which is null if either column is constant.
-    Works on streams too.
+    ``DataFrame.corr`` treats null the same way. The result has the ``by`` columns, ``feature``,
+    ``n_rows`` and ``correlation``, which is null if either side is constant. Works on streams too.
     """
-    names = dict.fromkeys(name for pair in pairs for name in pair)
-    distinct = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
-    wanted = literal(
-        [{"a": a, "b": b, "slot": distinct.index(tuple(sorted((a, b))))} for a, b in pairs],
-        "array<struct<a: string, b: string, slot: int>>",
-    )
+    results = [
+        f"({text_sql(name)} AS feature, count(*) AS n_rows, "
+        f"{correlation_sql(quoted(target), quoted(name))} AS correlation)"
+        for name in columns
+    ]
     return (
-        rows.select(*by, *[finite_or(name, 0).alias(name) for name in names])
+        rows.select(*by, *[finite_or(x, 0).alias(x) for x in dict.fromkeys([target, *columns])])
         .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.array(*[correlation(a, b) for a, b in distinct]).alias("values"),
-        )
-        .withColumn("pair", F.explode(wanted))
-        .selectExpr(
-            *by, "pair.a AS column_a", "pair.b AS column_b", "n_rows", "values[pair.slot] AS correlation"
-        )
+        .agg(F.expr(f"array({', '.join(results)}) AS results"))
+        .select(*by, F.inline("results"))
     )
 
 
+def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Correlate every ordered pair of columns, reading null, NaN and infinity as 0.
+
+    The result has ``column_a``, ``column_b``, ``n_rows`` and ``correlation``.
+    """
+    moments = numeric_moments(rows.select([finite_or(x, 0).alias(x) for x in columns]), columns)
+    counts = np.full(moments.covariance.shape, moments.n)
+    return _as_pairs(rows.sparkSession, columns, counts, moments.correlation)
+
+
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Correlate every ordered pair of columns over the rows where both are finite.
 
-    Rows are summed per pattern of gaps, which takes one product per pair where separate
-    correlations would take ten running values. Each pair then adds up the patterns that have both
-    of its columns. The result has ``column_a``, ``column_b``, ``n_rows`` and ``correlation``.
+    The result has the columns of ``correlation_matrix``. Separate aggregates would keep ten running
+    values per pair, too many for Spark to compile. Instead, tasks find the sums of all pairs as a
+    few matrix products, and Spark adds those up.
     """
+    sums = _pair_sums(rows, columns, np.zeros(len(columns)))
+    mean, variance = _mean_and_variance(sums)
+    varies = sums["low"] < sums["high"]
+    if np.diag(varies & (mean**2 > MAX_CANCELLATION * variance)).any():
+        sums = _pair_sums(rows, columns, np.diag(mean))
+        mean, variance = _mean_and_variance(sums)
+    deviation = np.sqrt(np.where(varies & (variance > 0), variance, np.nan))
+    covariance = sums["products"] / np.maximum(sums["n"], 1) - mean * mean.T
+    matrix = np.clip((covariance + covariance.T) / (2 * (deviation * deviation.T)), -1, 1)
+    np.fill_diagonal(matrix, np.round(np.diag(matrix)))
+    return _as_pairs(rows.sparkSession, columns, sums["n"].astype(int), matrix)
+
+
+def _pair_sums(rows: DataFrame, columns: Sequence[str], origin: np.ndarray) -> dict[str, np.ndarray]:
+    """Matrices whose entry (a, b) describes column a over the rows where a and b are finite."""
     size = len(columns)
-    totals = _pair_totals(rows, columns, None)
-    alone = [totals[index, index] for index in range(size)]
-    if any(column.is_far_from_zero for column in alone):
-        totals = _pair_totals(rows, columns, np.array([column.mean[0] for column in alone]))
-    results = {
-        pair: (sums.n, none_if_nan(sums.moments().correlation[0, int(pair[0] != pair[1])]))
-        for pair, sums in totals.items()
-    }
-    return local_frame(
-        rows.sparkSession,
-        [
-            (columns[a], columns[b], *results[min(a, b), max(a, b)])
-            for a in range(size)
-            for b in range(size)
-        ],
-        "column_a string, column_b string, n_rows bigint, correlation double",
-    )
+    merges = {"n": "sum", "total": "sum", "squares": "sum", "products": "sum", "low": "min", "high": "max"}
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            is_finite = np.isfinite(raw)
+            values, present = np.where(is_finite, raw - origin[:, None], 0), is_finite.astype(float)
+            lows, highs = np.where(is_finite, raw, np.inf), np.where(is_finite, raw, -np.inf)
+            barriers = np.where(is_finite, 0, np.inf)
+            matrices = [
+                present @ present.T,
+                values @ present.T,
+                values**2 @ present.T,
+                values @ values.T,
+                np.column_stack([(lows + barrier).min(axis=1) for barrier in barriers]),
+                np.column_stack([(highs - barrier).max(axis=1) for barrier in barriers]),
+            ]
+            yield pa.record_batch([np.arange(size**2), *map(np.ravel, matrices)], ["pair", *merges])
 
-
-def _pair_totals(
-    rows: DataFrame, columns: Sequence[str], origin: np.ndarray | None
-) -> dict[tuple[int, int], NumericTotals]:
-    slots = {
-        pair: slot
-        for slot, pair in enumerate(combinations_with_replacement(range(len(columns)), 2))
-    }
-    pairs = literal(
-        [{"a": a, "b": b, "aa": slots[a, a], "ab": slots[a, b], "bb": slots[b, b]} for a, b in slots],
-        "array<struct<a: int, b: int, aa: int, ab: int, bb: int>>",
-    )
-    filled = rows.select(
-        F.expr(f"array({', '.join(map(finite_sql, columns))}) AS _is_finite"),
-        *[finite_or(name, 0).alias(name) for name in columns],
-    )
     summed = (
-        cell_sums(filled, columns, part=F.col("_is_finite"), origin=origin)
-        .select("*", F.inline(pairs))
-        .filter("part[a] AND part[b]")
-        .groupBy("ab")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("array(sum(sums[a]), sum(sums[b])) AS sums"),
-            F.expr("array(min(lows[a]), min(lows[b])) AS lows"),
-            F.expr("array(max(highs[a]), max(highs[b])) AS highs"),
-            F.expr("array(sum(products[aa]), sum(products[ab]), sum(products[bb])) AS products"),
-        )
+        rows.selectExpr(*[f"double({quoted(name)}) AS x{i}" for i, name in enumerate(columns)])
+        .mapInArrow(summarise, "pair bigint, " + ", ".join(f"{name} double" for name in merges))
+        .groupBy("pair")
+        .agg(*[F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()])
         .toArrow()
     )
-    found = summed["ab"].to_numpy()
-    return {pair: NumericTotals.of(summed.filter(found == slot), 2) for pair, slot in slots.items()}
+    pair = summed["pair"].to_numpy()
+    return {name: np.bincount(pair, summed[name], size**2).reshape(size, size) for name in merges}
+
+
+def _mean_and_variance(sums: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    n = np.maximum(sums["n"], 1)
+    return sums["total"] / n, sums["squares"] / n - (sums["total"] / n) ** 2
+
+
+def _as_pairs(
+    spark: SparkSession, columns: Sequence[str], counts: np.ndarray, matrix: np.ndarray
+) -> DataFrame:
+    return local_frame(
+        spark,
+        [(columns[a], columns[b], counts[a, b], none_if_nan(r)) for (a, b), r in np.ndenumerate(matrix)],
+        "column_a string, column_b string, n_rows bigint, correlation double",
+    )
 
 
 def term_correlations(rows: DataFrame, features: Features, labels: Mapping[str, str]) -> DataFrame:

@@ -1,112 +1,55 @@
-"""Dictionaries that number a category's values from 0, commonest first."""
+"""Dictionaries that number a category's values from 0, commonest first.
 
+Values are compared as exact text, and equally common ones are ordered by code point.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.frames import collect_within, local_frame
-from rowcast.functions.values import quoted
+from rowcast.functions.values import quoted, text_sql
 from rowcast.operators.lookups import attach
 from rowcast.operators.running import running_totals
 from rowcast.storage import checkpointed
 
 MAX_LOCAL_VALUES = 50_000
+# Up to this many values, searching a constant list from its common end beats a join.
+MAX_INLINE_VALUES = 256
 SCHEMA = "column_name string, category string, category_code int, n_rows bigint"
 
 
-def by_category(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Aggregate per non-null value of each column, in one scan.
+class Dictionary(ABC):
+    """The codes of one or more category columns. ``sizes`` counts the values per column."""
 
-    The result has ``column_name``, the value as text in ``category``, and the named aggregates.
-    """
-    grouped = rows.groupingSets([[name] for name in columns], *columns).agg(
-        *[aggregate.alias(name) for name, aggregate in aggregates.items()]
-    )
-    column_name = F.coalesce(*[F.when(F.isnotnull(name), name) for name in columns])
-    category = F.coalesce(*[F.expr(f"string({quoted(name)})") for name in columns])
-    return grouped.select(
-        column_name.alias("column_name"), category.alias("category"), *aggregates
-    ).filter("category IS NOT NULL")
-
-
-def in_code_order(counts: Mapping[str, int]) -> list[str]:
-    """Counted values by descending count, then by code point."""
-    return sorted(counts, key=lambda value: (-counts[value], value))
-
-
-@dataclass(frozen=True)
-class Dictionary:
-    """The codes of one or more category columns.
-
-    Values are compared as exact text, and equally common ones are ordered by code point. The codes
-    live in ``table``, so a column may have any number of values. ``sizes`` counts them per column,
-    and ``longest_value`` is the largest one's size in bytes.
-    """
-
-    table: DataFrame
-    sizes: Mapping[str, int]
-    longest_value: int
-
-    @classmethod
-    def learn(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        """Count the non-null values of all ``columns`` in one scan, and number them."""
-        counts: dict[str, dict[str, int]] = {name: {} for name in columns}
-        if columns:
-            counted = by_category(rows, columns, n_rows=F.count("*"))
-            local = collect_within(counted, MAX_LOCAL_VALUES)
-            if local is None:
-                return cls.from_table(checkpointed(_numbered(counted)), columns)
-            for entry in local.to_pylist():
-                counts[entry["column_name"]][entry["category"]] = entry["n_rows"]
-        return cls.from_counts(rows.sparkSession, counts)
-
-    @classmethod
-    def from_counts(cls, spark: SparkSession, counts: Mapping[str, Mapping[str, int]]) -> Self:
-        """Number values that are already counted, given as ``{column: {value: rows}}``."""
-        entries = [
-            (name, value, code, values[value])
-            for name, values in counts.items()
-            for code, value in enumerate(in_code_order(values))
-        ]
-        return cls(
-            local_frame(spark, entries, SCHEMA),
-            {name: len(values) for name, values in counts.items()},
-            max((len(entry[1].encode()) for entry in entries), default=0),
-        )
+    def __init__(self, sizes: Mapping[str, int], longest_value_bytes: int):
+        self.sizes = sizes
+        self._longest = longest_value_bytes
 
-    @classmethod
-    def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Self:
-        """Wrap a stored table of codes, measuring it."""
-        measured = (
-            table.groupBy("column_name")
-            .agg(F.count("*").alias("size"), F.max(F.octet_length("category")).alias("longest"))
-            .collect()
-        )
-        sizes = dict.fromkeys(columns, 0) | {row.column_name: row.size for row in measured}
-        return cls(table, sizes, max((row.longest for row in measured), default=0))
+    @property
+    @abstractmethod
+    def table(self) -> DataFrame:
+        """One row per value, with the columns of ``SCHEMA``."""
+
+    @abstractmethod
+    def values(self) -> Mapping[str, list[str]]:
+        """Every column's values in code order. Only for dictionaries of a model's size."""
 
     def entries(self, column: str) -> DataFrame:
         """The rows of ``table`` for one column."""
-        return self.table.filter(F.col("column_name") == column)
+        return self.table.filter(f"column_name = {text_sql(column)}")
 
-    def values(self) -> dict[str, list[str]]:
-        """Every column's values in code order. Only for dictionaries of a model's size."""
-        if sum(self.sizes.values()) > MAX_LOCAL_VALUES:
-            raise ValueError(f"too many values to collect: {dict(self.sizes)}")
-        values = {name: [""] * size for name, size in self.sizes.items()}
-        for entry in self.table.collect():
-            values[entry.column_name][entry.category_code] = entry.category
-        return values
-
-    def encode(self, rows: DataFrame, column: str, output: str) -> DataFrame:
-        """Add the code of ``column`` as ``output``; null for a null or unknown value."""
-        codes = self.entries(column).selectExpr(
-            "category AS _key", f"category_code AS {quoted(output)}", "n_rows AS _frequency"
-        )
-        return self._look_up(rows, f"string({quoted(column)})", codes, column)
+    def encode(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+        """Add each column's code under its output name; null for a null or unknown value."""
+        for column, output in outputs.items():
+            codes = self.entries(column).selectExpr(
+                "category AS _key", f"category_code AS {quoted(output)}", "n_rows AS _frequency"
+            )
+            rows = self._look_up(rows, f"string({quoted(column)})", codes, column)
+        return rows
 
     def decode(self, rows: DataFrame, code: str, column: str) -> DataFrame:
         """Add ``column``, as text, from its codes in ``code``; null for an unknown code."""
@@ -122,11 +65,97 @@ class Dictionary:
             ["_key"],
             frequency="_frequency",
             n_keys=self.sizes[column],
-            row_bytes=self.longest_value,
+            row_bytes=self._longest,
         ).drop("_key")
 
 
-def _numbered(counts: DataFrame) -> DataFrame:
-    order = [F.desc("n_rows"), F.asc("category")]
-    ranked = running_totals(counts, ["column_name"], order, {"place": F.lit(1)})
-    return ranked.selectExpr("column_name", "category", "int(place - 1) AS category_code", "n_rows")
+class DistributedDictionary(Dictionary):
+    """A dictionary of any size, which stays a table on the cluster."""
+
+    def __init__(self, counted: DataFrame, columns: Sequence[str]):
+        order = [F.desc("n_rows"), F.asc("category")]
+        ranked = running_totals(counted, ["column_name"], order, {"place": F.lit(1)})
+        self._table = checkpointed(
+            ranked.selectExpr("column_name", "category", "int(place - 1) category_code", "n_rows")
+        )
+        measured = (
+            self._table.groupBy("column_name")
+            .agg(F.count("*").alias("size"), F.max(F.octet_length("category")).alias("longest"))
+            .collect()
+        )
+        sizes = dict.fromkeys(columns, 0) | {row.column_name: row.size for row in measured}
+        super().__init__(sizes, max((row.longest for row in measured), default=0))
+
+    @property
+    def table(self) -> DataFrame:
+        return self._table
+
+    def values(self) -> Mapping[str, list[str]]:
+        raise ValueError(f"too many values to collect: {self.sizes}")
+
+
+class LocalDictionary(Dictionary):
+    """A dictionary of a model's size, from counts given as ``{column: {value: rows}}``."""
+
+    def __init__(self, spark: SparkSession, counts: Mapping[str, Mapping[str, int]]):
+        self._spark = spark
+        self._counts = counts
+        self._values = {
+            name: sorted(sorted(counted), key=counted.get, reverse=True)
+            for name, counted in counts.items()
+        }
+        super().__init__(
+            {name: len(counted) for name, counted in counts.items()},
+            max((len(value.encode()) for each in counts.values() for value in each), default=0),
+        )
+
+    @cached_property
+    def table(self) -> DataFrame:
+        entries = [
+            (name, value, code, self._counts[name][value])
+            for name, values in self._values.items()
+            for code, value in enumerate(values)
+        ]
+        return local_frame(self._spark, entries, SCHEMA)
+
+    def values(self) -> Mapping[str, list[str]]:
+        return self._values
+
+    def encode(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+        if not all(0 < self.sizes[column] <= MAX_INLINE_VALUES for column in outputs):
+            return super().encode(rows, outputs)
+        codes = []
+        for column, output in outputs.items():
+            listed = ", ".join(map(text_sql, self._values[column]))
+            place = f"array_position(array({listed}), string({quoted(column)}))"
+            codes.append(f"int(nullif({place}, 0)) - 1 AS {quoted(output)}")
+        return rows.selectExpr("*", *codes)
+
+
+def learn_dictionary(rows: DataFrame, columns: Sequence[str]) -> Dictionary:
+    """Count the non-null values of all ``columns`` in one scan, and number them."""
+    if not columns:
+        return LocalDictionary(rows.sparkSession, {})
+    names = [f"if({quoted(name)} IS NULL, NULL, {text_sql(name)})" for name in columns]
+    texts = [f"string({quoted(name)})" for name in columns]
+    counted = (
+        rows.groupingSets([[quoted(name)] for name in columns], *map(quoted, columns))
+        .agg(F.expr("count(*) AS _n_rows"))
+        .selectExpr(
+            f"coalesce({', '.join(names)}) AS column_name",
+            f"coalesce({', '.join(texts)}) AS category",
+            "_n_rows AS n_rows",
+        )
+    )
+    return dictionary_from_counts(counted.filter("category IS NOT NULL"), columns)
+
+
+def dictionary_from_counts(counted: DataFrame, columns: Sequence[str]) -> Dictionary:
+    """Number rows of ``column_name``, ``category`` and ``n_rows``, such as a stored dictionary."""
+    local = collect_within(counted, MAX_LOCAL_VALUES)
+    if local is None:
+        return DistributedDictionary(counted, columns)
+    counts: dict[str, dict[str, int]] = {name: {} for name in columns}
+    for entry in local.to_pylist():
+        counts[entry["column_name"]][entry["category"]] = entry["n_rows"]
+    return LocalDictionary(counted.sparkSession, counts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame, union_all
 from rowcast.functions.values import quoted
-from rowcast.operators.dictionaries import Dictionary
+from rowcast.operators.dictionaries import Dictionary, learn_dictionary
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class Encoding:
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Features) -> Self:
-        return cls(features, Dictionary.learn(rows, features.categorical))
+        return cls(features, learn_dictionary(rows, features.categorical))
 
     @property
     def blocks(self) -> list[Block]:
@@ -89,9 +89,7 @@ class Encoding:
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add the working column ``Block.code`` of every category."""
-        for block in self.blocks:
-            rows = self.dictionary.encode(rows, block.column, block.code)
-        return rows
+        return self.dictionary.encode(rows, {block.column: block.code for block in self.blocks})
 
     def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
         """Add the vector as plain columns that any tool can read.
@@ -99,19 +97,22 @@ class Encoding:
         ``positions`` lists the non-zero features out of ``vector_size``, and ``feature_values``
         holds their values. ``n_unseen`` counts the row's categories that the dictionary lacks.
         """
-        numeric = [quoted(name) for name in self.features.numeric]
-        positions = [f"if({name} != 0, {index}, NULL)" for index, name in enumerate(numeric)]
-        values = [f"nullif(double({name}), 0)" for name in numeric]
+        entries = [
+            (f"{name} != 0", str(index), f"double({name})")
+            for index, name in enumerate(map(quoted, self.features.numeric))
+        ]
         unseen = ["0"]
         for block in self.blocks:
-            positions.append(block.position_sql)
-            values.append(f"if({block.position_sql} IS NULL, NULL, 1D)")
-            unseen.append(f"int(isnotnull({quoted(block.column)}) AND isnull({quoted(block.code)}))")
+            code = quoted(block.code)
+            entries.append((f"{code} < {block.width}", f"{code} + {block.offset}", "1D"))
+            unseen.append(f"int({quoted(block.column)} IS NOT NULL AND {code} IS NULL)")
+        positions = [f"if({is_set}, array({position}), array())" for is_set, position, _ in entries]
+        values = [f"if({is_set}, array({value}), array())" for is_set, _, value in entries]
         return self.with_codes(rows).selectExpr(
             *map(quoted, rows.columns),
             f"{self.size} AS vector_size",
-            f"array_compact(array({', '.join(positions)})) AS positions",
-            f"array_compact(array({', '.join(values)})) AS feature_values",
+            f"concat({', '.join(positions)}) AS positions",
+            f"concat({', '.join(values)}) AS feature_values",
             f"{' + '.join(unseen)} AS n_unseen",
         )
 

@@ -125,8 +125,7 @@ class SummarisedProblem(LinearProblem):
 
     def __init__(self, summary: Summary, shared_dictionary: bool = False):
         self._summary = summary
-        self._shared_dictionary = shared_dictionary
-        self._encodings: dict[frozenset | None, Encoding] = {}
+        self._shared = summary.encoding() if shared_dictionary else None
 
     @property
     def parts(self) -> list[Hashable]:
@@ -135,23 +134,16 @@ class SummarisedProblem(LinearProblem):
     def fit_each(
         self, penalties: Sequence[Penalty], parts: Parts = None, without: Sequence[str] = ()
     ) -> list[LinearModel]:
-        encoded_on = None if self._shared_dictionary or parts is None else frozenset(parts)
-        if encoded_on not in self._encodings:
-            self._encodings[encoded_on] = self._summary.encoding(encoded_on)
-        encoding = self._encodings[encoded_on]
+        encoding = self._shared or self._summary.encoding(parts)
         unused = [encoding.features.numeric.index(name) for name in without]
-        moments = self._summary.moments(parts, encoded_on).held_constant(unused)
+        moments = self._summary.moments(encoding, parts).held_constant(unused)
         return [LinearModel(encoding, penalty, *solve(moments, penalty)) for penalty in penalties]
 
     def evaluate_each(
         self, models: Sequence[LinearModel], parts: Parts = None
     ) -> list[RegressionScores]:
-        in_use = {model.encoding for model in models}
-        moments = {
-            encoding: self._summary.moments(parts, encoded_on)
-            for encoded_on, encoding in self._encodings.items()
-            if encoding in in_use
-        }
+        encodings = {model.encoding for model in models}
+        moments = {encoding: self._summary.moments(encoding, parts) for encoding in encodings}
         return [score(moments[model.encoding], model) for model in models]
 
 

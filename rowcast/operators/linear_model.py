@@ -11,7 +11,6 @@ from rowcast.frames import local_frame
 from rowcast.functions.values import all_finite, flag, quoted
 from rowcast.functions.vectors import vector_literal
 from rowcast.operators import dictionaries
-from rowcast.operators.dictionaries import Dictionary
 from rowcast.operators.encoding import Encoding, Features
 from rowcast.operators.penalties import Penalty
 
@@ -83,7 +82,7 @@ class LinearModel:
         features = Features(tuple(saved.numeric), tuple(saved.categorical), saved.omit_rarest)
         codes = spark.read.schema(dictionaries.SCHEMA).parquet(f"{path}/dictionary")
         return cls(
-            Encoding(features, Dictionary.from_table(codes, features.categorical)),
+            Encoding(features, dictionaries.dictionary_from_counts(codes, features.categorical)),
             Penalty(saved.reg_param, saved.elastic_net),
             saved.intercept,
             np.array(saved.coefficients),

@@ -1,0 +1,88 @@
+"""What a pass of logistic regression computes inside a task, for several models at once.
+
+A model is a row of weights whose *slots* are the intercept, the numeric features and the
+indicators. A category that sets no indicator names the slot after the last.
+"""
+
+from collections.abc import Hashable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+class Examples(NamedTuple):
+    """Distinct examples, ordered so that those with the same indicators form one run."""
+
+    values: np.ndarray
+    n_rows: np.ndarray
+    n_positive: np.ndarray
+    run_starts: np.ndarray
+    run_slots: np.ndarray
+
+    def log_odds(self, weights: np.ndarray) -> np.ndarray:
+        from_indicators = np.append(weights, 0)[self.run_slots].sum(axis=1)
+        run_lengths = np.diff(self.run_starts, append=len(self.n_rows))
+        return weights[: len(self.values)] @ self.values + np.repeat(from_indicators, run_lengths)
+
+
+def by_part(batch: pa.RecordBatch) -> dict[Hashable, tuple]:
+    """The fields of ``Examples`` for each part in a batch.
+
+    The batch has ``part``, ``value_<i>``, ``slot_<i>``, ``n_rows`` and ``n_positive``.
+    """
+    parts = batch["part"].dictionary_encode(null_encoding="encode")
+    return {
+        name: tuple(_in_runs(batch.filter(parts.indices.to_numpy() == code)))
+        for code, name in enumerate(parts.dictionary.to_pylist())
+    }
+
+
+def _in_runs(batch: pa.RecordBatch) -> Examples:
+    def columns(prefix: str) -> list[np.ndarray]:
+        return [batch[name].to_numpy() for name in batch.schema.names if name.startswith(prefix)]
+
+    ones = np.ones(batch.num_rows)
+    slots = np.array(columns("slot_"), dtype=np.int32).reshape(-1, batch.num_rows)
+    order = np.lexsort([*slots, ones])
+    slots = slots.take(order, axis=1)
+    starts = np.flatnonzero(np.append(True, np.diff(slots).any(axis=0)))
+    n_rows, n_positive = np.array(columns("n_"), dtype=float).take(order, axis=1)
+    values = np.array([ones, *columns("value_")]).take(order, axis=1)
+    return Examples(values, n_rows, n_positive, starts, slots.T[starts])
+
+
+def loss_derivatives(models: np.ndarray, examples: Examples) -> np.ndarray:
+    """Per model: the summed log-loss, then its gradient, then its flattened Hessian."""
+    values, n_rows, n_positive, run_starts, slots = examples
+    size, n_dense = models.shape[1], len(values)
+    slot_pairs = slots[:, :, None] * (size + 1) + slots[:, None, :]
+    results = []
+    for weights in models:
+        log_odds = examples.log_odds(weights)
+        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+        probability = np.exp(log_odds - softplus)
+        loss = n_rows @ softplus - n_positive @ log_odds
+        variance, residual = n_rows * probability * (1 - probability), n_rows * probability - n_positive
+
+        # Against all slots, these rows give the Hessian's dense rows and then the gradient.
+        weighted = np.vstack([values * variance, residual])
+        per_run = np.add.reduceat(weighted, run_starts, axis=1)
+        sums = np.array([_sum_per_slot(slots, row, size + 1)[:size] for row in per_run])
+        sums[:, :n_dense] = weighted @ values.T
+        hessian = _sum_per_slot(slot_pairs, per_run[0], (size + 1) ** 2).reshape(size + 1, -1)
+        hessian[:n_dense, :size], hessian[:size, :n_dense] = sums[:-1], sums[:-1].T
+        results.append(np.concatenate([[loss], sums[-1], hessian[:size, :size].ravel()]))
+    return np.array(results)
+
+
+def _sum_per_slot(slots: np.ndarray, per_run: np.ndarray, size: int) -> np.ndarray:
+    """Add each run's amount to all the slots in its row of ``slots``."""
+    return np.bincount(slots.ravel(), np.repeat(per_run, slots[0].size), size).astype(float)
+
+
+def confusion_cells(models: np.ndarray, examples: Examples) -> np.ndarray:
+    """Per model: the true positives, false positives, false negatives and true negatives."""
+    outcomes = np.column_stack([examples.n_positive, examples.n_rows - examples.n_positive])
+    flagged = np.array([examples.log_odds(weights) > 0 for weights in models])
+    return np.hstack([flagged @ outcomes, ~flagged @ outcomes])

@@ -12,12 +12,10 @@ costs about six passes. Models too wide for a Hessian per task are handed to MLl
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +25,12 @@ from rowcast.functions.values import quoted
 from rowcast.operators.encoding import Encoding, Features
 from rowcast.operators.linear import ITERATIVE_SOLVER, Solution
 from rowcast.operators.linear_model import LogisticModel
+from rowcast.operators.log_loss import Examples, by_part, confusion_cells, loss_derivatives
 from rowcast.operators.metrics import Confusion
 from rowcast.operators.moments import Moments, Summary
 from rowcast.operators.passes import Passes, passes_over
 from rowcast.operators.penalties import NO_PENALTY, Penalty, minimise_quadratic
-from rowcast.operators.splits import PartedRows, Parts, is_among
+from rowcast.operators.splits import PartedRows, Parts
 
 MAX_NEWTON_TERMS = 400
 MAX_PASSES = 100
@@ -76,8 +75,9 @@ def logistic_problem(
         yield _WideProblem(parted, encoding, label)
         return
     # Numeric features are measured from their means, which keeps the summed Hessian precise.
-    origin = summary.moments().mean[:-1] * (np.arange(encoding.size) < len(features.numeric))
-    with passes_over(_distinct_examples(parted, encoding, label, origin)) as examples:
+    origin = summary.moments(encoding).mean[:-1].copy()
+    origin[len(features.numeric) :] = 0
+    with passes_over(_distinct_examples(parted, encoding, label, origin), by_part) as examples:
         yield _NewtonProblem(examples, encoding, summary, origin)
 
 
@@ -87,68 +87,20 @@ def _distinct_examples(
     """Count the rows and the positives per part and feature vector."""
     numeric = encoding.features.numeric
     values = [f"{quoted(name)} - {origin[i]}D AS value_{i}" for i, name in enumerate(numeric)]
-    positions = [
-        f"coalesce({block.position_sql}, -1) AS position_{i}"
+    slots = [
+        f"coalesce(1 + {block.position_sql}, {1 + encoding.size}) AS slot_{i}"
         for i, block in enumerate(encoding.blocks)
     ]
     examples = (
         encoding.with_codes(parted.rows)
         .withColumn("_part", parted.part)
-        .selectExpr(f"{quoted(label)} AS label", "_part AS part", *values, *positions)
+        .selectExpr(f"{quoted(label)} AS label", "_part AS part", *values, *slots)
     )
     return examples.groupBy(examples.columns[1:]).agg(
         F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_positive")
     )
 
 
-class _Examples:
-    """A batch of distinct examples as sparse vectors, in which slot 0 is the intercept's."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        slots, values = [np.zeros(batch.num_rows, dtype=int)], [np.ones(batch.num_rows)]
-        for name in batch.schema.names:
-            if name.startswith("value_"):
-                slots.append(np.full(batch.num_rows, len(slots)))
-                values.append(batch[name].to_numpy())
-            elif name.startswith("position_"):
-                slots.append(batch[name].to_numpy() + 1)
-                values.append(slots[-1] > 0)
-        self.slots, self.values = np.column_stack(slots), np.column_stack(values)
-        self.n_rows = batch["n_rows"].to_numpy().astype(float)
-        self.n_positive = batch["n_positive"].to_numpy().astype(float)
-
-    def log_odds(self, weights: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", weights[self.slots], self.values)
-
-
-def _loss_derivatives(candidates: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """Per row of weights: the summed log-loss, then its gradient, then its flattened Hessian."""
-    examples, size = _Examples(batch), candidates.shape[1]
-    first, second = np.triu_indices(examples.slots.shape[1])
-    pair_slots = (examples.slots.take(first, 1) * size + examples.slots.take(second, 1)).ravel()
-    pair_values = examples.values.take(first, 1) * examples.values.take(second, 1)
-    results = []
-    for weights in candidates:
-        log_odds = examples.log_odds(weights)
-        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-        probability = np.exp(log_odds - softplus)
-        loss = examples.n_rows @ softplus - examples.n_positive @ log_odds
-        residual = (examples.n_rows * probability - examples.n_positive)[:, None]
-        gradient = np.bincount(examples.slots.ravel(), (examples.values * residual).ravel(), size)
-        variance = (examples.n_rows * probability * (1 - probability))[:, None]
-        upper = np.bincount(pair_slots, (pair_values * variance).ravel(), size**2)
-        hessian = upper.reshape(size, size) + np.triu(upper.reshape(size, size), 1).T
-        results.append(np.concatenate([[loss], gradient, hessian.ravel()]))
-    return np.array(results)
-
-
-def _confusion_cells(candidates: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    examples = _Examples(batch)
-    outcomes = np.column_stack([examples.n_positive, examples.n_rows - examples.n_positive])
-    flagged = np.array([examples.log_odds(weights) > 0 for weights in candidates])
-    return np.hstack([flagged @ outcomes, ~flagged @ outcomes])
-
-
 class _NewtonSearch:
     """One penalty's way to its minimum, in the coordinates of standardised features."""
 
@@ -229,12 +181,11 @@ class _NewtonProblem(LogisticProblem):
         self._warm_starts: dict[Penalty, LogisticModel] = {}
 
     def fit_each(self, penalties: Sequence[Penalty], parts: Parts = None) -> list[LogisticModel]:
-        moments, size = self._summary.moments(parts), 1 + self._encoding.size
+        moments, size = self._summary.moments(self._encoding, parts), 1 + self._encoding.size
         if not moments.varies[-1]:
             flat = _single_label_solution(moments.n, moments.mean[-1], size - 1)
             return [LogisticModel(self._encoding, penalty, *flat) for penalty in penalties]
 
-        examples = self._examples.where(is_among(F.col("part"), parts))
         searches = [
             _NewtonSearch(moments, self._origin, penalty, self._warm_starts.get(penalty))
             for penalty in penalties
@@ -245,7 +196,7 @@ class _NewtonProblem(LogisticProblem):
                 raise ArithmeticError(f"the logistic fit did not converge in {MAX_PASSES} passes")
             candidates = np.array([search.weights for search in unfinished])
             shape = (len(candidates), 1 + size + size**2)
-            means = examples.total(partial(_loss_derivatives, candidates), shape) / moments.n
+            means = self._total(loss_derivatives, candidates, parts, shape) / moments.n
             for search, row in zip(unfinished, means):
                 search.advance(row[0], row[1 : 1 + size], row[1 + size :].reshape(size, size))
 
@@ -262,10 +213,18 @@ class _NewtonProblem(LogisticProblem):
     ) -> list[Confusion]:
         candidates = np.array([np.append(fit.intercept or 0.0, fit.coefficients) for fit in models])
         candidates[:, 0] += candidates[:, 1:] @ self._origin
-        examples = self._examples.where(is_among(F.col("part"), parts))
-        cells = examples.total(partial(_confusion_cells, candidates), (len(models), 4))
+        cells = self._total(confusion_cells, candidates, parts, (len(models), 4))
         return [Confusion(*row) for row in cells.astype(int).tolist()]
 
+    def _total(
+        self, kernel: Callable, candidates: np.ndarray, parts: Parts, shape: tuple[int, int]
+    ) -> np.ndarray:
+        def block_sum(block: dict) -> np.ndarray:
+            wanted = [arrays for part, arrays in block.items() if parts is None or part in parts]
+            return sum(kernel(candidates, Examples(*arrays)) for arrays in wanted)
+
+        return self._examples.total(block_sum, shape)
+
 
 class _WideProblem(LogisticProblem):
     """Fits with MLlib on sparse vectors, and scores by scanning the rows."""

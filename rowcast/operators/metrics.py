@@ -28,16 +28,17 @@ def regression_metrics(
 
     Rows without a finite label and prediction are left out.
     """
-    return (
-        scored.filter(all_finite(label, prediction))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg(label).alias("mean_label"),
-            F.avg(prediction).alias("mean_prediction"),
-            rmse(label, prediction).alias("rmse"),
-            r_squared(label, prediction).alias("r2"),
-        )
+    # A filter would be pushed below the prediction, which would then be computed twice.
+    is_scored = all_finite(label, prediction)
+    pairs = scored.select(
+        *by, F.when(is_scored, F.col(label)).alias("_y"), F.when(is_scored, F.col(prediction)).alias("_p")
+    )
+    return pairs.groupBy(*by).agg(
+        F.count("_y").alias("n_rows"),
+        F.avg("_y").alias("mean_label"),
+        F.avg("_p").alias("mean_prediction"),
+        rmse("_y", "_p").alias("rmse"),
+        r_squared("_y", "_p").alias("r2"),
     )
 
 

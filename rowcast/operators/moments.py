@@ -4,8 +4,8 @@ Least squares needs nothing else from the rows, and sums can be added up. One sc
 per part (split, fold or month) therefore serves every fit and every score on any union of parts.
 
 Indicators are never built. The scan sums the numeric columns per cell, which is one combination of
-category values. Cells then roll up to totals, single values and pairs of values, whose number
-depends on the model's width and not on the rows.
+category values. If there are too many cells to collect, Spark first rolls them up to totals, single
+values and pairs of values, whose number depends only on the model's width.
 """
 
 from collections.abc import Hashable, Sequence
@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from rowcast.frames import collect_within
 from rowcast.functions.values import quoted
 from rowcast.functions.vectors import to_matrix
-from rowcast.operators.dictionaries import Dictionary, in_code_order
+from rowcast.operators.dictionaries import LocalDictionary
 from rowcast.operators.encoding import Encoding, Features
 from rowcast.operators.splits import Parts
 
-MAX_SUMMARY_ROWS = 1_000_000
+MAX_CELL_VALUES = 5_000_000
+MAX_ROLLED_UP_ROWS = 1_000_000
 MAX_DENSE_TERMS = 2_048
 # A variance computed from sums loses as many digits as its ratio to the squared mean has.
 MAX_CANCELLATION = 1e5
+TOTALS_COLUMNS = ("n_rows", "sums", "lows", "highs", "products")
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,8 @@ def cell_sums(
 ) -> DataFrame:
     """Aggregate ``numeric - origin`` per part and cell. Works on streams too.
 
-    The result has ``part``, the categories ``c0, c1, ...``, ``n_rows``, and the arrays ``sums``,
-    ``lows``, ``highs`` and ``products``. The last holds the upper triangle, row by row.
+    The result has ``part``, the categories as texts ``c0, c1, ...``, ``n_rows``, and the arrays
+    ``sums``, ``lows``, ``highs`` and ``products``. The last holds the upper triangle, row by row.
     """
     shifts = [0.0] * len(numeric) if origin is None else origin.tolist()
     xs = [f"x{index}" for index in range(len(numeric))]
@@ -101,13 +103,14 @@ def cell_sums(
         *[f"{quoted(name)} AS {c}" for name, c in zip(categorical, cs)],
         *[f"{quoted(name)} - {shift!r}D AS {x}" for name, shift, x in zip(numeric, shifts, xs)],
     )
-    return projected.groupBy("part", *cs).agg(
+    cells = projected.groupBy("part", *cs).agg(
         F.expr("count(*) AS n_rows"),
         _each("sum", xs, "sums"),
         _each("min", xs, "lows"),
         _each("max", xs, "highs"),
         _each("sum", [f"{a} * {b}" for a, b in combinations_with_replacement(xs, 2)], "products"),
     )
+    return cells.selectExpr("part", *[f"string({c}) AS {c}" for c in cs], *TOTALS_COLUMNS)
 
 
 def _each(aggregate: str, values: Sequence[str], name: str) -> Column:
@@ -140,7 +143,7 @@ def roll_up(cells: DataFrame, n_numeric: int, n_categorical: int, order: int = 2
         .filter("n_values = " + " + ".join(f"int({c} IS NOT NULL)" for c in cs))
         .selectExpr(
             "part",
-            *[f"string({c}) AS {c}" for c in cs],
+            *cs,
             "n_values",
             "n_rows",
             "if(n_values <= 1, sums, NULL) AS sums",
@@ -149,15 +152,55 @@ def roll_up(cells: DataFrame, n_numeric: int, n_categorical: int, order: int = 2
     )
 
 
+@dataclass(frozen=True)
+class NumericTotals:
+    """The sums of the numeric columns over several rows of ``cell_sums``."""
+
+    n: int
+    sums: np.ndarray
+    products: np.ndarray
+    varies: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, size: int) -> Self:
+        def stacked(name: str, width: int = size) -> np.ndarray:
+            return to_matrix(rows[name]).reshape(-1, width)
+
+        upper = np.triu_indices(size)
+        products = np.zeros((size, size))
+        products[upper] = products.T[upper] = stacked("products", len(upper[0])).sum(axis=0)
+        lows = stacked("lows").min(axis=0, initial=np.inf)
+        highs = stacked("highs").max(axis=0, initial=-np.inf)
+        n = sum(rows["n_rows"].to_pylist())
+        return cls(n, stacked("sums").sum(axis=0), products, lows < highs)
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.sums / max(self.n, 1)
+
+    @property
+    def is_far_from_zero(self) -> bool:
+        """Whether some column must be summed about its mean for its variance to be precise."""
+        variance = np.diag(self.moments().covariance)
+        return bool(np.any(self.varies & (self.mean**2 > MAX_CANCELLATION * variance)))
+
+    def moments(self) -> Moments:
+        origin = np.zeros_like(self.sums)
+        return Moments.from_sums(self.n, self.sums, self.products, self.varies, origin)
+
+
 class Summary:
-    """The collected sums of a table, from which the moments of any of its parts follow."""
+    """The collected sums of a table, from which the moments of any of its parts follow.
+
+    ``sums`` holds either cells or their roll-up. A cell counts towards the totals, towards each of
+    its values and towards each pair of them. A rolled-up row counts towards one of the three.
+    """
 
     def __init__(self, spark: SparkSession, sums: pa.Table, features: Features, origin: np.ndarray):
-        self.features = features
         self._spark = spark
         self._sums = sums
+        self._features = features
         self._origin = origin
-        self._columns = {name: f"c{index}" for index, name in enumerate(features.categorical)}
 
     @classmethod
     def scan(
@@ -166,15 +209,14 @@ class Summary:
         """Summarise rows whose numeric features and label are finite.
 
         Returns None if the categories have too many values for a dense covariance matrix. A second
-        scan is made only if a column lies so far from 0 that its variance would lose precision.
+        scan is made if a column lies so far from 0 that its variance would lose precision.
         """
         numeric = [*features.numeric, label]
         summary = cls.from_cells(cell_sums(rows, numeric, features.categorical, part), features)
-        origin = summary._better_origin() if summary else None
-        if origin is None:
+        if summary is None or not (totals := summary._totals(None)).is_far_from_zero:
             return summary
-        cells = cell_sums(rows, numeric, features.categorical, part, origin)
-        return cls.from_cells(cells, features, origin)
+        cells = cell_sums(rows, numeric, features.categorical, part, totals.mean)
+        return cls.from_cells(cells, features, totals.mean)
 
     @classmethod
     def from_cells(
@@ -182,14 +224,16 @@ class Summary:
     ) -> Self | None:
         """Collect the ``cell_sums`` of the numeric features and a label, if they are few enough."""
         n_numeric = len(features.numeric) + 1
-        rolled_up = roll_up(cells, n_numeric, len(features.categorical))
-        sums = collect_within(rolled_up, MAX_SUMMARY_ROWS)
+        values_per_cell = n_numeric * (n_numeric + 7) // 2 + 4 * len(features.categorical)
+        sums = collect_within(cells, MAX_CELL_VALUES // values_per_cell)
+        if sums is None:
+            rolled_up = roll_up(cells, n_numeric, len(features.categorical))
+            sums = collect_within(rolled_up, MAX_ROLLED_UP_ROWS)
         if sums is None:
             return None
         origin = np.zeros(n_numeric) if origin is None else origin
         summary = cls(cells.sparkSession, sums, features, origin)
-        n_values = sum(map(len, summary._counts(None).values()))
-        return summary if n_values <= MAX_DENSE_TERMS else None
+        return summary if summary.encoding().size <= MAX_DENSE_TERMS else None
 
     @property
     def parts(self) -> list[Hashable]:
@@ -198,108 +242,58 @@ class Summary:
 
     def encoding(self, parts: Parts = None) -> Encoding:
         """The encoding whose dictionary is learnt from ``parts``."""
-        return Encoding(self.features, Dictionary.from_counts(self._spark, self._counts(parts)))
-
-    def moments(self, parts: Parts = None, encoded_on: Parts = None) -> Moments:
-        """The moments over ``parts`` of the features of ``encoding(encoded_on)``, then the label."""
-        indicated = {
-            name: in_code_order(counts)[: self.features.n_indicators(len(counts))]
-            for name, counts in self._counts(encoded_on).items()
-        }
-        n_numeric = len(self.features.numeric)
-        size = n_numeric + sum(map(len, indicated.values())) + 1
-        numeric = np.array([*range(n_numeric), size - 1])
-        sums, products = np.zeros(size), np.zeros((size, size))
-
-        singles, (position,) = self._indicator_rows(parts, indicated, 1)
-        np.add.at(sums, position, singles["n_rows"].to_numpy())
-        if singles.num_rows:
-            np.add.at(products, np.ix_(position, numeric), to_matrix(singles["sums"]))
-        pairs, (first, second) = self._indicator_rows(parts, indicated, 2)
-        np.add.at(products, (first, second), pairs["n_rows"].to_numpy())
-        products = products + products.T + np.diag(sums)
-
-        totals = NumericTotals.of(self._rows(parts, 0), len(numeric))
+        singles, counts = self._rows(parts, n_values=1), {}
+        for index, name in enumerate(self._features.categorical):
+            counted = singles.group_by(f"c{index}").aggregate([("n_rows", "sum")]).drop_null()
+            counts[name] = dict(zip(*counted.to_pydict().values()))
+        return Encoding(self._features, LocalDictionary(self._spark, counts))
+
+    def moments(self, encoding: Encoding, parts: Parts = None) -> Moments:
+        """The moments over ``parts`` of the encoded features, followed by the label."""
+        size = encoding.size + 1
+        numeric = np.array([*range(len(self._features.numeric)), size - 1])
+        # One spare slot at the end takes what belongs to no indicator.
+        sums, products = np.zeros(size + 1), np.zeros((size + 1, size + 1))
+
+        singles, pairs = self._rows(parts, n_values=1), self._rows(parts, n_values=2)
+        numeric_sums = to_matrix(singles["sums"]).reshape(-1, len(numeric))
+        for position in _indicator_positions(singles, encoding):
+            np.add.at(sums, position, singles["n_rows"].to_numpy().astype(float))
+            np.add.at(products, np.ix_(position, numeric), numeric_sums)
+        for both in combinations(_indicator_positions(pairs, encoding), 2):
+            np.add.at(products, both, pairs["n_rows"].to_numpy().astype(float))
+        sums, products = sums[:size], (products + products.T + np.diag(sums))[:size, :size]
+
+        totals = self._totals(parts)
         varies, origin = (sums > 0) & (sums < totals.n), np.zeros(size)
         sums[numeric], varies[numeric], origin[numeric] = totals.sums, totals.varies, self._origin
         products[np.ix_(numeric, numeric)] = totals.products
         return Moments.from_sums(totals.n, sums, products, varies, origin)
 
-    def _better_origin(self) -> np.ndarray | None:
-        totals = NumericTotals.of(self._rows(None, 0), len(self._origin))
-        return self._origin + totals.mean if totals.is_far_from_zero else None
+    def _totals(self, parts: Parts) -> NumericTotals:
+        return NumericTotals.of(self._rows(parts, n_values=0), len(self._origin))
 
     def _rows(self, parts: Parts, n_values: int) -> pa.Table:
-        wanted = pc.equal(self._sums["n_values"], n_values)
+        rows = self._sums
+        if "n_values" in rows.column_names:
+            rows = rows.filter(pc.equal(rows["n_values"], n_values))
         if parts is not None:
-            column = self._sums["part"]
-            wanted = pc.and_(wanted, pc.is_in(column, pa.array(list(parts), column.type)))
-        return self._sums.filter(wanted)
-
-    def _counts(self, parts: Parts) -> dict[str, dict[str, int]]:
-        singles = self._rows(parts, 1)
-        counts = {}
-        for name, column in self._columns.items():
-            counted = singles.group_by(column).aggregate([("n_rows", "sum")]).drop_null()
-            counts[name] = dict(zip(counted[column].to_pylist(), counted["n_rows_sum"].to_pylist()))
-        return counts
-
-    def _indicator_rows(
-        self, parts: Parts, indicated: dict[str, list[str]], n_values: int
-    ) -> tuple[pa.Table, np.ndarray]:
-        """The rows that name ``n_values`` values with an indicator, and those values' positions."""
-        rows = self._rows(parts, n_values)
-        positions = np.empty((rows.num_rows, len(indicated)))
-        offset = len(self.features.numeric)
-        for index, (name, values) in enumerate(indicated.items()):
-            column = rows[self._columns[name]]
-            codes = pc.index_in(column, pa.array(values, column.type))
-            positions[:, index] = codes.to_numpy() + offset
-            offset += len(values)
-        known = ~np.isnan(positions)
-        complete = known.sum(axis=1) == n_values
-        found = positions[complete][known[complete]].astype(int).reshape(-1, n_values)
-        return rows.filter(complete), found.T
-
+            rows = rows.filter(pc.is_in(rows["part"], pa.array(list(parts), rows["part"].type)))
+        return rows
 
-@dataclass(frozen=True)
-class NumericTotals:
-    """The sums of the numeric columns over several rows of ``cell_sums``."""
 
-    n: int
-    sums: np.ndarray
-    products: np.ndarray
-    varies: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table, size: int) -> Self:
-        def stacked(name: str, width: int = size) -> np.ndarray:
-            return to_matrix(rows[name]).reshape(-1, width)
-
-        upper = np.triu_indices(size)
-        products = np.zeros((size, size))
-        products[upper] = products.T[upper] = stacked("products", len(upper[0])).sum(axis=0)
-        lows = stacked("lows").min(axis=0, initial=np.inf)
-        highs = stacked("highs").max(axis=0, initial=-np.inf)
-        n = sum(rows["n_rows"].to_pylist())
-        return cls(n, stacked("sums").sum(axis=0), products, lows < highs)
-
-    @property
-    def mean(self) -> np.ndarray:
-        return self.sums / max(self.n, 1)
-
-    @property
-    def is_far_from_zero(self) -> bool:
-        """Whether some column must be summed about its mean for its variance to be precise."""
-        variance = np.diag(self.moments().covariance)
-        return bool(np.any(self.varies & (self.mean**2 > MAX_CANCELLATION * variance)))
-
-    def moments(self) -> Moments:
-        origin = np.zeros_like(self.sums)
-        return Moments.from_sums(self.n, self.sums, self.products, self.varies, origin)
+def _indicator_positions(rows: pa.Table, encoding: Encoding) -> list[np.ndarray]:
+    """Per category, the position of each row's indicator, or -1 if the row has none."""
+    positions = []
+    for index, block in enumerate(encoding.blocks):
+        column, values = rows[f"c{index}"], encoding.dictionary.values()[block.column]
+        codes = pc.index_in(column, pa.array(values[: block.width], column.type))
+        positions.append(pc.add(codes, block.offset).fill_null(-1).to_numpy())
+    return positions
 
 
 def numeric_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of finite numeric columns."""
     *others, last = columns
-    return Summary.scan(rows, Features(tuple(others)), last).moments()
+    summary = Summary.scan(rows, Features(tuple(others)), last)
+    return summary.moments(summary.encoding())

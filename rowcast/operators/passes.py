@@ -2,17 +2,21 @@
 
 Iterative fits use this to advance all their candidates (penalties, cluster counts, ranks) in the
 same pass, so that a search reads the rows no more often than its slowest candidate would alone.
+
+Converting rows for Python costs more than most passes do. So each Arrow batch is prepared once, as
+a *block* of NumPy arrays in plain tuples, lists or dicts, and the blocks are what Spark caches.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from rowcast.frames import cached
 
@@ -20,55 +24,68 @@ MIN_ROWS_PER_TASK = 20_000
 MAX_FAN_IN = 128
 MAX_FAN_IN_BYTES = 256 * 2**20
 
-BatchSum = Callable[[pa.RecordBatch], np.ndarray]
+Block = Any
+BlockSum = Callable[[Block], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Passes:
-    """``n_rows`` cached rows in ``n_tasks`` partitions."""
+    """``n_rows`` rows, cached as blocks in ``n_tasks`` partitions. Made by ``passes_over``."""
 
-    rows: DataFrame
+    blocks: DataFrame
     n_rows: int
     n_tasks: int
 
-    def where(self, condition: Column) -> Self:
-        """Passes that visit only the rows which meet the condition."""
-        return replace(self, rows=self.rows.filter(condition))
-
-    def total(self, batch_sum: BatchSum, shape: tuple[int, ...]) -> np.ndarray:
-        """Add up ``batch_sum``, an array of ``shape``, over all Arrow batches of the rows.
+    def total(self, block_sum: BlockSum, shape: tuple[int, ...]) -> np.ndarray:
+        """Add up ``block_sum``, an array of ``shape``, over all blocks.
 
         Each task emits one partial sum. Executors merge these in a tree, so that no step, the final
         collection included, receives more than a bounded number of them.
         """
-
-        def merge(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(np.frombuffer(cell.as_buffer()).reshape(shape) for cell in batch["partial"])
-
         fan_in = min(MAX_FAN_IN, max(2, MAX_FAN_IN_BYTES // max(8 * math.prod(shape), 1)))
-        partials, n_partials = _sum_per_task(self.rows, batch_sum, shape), self.n_tasks
+        partials, n_partials = _sum_per_task(self.blocks, block_sum, shape), self.n_tasks
         while n_partials > fan_in:
             n_partials = math.ceil(n_partials / fan_in)
-            partials = _sum_per_task(partials.repartition(n_partials), merge, shape)
-        arrays = (np.frombuffer(row.partial).reshape(shape) for row in partials.collect())
-        return sum(arrays, np.zeros(shape))
+            partials = _sum_per_task(partials.repartition(n_partials), np.asarray, shape)
+        return sum((pickle.loads(row.block) for row in partials.collect()), np.zeros(shape))
+
+    def map(self, to_rows: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+        """Turn every block into rows. Use the result before the cache is released."""
+        return self.blocks.mapInArrow(lambda batches: map(to_rows, _unpacked(batches)), schema)
 
 
 @contextmanager
-def passes_over(rows: DataFrame, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Iterator[Passes]:
-    """Cache ``rows`` for a block, merging partitions that are too small to be worth a task."""
-    with cached(rows):
-        n_rows = rows.count()
-        n_tasks = max(1, min(rows.rdd.getNumPartitions(), n_rows // min_rows_per_task))
-        yield Passes(rows.coalesce(n_tasks), n_rows, n_tasks)
+def passes_over(
+    rows: DataFrame,
+    prepare: Callable[[pa.RecordBatch], Block],
+    min_rows_per_task: int = MIN_ROWS_PER_TASK,
+) -> Iterator[Passes]:
+    """Cache ``rows`` as blocks, merging partitions that are too small to be worth a task."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(prepare(batch)).append_column("n_rows", pa.array([batch.num_rows]))
 
+    with cached(rows.mapInArrow(pack, "block binary, n_rows bigint")) as blocks:
+        n_rows, n_partitions = (
+            blocks.selectExpr("n_rows", "spark_partition_id() AS partition")
+            .selectExpr("nvl(sum(n_rows), 0)", "nvl(max(partition), 0) + 1")
+            .collect()[0]
+        )
+        n_tasks = max(1, min(n_partitions, n_rows // min_rows_per_task))
+        yield Passes(blocks.coalesce(n_tasks), n_rows, n_tasks)
 
-def _sum_per_task(rows: DataFrame, batch_sum: BatchSum, shape: tuple[int, ...]) -> DataFrame:
+
+def _packed(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+
+
+def _sum_per_task(blocks: DataFrame, block_sum: BlockSum, shape: tuple[int, ...]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            if batch.num_rows:
-                total += batch_sum(batch)
-        yield pa.record_batch({"partial": [total.tobytes()]})
+        yield _packed(sum(map(block_sum, _unpacked(batches)), np.zeros(shape)))
 
-    return rows.mapInArrow(add_up, "partial binary")
+    return blocks.mapInArrow(add_up, "block binary")

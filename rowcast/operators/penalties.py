@@ -49,7 +49,7 @@ def minimise_quadratic(
     settles their values. Descent alone would crawl on nearly collinear indicators.
     """
     if not lasso.any():
-        return np.linalg.lstsq(curvature, slope, rcond=COLLINEARITY_TOLERANCE)[0]
+        return _shortest_solution(curvature, slope)
 
     curvature = curvature + np.eye(len(slope)) * COLLINEARITY_TOLERANCE * curvature.max()
     solution = np.zeros(len(slope)) if start is None else start.copy()
@@ -65,6 +65,15 @@ def minimise_quadratic(
     raise ArithmeticError(f"the penalised fit did not converge in {MAX_SWEEPS} sweeps")
 
 
+def _shortest_solution(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    try:
+        # This succeeds exactly if no direction is nearly flat, and is far cheaper than an SVD.
+        np.linalg.cholesky(curvature - np.eye(len(slope)) * COLLINEARITY_TOLERANCE * curvature.trace())
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(curvature, slope, rcond=COLLINEARITY_TOLERANCE)[0]
+    return np.linalg.solve(curvature, slope)
+
+
 def _settle_non_zero(
     curvature: np.ndarray, slope: np.ndarray, lasso: np.ndarray, solution: np.ndarray
 ) -> None:

@@ -7,8 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.frames import local_frame
 from rowcast.functions.aggregates import bounded_mean_sql, exact_variance_sql
-from rowcast.functions.values import all_finite, all_present, finite_or, literal, quoted
+from rowcast.functions.values import all_finite, all_present, literal, quoted
+from rowcast.functions.vectors import vector_of
 from rowcast.storage import checkpointed
 
 
@@ -17,16 +19,26 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Unlike ``DataFrame.describe``, it gives one row per column, and numbers instead of text.
     """
-    descriptions = [
-        f"struct(count({x}) AS n_values, {bounded_mean_sql(x)} AS mean_value, "
-        f"{exact_variance_sql(x, 'stddev_samp')} AS std_dev, "
-        f"min({x}) AS min_value, max({x}) AS max_value)"
-        for x in map(quoted, columns)
-    ]
-    described = rows.select([finite_or(name).alias(name) for name in columns]).selectExpr(
-        f"array({', '.join(descriptions)}) AS per_column"
+    described = (
+        rows.select(F.posexplode(vector_of(columns)).alias("position", "x"))
+        .filter(all_finite("x"))
+        .groupBy("position")
+        .agg(
+            F.count("x"),
+            F.expr(bounded_mean_sql("x")),
+            F.expr(exact_variance_sql("x", "stddev_samp")),
+            F.min("x"),
+            F.max("x"),
+        )
+    )
+    found = {position: statistics for position, *statistics in described.collect()}
+    without_values = (0, None, None, None, None)
+    return local_frame(
+        rows.sparkSession,
+        [(name, *found.get(position, without_values)) for position, name in enumerate(columns)],
+        "column_name string, n_values bigint, mean_value double, std_dev double, "
+        "min_value double, max_value double",
     )
-    return _one_row_per_column(described, columns).select("column_name", "value.*")
 
 
 def count_usable(rows: DataFrame, is_usable: Column) -> DataFrame:

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import collect_within
 from rowcast.functions.aggregates import within_one_sql
+from rowcast.functions.vectors import struct_list_fields
 
 MAX_MATRIX_COLUMNS = 100_000
 ITEMS_PER_TILE = 512
 # The most matrix cells, or products, that a task works on at a time.
 MAX_CELLS = 1_000_000
 
-_GRAM_SCHEMA = (
-    "item_a bigint, item_b bigint, n double, a double, b double, aa double, bb double, ab double, "
-    "low_a double, low_b double, high_a double, high_b double"
+_PAIR = ["item_a", "item_b"]
+# What is kept per pair of items, and the aggregate that merges it.
+_MERGES = (
+    dict.fromkeys(["n", "a", "b", "aa", "bb", "ab"], "sum")
+    | dict.fromkeys(["low_a", "low_b"], "min")
+    | dict.fromkeys(["high_a", "high_b"], "max")
 )
 
 
@@ -40,7 +44,7 @@ class RatingMatrix:
 
         def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for users in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
-                rated, totals = (field.to_numpy() for field in users["cells"].flatten().flatten())
+                rated, totals = struct_list_fields(users["cells"])
                 row_starts = pc.list_parent_indices(users["cells"]).to_numpy() * width
                 filled = row_starts + np.searchsorted(item_ids, rated)
                 values = np.zeros(users.num_rows * width)
@@ -92,34 +96,35 @@ def item_correlations(cells: DataFrame, n_items: int, min_users: int = 2) -> Dat
             .repartition("user_id", "left_tile")
             .select("left", "right")
         )
-    sums = (
-        factors.mapInArrow(_gram_products, _GRAM_SCHEMA)
-        .groupBy("item_a", "item_b")
-        .agg(
-            *[F.expr(f"sum({name}) AS {name}") for name in ("n", "a", "b", "aa", "bb", "ab")],
-            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
-        )
-    )
+    schema = "item_a bigint, item_b bigint, " + ", ".join(f"{name} double" for name in _MERGES)
+    merged = [F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGES.items()]
+    sums = factors.mapInArrow(_gram_products, schema).groupBy(_PAIR).agg(*merged)
     spread = "sqrt(greatest(n * aa - a * a, 0) * greatest(n * bb - b * b, 0))"
     correlation = within_one_sql(f"try_divide(n * ab - a * b, {spread})")
     return sums.filter(f"n >= {min_users}").selectExpr(
-        "item_a", "item_b", "bigint(n) AS n_users", f"if(both_vary, {correlation}, NULL) AS correlation"
+        "item_a", "item_b", "bigint(n) AS n_users", f"if(low_a < high_a AND low_b < high_b, {correlation}, NULL) AS correlation"
     )
 
 
 def _gram_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Multiply slices of bounded work, and add up their products for as long as they stay small."""
+    held: list[pa.Table] = []
     for batch in batches:
         left, right = (pc.list_value_length(column).to_numpy() for column in batch.columns)
         share = np.cumsum(left.astype(np.int64) * right) // MAX_CELLS
         _, starts, lengths = np.unique(share, return_index=True, return_counts=True)
         for start, length in zip(starts, lengths):
-            yield _gram_product(*batch.slice(start, length).columns)
+            held = [_per_item_pair([*held, _products(*batch.slice(start, length).columns)])]
+            if held[0].num_rows > MAX_CELLS // 4:
+                yield from held.pop().to_batches()
+    for table in held:
+        yield from table.to_batches()
 
 
-def _gram_product(left: pa.ListArray, right: pa.ListArray) -> pa.RecordBatch:
-    """Multiply two sparse matrices with the same rows, keeping the cells above the diagonal."""
-    left_items, left_values = (field.to_numpy() for field in left.flatten().flatten())
-    right_items, right_values = (field.to_numpy() for field in right.flatten().flatten())
+def _products(left: pa.ListArray, right: pa.ListArray) -> pa.Table:
+    """The summands, above the diagonal, of the product of two sparse matrices with equal rows."""
+    left_items, left_values = struct_list_fields(left)
+    right_items, right_values = struct_list_fields(right)
     row = pc.list_parent_indices(left).to_numpy()
     right_lengths = pc.list_value_length(right).to_numpy()
     partners = right_lengths[row]
@@ -129,13 +134,10 @@ def _gram_product(left: pa.ListArray, right: pa.ListArray) -> pa.RecordBatch:
     i, j = i[is_upper], j[is_upper]
 
     a, b = left_values[i], right_values[j]
-    products = pa.table(
-        {"item_a": left_items[i], "item_b": right_items[j], "n": np.ones(len(a))}
-        | {"a": a, "b": b, "aa": a * a, "bb": b * b, "ab": a * b}
-    )
-    extremes = [("a", "min"), ("b", "min"), ("a", "max"), ("b", "max")]
-    summed = products.group_by(["item_a", "item_b"], use_threads=False).aggregate(
-        [(name, "sum") for name in products.column_names[2:]] + extremes
-    )
-    names = [*products.column_names, "low_a", "low_b", "high_a", "high_b"]
-    return pa.record_batch([column.combine_chunks() for column in summed.columns], names)
+    columns = [left_items[i], right_items[j], np.ones(len(a)), a, b, a * a, b * b, a * b, a, b, a, b]
+    return pa.table(columns, [*_PAIR, *_MERGES])
+
+
+def _per_item_pair(tables: list[pa.Table]) -> pa.Table:
+    grouped = pa.concat_tables(tables).group_by(_PAIR, use_threads=False)
+    return grouped.aggregate(list(_MERGES.items())).rename_columns([*_PAIR, *_MERGES])

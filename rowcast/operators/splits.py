@@ -71,8 +71,11 @@ class PartedRows:
         self.part = F.lit(0) if part is None else part
 
     def within(self, parts: Parts) -> DataFrame:
-        """The rows of the given parts."""
-        return self.rows.filter(is_among(self.part, parts))
+        """The rows of the given parts, which may include None for a null part."""
+        if parts is None:
+            return self.rows
+        is_named = self.part.isin([name for name in parts if name is not None])
+        return self.rows.filter(is_named | self.part.isNull() if None in parts else is_named)
 
     def parts(self) -> list[Hashable]:
         """The parts that have rows."""
@@ -80,11 +83,3 @@ class PartedRows:
         if names is None:
             raise ValueError(f"rows can be divided into at most {MAX_PARTS} parts")
         return names["part"].to_pylist()
-
-
-def is_among(part: Column, parts: Parts) -> Column:
-    """Whether a row's part is one of ``parts``, which may include None for a null part."""
-    if parts is None:
-        return F.lit(True)
-    named = part.isin([name for name in parts if name is not None])
-    return named | part.isNull() if None in parts else named

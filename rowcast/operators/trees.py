@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import cached, local_frame, spread
 from rowcast.functions.values import flag, quoted, text_sql
-from rowcast.operators.dictionaries import Dictionary
+from rowcast.operators.dictionaries import learn_dictionary
 from rowcast.operators.encoding import Features
 from rowcast.operators.splits import DEFAULT_SEED
 from rowcast.storage import new_run_folder
@@ -80,7 +80,12 @@ class Trees:
         for node in self._nodes.values():
             per_tree[node.tree_id][node.node_id] = f"{node.mean_label}D"
         votes = [self._descend_sql(tree_id, ROOT, means) for tree_id, means in per_tree.items()]
-        return F.expr(f"({' + '.join(votes)}) / {len(votes)}")
+        if len(votes) == 1:
+            return F.expr(votes[0])
+        # A forest written as one sum becomes a method too long for the JVM to compile, which is
+        # slower than letting Spark interpret it.
+        total = f"aggregate(array({', '.join(votes)}), 0D, (total, vote) -> total + vote)"
+        return F.expr(f"{total} / {len(votes)}")
 
     def predicted_class(self) -> Column:
         """1 where the probability of 1 is above one half, else 0."""
@@ -144,7 +149,9 @@ class TreeGrower:
         spark = self._examples.sparkSession
         # PySpark shows a fitted tree's nodes only in the model's saved form.
         path = new_run_folder(spark, "trees")
-        estimator.fit(self._examples).save(path)
+        is_regression = isinstance(estimator, DecisionTreeRegressor)
+        label = "label" if is_regression else _as_nominal("label", 2)
+        estimator.fit(self._examples.select("features", label)).save(path)
         saved = {
             (row.treeID, row.nodeData.id) if "treeID" in row else (0, row.id): row
             for row in spark.read.parquet(f"{path}/data").collect()
@@ -152,7 +159,6 @@ class TreeGrower:
         saved = {key: row.nodeData if "treeID" in row else row for key, row in saved.items()}
 
         nodes, pending = [], [(tree_id, 0, ROOT) for tree_id in range(n_trees)]
-        is_regression = isinstance(estimator, DecisionTreeRegressor)
         while pending:
             tree_id, saved_id, node_id = pending.pop()
             row = saved[tree_id, saved_id]
@@ -184,13 +190,20 @@ def tree_grower(rows: DataFrame, features: Features, label: str = "label") -> It
     Categories get no indicators and no order: a split sends any subset of their values left.
     """
     needed = rows.select(label, *features.categorical, *features.numeric)
-    with cached(spread(needed)) as coded:
-        dictionary = Dictionary.learn(coded, features.categorical)
-        codes = [f"_code_{name}" for name in features.categorical]
-        for name, code in zip(features.categorical, codes):
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": dictionary.sizes[name]}}
-            coded = dictionary.encode(coded, name, code).withColumn(code, F.col(code).cast("double"))
-            coded = coded.withMetadata(code, nominal)
-        assembler = VectorAssembler(inputCols=[*codes, *features.numeric], outputCol="features")
-        examples = assembler.transform(coded).select("features", F.col(label).alias("label"))
+    with cached(spread(needed)) as training:
+        dictionary = learn_dictionary(training, features.categorical)
+        codes = {name: f"_code_{name}" for name in features.categorical}
+        coded = dictionary.encode(training, codes).select(
+            F.col(label).alias("_label"),
+            *[_as_nominal(code, dictionary.sizes[name]) for name, code in codes.items()],
+            *features.numeric,
+        )
+        assembler = VectorAssembler(inputCols=coded.columns[1:], outputCol="_features")
+        examples = assembler.transform(coded).selectExpr("_features AS features", "_label AS label")
         yield TreeGrower(examples, features, dictionary.values())
+
+
+def _as_nominal(name: str, n_values: int) -> Column:
+    """Mark a column of codes as a category, in the metadata that MLlib reads."""
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+    return F.col(name).cast("double").alias(name, metadata=nominal)

@@ -1,6 +1,5 @@
 """How well does the recommender predict viewing that it has not seen, and with which settings?"""
 
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,10 @@ class Setting(NamedTuple):
         return LeastSquares(self.rank, self.reg_param / self.rating_scale)
 
 
-GRID = tuple(Setting(*each) for each in product((PROPORTION, PERCENT, BASIS_POINTS), (3, 10), (0.03, 0.1)))
+RANKS = (3, 10)
+# Pairs of rating scale and penalty, from the most to the least restraining.
+RESTRAINTS = ((PROPORTION, 0.1), (PROPORTION, 0.03), (PERCENT, 0.1), (BASIS_POINTS, 0.1))
+GRID = tuple(Setting(scale, rank, penalty) for scale, penalty in RESTRAINTS for rank in RANKS)
 
 
 def course_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

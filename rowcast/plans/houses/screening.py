@@ -1,12 +1,15 @@
 """Which measures of a house are worth giving to a price model?"""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.frames import union_all
 from rowcast.functions.values import all_finite
-from rowcast.operators.correlation import correlations, pairwise_correlations
+from rowcast.operators.correlation import (
+    correlation_matrix,
+    pairwise_correlations,
+    target_correlations,
+)
 from rowcast.operators.profiling import describe_columns
 from rowcast.operators.selection import collinearity, forward_selection
 from rowcast.plans.houses.examples import LABEL
@@ -23,9 +26,7 @@ CANDIDATES = (
     "sqft_living15",
     "sqft_lot15",
 )
-SHORTLIST = ("bedrooms", "bathrooms", "sqft_living", "floors", "sqft_above")
-TARGET_PAIRS = tuple((LABEL, name) for name in (LABEL, *CANDIDATES))
-SHORTLIST_PAIRS = tuple(product((LABEL, *SHORTLIST), repeat=2))
+SHORTLIST = (LABEL, "bedrooms", "bathrooms", "sqft_living", "floors", "sqft_above")
 TOP_SALES = 20
 
 
@@ -39,13 +40,14 @@ class FeatureScreening:
         self._houses = houses
 
     def correlations(self) -> DataFrame:
-        pairs = list(dict.fromkeys(TARGET_PAIRS + SHORTLIST_PAIRS))
-        stages = F.array(
-            F.when(F.col("column_a") == LABEL, "target"),
-            F.when(F.col("column_b").isin(LABEL, *SHORTLIST), "pairs"),
-        )
-        return correlations(self._houses, pairs).select(
-            F.explode(F.array_compact(stages)).alias("stage"), "column_a", "column_b", "correlation"
+        matrix = correlation_matrix(self._houses, (LABEL, *CANDIDATES)).drop("n_rows")
+        stages = {
+            "target": F.col("column_a") == LABEL,
+            "pairs": F.col("column_a").isin(*SHORTLIST) & F.col("column_b").isin(*SHORTLIST),
+        }
+        return union_all(
+            matrix.filter(belongs).select(F.lit(stage).alias("stage"), "*")
+            for stage, belongs in stages.items()
         )
 
     def reports(self) -> dict[str, DataFrame]:
@@ -68,12 +70,12 @@ def candidate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate price with itself and with every candidate measure."""
-    return correlations(HOUSES.read(spark, data_dir), TARGET_PAIRS)
+    return target_correlations(HOUSES.read(spark, data_dir), LABEL, (LABEL, *CANDIDATES))
 
 
 def shortlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full correlation matrix of price and the shortlisted measures."""
-    return correlations(HOUSES.read(spark, data_dir), SHORTLIST_PAIRS)
+    return correlation_matrix(HOUSES.read(spark, data_dir), SHORTLIST)
 
 
 def house_pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

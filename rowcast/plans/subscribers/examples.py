@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.values import all_finite, all_present, flag, zero_filled
 from rowcast.operators.correlation import term_correlations
-from rowcast.operators.dictionaries import Dictionary
+from rowcast.operators.dictionaries import learn_dictionary
 from rowcast.operators.encoding import Encoding, Features
 from rowcast.operators.profiling import count_usable
 from rowcast.operators.splits import Split
@@ -76,7 +76,7 @@ def inactivity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every category value with its code and count; stray spellings show at the rare end."""
-    dictionary = Dictionary.learn(CHAPTER_VIEWS.read(spark, data_dir), FEATURES.categorical)
+    dictionary = learn_dictionary(CHAPTER_VIEWS.read(spark, data_dir), FEATURES.categorical)
     widths = [
         F.when(F.col("column_name") == block.column, block.width)
         for block in Encoding(FEATURES, dictionary).blocks
@@ -86,11 +86,10 @@ def subscriber_category_dictionaries(spark: SparkSession, data_dir: str) -> Data
 
 def coded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each observation's three categories by their codes."""
-    coded = CHAPTER_VIEWS.read(spark, data_dir).select("obs_id", *FEATURES.categorical)
-    dictionary = Dictionary.learn(coded, FEATURES.categorical)
-    for name in FEATURES.categorical:
-        coded = dictionary.encode(coded, name, f"{name}_code").drop(name)
-    return coded
+    observations = CHAPTER_VIEWS.read(spark, data_dir)
+    outputs = {name: f"{name}_code" for name in FEATURES.categorical}
+    coded = learn_dictionary(observations, FEATURES.categorical).encode(observations, outputs)
+    return coded.select("obs_id", *outputs.values())
 
 
 def subscriber_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.values import all_finite, flag, group_values
 from rowcast.functions.vectors import vector_of
-from rowcast.operators.dictionaries import Dictionary
+from rowcast.operators.dictionaries import learn_dictionary
 from rowcast.operators.encoding import Features
 from rowcast.operators.splits import Split
 from rowcast.sources.tables import FREE_TRIALS
@@ -26,7 +26,7 @@ SPLIT = Split(("trial_id",), train_share=0.8)
 
 def with_country_group(trials: DataFrame) -> DataFrame:
     """Add ``country_group``. Countries are matched exactly, so 'gb' and ' US' are OTHER."""
-    group = group_values(F.col("country"), OWN_GROUPS, {"EUROPE": EUROPE}, other="OTHER")
+    group = group_values("country", OWN_GROUPS, {"EUROPE": EUROPE}, other="OTHER")
     return trials.withColumn(GROUP, group)
 
 
@@ -42,7 +42,7 @@ def has_usage() -> Column:
 
 def group_codes(trials: DataFrame) -> DataFrame:
     """The country groups that occur, numbered from the commonest."""
-    dictionary = Dictionary.learn(labelled(trials), [GROUP])
+    dictionary = learn_dictionary(labelled(trials), [GROUP])
     return dictionary.table.selectExpr(
         "category_code AS group_code", f"category AS {GROUP}", "n_rows AS n_trials"
     )
@@ -76,14 +76,14 @@ def trial_country_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code every trial's group, and turn the codes in use back into names."""
     trials = labelled(FREE_TRIALS.read(spark, data_dir))
-    dictionary = Dictionary.learn(trials, [GROUP])
-    in_use = dictionary.encode(trials, GROUP, "group_code").select("group_code").distinct()
+    dictionary = learn_dictionary(trials, [GROUP])
+    in_use = dictionary.encode(trials, {GROUP: "group_code"}).select("group_code").distinct()
     return dictionary.decode(in_use, "group_code", GROUP)
 
 
 def trial_labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each trial its label and its vector of group code and usage, for any tree learner."""
     trials = labelled(FREE_TRIALS.read(spark, data_dir))
-    coded = Dictionary.learn(trials, [GROUP]).encode(trials, GROUP, "group_code")
+    coded = learn_dictionary(trials, [GROUP]).encode(trials, {GROUP: "group_code"})
     features = F.when(has_usage(), vector_of(["group_code", *USAGE]))
     return coded.select("trial_id", GROUP, "label", features.alias("features"))

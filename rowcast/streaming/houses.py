@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.functions.values import month_start
-from rowcast.operators.correlation import correlations
+from rowcast.operators.correlation import target_correlations
 from rowcast.plans.houses.examples import LABEL
 from rowcast.plans.houses.screening import CANDIDATES
 from rowcast.sources.tables import HOUSES
@@ -28,9 +28,9 @@ class MonthlyPriceCorrelations(StreamingJob):
         self.published = BatchTable(spark, f"{folder}/correlations", SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        dated = stream.filter("sale_date IS NOT NULL").withColumn("month_start", month_start("sale_date"))
-        monthly = correlations(dated, [(LABEL, name) for name in CANDIDATES], by=["month_start"])
-        return monthly.selectExpr("month_start", "column_b AS feature", "n_rows", "correlation")
+        dated = stream.filter("sale_date IS NOT NULL")
+        monthly = dated.withColumn("month_start", month_start("sale_date"))
+        return target_correlations(monthly, LABEL, CANDIDATES, by=["month_start"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.published.commit(batch_id, batch)

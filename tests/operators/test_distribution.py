@@ -9,7 +9,7 @@ from rowcast.frames import collect_within
 from rowcast.operators import lookups, passes
 from rowcast.operators.running import running_totals
 from rowcast.operators.splits import PartedRows, Split
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.tables import assert_same_rows, n_cached, tuples
 
 
 def test_split_is_exhaustive_disjoint_and_ignores_layout_and_new_rows(spark):
@@ -64,10 +64,8 @@ def test_running_totals_across_ranges_equal_a_window_over_the_group(spark):
 def test_partial_sums_are_merged_in_a_tree_and_the_cache_is_released(spark, monkeypatch):
     monkeypatch.setattr(passes, "MAX_FAN_IN", 2)
     rows = spark.range(0, 900, 1, 9)
-    with passes.passes_over(rows, min_rows_per_task=10) as cached:
-        assert (cached.n_rows, cached.n_tasks, rows.is_cached) == (900, 9, True)
-        total = cached.where(F.col("id") >= 100).total(
-            lambda batch: np.array([batch.num_rows, batch["id"].to_numpy().sum()]), (2,)
-        )
-    assert total.tolist() == [800, sum(range(100, 900))]
-    assert not rows.is_cached
+    with passes.passes_over(rows, lambda batch: batch["id"].to_numpy(), 10) as cached:
+        assert (cached.n_rows, cached.n_tasks, n_cached(spark)) == (900, 9, 1)
+        total = cached.total(lambda ids: np.array([len(ids), ids.sum()]), (2,))
+    assert total.tolist() == [900, sum(range(900))]
+    assert n_cached(spark) == 0

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 
 from rowcast.frames import local_frame
 from rowcast.operators import dictionaries, lookups
-from rowcast.operators.dictionaries import Dictionary
+from rowcast.operators.dictionaries import learn_dictionary
 from rowcast.operators.encoding import Encoding, Features
 from rowcast.operators.stages import FeatureEncoder
 from tests.support.tables import assert_same_rows, tuples
@@ -31,7 +31,7 @@ def arrays(rows):
 
 
 def test_ties_are_ordered_as_text(rows):
-    values = Dictionary.learn(rows, ["colour", "grade"]).values()
+    values = learn_dictionary(rows, ["colour", "grade"]).values()
     assert values["grade"] == ["10", "9"]
     assert values["colour"][:4] == ["red", "shade 0", "shade 1", "shade 10"]
 
@@ -65,13 +65,15 @@ def test_null_and_unknown_values_set_no_indicator(spark):
 def test_a_dictionary_too_large_to_collect_or_broadcast_works_alike(rows, monkeypatch):
     small = Encoding.learn(rows, FEATURES)
     expected = small.with_sparse_vector(rows).toArrow()
+    monkeypatch.setattr(dictionaries, "MAX_INLINE_VALUES", 10)
+    assert_same_rows(small.with_sparse_vector(rows), expected)
     monkeypatch.setattr(dictionaries, "MAX_LOCAL_VALUES", 10)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 400)
     large = Encoding.learn(rows, FEATURES)
     assert_same_rows(large.dictionary.table, small.dictionary.table)
     assert_same_rows(large.with_sparse_vector(rows), expected)
 
-    coded = large.dictionary.encode(rows, "colour", "code").select("id", "code")
+    coded = large.dictionary.encode(rows, {"colour": "code"}).select("id", "code")
     decoded = large.dictionary.decode(coded, "code", "colour")
     assert_same_rows(decoded.select("id", "colour"), rows.select("id", "colour"))
     with pytest.raises(ValueError, match="too many values"):

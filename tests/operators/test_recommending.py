@@ -87,7 +87,7 @@ def test_users_can_be_solved_later_and_unknown_items_are_ignored(spark, ratings)
 @pytest.mark.parametrize("block_values", [10**6, 20])
 def test_top_matches_equal_a_full_sort(spark, monkeypatch, block_values):
     monkeypatch.setattr(matching, "MAX_BLOCK_VALUES", block_values)
-    monkeypatch.setattr(matching, "MAX_SCORES", 30)
+    monkeypatch.setattr(matching, "SCORES_PER_SLICE", 30)
     random = np.random.default_rng(5)
     queries, items = (random.integers(-2, 3, size=(n, 3)).astype(float) for n in (30, 12))
     barred = {(q, i) for q in range(30) for i in range(14) if random.random() < q / 25}

@@ -69,6 +69,18 @@ def test_logistic_fits_and_scores_equal_those_of_mllib(rows):
         assert confusion == Confusion.of(model.transform(rows.filter("part = 2")))
 
 
+def test_cells_too_many_to_collect_are_rolled_up_to_the_same_moments(rows, monkeypatch):
+    rows = rows.selectExpr("*", "nullif(int(a) % 4, 0) AS second", "int(b) % 3 AS third")
+    features = Features(("a", "b"), ("kind", "second", "third"))
+    results = []
+    for limit in (10**6, 100):
+        monkeypatch.setattr(moments, "MAX_CELL_VALUES", limit)
+        summary = moments.Summary.scan(rows, features, "y", F.col("part"))
+        results.append(summary.moments(summary.encoding([0]), [1, 2]))
+    assert results[1].covariance == close_to(results[0].covariance, 1e-12)
+    assert results[1].mean == close_to(results[0].mean, 1e-12)
+
+
 def test_a_linear_model_too_wide_for_sums_gets_the_same_fit(rows, monkeypatch):
     narrow = linear_problem(rows, FEATURES, "y", F.col("part"))
     monkeypatch.setattr(moments, "MAX_DENSE_TERMS", 2)

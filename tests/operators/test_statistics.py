@@ -3,7 +3,11 @@
 import pytest
 
 from rowcast.frames import local_frame
-from rowcast.operators.correlation import correlations, pairwise_correlations
+from rowcast.operators.correlation import (
+    correlation_matrix,
+    pairwise_correlations,
+    target_correlations,
+)
 from rowcast.operators.profiling import distinct_estimates
 from rowcast.operators.selection import collinearity, forward_selection
 from rowcast.plans.courses.ratings import course_audience_estimates
@@ -18,8 +22,9 @@ def gappy(spark):
 
 
 def test_gaps_count_as_zero_like_in_the_built_in_correlation(gappy):
-    found = tuples(correlations(gappy, [("x", "y"), ("x", "x"), ("x", "constant")]))
-    assert [row[-1] for row in found] == [None, 1, close_to(gappy.corr("x", "y"))]
+    expected = [None, 1, close_to(gappy.corr("x", "y"))]
+    assert [row[-1] for row in tuples(target_correlations(gappy, "x", gappy.columns))] == expected
+    assert [row[-1] for row in tuples(correlation_matrix(gappy, gappy.columns))[3:6]] == expected
 
 
 @pytest.mark.parametrize("offset", [0, 1e12])

@@ -51,6 +51,11 @@ class Tables:
             return connection.sql(statement).to_arrow_table()
 
 
+def n_cached(spark: SparkSession) -> int:
+    """How many data sets the session holds in its cache."""
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
 def to_table(table: Table, rows: Iterable[Sequence]) -> pa.Table:
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(table.schema)))
