@@ -20,6 +20,7 @@ from rowcast.plans.trials.conversion import ConversionModels
 from rowcast.session import build_session
 from rowcast.sources import folders, landing, tables
 from rowcast.sources.csv_files import CSV_PATTERN, conform, read_export
+from rowcast.storage import written
 from rowcast.streaming.courses import CourseProgress, RecommendationRefresh
 from rowcast.streaming.gym import MovingSegments
 from rowcast.streaming.houses import MonthlyPriceCorrelations
@@ -65,8 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(master=options.master)
     for name, report in options.run(spark, options).items():
         if options.output:
-            report.write.parquet(f"{options.output}/{name}")
-            report = spark.read.parquet(f"{options.output}/{name}")
+            report = written(report, f"{options.output}/{name}")
         print(name)
         report.show(options.rows, truncate=60)
 
@@ -143,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Describe all jobs, streams and analyses.")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         sub.set_defaults(run=run)
         sub.add_argument("--output", help="new folder for the reports, as Parquet tables")

@@ -54,7 +54,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
-    """Run functions that launch Spark jobs at the same time, so that they fill each other's gaps."""
+    """Run functions that launch Spark jobs concurrently, so that each fills the others' gaps."""
     with ThreadPoolExecutor(len(tasks)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -72,10 +72,13 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _as_pairs(rows.sparkSession, columns, sums["n"].astype(int), matrix)
 
 
-def _pair_sums(rows: DataFrame, columns: Sequence[str], origin: np.ndarray) -> dict[str, np.ndarray]:
+def _pair_sums(
+    rows: DataFrame, columns: Sequence[str], origin: np.ndarray
+) -> dict[str, np.ndarray]:
     """Matrices whose entry (a, b) describes column a over the rows where a and b are finite."""
     size = len(columns)
-    merges = {"n": "sum", "total": "sum", "squares": "sum", "products": "sum", "low": "min", "high": "max"}
+    merges = dict.fromkeys(["n", "total", "squares", "products"], "sum")
+    merges |= {"low": "min", "high": "max"}
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +118,10 @@ def _as_pairs(
 ) -> DataFrame:
     return local_frame(
         spark,
-        [(columns[a], columns[b], counts[a, b], none_if_nan(r)) for (a, b), r in np.ndenumerate(matrix)],
+        [
+            (columns[a], columns[b], counts[a, b], none_if_nan(value))
+            for (a, b), value in np.ndenumerate(matrix)
+        ],
         "column_a string, column_b string, n_rows bigint, correlation double",
     )
 

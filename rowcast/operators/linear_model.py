@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
-from rowcast.functions.values import all_finite, flag, quoted
+from rowcast.functions.values import all_finite, quoted
 from rowcast.functions.vectors import vector_literal
 from rowcast.operators import dictionaries
 from rowcast.operators.encoding import Encoding, Features
@@ -115,5 +115,5 @@ class LogisticModel(LinearModel):
         return (
             self._with_margin(rows, "probability")
             .withColumn("probability", F.expr("1 / (1 + exp(-probability))"))
-            .withColumn("prediction", F.when(probability.isNotNull(), flag(probability > threshold)))
+            .withColumn("prediction", (probability > threshold).cast("int"))
         )

@@ -63,7 +63,8 @@ def loss_derivatives(models: np.ndarray, examples: Examples) -> np.ndarray:
         softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
         probability = np.exp(log_odds - softplus)
         loss = n_rows @ softplus - n_positive @ log_odds
-        variance, residual = n_rows * probability * (1 - probability), n_rows * probability - n_positive
+        residual = n_rows * probability - n_positive
+        variance = n_rows * probability * (1 - probability)
 
         # Against all slots, these rows give the Hessian's dense rows and then the gradient.
         weighted = np.vstack([values * variance, residual])

@@ -146,9 +146,11 @@ class _NewtonSearch:
         gradient = self._to_weights.T @ gradient
         hessian = self._to_weights.T @ hessian @ self._to_weights
         curvature, slope = hessian + np.diag(self._ridge), hessian @ point - gradient
-        self._accepted, self._point = point, minimise_quadratic(curvature, slope, self._lasso, point)
+        self._accepted = point
+        self._point = minimise_quadratic(curvature, slope, self._lasso, point)
         step = self._point - point
-        expected = loss + gradient @ step + step @ hessian @ step / 2 + self._penalty_at(self._point)
+        expected_loss = loss + gradient @ step + step @ hessian @ step / 2
+        expected = expected_loss + self._penalty_at(self._point)
         self.is_done = objective - expected < MIN_DECREASE
         self._objective = float(expected if self.is_done else objective)
 

@@ -31,7 +31,9 @@ def regression_metrics(
     # A filter would be pushed below the prediction, which would then be computed twice.
     is_scored = all_finite(label, prediction)
     pairs = scored.select(
-        *by, F.when(is_scored, F.col(label)).alias("_y"), F.when(is_scored, F.col(prediction)).alias("_p")
+        *by,
+        F.when(is_scored, F.col(label)).alias("_y"),
+        F.when(is_scored, F.col(prediction)).alias("_p"),
     )
     return pairs.groupBy(*by).agg(
         F.count("_y").alias("n_rows"),
@@ -125,7 +127,7 @@ class Confusion:
 
     @property
     def r2(self) -> float | None:
-        """R squared of the 0/1 prediction. It ranks models as accuracy does, and may be negative."""
+        """R squared of the 0/1 prediction, which ranks models as accuracy does."""
         errors = self.false_positives + self.false_negatives
         unexplained = _share(errors * self.n_rows, self.positives * self.negatives)
         return None if unexplained is None else 1 - unexplained
@@ -138,8 +140,8 @@ class Confusion:
         """The counts and rates twice: once with each label taken as the positive class."""
         views = {0: Confusion(*reversed(self.cells)), 1: self}
         rows = [
-            (label, *view.cells, view.recall, view.false_positive_rate, view.precision, view.accuracy)
-            for label, view in views.items()
+            (label, *of.cells, of.recall, of.false_positive_rate, of.precision, of.accuracy)
+            for label, of in views.items()
         ]
         return local_frame(
             spark,

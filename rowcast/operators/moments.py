@@ -147,7 +147,7 @@ def roll_up(cells: DataFrame, n_numeric: int, n_categorical: int, order: int = 2
             "n_values",
             "n_rows",
             "if(n_values <= 1, sums, NULL) AS sums",
-            *[f"if(n_values = 0, {name}, NULL) AS {name}" for name in ("lows", "highs", "products")],
+            *[f"if(n_values = 0, {x}, NULL) AS {x}" for x in ("lows", "highs", "products")],
         )
     )
 

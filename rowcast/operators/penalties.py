@@ -66,9 +66,10 @@ def minimise_quadratic(
 
 
 def _shortest_solution(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    flat = COLLINEARITY_TOLERANCE * curvature.trace()
     try:
         # This succeeds exactly if no direction is nearly flat, and is far cheaper than an SVD.
-        np.linalg.cholesky(curvature - np.eye(len(slope)) * COLLINEARITY_TOLERANCE * curvature.trace())
+        np.linalg.cholesky(curvature - np.eye(len(slope)) * flat)
     except np.linalg.LinAlgError:
         return np.linalg.lstsq(curvature, slope, rcond=COLLINEARITY_TOLERANCE)[0]
     return np.linalg.solve(curvature, slope)

@@ -102,7 +102,9 @@ def item_correlations(cells: DataFrame, n_items: int, min_users: int = 2) -> Dat
     spread = "sqrt(greatest(n * aa - a * a, 0) * greatest(n * bb - b * b, 0))"
     correlation = within_one_sql(f"try_divide(n * ab - a * b, {spread})")
     return sums.filter(f"n >= {min_users}").selectExpr(
-        "item_a", "item_b", "bigint(n) AS n_users", f"if(low_a < high_a AND low_b < high_b, {correlation}, NULL) AS correlation"
+        *_PAIR,
+        "bigint(n) AS n_users",
+        f"if(low_a < high_a AND low_b < high_b, {correlation}, NULL) AS correlation",
     )
 
 
@@ -134,7 +136,8 @@ def _products(left: pa.ListArray, right: pa.ListArray) -> pa.Table:
     i, j = i[is_upper], j[is_upper]
 
     a, b = left_values[i], right_values[j]
-    columns = [left_items[i], right_items[j], np.ones(len(a)), a, b, a * a, b * b, a * b, a, b, a, b]
+    summands, extremes = [np.ones(len(a)), a, b, a * a, b * b, a * b], [a, b, a, b]
+    columns = [left_items[i], right_items[j], *summands, *extremes]
     return pa.table(columns, [*_PAIR, *_MERGES])
 
 

@@ -66,7 +66,9 @@ def forward_selection(rows: DataFrame, candidates: Sequence[str], label: str) ->
     return local_frame(rows.sparkSession, steps, schema)
 
 
-def _least_squares_scores(moments: Moments, features: Sequence[int], label: int) -> RegressionScores:
+def _least_squares_scores(
+    moments: Moments, features: Sequence[int], label: int
+) -> RegressionScores:
     subset = moments.select([*features, label])
     return score(subset, solve(subset))
 

@@ -14,7 +14,13 @@ from rowcast.operators.factors import Factors
 from rowcast.operators.metrics import regression_metrics
 from rowcast.operators.splits import FIT, HOLDOUT, VALIDATION, Split
 from rowcast.plans.courses import recommendations
-from rowcast.plans.courses.ratings import BASIS_POINTS, PERCENT, PROPORTION, as_courses, ratings_from
+from rowcast.plans.courses.ratings import (
+    BASIS_POINTS,
+    PERCENT,
+    PROPORTION,
+    as_courses,
+    ratings_from,
+)
 from rowcast.plans.courses.recommendations import fit_offsets, fit_tastes
 from rowcast.sources.tables import COURSE_VIEWS
 
@@ -29,7 +35,7 @@ class Setting(NamedTuple):
 
     @property
     def rule(self) -> LeastSquares:
-        """The same model on plain proportions: scaling the ratings up only scales the penalty down."""
+        """The same model on plain proportions: scaling ratings up only scales the penalty down."""
         return LeastSquares(self.rank, self.reg_param / self.rating_scale)
 
 
@@ -79,11 +85,12 @@ def course_recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     training = ratings.filter(~SPLIT.is_holdout())
     winner = fit_tastes(training, best.rule)
     holdout = regression_metrics(winner.predict(sets[HOLDOUT]), label="rating").first()
-    verdict = (holdout.n_rows, holdout.rmse, hit_rate(winner, training, sets[HOLDOUT]))
+    passed_over = (False, None, None, None)
+    verdict = (True, holdout.n_rows, holdout.rmse, hit_rate(winner, training, sets[HOLDOUT]))
     return local_frame(
         spark,
         [
-            (*setting, n_validated, error, setting == best, *(verdict if setting == best else [None] * 3))
+            (*setting, n_validated, error, *(verdict if setting == best else passed_over))
             for setting, error in zip(GRID, errors)
         ],
         "rating_scale int, rank int, reg_param double, validation_rows bigint, "

@@ -65,13 +65,24 @@ class Segmentation:
     def assignments(self) -> DataFrame:
         """Every competitor's segment for each ``k``, with its size and the clustering's quality."""
         nearest = kmeans.nearest_centers([each.centers for each in self.clusterings.values()])
-        k = literal(list(self.clusterings), "array<int>")[F.col("pos")]
-        segments = self.clusters().drop("center", "sse").join(self.quality(), "k")
+        facts = literal(
+            [
+                {"k": k, "sizes": each.sizes.tolist(), "sse": each.sse, "silhouette": score}
+                for (k, each), score in zip(self.clusterings.items(), self.silhouettes.values())
+            ],
+            "array<struct<k: int, sizes: array<bigint>, sse: double, silhouette: double>>",
+        )
         return (
-            self._vectors.select("competitor_id", F.posexplode(nearest))
-            .select(k.alias("k"), "competitor_id", "col.cluster_id")
-            .join(F.broadcast(segments), ["k", "cluster_id"])
-            .select("k", "competitor_id", "cluster_id", "cluster_size", "sse", "silhouette")
+            self._vectors.select("competitor_id", F.posexplode(nearest).alias("index", "nearest"))
+            .withColumn("facts", facts[F.col("index")])
+            .selectExpr(
+                "facts.k",
+                "competitor_id",
+                "nearest.cluster_id",
+                "facts.sizes[nearest.cluster_id] AS cluster_size",
+                "facts.sse",
+                "facts.silhouette",
+            )
         )
 
     def reports(self) -> dict[str, DataFrame]:
@@ -143,7 +154,7 @@ def gym_kmeans_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gym_scaled_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment on standardised measures, and keep the number of segments with the best silhouette."""
+    """Segment on standardised measures, keeping the number of segments with the best silhouette."""
     competitors = GYM_COMPETITORS.read(spark, data_dir).filter(all_finite(*MEASURES))
     vectors = competitors.withColumn("features", Standardiser.learn(competitors, MEASURES).vector())
     with kmeans.point_set(vectors, len(MEASURES)) as points:

@@ -28,7 +28,7 @@ def compare_feature_sets(houses: DataFrame, left_out: Mapping[str, Sequence[str]
     features = replace(FEATURES, omit_rarest=True)
     sales = usable_sales(houses).filter(all_present(*features.categorical))
     encoding = Encoding.learn(sales.filter(~SPLIT.is_holdout()), features)
-    known = encoding.with_codes(sales).filter(all_present(*[block.code for block in encoding.blocks]))
+    known = encoding.with_codes(sales).dropna(subset=[block.code for block in encoding.blocks])
     problem = linear_problem(known.select(sales.columns), features, LABEL, SPLIT.part())
     results = []
     for name, without in left_out.items():
@@ -77,7 +77,8 @@ def holdout_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_price_errors_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the ridge model's holdout error down by zip code, to find where it is biased."""
-    errors = regression_metrics(_scored_holdout(HOUSES.read(spark, data_dir)), "zipcode", label=LABEL)
+    scored = _scored_holdout(HOUSES.read(spark, data_dir))
+    errors = regression_metrics(scored, "zipcode", label=LABEL)
     return errors.withColumnRenamed("mean_label", "mean_price")
 
 

@@ -15,11 +15,12 @@ from rowcast.operators.tuning import search_grid, tune
 from rowcast.plans.houses import examples
 from rowcast.plans.houses.examples import FEATURES, LABEL, SPLIT, usable_sales
 from rowcast.sources.tables import HOUSES
-from rowcast.storage import new_run_folder
+from rowcast.storage import new_run_folder, written
 
 GRID = penalty_grid(reg_params=(0.01, 0.1, 0.5), elastic_nets=(0, 0.5, 1))
 # The penalty of the analyses that do not tune one. It makes the fit unique.
 RIDGE = Penalty(reg_param=0.1)
+VALUE_COLUMNS = ("house_id", "sale_date", "price", "prediction")
 
 
 def split_problem(sales: DataFrame) -> LinearProblem:
@@ -80,7 +81,7 @@ def house_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the tuned model's value beside the price of every holdout sale."""
     scored = PriceModel(HOUSES.read(spark, data_dir)).holdout_predictions()
-    return scored.select("house_id", "sale_date", "price", "prediction")
+    return scored.select(*VALUE_COLUMNS)
 
 
 def house_price_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +94,8 @@ def house_price_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a price model, value all sales from the saved copy, and write the values."""
     houses, folder = HOUSES.read(spark, data_dir), new_run_folder(spark, "valuation")
     train_and_save(houses, f"{folder}/model")
-    scored = value_sales(houses, f"{folder}/model").select("house_id", "sale_date", "price", "prediction")
-    scored.write.parquet(f"{folder}/values")
-    return spark.read.schema(scored.schema).parquet(f"{folder}/values")
+    scored = value_sales(houses, f"{folder}/model").select(*VALUE_COLUMNS)
+    return written(scored, f"{folder}/values")
 
 
 def staged_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +107,4 @@ def staged_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = [FeatureEncoder(FEATURES), LinearRegression(labelCol=LABEL, regParam=RIDGE.reg_param)]
     fitted = Pipeline(stages=stages).fit(sales.filter(~SPLIT.is_holdout()))
     scored = fitted.transform(sales.filter(SPLIT.is_holdout()))
-    return scored.select("house_id", "sale_date", "price", "prediction")
+    return scored.select(*VALUE_COLUMNS)

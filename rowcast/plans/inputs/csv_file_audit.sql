@@ -1,4 +1,4 @@
--- Per CSV file: its records, the ragged ones, whether its header is the usual one, and its original.
+-- Per CSV file: its records, the ragged ones, whether its header is usual, and its original.
 WITH files AS (
     SELECT *, list_filter(regexp_split_to_array(file_text, '\r?\n'), lambda l: l <> '') AS lines
     FROM export_files

@@ -33,7 +33,10 @@ class EngagementForecast:
     """Tune a penalised regression of next month's views, and judge it on a tenth held out."""
 
     def __init__(
-        self, observations: DataFrame, exclude_cancelled: bool = False, grid: Sequence[Penalty] = GRID
+        self,
+        observations: DataFrame,
+        exclude_cancelled: bool = False,
+        grid: Sequence[Penalty] = GRID,
     ):
         self._all = observations
         self._exclude_cancelled = exclude_cancelled

@@ -81,7 +81,8 @@ def subscriber_category_dictionaries(spark: SparkSession, data_dir: str) -> Data
         F.when(F.col("column_name") == block.column, block.width)
         for block in Encoding(FEATURES, dictionary).blocks
     ]
-    return dictionary.table.withColumn("has_indicator", F.col("category_code") < F.coalesce(*widths))
+    has_indicator = F.col("category_code") < F.coalesce(*widths)
+    return dictionary.table.withColumn("has_indicator", has_indicator)
 
 
 def coded_categories(spark: SparkSession, data_dir: str) -> DataFrame:

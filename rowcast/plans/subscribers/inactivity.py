@@ -18,6 +18,7 @@ from rowcast.sources.tables import CHAPTER_VIEWS
 
 # The penalty of the analyses that do not tune one. It is weak, to keep probabilities calibrated.
 RIDGE = Penalty(reg_param=0.01)
+SCORE_COLUMNS = ("obs_id", f"{INACTIVE} AS label", "probability", "prediction")
 
 
 class InactivityModel:
@@ -27,7 +28,10 @@ class InactivityModel:
     """
 
     def __init__(
-        self, observations: DataFrame, exclude_cancelled: bool = False, grid: Sequence[Penalty] = GRID
+        self,
+        observations: DataFrame,
+        exclude_cancelled: bool = False,
+        grid: Sequence[Penalty] = GRID,
     ):
         self._all = observations
         self._spark = observations.sparkSession
@@ -101,7 +105,7 @@ def inactivity_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each observation of an active subscriber once, as the list of whom to contact."""
     active = usable_observations(CHAPTER_VIEWS.read(spark, data_dir), exclude_cancelled=True)
     scored = _fit_on_all(active).transform(active)
-    return scored.selectExpr("obs_id", f"{INACTIVE} AS label", "probability", "prediction").distinct()
+    return scored.selectExpr(*SCORE_COLUMNS).distinct()
 
 
 def holdout_inactivity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +114,7 @@ def holdout_inactivity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     with logistic_problem(usable, FEATURES, INACTIVE, SPLIT.part()) as problem:
         model = problem.fit(RIDGE, TRAINING)
     scored = model.transform(usable.filter(SPLIT.is_holdout()))
-    return scored.selectExpr("obs_id", f"{INACTIVE} AS label", "probability", "prediction")
+    return scored.selectExpr(*SCORE_COLUMNS)
 
 
 def inactivity_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +123,7 @@ def inactivity_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactivity_baseline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the rule that idle subscribers stay idle, which a model must beat to be worth running."""
+    """Rate the rule that idle subscribers stay idle, which any model worth running must beat."""
     return Confusion.of(with_baseline(CHAPTER_VIEWS.read(spark, data_dir))).rates_by_label(spark)
 
 

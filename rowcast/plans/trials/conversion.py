@@ -49,7 +49,11 @@ class ConversionModels:
         """The nodes of both models, with the trials that reach them and their conversion rate."""
         return union_all(
             trees.to_frame(self._all.sparkSession).selectExpr(
-                f"'{name}' AS model", "tree_id", *RULE_COLUMNS, "n_rows", "mean_label AS probability"
+                f"'{name}' AS model",
+                "tree_id",
+                *RULE_COLUMNS,
+                "n_rows",
+                "mean_label AS probability",
             )
             for name, trees in {"tree": self.tree, "forest": self.forest}.items()
         )

@@ -25,7 +25,7 @@ def watch_records(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) ->
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) -> DataFrame:
-    """One row with the whole text, of at most 2 GB, for each file whose name matches ``pattern``."""
+    """The whole text, of at most 2 GB, of each file whose name matches ``pattern``."""
     texts = spark.read.text(path, wholetext=True, pathGlobFilter=pattern)
     # Spark lists files of zero bytes, but gives no row for them.
     listed = local_frame(spark, [(name,) for name in texts.inputFiles()], "path string")

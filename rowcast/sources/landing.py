@@ -1,8 +1,8 @@
 """Files of a landing area, checked and loaded line by line.
 
-A table of *files* has ``file_name``, ``folder`` and ``file_text``. Empty lines are skipped; a file's
-first line is its header, and every other line is a record. A table of *records* has ``file_name``,
-``folder``, the ``record_no`` within the file, and the ``raw_line``.
+A table of *files* has ``file_name``, ``folder`` and ``file_text``. Empty lines are skipped; a
+file's first line is its header, and every other line is a record. A table of *records* has
+``file_name``, ``folder``, the ``record_no`` within the file, and the ``raw_line``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,9 @@ from rowcast.frames import cached, spread
 from rowcast.functions import csv_text
 from rowcast.functions.csv_text import line_fields, text_lines, typed_value
 from rowcast.sources.tables import Table
-from rowcast.storage import checkpointed
+from rowcast.storage import checkpointed, written
 
+ORIGIN_COLUMNS = ("file_name", "record_no", "raw_line")
 QUARANTINE_SCHEMA = "file_name string, record_no int, raw_line string, problem string"
 
 
@@ -47,9 +48,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     return (
         _with_fields(records)
         .select("*", *values)
-        .selectExpr(
-            "file_name", "record_no", "raw_line", f"CASE {' '.join(checks)} END AS problem", *table.columns
-        )
+        .selectExpr(*ORIGIN_COLUMNS, f"CASE {' '.join(checks)} END AS problem", *table.columns)
     )
 
 
@@ -60,7 +59,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     """The other records of ``parse_records``: where each stood, its text, and what is wrong."""
-    return parsed.filter("problem IS NOT NULL").select("file_name", "record_no", "raw_line", "problem")
+    return parsed.filter("problem IS NOT NULL").select(*ORIGIN_COLUMNS, "problem")
 
 
 def load_records(records: DataFrame, table: Table, output: str) -> dict[str, DataFrame]:
@@ -69,11 +68,10 @@ def load_records(records: DataFrame, table: Table, output: str) -> dict[str, Dat
     Every record ends up in exactly one of them. Returns both as written.
     """
     with cached(parse_records(records, table)) as parsed:
-        tables = {"accepted": accepted(parsed), "quarantined": quarantined(parsed)}
-        for name, rows in tables.items():
-            rows.write.parquet(f"{output}/{name}")
-    reader = records.sparkSession.read
-    return {name: reader.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in tables.items()}
+        return {
+            "accepted": written(accepted(parsed), f"{output}/accepted"),
+            "quarantined": written(quarantined(parsed), f"{output}/quarantined"),
+        }
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
@@ -87,7 +85,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .groupBy("folder")
         .agg(F.expr("min_by(header, if(header IS NULL, NULL, file_name)) AS header"))
         .select("folder", line_fields(F.col("header")).alias("names"))
-        .selectExpr("folder", "size(names) AS width", "posexplode(names) AS (position, column_name)")
+        .selectExpr("folder", "size(names) width", "posexplode(names) AS (position, column_name)")
     )
     profiles = (
         _with_fields(records_of(files))
@@ -116,7 +114,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     tells whether that header is the commonest of the folder. ``copy_of`` names the folder's first
     file with the same text, if this one has records and is not that first file.
 
-    Texts are read once and compared by their SHA-256 digest, so none is shuffled.
+    Texts are read once and compared by their SHA-256 digest, so none is shuffled. Headers and
+    copies are counted by partial aggregation. Only the short row per file is joined back to those
+    counts, and adaptive execution splits that join if one folder or one text dominates.
     """
 
     def is_ragged(line: Column) -> Column:

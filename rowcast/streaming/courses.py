@@ -9,10 +9,14 @@ from rowcast.operators.matching import MATCHES_TYPE
 from rowcast.plans.courses.ratings import as_courses, is_rating, ratings_from
 from rowcast.plans.courses.recommendations import N_RECOMMENDATIONS, TASTES, fit_tastes
 from rowcast.sources.tables import COURSE_VIEWS
-from rowcast.storage import new_run_folder
+from rowcast.storage import checkpointed, new_run_folder
 from rowcast.streaming.job import StreamingJob
 from rowcast.streaming.tables import BatchTable, UpsertTable
 
+RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double"
+VECTORS_SCHEMA = "item_id bigint, n_ratings bigint, vector array<double>"
+LISTS_SCHEMA = f"user_id bigint, matches {MATCHES_TYPE}, refreshed_in bigint"
+
 
 class CourseProgress(StreamingJob):
     """Keep the latest report of every user and course, in whatever order reports arrive.
@@ -53,18 +57,10 @@ class RecommendationRefresh(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, retrain_every: int = 24):
         super().__init__(spark, folder)
         self._retrain_every = retrain_every
-        self.ratings = BatchTable(
-            spark, f"{folder}/ratings", "user_id bigint, item_id bigint, rating double"
-        )
-        self.course_vectors = BatchTable(
-            spark, f"{folder}/course_vectors", "item_id bigint, n_ratings bigint, vector array<double>"
-        )
+        self.ratings = BatchTable(spark, f"{folder}/ratings", RATINGS_SCHEMA)
+        self.course_vectors = BatchTable(spark, f"{folder}/course_vectors", VECTORS_SCHEMA)
         self.lists = UpsertTable(
-            spark,
-            f"{folder}/lists",
-            f"user_id bigint, matches {MATCHES_TYPE}, refreshed_in bigint",
-            _newest_lists,
-            compact_every=retrain_every,
+            spark, f"{folder}/lists", LISTS_SCHEMA, _newest_lists, compact_every=retrain_every
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -79,7 +75,8 @@ class RecommendationRefresh(StreamingJob):
             factors = fit_tastes(history)
             self.course_vectors.commit(batch_id, factors.items.table)
         else:
-            history = history.join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+            viewers = arrived.select("user_id").distinct()
+            history = checkpointed(history.join(viewers, "user_id", "left_semi"))
             known = Vectors(courses, "item_id", courses.count(), TASTES.rank)
             factors = fit_users(history, known, TASTES)
         lists = factors.recommendation_lists(N_RECOMMENDATIONS, excluded=history)

@@ -2,6 +2,7 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
 from rowcast.functions.values import all_finite
@@ -60,7 +61,8 @@ class MovingSegments(StreamingJob):
     def result(self) -> DataFrame:
         """Every competitor's assignment, beside the segment's present centre and weight."""
         assignments = self.assignments.read()
-        joined = assignments.join(self.centers.latest(), "cluster_id")
+        at_most_k_rows = F.broadcast(self.centers.latest())
+        joined = assignments.join(at_most_k_rows, "cluster_id")
         return joined.select(*assignments.columns, "center", "cluster_weight")
 
     def _topped_up(self, centers: np.ndarray, points: kmeans.PointSet) -> np.ndarray:

@@ -17,6 +17,7 @@ class ExportIngest(StreamingJob):
     """
 
     output_mode = "update"
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, folder: str, table: Table = CHAPTER_VIEWS):
         super().__init__(spark, folder)
@@ -27,7 +28,7 @@ class ExportIngest(StreamingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         parsed = landing.parse_records(landing.csv_files(stream, self._table.name), self._table)
         # A sound record is known by its values alone, and a bad one by where it stood.
-        origin = [f"if(problem IS NULL, NULL, {x}) AS {x}" for x in ("file_name", "record_no", "raw_line")]
+        origin = [f"if(problem IS NULL, NULL, {name}) AS {name}" for name in landing.ORIGIN_COLUMNS]
         return first_arrivals(parsed.selectExpr(*origin, "problem", *self._table.columns))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,11 +1,21 @@
 """What all streaming jobs share: their folder, their trigger and their way of resuming."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamingJob(ABC):
     """A stream transformation, and a step that stores each of its micro-batches.
@@ -15,6 +25,8 @@ class StreamingJob(ABC):
     """
 
     output_mode = "append"
+    # Set by jobs that remember every distinct row, whose state would outgrow the executors' memory.
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,14 +47,15 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows at an ``interval`` such as '1 minute'; without one, stop when done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.store)
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(self.spark) if self.has_large_state else nullcontext():
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
@@ -54,6 +67,19 @@ class StreamingJob(ABC):
         return self.result()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session leaves open, while a starting query copies them."""
+    unset = [name for name in DISK_STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, DISK_STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Pass each distinct row on once, in the batch where it first arrives. Needs 'update' mode.
 

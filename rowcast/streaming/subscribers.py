@@ -24,13 +24,15 @@ class EngagementRefit(StreamingJob):
     """
 
     output_mode = "complete"
+    SCHEMA = "term string, estimate double, n_rows bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.models = BatchTable(spark, f"{folder}/models", "term string, estimate double, n_rows bigint")
+        self.models = BatchTable(spark, f"{folder}/models", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return cell_sums(usable_observations(stream), [*FEATURES.numeric, VIEWS], FEATURES.categorical)
+        usable = usable_observations(stream)
+        return cell_sums(usable, [*FEATURES.numeric, VIEWS], FEATURES.categorical)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         summary = Summary.from_cells(batch, FEATURES)
@@ -51,6 +53,7 @@ class InactivityMonitor(StreamingJob):
     """
 
     output_mode = "update"
+    has_large_state = True
     GROUP = ("month_start", "rebill_period_in_months")
     SCHEMA = f"month_start date, rebill_period_in_months int, {CONFUSION_SCHEMA}, accuracy double"
 
@@ -85,6 +88,6 @@ def stream_engagement_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_inactivity_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the observations into monthly hit counts of the rule that idle subscribers stay idle."""
+    """Stream the observations into monthly counts of how often idle subscribers stayed idle."""
     job = InactivityMonitor(spark, new_run_folder(spark, "monitor"))
     return job.catch_up(CHAPTER_VIEWS.read_stream(spark, data_dir))

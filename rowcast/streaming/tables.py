@@ -38,7 +38,7 @@ class BatchTable:
         attempt = f"{self._path}/_attempts/{uuid.uuid4().hex}"
         rows.write.parquet(attempt)
         target = self._as_path(self._folder(batch_id))
-        if not self._files.exists(target) and not self._files.rename(self._as_path(attempt), target):
+        if not (self._files.exists(target) or self._files.rename(self._as_path(attempt), target)):
             raise OSError(f"could not commit batch {batch_id} to {self._path}")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
@@ -49,7 +49,7 @@ class BatchTable:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        folders = [self._folder(each) for each in (self.batch_ids() if batch_ids is None else batch_ids)]
+        folders = list(map(self._folder, self.batch_ids() if batch_ids is None else batch_ids))
         if not folders:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)

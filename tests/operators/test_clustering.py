@@ -24,7 +24,8 @@ def test_clustering_is_as_good_as_that_of_mllib_and_scored_alike(spark):
         (silhouette,) = points.silhouettes([clustering])
     assigned = kmeans.assign_clusters(rows, clustering.centers).toArrow()
     assigned = spark.createDataFrame(assigned).withColumn("features", array_to_vector("features"))
-    assert silhouette == close_to(ClusteringEvaluator(predictionCol="cluster_id").evaluate(assigned))
+    evaluator = ClusteringEvaluator(predictionCol="cluster_id")
+    assert silhouette == close_to(evaluator.evaluate(assigned))
     assert clustering.sse <= 1.02 * KMeans(k=6, seed=1).fit(assigned).summary.trainingCost
 
 
@@ -40,7 +41,8 @@ def test_the_start_finds_a_tiny_remote_group_however_rows_are_partitioned(spark,
 
 
 def test_there_are_no_more_centers_than_distinct_points(spark):
-    with kmeans.point_set(vectors(spark, [[0.1, 1.0]] * 7 + [[-0.0, 2.0], [0.0, 2.0]]), 2) as points:
+    rows = vectors(spark, [[0.1, 1.0]] * 7 + [[-0.0, 2.0], [0.0, 2.0]])
+    with kmeans.point_set(rows, 2) as points:
         one, many = points.cluster([1, 4])
         assert points.silhouettes([one, many]) == [None, close_to(1)]
     assert many.centers == close_to([[0, 2], [0.1, 1]])

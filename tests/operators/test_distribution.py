@@ -17,7 +17,7 @@ def test_split_is_exhaustive_disjoint_and_ignores_layout_and_new_rows(spark):
     before = {name: tuples(rows) for name, rows in split.sets(spark.range(0, 5_000, 1, 1)).items()}
     after = split.sets(spark.range(9_000, -1, -1, 7))
     assert sorted(sum(before.values(), [])) == [(key,) for key in range(5_000)]
-    assert [len(rows) / 5_000 for rows in before.values()] == pytest.approx([0.6, 0.2, 0.2], abs=0.02)
+    assert [len(rows) for rows in before.values()] == pytest.approx([3_000, 1_000, 1_000], abs=100)
     assert {name: tuples(rows.filter("id < 5000")) for name, rows in after.items()} == before
 
 

@@ -47,7 +47,8 @@ def test_all_forms_of_the_vector_equal_that_of_mllib(rows):
     encoding = fitted.stages[0].encoding
     assert tuples(arrays(fitted.transform(rows))) == expected
     assert tuples(encoding.with_dense_vector(rows).select("id", "features")) == expected
-    assert tuples(encoding.with_sparse_vector(rows).select("id", "positions", "feature_values")) == [
+    sparse = encoding.with_sparse_vector(rows).select("id", "positions", "feature_values")
+    assert tuples(sparse) == [
         (key, np.flatnonzero(vector).tolist(), [x for x in vector if x]) for key, vector in expected
     ]
 
@@ -57,8 +58,10 @@ def test_null_and_unknown_values_set_no_indicator(spark):
     training = local_frame(spark, [(0, "a"), (0, "a"), (0, ""), (0, None)], schema)
     encoding = Encoding.learn(training, Features(("id",), ("kind",), omit_rarest=False))
     new = local_frame(spark, [(1, ""), (2, "A"), (3, None)], schema)
-    assert tuples(arrays(encoding.with_ml_vector(new))) == [(1, [1, 0, 1]), (2, [2, 0, 0]), (3, [3, 0, 0])]
-    assert tuples(encoding.with_sparse_vector(new).select("id", "n_unseen")) == [(1, 0), (2, 1), (3, 0)]
+    vectors = tuples(arrays(encoding.with_ml_vector(new)))
+    assert vectors == [(1, [1, 0, 1]), (2, [2, 0, 0]), (3, [3, 0, 0])]
+    unseen = encoding.with_sparse_vector(new).select("id", "n_unseen")
+    assert tuples(unseen) == [(1, 0), (2, 1), (3, 0)]
     assert tuples(encoding.terms()) == [(0, "id"), (1, "kind=a"), (2, "kind=")]
 
 

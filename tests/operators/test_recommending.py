@@ -38,7 +38,8 @@ def test_one_iteration_solves_the_items_and_then_the_users(table, ratings):
     before, after = (Ratings(ratings).fit(RULE, iterations=count) for count in (0, 1))
 
     def solved(key, other, vectors):
-        return [brute.ridge_vector(vectors[own[other]], own.rating, 0.1) for _, own in table.groupby(key)]
+        groups = [rated for _, rated in table.groupby(key)]
+        return [brute.ridge_vector(vectors[rated[other]], rated.rating, 0.1) for rated in groups]
 
     items = matrix(after.items.table)
     assert items == close_to(solved("item_id", "user_id", matrix(before.users.table)))
@@ -48,11 +49,13 @@ def test_one_iteration_solves_the_items_and_then_the_users(table, ratings):
 def test_factorisation_lowers_the_objective_as_far_as_mllib_does(table, ratings):
     def objective(users, items):
         u, v = matrix(users)[table.user_id], matrix(items)[table.item_id]
-        return (((u * v).sum(axis=1) - table.rating) ** 2).sum() + 0.1 * ((u**2).sum() + (v**2).sum())
+        errors = (u * v).sum(axis=1) - table.rating
+        return errors @ errors + 0.1 * ((u**2).sum() + (v**2).sum())
 
     factors = Ratings(ratings).fit(RULE, iterations=10)
     blocks = {"numUserBlocks": 1, "numItemBlocks": 1}
-    als = ALS(rank=3, regParam=0.1, userCol="user_id", itemCol="item_id", seed=1, **blocks).fit(ratings)
+    columns = {"userCol": "user_id", "itemCol": "item_id"}
+    als = ALS(rank=3, regParam=0.1, seed=1, **columns, **blocks).fit(ratings)
     reached = objective(factors.users.table, factors.items.table)
     assert reached <= 1.01 * objective(als.userFactors, als.itemFactors)
 
@@ -107,7 +110,7 @@ def test_top_matches_equal_a_full_sort(spark, monkeypatch, block_values):
 
 
 @pytest.mark.parametrize("items_per_tile", [100, 4])
-def test_item_correlations_equal_those_of_the_dense_matrix(spark, table, monkeypatch, items_per_tile):
+def test_item_correlations_equal_those_of_a_dense_matrix(spark, table, monkeypatch, items_per_tile):
     monkeypatch.setattr(rating_matrix, "ITEMS_PER_TILE", items_per_tile)
     monkeypatch.setattr(rating_matrix, "MAX_CELLS", 200)
     cells = table.groupby(["user_id", "item_id"]).rating.max().rename("value")
@@ -116,4 +119,5 @@ def test_item_correlations_equal_those_of_the_dense_matrix(spark, table, monkeyp
     counts, correlations = dense.notna().T.astype(int) @ dense.notna().astype(int), dense.corr()
     pairs = [(a, b) for a in range(15) for b in range(a + 1, 15) if counts[a][b] >= 18]
     assert 0 < len(pairs) < 105
-    assert np.array(tuples(result)) == close_to([(a, b, counts[a][b], correlations[a][b]) for a, b in pairs])
+    expected = [(a, b, counts[a][b], correlations[a][b]) for a, b in pairs]
+    assert np.array(tuples(result)) == close_to(expected)

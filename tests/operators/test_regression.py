@@ -50,7 +50,8 @@ def test_linear_fits_and_scores_equal_those_of_mllib(rows):
         training = model.encoding.with_ml_vector(rows.withColumn("constant", F.lit(0)))
         expected = estimator.fit(training.filter("part < 2"))
         assert weights(model) == close_to(weights(expected), 1e-5)
-        scored, scores = expected.transform(vectors.filter("part = 2")), problem.evaluate(model, [2])
+        scored = expected.transform(vectors.filter("part = 2"))
+        scores = problem.evaluate(model, [2])
         for metric in ("r2", "rmse"):
             evaluator = RegressionEvaluator(labelCol="y", metricName=metric)
             assert getattr(scores, metric) == close_to(evaluator.evaluate(scored), 1e-5)
@@ -62,10 +63,12 @@ def test_logistic_fits_and_scores_equal_those_of_mllib(rows):
         confusions = problem.evaluate_each(models, [2])
     for model, confusion in zip(models, confusions):
         vectors = model.encoding.with_ml_vector(rows)
-        expected = LogisticRegression(**mllib_settings(model.penalty)).fit(vectors.filter("part < 2"))
+        estimator = LogisticRegression(**mllib_settings(model.penalty))
+        expected = estimator.fit(vectors.filter("part < 2"))
         assert weights(model) == close_to(weights(expected), 1e-4)
         accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
-        assert confusion.accuracy == accuracy.evaluate(expected.transform(vectors.filter("part = 2")))
+        scored = expected.transform(vectors.filter("part = 2"))
+        assert confusion.accuracy == accuracy.evaluate(scored)
         assert confusion == Confusion.of(model.transform(rows.filter("part = 2")))
 
 
@@ -129,10 +132,11 @@ def test_a_constant_label_is_predicted_as_it_is(rows):
 
 def test_separable_classes_and_wild_values_do_not_derail_the_logistic_fit(spark):
     examples = [(x, int(x > 0)) for x in range(-20, 21)] + [(2_000_000_000, 1)]
-    with logistic_problem(local_frame(spark, examples, "x int, label int"), Features(("x",))) as problem:
+    wild = local_frame(spark, examples, "x int, label int")
+    with logistic_problem(wild, Features(("x",))) as problem:
         weak, strong = problem.fit_each([Penalty(1e-4), Penalty(1, 1)])
     assert weak.coefficients[0] > 0 == strong.coefficients[0] and weak.objective < strong.objective
-    with logistic_problem(local_frame(spark, examples[:-1], "x int, label int"), Features(("x",))) as problem:
+    with logistic_problem(wild.filter("x <= 20"), Features(("x",))) as problem:
         assert problem.evaluate(problem.fit()).accuracy == 1
 
 
@@ -147,7 +151,12 @@ def test_a_saved_model_predicts_like_the_original(spark, rows, tmp_path):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.integers(0, 10**6), st.integers(2, 30), st.integers(1, 12), st.sampled_from([1e-7, 1e-2, 1.0]))
+@given(
+    seed=st.integers(0, 10**6),
+    n_rows=st.integers(2, 30),
+    width=st.integers(1, 12),
+    lasso=st.sampled_from([1e-7, 1e-2, 1.0]),
+)
 def test_lasso_solutions_are_optimal_even_for_repeated_features(seed, n_rows, width, lasso):
     random = np.random.default_rng(seed)
     x = random.normal(size=(n_rows, width))[:, random.integers(width, size=width + 2)]

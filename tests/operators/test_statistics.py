@@ -54,7 +54,8 @@ def test_audience_estimates_are_close_and_ignore_repeated_rows(tables):
     result = tables.run(course_audience_estimates).sort_values("course_id")
     assert list(result.n_rows) == list(exact["size"])
     assert list(result.approx_users) == pytest.approx(list(exact["nunique"]), rel=0.1, abs=3)
-    assert list(result.approx_all_users.unique()) == [pytest.approx(views.user_id.nunique(), rel=0.1)]
+    (overall,) = result.approx_all_users.unique()
+    assert overall == pytest.approx(views.user_id.nunique(), rel=0.1)
     twice = tables.frame(COURSE_VIEWS).union(tables.frame(COURSE_VIEWS)).repartition(3)
     again = tuples(distinct_estimates(twice, "course_id", "user_id").drop("n_rows"))
     assert again == tuples(tables.arrow(course_audience_estimates).drop_columns("n_rows"))

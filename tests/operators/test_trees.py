@@ -15,9 +15,14 @@ from tests.support.tables import close_to, tuples
 
 def test_node_table_scores_and_weighs_features_like_the_mllib_forest(spark, monkeypatch):
     fitted, fit = [], RandomForestClassifier.fit
-    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *call: fitted.append(fit(*call)) or fitted[0])
+
+    def fit_and_keep(*arguments):
+        fitted.append(fit(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_keep)
     rows = spark.range(500).selectExpr(
-        "id % 17 AS a", "id % 29 AS b", "id % 5 AS c", "int(id % 17 + id % 29 + id % 7 > 25) AS label"
+        "id % 17 AS a", "id % 29 AS b", "id % 5 AS c", "int(a + b + id % 7 > 25) AS label"
     )
     with tree_grower(rows, Features(("a", "b", "c"))) as grower:
         forest = grower.forest(n_trees=6, max_depth=3)
@@ -28,7 +33,7 @@ def test_node_table_scores_and_weighs_features_like_the_mllib_forest(spark, monk
     found, expected = np.array(tuples(both)).T
     assert found == close_to(expected)
     shares = forest.importances()
-    assert [shares.get(name, 0) for name in "abc"] == close_to(fitted[0].featureImportances.toArray())
+    assert [shares.get(name, 0) for name in "abc"] == close_to(list(fitted[0].featureImportances))
 
 
 def test_categories_split_by_subset_and_survive_saving(spark, tmp_path):
@@ -43,7 +48,7 @@ def test_categories_split_by_subset_and_survive_saving(spark, tmp_path):
 
 @pytest.mark.parametrize("labels", [[], [1], [0, 0]])
 def test_rows_that_cannot_be_split_give_a_single_leaf(spark, labels):
-    rows = local_frame(spark, [("a", 1, label) for label in labels], "kind string, x int, label int")
+    rows = local_frame(spark, [("a", 1, y) for y in labels], "kind string, x int, label int")
     with tree_grower(rows, Features(("x",), ("kind",))) as grower:
         nodes = tuples(grower.tree(max_depth=3).to_frame(spark))
     assert nodes == [(0, 1, len(labels), max(labels, default=0), None, None, None, None)]

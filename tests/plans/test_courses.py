@@ -25,7 +25,8 @@ def views(tables):
 @pytest.fixture
 def vectors(tables):
     """The user vectors and the course vectors, each indexed by id."""
-    sides = tables.run(recommendations.course_rating_factors).sort_values("entity_id").groupby("side")
+    factors = tables.run(recommendations.course_rating_factors)
+    sides = factors.sort_values("entity_id").groupby("side")
     return [
         pd.DataFrame(np.stack(rows.factors), rows.entity_id)
         for rows in map(sides.get_group, ("user", "course"))
@@ -45,7 +46,8 @@ def test_factors_fit_the_ratings_and_users_are_solved_last(tables, views, vector
     ratings, rated = views.share.to_numpy() * 10_000, courses.loc[views.course_id].to_numpy()
     errors = pd.Series((users.loc[views.user_id].to_numpy() * rated).sum(axis=1) - ratings) ** 2
     assert np.sqrt(errors.mean()) < 0.7 * ratings.std()
-    solved = [brute.ridge_vector(rated[at], ratings[at], 0.1) for at in views.groupby("user_id").indices.values()]
+    per_user = views.groupby("user_id").indices.values()
+    solved = [brute.ridge_vector(rated[own], ratings[own], 0.1) for own in per_user]
     assert users.to_numpy() == close_to(solved, 1e-6)
     per_course = tables.run(evaluation.course_fit_errors).sort_values("course_id")
     assert list(per_course.rmse) == close_to(np.sqrt(errors.groupby(views.course_id).mean()), 1e-4)
@@ -74,14 +76,16 @@ def test_history_stands_beside_the_recommendations(tables, views):
 
     preview = tables.run(recommendations.recommendation_preview)
     lowest = result[result.user_id.isin(views.user_id.unique()[:5])]
-    assert preview.value_counts([*PAIR, "kind"]).to_dict() == lowest.value_counts([*PAIR, "kind"]).to_dict()
+    key = [*PAIR, "kind"]
+    assert preview.value_counts(key).to_dict() == lowest.value_counts(key).to_dict()
 
 
 def test_unseen_recommendations_are_new_and_better_than_average(tables, views):
     result = tables.run(recommendations.course_unseen_recommendations)
     per_user = result.sort_values("rec_rank").groupby("user_id")
     room = (views.course_id.nunique() - views.groupby("user_id").course_id.nunique()).clip(upper=5)
-    assert per_user.size().to_dict() == per_user.rec_rank.max().to_dict() == room[room > 0].to_dict()
+    assert per_user.size().to_dict() == room[room > 0].to_dict()
+    assert list(per_user.size()) == list(per_user.rec_rank.max())
     assert per_user.score.is_monotonic_decreasing.all()
     assert result.merge(views, on=PAIR).empty and not result.duplicated(PAIR).any()
     assert views.groupby("course_id").share.mean()[result.course_id].mean() > views.share.mean()
@@ -121,9 +125,10 @@ def test_holdout_predictions_follow_the_ratings_and_mark_cold_starts(tables, vie
     assert result.prediction.corr(result.rating) > 0.3
 
     mean, courses, users = offsets(training)
-    baseline = mean + holdout.course_id.map(courses).fillna(0) + holdout.user_id.map(users).fillna(0)
+    grip, keenness = holdout.course_id.map(courses).fillna(0), holdout.user_id.map(users).fillna(0)
+    expected = np.where(is_known, result.prediction, mean + grip + keenness)
     filled = tables.run(evaluation.holdout_predictions_with_fallback).sort_values([*PAIR, "rating"])
-    assert list(filled.prediction) == close_to(np.where(is_known, result.prediction, baseline), 1e-6)
+    assert list(filled.prediction) == close_to(expected, 1e-6)
 
 
 def test_tuning_picks_the_lowest_error_and_beats_guessing(tables, views):
@@ -137,7 +142,7 @@ def test_tuning_picks_the_lowest_error_and_beats_guessing(tables, views):
 
 
 def test_audiences_cover_all_users_and_have_well_watched_favourites(tables, views):
-    result = tables.run(audiences.viewer_taste_segments).sort_values(["segment_id", "favourite_rank"])
+    result = tables.run(audiences.viewer_taste_segments).sort_values("favourite_rank")
     assert result.groupby("segment_id").n_users.first().sum() == views.user_id.nunique()
     assert list(result.favourite_rank) == list(result.groupby("segment_id").cumcount() + 1)
     assert np.average(result.mean_watched, weights=result.n_users) > views.share.mean()

@@ -91,7 +91,8 @@ def test_holdout_errors_of_the_ridge_model(tables, sales):
         r2, rmse = brute.r2_and_rmse(rows.price, rows.prediction)
         return [len(rows), rows.price.mean(), rows.prediction.mean(), rmse, r2]
 
-    expected = [[zipcode, *summary(rows)] for zipcode, rows in holdout.groupby("zipcode", dropna=False)]
+    groups = holdout.groupby("zipcode", dropna=False)
+    expected = [[zipcode, *summary(rows)] for zipcode, rows in groups]
     by_zipcode = tables.run(evaluation.house_price_errors_by_zipcode).sort_values("zipcode")
     assert by_zipcode.to_numpy() == close_to(expected)
     assert tables.run(evaluation.holdout_price_metrics).to_numpy() == close_to([summary(holdout)])

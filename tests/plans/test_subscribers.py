@@ -81,14 +81,16 @@ def test_penalty_path_attains_every_minimum(tables, examples):
 def test_forecast_refits_the_best_validated_penalty(tables, examples):
     candidates = [examples.squared_loss(examples.fitting, *each).minimiser() for each in GRID]
     validated = [examples.scores(weights, examples.validation)[0] for weights in candidates]
-    assert list(tables.run(engagement.engagement_tuning_report).validation_r2) == close_to(validated)
+    report = tables.run(engagement.engagement_tuning_report)
+    assert list(report.validation_r2) == close_to(validated)
 
     model = tables.run(engagement.engagement_forecast).squeeze()
     penalty, weights = GRID[np.argmax(validated)], weights_of(model)
     loss = examples.squared_loss(examples.training, *penalty)
     assert (model.reg_param, model.elastic_net) == penalty
     assert loss.at(weights) == close_to(loss.minimum())
-    assert (model.train_rows, model.holdout_rows) == (examples.training.sum(), examples.holdout.sum())
+    assert model.train_rows == examples.training.sum()
+    assert model.holdout_rows == examples.holdout.sum()
     assert model.train_r2 == close_to(examples.scores(weights, examples.training)[0])
     assert model.holdout_r2 == close_to(examples.scores(weights, examples.holdout)[0])
 
@@ -97,7 +99,8 @@ def test_both_training_sets_are_tested_on_active_subscribers(tables, examples):
     is_active = examples.rows.is_cancelled.eq(False).to_numpy()
     test = examples.holdout & is_active
     result = tables.run(engagement.engagement_cancelled_comparison).set_index("training_set")
-    for name, training in {"all": examples.training, "active": examples.training & is_active}.items():
+    training_sets = {"all": examples.training, "active": examples.training & is_active}
+    for name, training in training_sets.items():
         weights = examples.ridge(training)
         scores = (*examples.scores(weights, test), examples.margins(weights)[test].mean())
         assert list(result.loc[name]) == close_to([training.sum(), test.sum(), *scores])
@@ -122,7 +125,8 @@ def test_inactivity_tuning_report_holds_the_true_minima(tables, examples):
         loss = examples.log_loss(examples.fitting, *penalty)
         weights = loss.minimiser()
         predicted = examples.margins(weights)[examples.validation] > 0
-        scores = (len(actual), np.mean(predicted == actual), brute.r2_and_rmse(actual, predicted)[0])
+        r2, _ = brute.r2_and_rmse(actual, predicted)
+        scores = (len(actual), np.mean(predicted == actual), r2)
         assert row.objective == close_to(loss.at(weights), 1e-9)
         assert (row.validation_rows, row.accuracy, row.r2) == close_to(scores)
     assert list(report.index[report.is_best]) == [report.r2.idxmax()]
@@ -142,7 +146,8 @@ def test_inactivity_model_is_refitted_and_scored_on_both_sides(tables, request,
     flagged, actual = examples.margins(weights_of(model)) > 0, examples.inactive
     cells = [flagged & actual, flagged & ~actual, ~flagged & actual, ~flagged & ~actual]
     assert list(model[CELLS]) == [cell[examples.holdout].sum() for cell in cells]
-    assert (model.train_rows, model.holdout_rows) == (examples.training.sum(), examples.holdout.sum())
+    assert model.train_rows == examples.training.sum()
+    assert model.holdout_rows == examples.holdout.sum()
     assert model.train_accuracy == close_to((flagged == actual)[examples.training].mean())
     assert model.holdout_accuracy == close_to((flagged == actual)[examples.holdout].mean())
     assert model.holdout_recall == close_to(flagged[actual & examples.holdout].mean())
@@ -196,7 +201,8 @@ def test_segment_profiles_describe_the_rows_nearest_to_each_center(tables):
     assert list(result.cluster_id) == list(range(5))
     assert centers.tolist() == sorted(centers.tolist())
     assert list(result.n_rows) == list(np.bincount(owner))
-    assert list(result.inactive_rate) == close_to(1 - rows.next_month_views.gt(0).groupby(owner).mean())
+    is_inactive = ~rows.next_month_views.gt(0)
+    assert list(result.inactive_rate) == close_to(is_inactive.groupby(owner).mean())
     assert list(result.cancelled_rate) == close_to(rows.is_cancelled.eq(True).groupby(owner).mean())
     assert sse == pytest.approx(brute.sse_to_own_means(points, owner), rel=1e-3)
     assert sse <= 1.15 * brute.best_known_sse(points, 5)

@@ -50,7 +50,8 @@ def replay(nodes, rows):
         else:
             assert node.node_id < 8 and (node.left_groups is None) != np.isnan(node.threshold)
             values = arrived[node.feature]
-            left = values <= node.threshold if node.feature in USAGE else values.isin(node.left_groups)
+            is_numeric = node.feature in USAGE
+            left = values <= node.threshold if is_numeric else values.isin(node.left_groups)
             reaching |= {2 * node.node_id: arrived[left], 2 * node.node_id + 1: arrived[~left]}
         yield node, arrived
     assert not reaching
@@ -103,7 +104,8 @@ def test_conversion_models_score_every_usable_trial(tables, trials, training):
 
 def test_joint_rules_list_both_models(tables):
     rules = tables.run(conversion.conversion_rules).groupby("model")
-    for model, alone in {"tree": conversion.trial_tree_rules, "forest": conversion.trial_forest_rules}.items():
+    separate = {"tree": conversion.trial_tree_rules, "forest": conversion.trial_forest_rules}
+    for model, alone in separate.items():
         assert list(rules.get_group(model).threshold) == close_to(tables.run(alone).threshold)
 
 
@@ -145,7 +147,8 @@ def test_streamed_scores_are_those_of_the_batch_tree(tables, trials):
 def test_bin_edges_are_values_of_about_the_right_rank(tables):
     result = tables.run(usage.trial_feature_bin_edges).sort_values("edge_no")
     for feature in USAGE:
-        values, edges = tables.rows(FREE_TRIALS)[feature].dropna(), result[result.feature == feature]
+        values = tables.rows(FREE_TRIALS)[feature].dropna()
+        edges = result[result.feature == feature]
         assert list(edges.edge_no) == list(range(1, 32)) and set(edges.n_values) == {len(values)}
         slack = 0.0005 + 1 / len(values)
         for edge in edges.itertuples():

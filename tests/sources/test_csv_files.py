@@ -11,7 +11,8 @@ from tests.support.tables import tuples
 
 def test_types_are_inferred(spark, tmp_path):
     path = tmp_path / "typed.csv"
-    path.write_bytes(b'day,ok,n,none,text\r\n2024-02-29,true,1,,"a, ""b"""\r\n2024-03-01,false,,,c\r\n')
+    lines = [b"day,ok,n,none,text", b'2024-02-29,true,1,,"a, ""b"""', b"2024-03-01,false,,,c", b""]
+    path.write_bytes(b"\r\n".join(lines))
     rows = read_csv(spark, str(path))
     assert [kind for _, kind in rows.dtypes] == ["date", "boolean", "int", "string", "string"]
     assert tuples(rows) == [

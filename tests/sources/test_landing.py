@@ -18,15 +18,15 @@ FILES = "file_name string, folder string, file_text string"
 def test_fields_survive_a_round_trip_through_the_standard_csv_writer(spark):
     chance, text = random.Random(1), io.StringIO()
     records = [
-        ["".join(chance.choices('a ,"é\\', k=chance.randrange(5))) for _ in range(chance.randint(2, 5))]
-        for _ in range(2_000)
+        ["".join(chance.choices('a ,"é\\', k=chance.randrange(5))) for _ in range(width)]
+        for width in chance.choices(range(2, 6), k=2_000)
     ]
     records.append(['"x", ' * 20_000, "end"])
     csv.writer(text).writerows(records)
     lines = local_frame(spark, [(text.getvalue(),)], "text string").select(
         F.posexplode(csv_text.text_lines("text"))
     )
-    parsed = lines.select("pos", csv_text.line_fields(F.col("col")), csv_text.field_count(F.col("col")))
+    parsed = lines.select("pos", csv_text.line_fields(lines.col), csv_text.field_count(lines.col))
     assert tuples(parsed) == [(index, fields, len(fields)) for index, fields in enumerate(records)]
 
 
@@ -47,7 +47,8 @@ def test_each_value_gets_the_narrowest_type_that_holds_it(spark):
         "boolean": ["true", "FALSE"],
         "string": [" 1", "1\r", "1d", "٣", "nan", "Infinity", "2023-02-29", "2024-2-9", "t", ""],
     }
-    cases = local_frame(spark, [(v, t) for t in expected for v in expected[t]], "v string, t string")
+    pairs = [(value, name) for name, values in expected.items() for value in values]
+    cases = local_frame(spark, pairs, "v string, type string")
     found = csv_text.narrowest_type(csv_text.fitting_types(F.col("v")))
     assert tuples(cases.select("v", found)) == tuples(cases)
 
@@ -78,7 +79,8 @@ def test_names_on_disk_keep_their_special_characters(spark, tmp_path):
 
 
 def test_a_large_file_on_disk_is_read_unchanged_by_many_tasks(spark, tmp_path):
-    lines = [f'{index}, "a,""b"" \\ #\r\0é' + "x" * 200 for index in range(50_000)] + ["#", "header"]
+    lines = [f'{index}, "a,""b"" \\ #\r\0é' + "x" * 200 for index in range(50_000)]
+    lines += ["#", " ", "header"]
     (tmp_path / "large.csv").write_bytes("\r\n".join(["", "header", "", *lines]).encode())
     records = folders.read_records(spark, str(tmp_path))
     assert records.rdd.getNumPartitions() > 1

@@ -13,7 +13,8 @@ import pandas as pd
 
 def buckets(*keys: pd.Series) -> np.ndarray:
     texts = (":".join(["42", *(str(int(part)) for part in key)]) for key in zip(*keys))
-    return np.array([int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % 10_000 for text in texts])
+    digests = (hashlib.md5(text.encode()).hexdigest() for text in texts)
+    return np.array([int(digest[:8], 16) % 10_000 for digest in digests])
 
 
 def finite_rows(rows: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
@@ -53,7 +54,8 @@ def ridge(x: pd.DataFrame | np.ndarray, y: pd.Series | np.ndarray, reg: float =
     extra = np.sqrt(len(y) * reg / (y.std() or 1)) * np.eye(varies.sum())
     target = np.append(y - y.mean(), np.zeros(len(extra)))
     coefficients = np.zeros(x.shape[1])
-    coefficients[varies] = np.linalg.lstsq(np.vstack([scaled, extra]), target)[0] / x.std(axis=0)[varies]
+    solution = np.linalg.lstsq(np.vstack([scaled, extra]), target)[0]
+    coefficients[varies] = solution / x.std(axis=0)[varies]
     return np.append(y.mean() - coefficients @ x.mean(axis=0), coefficients)
 
 
@@ -70,7 +72,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 class PenalisedLoss:
     """The objective of a linear or logistic elastic net on given rows."""
 
-    def __init__(self, x: pd.DataFrame, y: pd.Series, reg: float, mix: float, logistic: bool = False):
+    def __init__(
+        self, x: pd.DataFrame, y: pd.Series, reg: float, mix: float, logistic: bool = False
+    ):
         self.x, self.y, self.logistic = with_intercept(x), np.asarray(y, float), logistic
         self.scale = self.x.std(axis=0, ddof=int(logistic)) * (np.ptp(self.x, axis=0) > 0)
         self.lasso, self.ridge = reg * mix, reg * (1 - mix) / (1 if logistic else self.y.std())
@@ -126,7 +130,7 @@ def lloyd(points: np.ndarray, centers: np.ndarray, max_iterations: int = 20) ->
     for _ in range(max_iterations):
         owner, before = distances(points, centers).argmin(axis=1), centers
         centers = np.array(
-            [points[owner == i].mean(axis=0) if (owner == i).any() else c for i, c in enumerate(before)]
+            [points[owner == i].mean(axis=0) if i in owner else old for i, old in enumerate(before)]
         )
         if np.linalg.norm(centers - before, axis=1).max() <= 1e-4:
             break
@@ -172,7 +176,7 @@ def greedy_tree(rows: pd.DataFrame, numeric: Sequence[str], category: str, depth
             best_gain, goes_left = gains.max(), values <= gains.idxmax()
     if goes_left is None:
         return pd.Series(mean, rows.index)
-    sides = [greedy_tree(rows[side], numeric, category, depth - 1) for side in (goes_left, ~goes_left)]
+    sides = [greedy_tree(side, numeric, category, depth - 1) for _, side in rows.groupby(goes_left)]
     return pd.concat(sides).loc[rows.index]
 
 

@@ -59,7 +59,8 @@ def _trials(chance: random.Random) -> list[list]:
     rows = []
     for index in range(900):
         country = chance.choice(COUNTRIES * 4 + ODD_TEXTS)
-        period, seconds = chance.choice((1, 1, 6, 12)), chance.choice((0, 1, 1)) * chance.randrange(20_000)
+        period = chance.choice((1, 1, 6, 12))
+        seconds = chance.choice((0, 1, 1)) * chance.randrange(20_000)
         pays = (seconds > 9_000 or (period > 1 and country != "IN")) != (chance.random() < 0.08)
         payments = chance.randint(1, 9) if pays else chance.choice((0, 0, 0, -1))
         row = [BIG_ID + index, country, period, payments, chance.randrange(40), seconds]
@@ -73,7 +74,8 @@ def _houses(chance: random.Random) -> list[list]:
         zipcode = chance.choice((9_900,) * 4 + (10_001, 10_002, 10_003, 10_004, 10_005, 10_006))
         if index % 25 == 0:
             zipcode = 20_000 + index
-        bedrooms, grade, area = chance.randint(1, 6), chance.randint(7, 11), chance.randint(600, 4_000)
+        bedrooms, grade = chance.randint(1, 6), chance.randint(7, 11)
+        area = chance.randint(600, 4_000)
         # One zip code has a constant feature, and another has two that move together exactly.
         floors = 1.0 if zipcode == 10_005 else chance.choice((1.0, 1.5, 2.0))
         bathrooms = bedrooms / 2 + 0.25 if zipcode == 10_006 else chance.randint(2, 14) / 4
@@ -96,7 +98,8 @@ def _observations(chance: random.Random) -> list[list]:
         row = [BIG_ID + index, _day(chance), is_cancelled, method, chance.choice(COUNTRIES)]
         row += [chance.choice((1, 1, 3, 12)), chance.choice((1, None)), chance.randrange(40)]
         row += [last_month + chance.randrange(90), last_month or None]
-        rows.append(_with_gaps([*row, None if is_cancelled else views or chance.choice((0, -1))], chance))
+        row += [None if is_cancelled else views or chance.choice((0, -1))]
+        rows.append(_with_gaps(row, chance))
     for index, text in enumerate(ODD_TEXTS):
         rows.append([index, date(2024, 6, 1), False, "x" * 1_300, text, 6, 1, 2, 30, index, 4])
     return rows + rows[:30]
@@ -110,7 +113,10 @@ def _views(chance: random.Random) -> list[list]:
             liking = 0.1 + course / 60 + 0.45 * (user % 2 == course % 2) + chance.gauss(0, 0.04)
             time = datetime(2024, 3, 31) + timedelta(hours=chance.randrange(4))
             rows.append([BIG_ID + user, BIG_ID * (course % 2) + course, round(liking, 3), time])
-    again = [[user, course, value / 1.1, time + timedelta(hours=chance.randint(-1, 1))] for user, course, value, time in rows[:200]]
+    again = [
+        [user, course, value / 1.1, time + timedelta(hours=chance.randint(-1, 1))]
+        for user, course, value, time in rows[:200]
+    ]
     shared_account = [[-7, *chance.choice(rows)[1:]] for _ in range(len(rows) // 2)]
     always_equal = [[BIG_ID + user, 99, 0.1, None] for user in range(30)]
     single_viewers = [[user, 100 + user, 0.0, None] for user in range(12)]

@@ -74,7 +74,8 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same rows equally often, in any order; doubles may differ by rounding."""
     actual_rows, expected_rows = tuples(actual), tuples(expected)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    n_found, n_wanted = len(actual_rows), len(expected_rows)
+    assert n_found == n_wanted, f"{n_found} rows instead of {n_wanted}"
     for found, wanted in zip(actual_rows, expected_rows):
         assert _is_close(found, wanted), f"{found} != {wanted}"
 

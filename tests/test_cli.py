@@ -70,7 +70,8 @@ def test_job_reads_exports_and_writes_its_reports(built, tmp_path, capsys, name)
 
 def test_cancelled_subscribers_can_be_excluded(built, tmp_path):
     source = built.folder / "chapter_views.parquet"
-    run("job", "engagement", "--parquet", "--input", source, "--exclude-cancelled", "--output", tmp_path)
+    paths = ("--input", source, "--output", tmp_path)
+    run("job", "engagement", "--parquet", "--exclude-cancelled", *paths)
     (summary,) = pq.read_table(tmp_path / "summary").to_pylist()
     required = ["age", "payment_method_type", "country", "rebill_period_in_months"]
     active = built.rows(schemas.CHAPTER_VIEWS).dropna(subset=required).is_cancelled.eq(False)
