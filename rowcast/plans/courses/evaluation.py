@@ -12,7 +12,7 @@ from rowcast.operators.alternating import Ratings, spans
 from rowcast.operators.factor_rules import LeastSquares
 from rowcast.operators.factors import Factors
 from rowcast.operators.metrics import regression_metrics
-from rowcast.operators.splits import FIT, HOLDOUT, VALIDATION, Split
+from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION, PartedRows, Split
 from rowcast.plans.courses import recommendations
 from rowcast.plans.courses.ratings import (
     BASIS_POINTS,
@@ -23,6 +23,7 @@ from rowcast.plans.courses.ratings import (
 )
 from rowcast.plans.courses.recommendations import fit_offsets, fit_tastes
 from rowcast.sources.tables import COURSE_VIEWS
+from rowcast.storage import new_run_folder, written
 
 # Splitting by pair keeps a repeated report from revealing a held-out rating.
 SPLIT = Split(("user_id", "item_id"), train_share=0.9, fit_share=0.9)
@@ -77,16 +78,17 @@ def course_recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     proportions watched, so that scales compare, and cover the pairs whose user and course were
     trained on. The winner is refitted on all training ratings and alone gets holdout scores.
     """
-    ratings = ratings_from(COURSE_VIEWS.read(spark, data_dir))
-    sets = SPLIT.sets(ratings)
-    n_validated, *errors = _validation_errors(sets[FIT], sets[VALIDATION])
+    # The parts are read many times, and hashing costs more than reading.
+    ratings = ratings_from(COURSE_VIEWS.read(spark, data_dir)).withColumn("part", SPLIT.part())
+    parted = PartedRows(written(ratings, new_run_folder(spark, "ratings")), F.col("part"))
+    n_validated, *errors = _validation_errors(parted.within([FIT]), parted.within([VALIDATION]))
     best = GRID[errors.index(min(errors)) if n_validated else 0]
 
-    training = ratings.filter(~SPLIT.is_holdout())
+    training, holdout = parted.within(TRAINING), parted.within([HOLDOUT])
     winner = fit_tastes(training, best.rule)
-    holdout = regression_metrics(winner.predict(sets[HOLDOUT]), label="rating").first()
+    scores = regression_metrics(winner.predict(holdout), label="rating").first()
     passed_over = (False, None, None, None)
-    verdict = (True, holdout.n_rows, holdout.rmse, hit_rate(winner, training, sets[HOLDOUT]))
+    verdict = (True, scores.n_rows, scores.rmse, hit_rate(winner, training, holdout))
     return local_frame(
         spark,
         [
