@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_CONCURRENT_JOBS = 6
+
 T = TypeVar("T")
 
 
@@ -55,7 +57,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run functions that launch Spark jobs concurrently, so that each fills the others' gaps."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
 

@@ -12,7 +12,7 @@ whole grid, cross-validation or backtest. Models too wide for that are handed to
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.frames import cached
+from rowcast.frames import cached, side_by_side
 from rowcast.operators.encoding import Encoding, Features
 from rowcast.operators.linear_model import LinearModel
 from rowcast.operators.metrics import RegressionScores, regression_metrics
@@ -173,10 +173,9 @@ class _WideProblem(LinearProblem):
             if not variance:
                 flat = Solution(mean, np.zeros(encoding.size), 0.0 if n else None, n)
                 return [LinearModel(encoding, penalty, *flat) for penalty in penalties]
-            return [
-                LinearModel(encoding, penalty, *_solve_iteratively(examples, penalty, n, variance))
-                for penalty in penalties
-            ]
+            fits = [partial(_solve_iteratively, examples, each, n, variance) for each in penalties]
+            solutions = side_by_side(rows.sparkSession, *fits)
+        return [LinearModel(encoding, penalty, *fit) for penalty, fit in zip(penalties, solutions)]
 
     def evaluate_each(
         self, models: Sequence[LinearModel], parts: Parts = None

@@ -14,13 +14,14 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.frames import cached
+from rowcast.frames import cached, side_by_side
 from rowcast.functions.values import quoted
 from rowcast.operators.encoding import Encoding, Features
 from rowcast.operators.linear import ITERATIVE_SOLVER, Solution
@@ -243,7 +244,8 @@ class _WideProblem(LogisticProblem):
             if rate in (None, 0, 1):
                 solutions = [_single_label_solution(n, rate, self._encoding.size)] * len(penalties)
             else:
-                solutions = [_solve_iteratively(examples, penalty, n) for penalty in penalties]
+                fits = [partial(_solve_iteratively, examples, each, n) for each in penalties]
+                solutions = side_by_side(examples.sparkSession, *fits)
         return [
             LogisticModel(self._encoding, penalty, *solution)
             for penalty, solution in zip(penalties, solutions)

@@ -1,7 +1,7 @@
 """The Spark session and the tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -36,6 +36,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change settings of the session for one test."""
+    previous = {}
+
+    def change(name: str, value: object) -> None:
+        previous.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def built(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tables:
     """Small tables full of odd rows."""

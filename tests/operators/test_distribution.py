@@ -48,14 +48,10 @@ def test_a_hot_key_is_not_shuffled_when_the_lookup_is_too_large(spark, monkeypat
     assert tasks[tasks.key == 0].task.nunique() == 6
 
 
-def test_running_totals_across_ranges_equal_a_window_over_the_group(spark):
+def test_running_totals_across_ranges_equal_a_window_over_the_group(spark, configure):
     rows = spark.range(3_000).selectExpr("least(id % 5, 1) AS g", "id", "id * 7 % 11 AS amount")
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    try:
-        found = running_totals(rows, ["g"], [F.desc("id")], {"so_far": F.col("amount")})
-    finally:
-        spark.conf.unset(setting)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    found = running_totals(rows, ["g"], [F.desc("id")], {"so_far": F.col("amount")})
     group = Window.partitionBy("g")
     sums = (F.sum("amount").over(group.orderBy(F.desc("id"))), F.sum("amount").over(group))
     assert_same_rows(found.select("id", "so_far", "so_far_total"), rows.select("id", *sums))

@@ -7,8 +7,9 @@ from pyspark.ml.recommendation import ALS
 
 from rowcast.frames import local_frame
 from rowcast.operators import alternating, lookups, matching, rating_matrix
-from rowcast.operators.alternating import Ratings, fit_users, spans
+from rowcast.operators.alternating import Ratings, fit_users
 from rowcast.operators.factor_rules import LeastSquares, Offsets
+from rowcast.operators.rule_grid import spans
 from tests.support import brute_force as brute
 from tests.support.tables import assert_same_rows, close_to, tuples
 
@@ -68,10 +69,13 @@ def test_rules_fitted_together_do_not_affect_each_other(ratings):
         assert together[:, span] == close_to(matrix(prepared.fit(rule, iterations=2).users.table))
 
 
-def test_a_catalogue_too_large_for_tasks_gets_the_same_vectors(ratings, monkeypatch):
+def test_a_catalogue_too_large_for_tasks_gets_the_same_vectors(ratings, monkeypatch, configure):
     prepared = Ratings(ratings)
     rules = [RULE, Offsets(prepared.level.mean)]
     expected = prepared.fit(*rules, iterations=2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_same_rows(prepared.fit(*rules, iterations=2).users.table, expected.users.table)
     monkeypatch.setattr(alternating, "MAX_SHARED_SUMS", 10)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 600)
     found = prepared.fit(*rules, iterations=2)
