@@ -1,6 +1,7 @@
 """Small helpers for moving model-sized data in and out of Spark, and for caching."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -64,9 +65,11 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block. Their lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    """Give a cached copy of ``rows``. Its lineage stays, so lost partitions are recomputed."""
+    # Spark keeps one cache entry per plan. A condition that is always true makes this plan unique,
+    # so that releasing it cannot take the cache from the caller or from a concurrent job.
+    copy = rows.filter(f"'{uuid.uuid4().hex}' IS NOT NULL").persist()
     try:
-        yield rows
+        yield copy
     finally:
-        rows.unpersist()
+        copy.unpersist()

@@ -127,9 +127,8 @@ class Encoding:
             for code in range(block.width)
         ]
         elements = indicators + numeric if indicators_first else numeric + indicators
-        return self.with_codes(rows).selectExpr(
-            *map(quoted, rows.columns), f"array({', '.join(elements)}) AS {quoted(output)}"
-        )
+        vector = F.expr(f"array({', '.join(elements)})").cast("array<double>")
+        return self.with_codes(rows).select(*map(quoted, rows.columns), vector.alias(output))
 
     def with_ml_vector(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the vector in the form that MLlib estimators take."""

@@ -32,9 +32,9 @@ class ExportIngest(StreamingJob):
         return first_arrivals(parsed.selectExpr(*origin, "problem", *self._table.columns))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.records.commit(batch_id, landing.accepted(batch).drop("file_name"))
-            self.quarantine.commit(batch_id, landing.quarantined(batch))
+        with cached(batch) as parsed:
+            self.records.commit(batch_id, landing.accepted(parsed).drop("file_name"))
+            self.quarantine.commit(batch_id, landing.quarantined(parsed))
 
     def result(self) -> DataFrame:
         return self.records.read()

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rowcast.catalog import analyses
 from rowcast.session import build_session
 from tests.support import odd_tables
 from tests.support.tables import Tables
@@ -29,7 +30,12 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     session = build_session("rowcast-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -61,6 +67,8 @@ def built(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tabl
 @pytest.fixture(scope="session")
 def tables(request: pytest.FixtureRequest, spark: SparkSession, built: Tables) -> Tables:
     """In turn: the sample tables, and the built ones."""
-    if request.param == "built":
-        return built
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    is_built = request.param == "built"
+    chosen = built if is_built else Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    if sum("tables" in test.fixturenames for test in request.session.items) > len(analyses()) / 2:
+        chosen.run_all()
+    return chosen

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rowcast.frames import collect_within
+from rowcast.frames import cached, collect_within
 from rowcast.operators import lookups, passes
 from rowcast.operators.running import running_totals
 from rowcast.operators.splits import PartedRows, Split
@@ -60,8 +60,32 @@ def test_running_totals_across_ranges_equal_a_window_over_the_group(spark, confi
 def test_partial_sums_are_merged_in_a_tree_and_the_cache_is_released(spark, monkeypatch):
     monkeypatch.setattr(passes, "MAX_FAN_IN", 2)
     rows = spark.range(0, 900, 1, 9)
-    with passes.passes_over(rows, lambda batch: batch["id"].to_numpy(), 10) as cached:
-        assert (cached.n_rows, cached.n_tasks, n_cached(spark)) == (900, 9, 1)
-        total = cached.total(lambda ids: np.array([len(ids), ids.sum()]), (2,))
+    with passes.passes_over(rows, lambda batch: batch["id"].to_numpy(), 10) as ids:
+        assert (ids.n_rows, ids.n_tasks, n_cached(spark)) == (900, 9, 1)
+        total = ids.total(lambda block: np.array([len(block), block.sum()]), (2,))
     assert total.tolist() == [900, sum(range(900))]
     assert n_cached(spark) == 0
+
+
+def test_passes_recompute_what_a_lost_executor_held(spark):
+    n_prepared = spark.sparkContext.accumulator(0)
+
+    def prepare(batch):
+        n_prepared.add(batch.num_rows)
+        return batch["count"].to_numpy()
+
+    counts = spark.range(5_000).groupBy(F.expr("id % 700")).count()
+    with passes.passes_over(counts, prepare, 10) as blocks:
+        runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            runtime.blockManager().master().removeRdd(rdd_id, True)
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        assert blocks.total(lambda block: block.sum(keepdims=True), (1,)) == 5_000
+    assert n_prepared.value == 2 * 700
+
+
+def test_releasing_a_cache_leaves_others_of_the_same_rows(spark):
+    with cached(spark.range(10)) as outer:
+        with cached(spark.range(10)) as inner:
+            assert inner.count() == outer.count()
+        assert outer.storageLevel.useMemory and not inner.storageLevel.useMemory

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowcast.catalog import Analysis
+from rowcast.catalog import Analysis, analyses
 from rowcast.sources.tables import ALL_TABLES, Table
 
+CONCURRENT_ANALYSES = 6
+
 
 class Tables:
     """A folder of Parquet tables. Each analysis runs on it at most once."""
@@ -24,12 +27,27 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark = spark
         self.folder = folder
-        self._results: dict[Analysis, pa.Table] = {}
+        self._results: dict[Analysis, tuple[pa.Table, str]] = {}
+
+    def run_all(self) -> None:
+        """Run all analyses side by side, which is much quicker than one by one.
+
+        An analysis that fails is not remembered, so it fails again in the test that asks for it.
+        """
+        with ThreadPoolExecutor(CONCURRENT_ANALYSES) as pool:
+            for analysis in analyses().values():
+                pool.submit(self.arrow, analysis)
 
     def arrow(self, analysis: Analysis) -> pa.Table:
         if analysis not in self._results:
-            self._results[analysis] = analysis(self.spark, str(self.folder)).toArrow()
-        return self._results[analysis]
+            result = analysis(self.spark, str(self.folder))
+            plan = physical_plan(result)
+            self._results[analysis] = result.toArrow(), plan
+        return self._results[analysis][0]
+
+    def plan(self, analysis: Analysis) -> str:
+        self.arrow(analysis)
+        return self._results[analysis][1]
 
     def run(self, analysis: Analysis) -> pd.DataFrame:
         return self.arrow(analysis).to_pandas()
@@ -51,9 +69,17 @@ class Tables:
             return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``rows.explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+
+
 def n_cached(spark: SparkSession) -> int:
-    """How many data sets the session holds in its cache."""
-    return spark.sparkContext._jsc.getPersistentRDDs().size()
+    """How many data sets are cached, apart from the factors of MLlib's ALS, which it keeps."""
+    names = [rdd.name() for rdd in spark.sparkContext._jsc.getPersistentRDDs().values()]
+    return sum(name not in ("userFactors", "itemFactors") for name in names)
 
 
 def to_table(table: Table, rows: Iterable[Sequence]) -> pa.Table:

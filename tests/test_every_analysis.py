@@ -1,45 +1,45 @@
 """What holds for all analyses: they cope with empty tables, and their plans would scale."""
 
 import re
-from collections import Counter
 
 import pytest
 
 from rowcast.catalog import analyses
 from rowcast.plans.courses.ratings import viewer_history
-from rowcast.plans.houses.pricing import staged_price_predictions
 from rowcast.sources.tables import ALL_TABLES, COURSE_VIEWS
-from tests.support.tables import n_cached, write_table
+from tests.support.tables import Tables, n_cached, physical_plan, write_table
 
 # Cross joins, and Python called row by row.
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+# MLlib's own regression refuses to train on nothing.
+NEEDS_ROWS = {"staged_price_predictions"}
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def empty(spark, tmp_path_factory):
+    tables = Tables(spark, tmp_path_factory.mktemp("empty"))
     for table in ALL_TABLES:
-        write_table(folder, table, [])
-    return folder
+        write_table(tables.folder, table, [])
+    tables.run_all()
+    return tables
 
 
-def plan_of(rows, capsys, mode="simple") -> str:
-    rows.explain(mode)
-    return capsys.readouterr().out
+@pytest.mark.parametrize("name", [name for name in analyses() if name not in NEEDS_ROWS])
+def test_analysis_copes_with_empty_tables(empty, name):
+    assert empty.arrow(analyses()[name]).column_names
 
 
-@pytest.mark.parametrize("name", analyses())
-def test_analysis_copes_with_empty_tables_and_leaves_no_cache(built, empty_folder, capsys, name):
-    analysis, cached_before = analyses()[name], n_cached(built.spark)
-    # MLlib's own regression refuses to train on nothing.
-    folder = built.folder if analysis is staged_price_predictions else empty_folder
-    result = analysis(built.spark, str(folder))
-    plan = plan_of(result, capsys)
-    result.collect()
-    assert n_cached(built.spark) <= cached_before
-    assert not re.search(UNSCALABLE, plan)
-    calls = Counter(re.findall(r"ArrowEvalPython \[(\w+)", plan))
-    assert all(count == 1 for count in calls.values()), "a Python function is evaluated twice"
+def test_no_plan_has_a_step_that_cannot_scale(tables):
+    for name, analysis in analyses().items():
+        plan = tables.plan(analysis)
+        assert not re.search(UNSCALABLE, plan), name
+        assert len(re.findall(r"\) ArrowEvalPython", plan)) <= 1, f"{name} calls Python twice"
+
+
+def test_no_analysis_leaves_anything_in_the_cache(tables):
+    for analysis in analyses().values():
+        tables.arrow(analysis)
+    assert n_cached(tables.spark) == 0
 
 
 @pytest.mark.parametrize(
@@ -50,13 +50,12 @@ def test_analysis_copes_with_empty_tables_and_leaves_no_cache(built, empty_folde
         ("baseline_confusion_matrix", "last_month_views,next_month_views", ""),
     ],
 )
-def test_scans_read_only_what_is_needed(built, capsys, name, columns, pushed):
-    plan = plan_of(analyses()[name](built.spark, str(built.folder)), capsys, "formatted")
+def test_scans_read_only_what_is_needed(built, name, columns, pushed):
+    plan = built.plan(analyses()[name])
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.sub(r":\w+", "", schema) == columns
     assert pushed in plan
 
 
-def test_a_users_history_is_filtered_in_the_scan(built, capsys):
-    history = viewer_history(built.frame(COURSE_VIEWS), -7)
-    assert "EqualTo(user_id,-7)" in plan_of(history, capsys, "formatted")
+def test_a_users_history_is_filtered_in_the_scan(built):
+    assert "EqualTo(user_id,-7)" in physical_plan(viewer_history(built.frame(COURSE_VIEWS), -7))
