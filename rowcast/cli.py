@@ -65,10 +65,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = build_session(master=options.master)
     for name, report in options.run(spark, options).items():
-        if options.output:
-            report = written(report, f"{options.output}/{name}")
         print(name)
-        report.show(options.rows, truncate=60)
+        if options.output:
+            path = f"{options.output}/{name}"
+            print(f"    {written(report, path).count()} rows in {path}")
+        else:
+            report.show(options.rows, truncate=60)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> Reports:
@@ -114,9 +116,9 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> Reports:
             raise SystemExit(f"{options.name} has no option --train-on")
         job.train(conform(spark.read.parquet(options.train_on), table))
     if isinstance(job, ExportIngest):
-        stream = folders.watch_records(spark, f"{options.input}/*")
+        stream = folders.watch_records(spark, f"{options.input}/*", options.files_per_batch)
     else:
-        stream = table.watch(spark, options.input)
+        stream = table.watch(spark, options.input, options.files_per_batch)
     job.start(stream, options.interval).awaitTermination()
     return {"result": job.result()}
 
@@ -149,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         sub.set_defaults(run=run)
         sub.add_argument("--output", help="new folder for the reports, as Parquet tables")
-        sub.add_argument("--rows", type=int, default=50, help="rows to show of each report")
+        sub.add_argument("--rows", type=int, default=200, help="rows to show of each report")
         sub.add_argument("--master", help="Spark master, unless spark-submit gives one")
         return sub
 
@@ -184,5 +186,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--input", required=True, help="folder of Parquet files, or the landing area")
     sub.add_argument("--state", required=True, help="folder for the job's progress and tables")
     sub.add_argument("--interval", help="keep running, with a batch every so often: '1 minute'")
+    sub.add_argument("--files-per-batch", type=int, help="instead of a gigabyte per core")
     sub.add_argument("--train-on", help="Parquet trials to fit the tree on, for the first start")
     return parser

@@ -65,10 +65,13 @@ class LogisticProblem(ABC):
 def logistic_problem(
     rows: DataFrame, features: Features, label: str = "label", part: Column | None = None
 ) -> Iterator[LogisticProblem]:
-    """Prepare rows with a 0/1 label and finite numeric features, caching them for the block.
+    """Prepare rows with a 0/1 label and finite numeric features, cached until the context ends.
 
     ``part`` divides the rows into a few parts. The category dictionary is learnt from all rows.
     """
+    is_binary = F.col(label).isin(0, 1)
+    checked = F.when(is_binary, F.col(label)).otherwise(F.raise_error(f"{label} must be 0 or 1"))
+    rows = rows.withColumn(label, checked)
     parted = PartedRows(rows, part)
     summary = Summary.scan(rows, features, label, part)
     encoding = summary.encoding() if summary else Encoding.learn(rows, features)

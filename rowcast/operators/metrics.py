@@ -20,6 +20,11 @@ class RegressionScores:
     rmse: float | None = None
     mean_prediction: float | None = None
 
+    @property
+    def merit(self) -> float:
+        """What tuning maximises: R squared, or 0 where it is undefined for every model."""
+        return self.r2 or 0.0
+
 
 def regression_metrics(
     scored: DataFrame, *by: str, label: str = "label", prediction: str = "prediction"
@@ -132,6 +137,11 @@ class Confusion:
         unexplained = _share(errors * self.n_rows, self.positives * self.negatives)
         return None if unexplained is None else 1 - unexplained
 
+    @property
+    def merit(self) -> float:
+        """What tuning maximises: accuracy, which unlike R squared is defined for a single label."""
+        return self.accuracy or 0.0
+
     @property
     def cells(self) -> tuple[int, int, int, int]:
         return self.true_positives, self.false_positives, self.false_negatives, self.true_negatives

@@ -96,12 +96,14 @@ def cell_sums(
     ``sums``, ``lows``, ``highs`` and ``products``. The last holds the upper triangle, row by row.
     """
     shifts = [0.0] * len(numeric) if origin is None else origin.tolist()
+    # A sum would skip a null although its row is counted. NaN makes the mistake visible.
+    values = [f"nvl({quoted(name)}, double('NaN'))" for name in numeric]
     xs = [f"x{index}" for index in range(len(numeric))]
     cs = [f"c{index}" for index in range(len(categorical))]
     projected = rows.withColumn("_part", F.lit(0) if part is None else part).selectExpr(
         "_part AS part",
         *[f"{quoted(name)} AS {c}" for name, c in zip(categorical, cs)],
-        *[f"{quoted(name)} - {shift!r}D AS {x}" for name, shift, x in zip(numeric, shifts, xs)],
+        *[f"{value} - {shift}D AS {x}" for value, shift, x in zip(values, shifts, xs)],
     )
     cells = projected.groupBy("part", *cs).agg(
         F.expr("count(*) AS n_rows"),
@@ -166,6 +168,8 @@ class NumericTotals:
         def stacked(name: str, width: int = size) -> np.ndarray:
             return to_matrix(rows[name]).reshape(-1, width)
 
+        if not np.isfinite(stacked("sums")).all():
+            raise ValueError("numeric features and labels must not be null, NaN or infinite")
         upper = np.triu_indices(size)
         products = np.zeros((size, size))
         products[upper] = products.T[upper] = stacked("products", len(upper[0])).sum(axis=0)

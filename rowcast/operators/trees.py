@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from typing import Self
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -146,17 +146,10 @@ class TreeGrower:
         if self._examples.isEmpty():
             return Trees([Node(tree_id, ROOT, 0, 0.0) for tree_id in range(n_trees)])
         estimator.setMaxBins(max([MAX_BINS, *map(len, self._values.values())]))
-        spark = self._examples.sparkSession
-        # PySpark shows a fitted tree's nodes only in the model's saved form.
-        path = new_run_folder(spark, "trees")
         is_regression = isinstance(estimator, DecisionTreeRegressor)
         label = "label" if is_regression else _as_nominal("label", 2)
-        estimator.fit(self._examples.select("features", label)).save(path)
-        saved = {
-            (row.treeID, row.nodeData.id) if "treeID" in row else (0, row.id): row
-            for row in spark.read.parquet(f"{path}/data").collect()
-        }
-        saved = {key: row.nodeData if "treeID" in row else row for key, row in saved.items()}
+        model = estimator.fit(self._examples.select("features", label))
+        saved = _saved_nodes(self._examples.sparkSession, model)
 
         nodes, pending = [], [(tree_id, 0, ROOT) for tree_id in range(n_trees)]
         while pending:
@@ -185,7 +178,7 @@ class TreeGrower:
 
 @contextmanager
 def tree_grower(rows: DataFrame, features: Features, label: str = "label") -> Iterator[TreeGrower]:
-    """Prepare rows without missing values, caching them for the block.
+    """Prepare rows without missing values, cached until the context ends.
 
     Categories get no indicators and no order: a split sends any subset of their values left.
     """
@@ -203,6 +196,16 @@ def tree_grower(rows: DataFrame, features: Features, label: str = "label") -> It
         yield TreeGrower(examples, features, dictionary.values())
 
 
+def _saved_nodes(spark: SparkSession, model: Model) -> dict[tuple[int, int], Row]:
+    """A model's nodes by tree and MLlib's own id. PySpark shows them only in the saved form."""
+    path = new_run_folder(spark, "trees")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    is_forest = "treeID" in saved.columns
+    nodes = saved.selectExpr("treeID", "nodeData.*") if is_forest else saved.selectExpr("0", "*")
+    return {(node[0], node.id): node for node in nodes.collect()}
+
+
 def _as_nominal(name: str, n_values: int) -> Column:
     """Mark a column of codes as a category, in the metadata that MLlib reads."""
     nominal = {"ml_attr": {"type": "nominal", "num_vals": n_values}}

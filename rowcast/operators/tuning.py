@@ -26,15 +26,8 @@ class GridSearch:
 
     @property
     def best(self) -> LinearModel:
-        """The candidate with the highest R squared, or the first of several.
-
-        For a classifier this is the most accurate one. Accuracy itself decides if the validation
-        rows have a single label, which leaves R squared undefined.
-        """
-        merits = [
-            getattr(scores, "accuracy", None) or 0.0 if scores.r2 is None else scores.r2
-            for scores in self.scores
-        ]
+        """The candidate with the highest merit on the validation rows; the first wins a tie."""
+        merits = [scores.merit for scores in self.scores]
         return self.candidates[merits.index(max(merits))]
 
     def report(self, spark: SparkSession, **metrics: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
 from rowcast.sources.csv_files import CSV_PATTERN
+from rowcast.sources.tables import batched_reader
 
 
 def read_records(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) -> DataFrame:
@@ -19,9 +20,10 @@ def read_records(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) ->
     return _as_records(spark.read.text(path, lineSep="\n", pathGlobFilter=pattern))
 
 
-def watch_records(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) -> DataFrame:
-    """Like ``read_records``, but as a stream of the files as they land."""
-    return _as_records(spark.readStream.text(path, lineSep="\n", pathGlobFilter=pattern))
+def watch_records(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like ``read_records``, but as a stream of the CSV files as they land."""
+    reader = batched_reader(spark, files_per_batch)
+    return _as_records(reader.text(path, lineSep="\n", pathGlobFilter=CSV_PATTERN))
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) -> DataFrame:

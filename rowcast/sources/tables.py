@@ -4,6 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+BATCH_BYTES_PER_CORE = 2**30
 
 
 @dataclass(frozen=True)
@@ -36,10 +39,15 @@ class Table:
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """Stream the Parquet files that arrive in a folder or match a pattern."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return batched_reader(spark, files_per_batch).schema(self.schema).parquet(path)
+
+
+def batched_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, by default of a gigabyte per core."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    budget = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", budget)
 
 
 GYM_COMPETITORS = Table(

@@ -140,6 +140,14 @@ def test_separable_classes_and_wild_values_do_not_derail_the_logistic_fit(spark)
         assert problem.evaluate(problem.fit()).accuracy == 1
 
 
+def test_gaps_and_other_labels_than_0_and_1_are_refused(rows):
+    with pytest.raises(ValueError, match="must not be null"):
+        linear_problem(rows.withColumn("a", F.expr("nullif(part, 1)")), FEATURES, "y")
+    with pytest.raises(Exception, match="part must be 0 or 1"):
+        with logistic_problem(rows, FEATURES, "part"):
+            pass
+
+
 def test_a_saved_model_predicts_like_the_original(spark, rows, tmp_path):
     model = linear_problem(rows, FEATURES, "y").fit(PENALTIES[2])
     model.save(str(tmp_path))
