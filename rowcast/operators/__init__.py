@@ -2,4 +2,9 @@
 
 Operators take column names as arguments. Rows stay on the executors; only model-sized results,
 such as sums, coefficients and centres, are collected, and only behind a size check.
+
+By subject, there are ``features``, ``splits``, ``statistics``, ``regression``, ``trees`` with
+``cutoffs``, ``clustering``, ``recommendation`` and ``metrics``. They share four ways of spreading
+work: ``lookups`` (skewed joins), ``running`` (running totals), ``passes`` (iterative fits) and
+``matching`` (best items per query).
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame, union_all
 from rowcast.functions.values import quoted
-from rowcast.operators.dictionaries import Dictionary, learn_dictionary
+from rowcast.operators.features.dictionaries import Dictionary, learn_dictionary
 
 
 @dataclass(frozen=True)

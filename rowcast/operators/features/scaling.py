@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.values import quoted
-from rowcast.operators.profiling import describe_columns
+from rowcast.operators.statistics.profiling import describe_columns
 
 
 @dataclass(frozen=True, eq=False)

@@ -3,7 +3,7 @@
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from rowcast.operators.encoding import Encoding, Features
+from rowcast.operators.features.encoding import Encoding, Features
 
 
 class FeatureEncoderModel(Model):

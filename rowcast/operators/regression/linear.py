@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.frames import cached, side_by_side
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.linear_model import LinearModel
+from rowcast.operators.features.encoding import Encoding, Features
 from rowcast.operators.metrics import RegressionScores, regression_metrics
-from rowcast.operators.moments import Moments, Summary
-from rowcast.operators.penalties import NO_PENALTY, Penalty, minimise_quadratic
+from rowcast.operators.regression.model import LinearModel
+from rowcast.operators.regression.penalties import NO_PENALTY, Penalty, minimise_quadratic
 from rowcast.operators.splits import PartedRows, Parts
+from rowcast.operators.statistics.moments import Moments, Summary
 
 ITERATIVE_SOLVER = {"maxIter": 1_000, "tol": 1e-10}
 

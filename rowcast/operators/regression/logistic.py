@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import cached, side_by_side
 from rowcast.functions.values import quoted
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.linear import ITERATIVE_SOLVER, Solution
-from rowcast.operators.linear_model import LogisticModel
-from rowcast.operators.log_loss import Examples, by_part, confusion_cells, loss_derivatives
+from rowcast.operators.features.encoding import Encoding, Features
 from rowcast.operators.metrics import Confusion
-from rowcast.operators.moments import Moments, Summary
 from rowcast.operators.passes import Passes, passes_over
-from rowcast.operators.penalties import NO_PENALTY, Penalty, minimise_quadratic
+from rowcast.operators.regression.linear import ITERATIVE_SOLVER, Solution
+from rowcast.operators.regression.log_loss import Examples, by_part, confusion_cells, loss_derivatives
+from rowcast.operators.regression.model import LogisticModel
+from rowcast.operators.regression.penalties import NO_PENALTY, Penalty, minimise_quadratic
 from rowcast.operators.splits import PartedRows, Parts
+from rowcast.operators.statistics.moments import Moments, Summary
 
 MAX_NEWTON_TERMS = 400
 MAX_PASSES = 100

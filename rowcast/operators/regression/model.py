@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rowcast.frames import local_frame
 from rowcast.functions.values import all_finite, quoted
 from rowcast.functions.vectors import vector_literal
-from rowcast.operators import dictionaries
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.penalties import Penalty
+from rowcast.operators.features import dictionaries
+from rowcast.operators.features.encoding import Encoding, Features
+from rowcast.operators.regression.penalties import Penalty
 
 _SAVED_SCHEMA = (
     "kind string, numeric array<string>, categorical array<string>, omit_rarest boolean, "

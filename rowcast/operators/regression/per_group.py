@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.values import all_finite, quoted
 from rowcast.functions.vectors import from_matrix, to_matrix
-from rowcast.operators.penalties import COLLINEARITY_TOLERANCE
+from rowcast.operators.regression.penalties import COLLINEARITY_TOLERANCE
 
 
 def regression_per_group(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from rowcast.frames import local_frame
 from rowcast.functions.values import all_finite
-from rowcast.operators.linear import score, solve
 from rowcast.operators.metrics import RegressionScores
-from rowcast.operators.moments import Moments, numeric_moments
+from rowcast.operators.regression.linear import score, solve
+from rowcast.operators.statistics.moments import Moments, numeric_moments
 
 FULLY_EXPLAINED = 0.999999
 CORRELATION_TIE = 1e-12

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
-from rowcast.operators.linear import LinearProblem
-from rowcast.operators.linear_model import LinearModel
-from rowcast.operators.logistic import LogisticProblem
 from rowcast.operators.metrics import Confusion, RegressionScores
-from rowcast.operators.penalties import Penalty
+from rowcast.operators.regression.linear import LinearProblem
+from rowcast.operators.regression.logistic import LogisticProblem
+from rowcast.operators.regression.model import LinearModel
+from rowcast.operators.regression.penalties import Penalty
 from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION
 
 Problem = LinearProblem | LogisticProblem

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rowcast.frames import local_frame, none_if_nan
 from rowcast.functions.aggregates import correlation_sql, within_one_sql
 from rowcast.functions.values import finite_or, quoted, text_sql
-from rowcast.operators.encoding import Features
-from rowcast.operators.moments import (
+from rowcast.operators.features.encoding import Features
+from rowcast.operators.statistics.moments import (
     MAX_CANCELLATION,
     NumericTotals,
     cell_sums,

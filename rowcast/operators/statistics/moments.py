@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from rowcast.frames import collect_within
 from rowcast.functions.values import quoted
 from rowcast.functions.vectors import to_matrix
-from rowcast.operators.dictionaries import LocalDictionary
-from rowcast.operators.encoding import Encoding, Features
+from rowcast.operators.features.dictionaries import LocalDictionary
+from rowcast.operators.features.encoding import Encoding, Features
 from rowcast.operators.splits import Parts
 
 MAX_CELL_VALUES = 5_000_000

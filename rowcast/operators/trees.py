@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import cached, local_frame, spread
 from rowcast.functions.values import flag, quoted, text_sql
-from rowcast.operators.dictionaries import learn_dictionary
-from rowcast.operators.encoding import Features
+from rowcast.operators.features.dictionaries import learn_dictionary
+from rowcast.operators.features.encoding import Features
 from rowcast.operators.splits import DEFAULT_SEED
 from rowcast.storage import new_run_folder
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rowcast.frames import local_frame
 from rowcast.functions.aggregates import rmse
 from rowcast.functions.vectors import dot
-from rowcast.operators.alternating import Ratings
-from rowcast.operators.factor_rules import LeastSquares
-from rowcast.operators.factors import Factors
 from rowcast.operators.metrics import regression_metrics
-from rowcast.operators.rule_grid import spans
+from rowcast.operators.recommendation.alternating import Ratings
+from rowcast.operators.recommendation.factors import Factors
+from rowcast.operators.recommendation.rule_grid import spans
+from rowcast.operators.recommendation.rules import LeastSquares
 from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION, PartedRows, Split
 from rowcast.plans.courses import recommendations
 from rowcast.plans.courses.ratings import (

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.values import all_finite, all_present
-from rowcast.operators.profiling import distinct_estimates
-from rowcast.operators.rating_matrix import RatingMatrix, item_correlations
+from rowcast.operators.recommendation.rating_matrix import RatingMatrix, item_correlations
+from rowcast.operators.statistics.profiling import distinct_estimates
 from rowcast.sources.tables import COURSE_VIEWS
 
 # What a fully watched course is rated. The larger the scale, the less a given penalty restrains.

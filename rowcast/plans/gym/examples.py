@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowcast.functions.values import all_finite, all_present
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.profiling import describe_columns
+from rowcast.operators.features.encoding import Encoding, Features
+from rowcast.operators.statistics.profiling import describe_columns
 from rowcast.sources.tables import GYM_COMPETITORS
 
 LABEL = "no_of_reps"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.operators.linear import linear_problem
 from rowcast.operators.metrics import regression_metrics
-from rowcast.operators.profiling import count_usable
+from rowcast.operators.regression.linear import linear_problem
+from rowcast.operators.statistics.profiling import count_usable
 from rowcast.plans.gym.examples import LABEL, REPETITION_FEATURES, is_complete
 from rowcast.sources.tables import GYM_COMPETITORS
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
 from rowcast.functions.values import all_finite, literal
-from rowcast.operators import kmeans
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.profiling import count_usable
-from rowcast.operators.scaling import Standardiser
-from rowcast.operators.silhouette import cluster_cohesion
+from rowcast.operators.clustering import kmeans
+from rowcast.operators.clustering.silhouette import cluster_cohesion
+from rowcast.operators.features.encoding import Encoding, Features
+from rowcast.operators.features.scaling import Standardiser
+from rowcast.operators.statistics.profiling import count_usable
 from rowcast.plans.gym.examples import MEASURES, is_complete
 from rowcast.sources.tables import GYM_COMPETITORS
 

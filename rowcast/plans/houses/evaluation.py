@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
 from rowcast.functions.values import all_present
-from rowcast.operators.encoding import Encoding
-from rowcast.operators.linear import linear_problem
+from rowcast.operators.features.encoding import Encoding
 from rowcast.operators.metrics import regression_metrics
+from rowcast.operators.regression.linear import linear_problem
 from rowcast.operators.splits import HOLDOUT, TRAINING
 from rowcast.plans.houses.examples import FEATURES, LABEL, SPLIT, usable_sales
 from rowcast.plans.houses.pricing import RIDGE, split_problem

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowcast.functions.values import all_finite, ratio
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.profiling import count_usable
+from rowcast.operators.features.encoding import Encoding, Features
 from rowcast.operators.splits import Split
+from rowcast.operators.statistics.profiling import count_usable
 from rowcast.sources.tables import HOUSES
 
 LABEL = "price"

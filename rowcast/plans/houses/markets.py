@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.functions.values import all_finite
-from rowcast.operators.encoding import Features
-from rowcast.operators.grouped_regression import regression_per_group
-from rowcast.operators.linear import linear_problem
-from rowcast.operators.profiling import quantiles
-from rowcast.operators.silhouette import cluster_cohesion
+from rowcast.operators.clustering.silhouette import cluster_cohesion
+from rowcast.operators.features.encoding import Features
+from rowcast.operators.regression.linear import linear_problem
+from rowcast.operators.regression.per_group import regression_per_group
+from rowcast.operators.statistics.profiling import quantiles
 from rowcast.plans.houses.examples import LABEL
 from rowcast.sources.tables import HOUSES
 

@@ -7,11 +7,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
-from rowcast.operators.linear import LinearProblem, linear_problem
-from rowcast.operators.linear_model import LinearModel
-from rowcast.operators.penalties import Penalty, penalty_grid
-from rowcast.operators.stages import FeatureEncoder
-from rowcast.operators.tuning import search_grid, tune
+from rowcast.operators.features.stages import FeatureEncoder
+from rowcast.operators.regression.linear import LinearProblem, linear_problem
+from rowcast.operators.regression.model import LinearModel
+from rowcast.operators.regression.penalties import Penalty, penalty_grid
+from rowcast.operators.regression.tuning import search_grid, tune
 from rowcast.plans.houses import examples
 from rowcast.plans.houses.examples import FEATURES, LABEL, SPLIT, usable_sales
 from rowcast.sources.tables import HOUSES

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import union_all
 from rowcast.functions.values import all_finite
-from rowcast.operators.correlation import (
+from rowcast.operators.regression.selection import collinearity, forward_selection
+from rowcast.operators.statistics.correlation import (
     correlation_matrix,
     pairwise_correlations,
     target_correlations,
 )
-from rowcast.operators.profiling import describe_columns
-from rowcast.operators.selection import collinearity, forward_selection
+from rowcast.operators.statistics.profiling import describe_columns
 from rowcast.plans.houses.examples import LABEL
 from rowcast.sources.tables import HOUSES
 

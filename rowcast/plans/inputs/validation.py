@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import union_all
 from rowcast.functions.values import all_finite, all_present
-from rowcast.operators.profiling import count_bad_values
+from rowcast.operators.statistics.profiling import count_bad_values
 from rowcast.sources import tables
 from rowcast.sources.tables import Table
 

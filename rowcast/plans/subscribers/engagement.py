@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
 from rowcast.functions.values import month_start
-from rowcast.operators.linear import LinearProblem, linear_problem
-from rowcast.operators.penalties import Penalty, penalty_grid
-from rowcast.operators.tuning import search_grid, tune
+from rowcast.operators.regression.linear import LinearProblem, linear_problem
+from rowcast.operators.regression.penalties import Penalty, penalty_grid
+from rowcast.operators.regression.tuning import search_grid, tune
 from rowcast.plans.subscribers import examples
 from rowcast.plans.subscribers.examples import FEATURES, SPLIT, VIEWS
 from rowcast.sources.tables import CHAPTER_VIEWS

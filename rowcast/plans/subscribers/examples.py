@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.values import all_finite, all_present, flag, zero_filled
-from rowcast.operators.correlation import term_correlations
-from rowcast.operators.dictionaries import learn_dictionary
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.profiling import count_usable
+from rowcast.operators.features.dictionaries import learn_dictionary
+from rowcast.operators.features.encoding import Encoding, Features
 from rowcast.operators.splits import Split
+from rowcast.operators.statistics.correlation import term_correlations
+from rowcast.operators.statistics.profiling import count_usable
 from rowcast.sources.tables import CHAPTER_VIEWS
 
 FEATURES = Features(

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
-from rowcast.operators.linear_model import LogisticModel
-from rowcast.operators.logistic import logistic_problem
 from rowcast.operators.metrics import CONFUSION_SCHEMA, Confusion, confusion_matrix, threshold_curve
-from rowcast.operators.penalties import Penalty
+from rowcast.operators.regression.logistic import logistic_problem
+from rowcast.operators.regression.model import LogisticModel
+from rowcast.operators.regression.penalties import Penalty
+from rowcast.operators.regression.tuning import search_grid, tune
 from rowcast.operators.splits import TRAINING
-from rowcast.operators.tuning import search_grid, tune
 from rowcast.plans.subscribers import examples
 from rowcast.plans.subscribers.engagement import GRID
 from rowcast.plans.subscribers.examples import FEATURES, INACTIVE, SPLIT, usable_observations

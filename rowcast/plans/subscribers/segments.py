@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
 from rowcast.functions.values import all_finite, flag
-from rowcast.operators import kmeans
-from rowcast.operators.scaling import Standardiser
+from rowcast.operators.clustering import kmeans
+from rowcast.operators.features.scaling import Standardiser
 from rowcast.plans.subscribers.examples import VIEWS, watched_nothing, with_counts_filled
 from rowcast.sources.tables import CHAPTER_VIEWS
 

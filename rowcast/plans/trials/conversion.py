@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowcast.frames import local_frame, side_by_side, union_all
 from rowcast.operators.metrics import accuracy
-from rowcast.operators.profiling import count_usable
+from rowcast.operators.statistics.profiling import count_usable
 from rowcast.operators.trees import TreeGrower, Trees, tree_grower
 from rowcast.plans.trials.examples import FEATURES, GROUP, SPLIT, group_codes, has_usage, labelled
 from rowcast.sources.tables import FREE_TRIALS

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.values import all_finite, flag, group_values
 from rowcast.functions.vectors import vector_of
-from rowcast.operators.dictionaries import learn_dictionary
-from rowcast.operators.encoding import Features
+from rowcast.operators.features.dictionaries import learn_dictionary
+from rowcast.operators.features.encoding import Features
 from rowcast.operators.splits import Split
 from rowcast.sources.tables import FREE_TRIALS
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.operators.cutoffs import best_cutoffs
-from rowcast.operators.profiling import bin_edges
+from rowcast.operators.statistics.profiling import bin_edges
 from rowcast.operators.trees import MAX_BINS
 from rowcast.plans.trials.examples import GROUP, USAGE, labelled
 from rowcast.sources.tables import FREE_TRIALS

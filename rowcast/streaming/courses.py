@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.operators.alternating import fit_users
-from rowcast.operators.factors import Vectors, ranked
 from rowcast.operators.matching import MATCHES_TYPE
+from rowcast.operators.recommendation.alternating import fit_users
+from rowcast.operators.recommendation.factors import Vectors, ranked
 from rowcast.plans.courses.ratings import as_courses, is_rating, ratings_from
 from rowcast.plans.courses.recommendations import N_RECOMMENDATIONS, TASTES, fit_tastes
 from rowcast.sources.tables import COURSE_VIEWS

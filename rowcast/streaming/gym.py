@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rowcast.frames import local_frame
 from rowcast.functions.values import all_finite
 from rowcast.functions.vectors import vector_of
-from rowcast.operators import kmeans
+from rowcast.operators.clustering import kmeans
 from rowcast.plans.gym.examples import MEASURES
 from rowcast.plans.gym.segments import DEFAULT_SEGMENT_COUNT
 from rowcast.sources.tables import GYM_COMPETITORS

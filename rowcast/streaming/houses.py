@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.functions.values import month_start
-from rowcast.operators.correlation import target_correlations
+from rowcast.operators.statistics.correlation import target_correlations
 from rowcast.plans.houses.examples import LABEL
 from rowcast.plans.houses.screening import CANDIDATES
 from rowcast.sources.tables import HOUSES

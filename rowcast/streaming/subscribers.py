@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.values import month_start
-from rowcast.operators.linear import SummarisedProblem
 from rowcast.operators.metrics import CONFUSION_CELLS, CONFUSION_SCHEMA, confusion_counts
-from rowcast.operators.moments import MAX_DENSE_TERMS, Summary, cell_sums
+from rowcast.operators.regression.linear import SummarisedProblem
+from rowcast.operators.statistics.moments import MAX_DENSE_TERMS, Summary, cell_sums
 from rowcast.plans.subscribers.engagement import RIDGE
 from rowcast.plans.subscribers.examples import FEATURES, VIEWS, usable_observations
 from rowcast.plans.subscribers.inactivity import with_baseline

@@ -7,8 +7,9 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
 from rowcast.frames import local_frame
-from rowcast.operators import kmeans, lookups, matching, seeding
-from rowcast.operators.silhouette import cluster_cohesion
+from rowcast.operators import lookups, matching
+from rowcast.operators.clustering import kmeans, seeding
+from rowcast.operators.clustering.silhouette import cluster_cohesion
 from tests.support.tables import assert_same_rows, close_to, tuples
 
 

@@ -7,10 +7,11 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from rowcast.frames import local_frame
-from rowcast.operators import dictionaries, lookups
-from rowcast.operators.dictionaries import learn_dictionary
-from rowcast.operators.encoding import Encoding, Features
-from rowcast.operators.stages import FeatureEncoder
+from rowcast.operators import lookups
+from rowcast.operators.features import dictionaries
+from rowcast.operators.features.dictionaries import learn_dictionary
+from rowcast.operators.features.encoding import Encoding, Features
+from rowcast.operators.features.stages import FeatureEncoder
 from tests.support.tables import assert_same_rows, tuples
 
 FEATURES = Features(("size",), ("colour", "grade"))

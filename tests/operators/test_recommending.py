@@ -6,10 +6,11 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from rowcast.frames import local_frame
-from rowcast.operators import alternating, lookups, matching, rating_matrix
-from rowcast.operators.alternating import Ratings, fit_users
-from rowcast.operators.factor_rules import LeastSquares, Offsets
-from rowcast.operators.rule_grid import spans
+from rowcast.operators import lookups, matching
+from rowcast.operators.recommendation import alternating, rating_matrix
+from rowcast.operators.recommendation.alternating import Ratings, fit_users
+from rowcast.operators.recommendation.rule_grid import spans
+from rowcast.operators.recommendation.rules import LeastSquares, Offsets
 from tests.support import brute_force as brute
 from tests.support.tables import assert_same_rows, close_to, tuples
 

@@ -11,13 +11,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
-from rowcast.operators import logistic, moments
-from rowcast.operators.encoding import Features
-from rowcast.operators.linear import linear_problem
-from rowcast.operators.linear_model import LinearModel, LogisticModel
-from rowcast.operators.logistic import logistic_problem
+from rowcast.operators.features.encoding import Features
 from rowcast.operators.metrics import Confusion
-from rowcast.operators.penalties import Penalty, minimise_quadratic
+from rowcast.operators.regression import logistic
+from rowcast.operators.regression.linear import linear_problem
+from rowcast.operators.regression.logistic import logistic_problem
+from rowcast.operators.regression.model import LinearModel, LogisticModel
+from rowcast.operators.regression.penalties import Penalty, minimise_quadratic
+from rowcast.operators.statistics import moments
 from tests.support.tables import assert_same_rows, close_to, tuples
 
 FEATURES = Features(("a", "b", "constant"), ("kind",))

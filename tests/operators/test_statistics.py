@@ -3,13 +3,13 @@
 import pytest
 
 from rowcast.frames import local_frame
-from rowcast.operators.correlation import (
+from rowcast.operators.regression.selection import collinearity, forward_selection
+from rowcast.operators.statistics.correlation import (
     correlation_matrix,
     pairwise_correlations,
     target_correlations,
 )
-from rowcast.operators.profiling import distinct_estimates
-from rowcast.operators.selection import collinearity, forward_selection
+from rowcast.operators.statistics.profiling import distinct_estimates
 from rowcast.plans.courses.ratings import course_audience_estimates
 from rowcast.sources.tables import COURSE_VIEWS
 from tests.support.tables import close_to, tuples

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 
 from rowcast.frames import local_frame
 from rowcast.operators.cutoffs import best_cutoffs
-from rowcast.operators.encoding import Features
+from rowcast.operators.features.encoding import Features
 from rowcast.operators.trees import Trees, tree_grower
 from tests.support.tables import close_to, tuples
 
