@@ -20,8 +20,8 @@ def attach(
 ) -> DataFrame:
     """Left-join ``lookup`` onto ``rows`` without sending a hot key's rows to one task.
 
-    ``lookup`` has ``n_keys`` rows of at most ``row_bytes`` each. Its ``frequency`` column, which
-    is not joined, tells how common each key is among the rows.
+    ``lookup`` has at most ``n_keys`` rows of at most ``row_bytes`` each. Its ``frequency`` column,
+    which is not joined, tells how common each key is among the rows.
 
     A lookup that fits the broadcast budget is broadcast whole. Otherwise as many of the commonest
     keys as fit are broadcast, and only the rows of the remaining keys, all of them rare, are

@@ -27,7 +27,12 @@ from rowcast.operators.features.encoding import Encoding, Features
 from rowcast.operators.metrics import Confusion
 from rowcast.operators.passes import Passes, passes_over
 from rowcast.operators.regression.linear import ITERATIVE_SOLVER, Solution
-from rowcast.operators.regression.log_loss import Examples, by_part, confusion_cells, loss_derivatives
+from rowcast.operators.regression.log_loss import (
+    Examples,
+    by_part,
+    confusion_cells,
+    loss_derivatives,
+)
 from rowcast.operators.regression.model import LogisticModel
 from rowcast.operators.regression.penalties import NO_PENALTY, Penalty, minimise_quadratic
 from rowcast.operators.splits import PartedRows, Parts

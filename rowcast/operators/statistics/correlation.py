@@ -68,7 +68,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     deviation = np.sqrt(np.where(varies & (variance > 0), variance, np.nan))
     covariance = sums["products"] / np.maximum(sums["n"], 1) - mean * mean.T
     matrix = np.clip((covariance + covariance.T) / (2 * (deviation * deviation.T)), -1, 1)
-    np.fill_diagonal(matrix, np.round(np.diag(matrix)))
+    np.fill_diagonal(matrix, np.where(np.isnan(np.diag(matrix)), np.nan, 1))
     return _as_pairs(rows.sparkSession, columns, sums["n"].astype(int), matrix)
 
 
@@ -86,6 +86,7 @@ def _pair_sums(
             is_finite = np.isfinite(raw)
             values, present = np.where(is_finite, raw - origin[:, None], 0), is_finite.astype(float)
             lows, highs = np.where(is_finite, raw, np.inf), np.where(is_finite, raw, -np.inf)
+            # Adding a column's barrier takes the rows where it has a gap out of every minimum.
             barriers = np.where(is_finite, 0, np.inf)
             matrices = [
                 present @ present.T,

@@ -228,7 +228,8 @@ class Summary:
     ) -> Self | None:
         """Collect the ``cell_sums`` of the numeric features and a label, if they are few enough."""
         n_numeric = len(features.numeric) + 1
-        values_per_cell = n_numeric * (n_numeric + 7) // 2 + 4 * len(features.categorical)
+        n_products = n_numeric * (n_numeric + 1) // 2
+        values_per_cell = len(features.categorical) + 3 * n_numeric + n_products
         sums = collect_within(cells, MAX_CELL_VALUES // values_per_cell)
         if sums is None:
             rolled_up = roll_up(cells, n_numeric, len(features.categorical))
@@ -249,7 +250,7 @@ class Summary:
         singles, counts = self._rows(parts, n_values=1), {}
         for index, name in enumerate(self._features.categorical):
             counted = singles.group_by(f"c{index}").aggregate([("n_rows", "sum")]).drop_null()
-            counts[name] = dict(zip(*counted.to_pydict().values()))
+            counts[name] = {row[f"c{index}"]: row["n_rows_sum"] for row in counted.to_pylist()}
         return Encoding(self._features, LocalDictionary(self._spark, counts))
 
     def moments(self, encoding: Encoding, parts: Parts = None) -> Moments:

@@ -5,15 +5,19 @@ file's first line is its header, and every other line is a record. A table of *r
 ``file_name``, ``folder``, the ``record_no`` within the file, and the ``raw_line``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.frames import cached, spread
 from rowcast.functions import csv_text
 from rowcast.functions.csv_text import line_fields, text_lines, typed_value
+from rowcast.operators.lookups import attach
 from rowcast.sources.tables import Table
 from rowcast.storage import checkpointed, written
 
+LARGE_FILE_BYTES = 4 * 2**20
 ORIGIN_COLUMNS = ("file_name", "record_no", "raw_line")
 QUARANTINE_SCHEMA = "file_name string, record_no int, raw_line string, problem string"
 
@@ -25,9 +29,17 @@ def csv_files(files: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def records_of(files: DataFrame) -> DataFrame:
-    """Cut files into records, numbered from 1. Works on streams too."""
+    """Cut files into records, numbered from 1. Works on streams too.
+
+    The records of a large file are shuffled, so that many tasks share their parsing. Those of all
+    other files stay where they are.
+    """
     lines = F.posexplode(text_lines("file_text")).alias("record_no", "raw_line")
-    return files.select("file_name", "folder", lines).filter("record_no > 0")
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    of_small = spread(files.filter(~is_large)).select("file_name", "folder", lines)
+    of_large = files.filter(is_large).select("file_name", "folder", lines)
+    both = of_small.unionByName(of_large.repartition("file_name", "record_no"))
+    return both.filter("record_no > 0")
 
 
 def parse_records(records: DataFrame, table: Table) -> DataFrame:
@@ -114,9 +126,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     tells whether that header is the commonest of the folder. ``copy_of`` names the folder's first
     file with the same text, if this one has records and is not that first file.
 
-    Texts are read once and compared by their SHA-256 digest, so none is shuffled. Headers and
-    copies are counted by partial aggregation. Only the short row per file is joined back to those
-    counts, and adaptive execution splits that join if one folder or one text dominates.
+    Texts are read once and compared by their SHA-256 digest, so none is shuffled.
     """
 
     def is_ragged(line: Column) -> Column:
@@ -135,12 +145,27 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.expr("sha2(file_text, 256) AS digest"),
         )
     )
+    return _beside_their_folders(summaries).selectExpr(
+        "file_name",
+        "folder",
+        "n_records",
+        "n_ragged",
+        "nvl(header = usual_header, false) AS header_ok",
+        "nullif(original, file_name) AS copy_of",
+    )
+
+
+def _beside_their_folders(summaries: DataFrame) -> DataFrame:
+    """Add the folder's ``usual_header``, and the ``original`` of a text that occurs repeatedly."""
     usual_headers = (
         summaries.filter("header IS NOT NULL")
         .groupBy("folder", "header")
         .count()
         .groupBy("folder")
-        .agg(F.expr("min(struct(-count, header)).header AS usual_header"))
+        .agg(
+            F.expr("min(struct(-count, header)).header AS usual_header"),
+            F.expr("sum(count) AS n_files"),
+        )
     )
     originals = (
         summaries.filter("n_records > 0")
@@ -148,22 +173,18 @@ def audit_files(files: DataFrame) -> DataFrame:
         .agg(F.min("file_name").alias("original"), F.count("*").alias("n_files"))
         .filter("n_files > 1")
     )
-    return (
-        summaries.join(originals, ["folder", "digest"], "left")
-        .join(usual_headers, "folder", "left")
-        .selectExpr(
-            "file_name",
-            "folder",
-            "n_records",
-            "n_ragged",
-            "nvl(header = usual_header, false) AS header_ok",
-            "nullif(original, file_name) AS copy_of",
-        )
-    )
+    n_files, n_folders, row_bytes = summaries.selectExpr(
+        "count(*)",
+        "count(DISTINCT folder)",
+        "nvl(max(octet_length(concat_ws('', file_name, folder, header, digest))), 0)",
+    ).first()
+    join = partial(attach, frequency="n_files", row_bytes=row_bytes)
+    with_originals = join(summaries, originals, ["folder", "digest"], n_keys=n_files // 2)
+    return join(with_originals, usual_headers, ["folder"], n_keys=n_folders)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return spread(records).withColumn("fields", _computed_once(line_fields(F.col("raw_line"))))
+    return records.withColumn("fields", _computed_once(line_fields(F.col("raw_line"))))
 
 
 def _computed_once(value: Column) -> Column:

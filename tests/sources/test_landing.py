@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
 from rowcast.functions import csv_text
+from rowcast.operators import lookups
+from rowcast.plans.inputs.exports import csv_file_audit
 from rowcast.sources import folders, landing
 from rowcast.sources.tables import COURSE_VIEWS
-from tests.support.tables import tuples
+from tests.support.tables import assert_same_rows, tuples
 
 FILES = "file_name string, folder string, file_text string"
 
@@ -67,6 +69,25 @@ def test_every_record_is_either_accepted_or_quarantined_with_a_reason(spark, tmp
     ]
 
 
+def test_the_records_of_a_large_file_are_shared_among_tasks(spark, monkeypatch, configure):
+    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sizes = {"large.csv": 500, "small.csv": 3}
+    texts = [(name, "x", "\n".join(map(str, range(n + 1)))) for name, n in sizes.items()]
+    records = landing.records_of(local_frame(spark, texts, FILES))
+    assert tuples(records) == [
+        (name, "x", number, str(number)) for name, n in sizes.items() for number in range(1, n + 1)
+    ]
+    tasks = records.withColumn("task", F.spark_partition_id()).toPandas().groupby("file_name").task
+    assert tasks.nunique().to_dict() == {"large.csv": 8, "small.csv": 1}
+
+
+def test_audit_of_more_files_than_can_be_broadcast(built, monkeypatch):
+    expected = built.arrow(csv_file_audit)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 700)
+    assert_same_rows(csv_file_audit(built.spark, str(built.folder)), expected)
+
+
 def test_names_on_disk_keep_their_special_characters(spark, tmp_path):
     folder = tmp_path / "new exports"
     folder.mkdir()
