@@ -36,7 +36,7 @@ def test_the_start_finds_a_tiny_remote_group_however_rows_are_partitioned(spark,
     starts = []
     for layout in (rows.coalesce(1), rows.repartition(5)):
         with kmeans.point_set(layout, 2) as points:
-            starts.append(points.starts([2])[0].tolist())
+            starts.append(points.starts([2])[0].centers.tolist())
     assert [900, 900] in starts[0]
     assert np.array(starts[1]) == close_to(starts[0])
 
@@ -73,3 +73,12 @@ def test_silhouette_of_more_clusters_than_can_be_broadcast(spark, monkeypatch, o
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 500)
     moved = rows.withColumn("x", rows.x + offset)
     assert_same_rows(cluster_cohesion(moved, "name", ["x", "y"]).drop("center"), expected)
+
+
+def test_an_outlier_is_found_although_a_far_wilder_one_outshines_it(spark):
+    rows = spark.range(100_000).selectExpr(
+        "array(CASE id WHEN 0 THEN 2e9 WHEN 1 THEN 1e6 ELSE id / 1000 END) AS features"
+    )
+    with kmeans.point_set(rows, 1) as points:
+        (clustering,) = points.cluster([4])
+    assert clustering.centers[2:].tolist() == [[1e6], [2e9]]

@@ -62,6 +62,12 @@ def test_factorisation_lowers_the_objective_as_far_as_mllib_does(table, ratings)
     assert reached <= 1.01 * objective(als.userFactors, als.itemFactors)
 
 
+def test_a_wild_rating_leaves_all_vectors_finite(spark, ratings):
+    wild = local_frame(spark, [(77, 3, 1e30)], ratings.schema.toDDL())
+    factors = Ratings(ratings.union(wild)).fit(LeastSquares(), iterations=2)
+    assert np.isfinite(matrix(factors.users.table)).all()
+
+
 def test_rules_fitted_together_do_not_affect_each_other(ratings):
     prepared = Ratings(ratings)
     rules = [RULE, Offsets(prepared.level.mean), LeastSquares(2, 0.01)]
