@@ -82,10 +82,10 @@ class Trees:
         votes = [self._descend_sql(tree_id, ROOT, means) for tree_id, means in per_tree.items()]
         if len(votes) == 1:
             return F.expr(votes[0])
-        # A forest written as one sum becomes a method too long for the JVM to compile, which is
-        # slower than letting Spark interpret it.
-        total = f"aggregate(array({', '.join(votes)}), 0D, (total, vote) -> total + vote)"
-        return F.expr(f"{total} / {len(votes)}")
+        # A plain sum of all trees becomes one method, too long for the JVM to compile. Naming each
+        # tree twice makes it a common subexpression, which Spark gives a method of its own.
+        total = " + ".join(f"greatest({vote}, {vote})" for vote in votes)
+        return F.expr(f"({total}) / {len(votes)}")
 
     def predicted_class(self) -> Column:
         """1 where the probability of 1 is above one half, else 0."""

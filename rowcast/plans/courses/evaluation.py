@@ -14,7 +14,6 @@ from rowcast.operators.recommendation.factors import Factors
 from rowcast.operators.recommendation.rule_grid import spans
 from rowcast.operators.recommendation.rules import LeastSquares
 from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION, PartedRows, Split
-from rowcast.plans.courses import recommendations
 from rowcast.plans.courses.ratings import (
     BASIS_POINTS,
     PERCENT,
@@ -22,7 +21,12 @@ from rowcast.plans.courses.ratings import (
     as_courses,
     ratings_from,
 )
-from rowcast.plans.courses.recommendations import fit_offsets, fit_tastes
+from rowcast.plans.courses.recommendations import (
+    ITERATIONS,
+    N_RECOMMENDATIONS,
+    fit_offsets,
+    fit_tastes,
+)
 from rowcast.sources.tables import COURSE_VIEWS
 from rowcast.storage import new_run_folder, written
 
@@ -104,7 +108,7 @@ def course_recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_rate(factors: Factors, training: DataFrame, holdout: DataFrame) -> float | None:
     """The share of known users with held-out courses who are recommended at least one of them."""
-    lists = factors.recommendation_lists(recommendations.N_RECOMMENDATIONS, excluded=training)
+    lists = factors.recommendation_lists(N_RECOMMENDATIONS, excluded=training)
     return (
         holdout.select("user_id", "item_id")
         .distinct()
@@ -125,7 +129,7 @@ def _scored_holdout(ratings: DataFrame) -> DataFrame:
 def _validation_errors(fitting: DataFrame, validation: DataFrame) -> tuple:
     """The number of ratings that could be predicted, then each setting's error on them."""
     rules = [setting.rule for setting in GRID]
-    factors = Ratings(fitting).fit(*rules, iterations=recommendations.ITERATIONS)
+    factors = Ratings(fitting).fit(*rules, iterations=ITERATIONS)
     scores = {
         f"score_{index}": dot("user_vector", "item_vector", span)
         for index, span in enumerate(spans(rules))

@@ -21,10 +21,12 @@ class RepetitionModel:
         self.scores = problem.evaluate(self.model)
 
     def predictions(self) -> DataFrame:
+        """The actual and the expected repetitions of every complete competitor."""
         scored = self.model.transform(self._complete)
         return scored.selectExpr("competitor_id", f"{LABEL} AS label", "prediction")
 
     def coefficients(self) -> DataFrame:
+        """The intercept and the named coefficients, each beside the model's fit."""
         return self.model.coefficient_table().withColumns(
             {
                 "n_rows": F.lit(self.scores.n_rows).cast("bigint"),

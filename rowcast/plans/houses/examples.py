@@ -45,6 +45,7 @@ class SaleSplit:
         self._houses = houses
 
     def assignments(self) -> DataFrame:
+        """Every sale's hash bucket, and the set that the bucket belongs to."""
         return self._houses.select(
             "house_id",
             "sale_date",
@@ -66,6 +67,7 @@ class HoldoutEncoding:
         self.encoding = Encoding.learn(self._sales.filter(~SPLIT.is_holdout()), FEATURES)
 
     def vectors(self) -> DataFrame:
+        """Every usable holdout sale as a labelled sparse vector."""
         return self.encoding.with_sparse_vector(self._sales.filter(SPLIT.is_holdout())).selectExpr(
             "house_id",
             "sale_date",

@@ -40,6 +40,7 @@ class PriceModel:
         self.tuned = tune(split_problem(self._sales), grid)
 
     def summary(self) -> DataFrame:
+        """One row: the winning penalty, the refitted model, and its scores on both sides."""
         model, train, holdout = self.tuned.model, self.tuned.train, self.tuned.holdout
         scores = (train.n_rows, holdout.n_rows, train.r2, train.rmse, holdout.r2, holdout.rmse)
         return local_frame(
@@ -50,6 +51,7 @@ class PriceModel:
         )
 
     def holdout_predictions(self) -> DataFrame:
+        """The holdout sales with all their columns and a ``prediction``."""
         return self.tuned.model.transform(self._sales.filter(SPLIT.is_holdout()))
 
     def reports(self) -> dict[str, DataFrame]:

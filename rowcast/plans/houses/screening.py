@@ -40,6 +40,7 @@ class FeatureScreening:
         self._houses = houses
 
     def correlations(self) -> DataFrame:
+        """The rows of ``stage`` 'target', then those of ``stage`` 'pairs'."""
         matrix = correlation_matrix(self._houses, (LABEL, *CANDIDATES)).drop("n_rows")
         stages = {
             "target": F.col("column_a") == LABEL,

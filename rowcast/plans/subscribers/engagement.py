@@ -43,6 +43,7 @@ class EngagementForecast:
         self.tuned = tune(views_problem(observations, SPLIT.part(), exclude_cancelled), grid)
 
     def summary(self) -> DataFrame:
+        """One row: the winning penalty, the refitted model, and its scores on both sides."""
         model, train, holdout = self.tuned.model, self.tuned.train, self.tuned.holdout
         return local_frame(
             self._all.sparkSession,

@@ -32,6 +32,7 @@ def watched_nothing(views: str) -> Column:
 
 
 def with_counts_filled(observations: DataFrame) -> DataFrame:
+    """Read every missing count as 0. A missing age stays missing."""
     return observations.withColumns(zero_filled(COUNTS))
 
 

@@ -41,6 +41,7 @@ class InactivityModel:
             self.tuned = tune(problem, grid)
 
     def summary(self) -> DataFrame:
+        """One row: the winning penalty, the refitted model, and its scores on both sides."""
         model, train, holdout = self.tuned.model, self.tuned.train, self.tuned.holdout
         scores = (train.n_rows, holdout.n_rows, train.accuracy, holdout.accuracy)
         return local_frame(
@@ -52,6 +53,7 @@ class InactivityModel:
         )
 
     def holdout_rates(self) -> DataFrame:
+        """The holdout counts and rates, with each label in turn as the positive class."""
         return self.tuned.holdout.rates_by_label(self._spark)
 
     def reports(self) -> dict[str, DataFrame]:

@@ -29,6 +29,7 @@ class ConversionModels:
             )
 
     def predictions(self) -> DataFrame:
+        """Every usable trial with its label, its side of the split, and both models' verdicts."""
         return _scored(
             self._all,
             tree_leaf=self.tree.leaf(),
