@@ -69,7 +69,7 @@ class RecommendationRefresh(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.ratings.commit(batch_id, batch)
         arrived, history = self.ratings.read([batch_id]), self.ratings.read()
-        courses = self.course_vectors.latest(before=batch_id)
+        courses = self.course_vectors.previous(batch_id)
         new_courses = arrived.select("item_id").distinct().join(courses, "item_id", "left_anti")
         if batch_id % self._retrain_every == 0 or not new_courses.isEmpty():
             factors = fit_tastes(history)

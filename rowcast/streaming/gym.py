@@ -42,7 +42,7 @@ class MovingSegments(StreamingJob):
         return measured.select("competitor_id", vector_of(MEASURES).alias("features"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        previous = sorted(self.centers.latest(before=batch_id).collect())
+        previous = sorted(self.centers.previous(batch_id).collect())
         centers = np.array([row.center for row in previous]).reshape(-1, len(MEASURES))
         with kmeans.point_set(batch, len(MEASURES)) as points:
             if len(centers) < self._k:

@@ -68,7 +68,7 @@ class InactivityMonitor(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         counts = (
-            self.published.latest(before=batch_id)
+            self.published.previous(batch_id)
             .drop("accuracy")
             .unionByName(confusion_counts(batch, *self.GROUP))
             .groupBy(*self.GROUP)

@@ -7,6 +7,7 @@ is ever overwritten or deleted.
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ class BatchTable:
     """A folder with one ``batch=<id>`` partition per committed batch.
 
     It serves as an append-only table through ``read``, or as a series of snapshots through
-    ``latest``.
+    ``latest`` and ``previous``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -38,14 +39,13 @@ class BatchTable:
         attempt = f"{self._path}/_attempts/{uuid.uuid4().hex}"
         rows.write.parquet(attempt)
         target = self._as_path(self._folder(batch_id))
-        if not (self._files.exists(target) or self._files.rename(self._as_path(attempt), target)):
+        if not (self._has(batch_id) or self._files.rename(self._as_path(attempt), target)):
             raise OSError(f"could not commit batch {batch_id} to {self._path}")
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The committed batches in order, optionally only those before a given one."""
+    def batch_ids(self) -> list[int]:
+        """The committed batches, in order."""
         folders = self._files.globStatus(self._as_path(self._folder("*"))) or []
-        ids = sorted(int(each.getPath().getName().removeprefix(BATCH_PREFIX)) for each in folders)
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        return sorted(int(each.getPath().getName().removeprefix(BATCH_PREFIX)) for each in folders)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -54,9 +54,17 @@ class BatchTable:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last batch, optionally of the last one before a given batch."""
-        return self.read(self.batch_ids(before)[-1:])
+    def latest(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self.read(self.batch_ids()[-1:])
+
+    def previous(self, batch_id: int) -> DataFrame:
+        """The rows of the last batch before ``batch_id``, found without listing older batches."""
+        earlier = filter(self._has, reversed(range(batch_id)))
+        return self.read(list(islice(earlier, 1)))
+
+    def _has(self, batch_id: int) -> bool:
+        return self._files.exists(self._as_path(self._folder(batch_id)))
 
     def _folder(self, batch_id: int | str) -> str:
         return f"{self._path}/{BATCH_PREFIX}{batch_id}"
