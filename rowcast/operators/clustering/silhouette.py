@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.aggregates import bounded_mean_sql, exact_variance_sql
 from rowcast.functions.values import all_finite, all_present, quoted
-from rowcast.operators.lookups import attach
+from rowcast.operators.lookups import attach, fits_broadcast
 from rowcast.operators.matching import top_matches
 from rowcast.storage import checkpointed
 
@@ -45,18 +45,21 @@ def cluster_cohesion(rows: DataFrame, cluster: str, coordinates: Sequence[str])
         f"nvl(max(octet_length(string(cluster))), 0) + {8 * (len(xs) + 4)}",
         *[f"nvl(percentile_approx(center[{i}], 0.5), 0D)" for i in range(len(xs))],
     ).first()
-    measured = {"frequency": "n_rows", "n_keys": n_clusters, "row_bytes": row_bytes}
 
     def with_cluster(table: DataFrame, key: str, name: str) -> DataFrame:
-        lookup = clusters.selectExpr(key, "n_rows", f"(item_id, n_rows, center, spread) AS {name}")
-        return attach(table, lookup, [key], **measured)
+        lookup = clusters.selectExpr(key, f"(item_id, n_rows, center, spread) AS {name}")
+        return attach(table, lookup, [key], n_keys=n_clusters, row_bytes=row_bytes)
 
     def mean_distance(name: str) -> str:
         to_center = " + ".join(f"pow({x} - {name}.center[{i}], 2)" for i, x in enumerate(xs))
         return f"({to_center} + {name}.spread)"
 
     distinct = points.groupBy("cluster", *xs).agg(F.expr("count(*) AS n_copies"))
-    near = with_cluster(_two_nearest(distinct, clusters, n_clusters, origin), "cluster", "own")
+    matched = _two_nearest(distinct, clusters, n_clusters, origin)
+    if not fits_broadcast(n_clusters, row_bytes):
+        # Both lookups will count its keys before they join it.
+        matched = checkpointed(matched)
+    near = with_cluster(matched, "cluster", "own")
     other_id = F.expr("get(array_remove(matches.item_id, own.item_id), 0)")
     scores = (
         with_cluster(near.withColumn("item_id", other_id), "item_id", "other")

@@ -46,7 +46,7 @@ class Dictionary(ABC):
         """Add each column's code under its output name; null for a null or unknown value."""
         for column, output in outputs.items():
             codes = self.entries(column).selectExpr(
-                "category AS _key", f"category_code AS {quoted(output)}", "n_rows AS _frequency"
+                "category AS _key", f"category_code AS {quoted(output)}"
             )
             rows = self._look_up(rows, f"string({quoted(column)})", codes, column)
         return rows
@@ -54,7 +54,7 @@ class Dictionary(ABC):
     def decode(self, rows: DataFrame, code: str, column: str) -> DataFrame:
         """Add ``column``, as text, from its codes in ``code``; null for an unknown code."""
         values = self.entries(column).selectExpr(
-            "category_code AS _key", f"category AS {quoted(column)}", "n_rows AS _frequency"
+            "category_code AS _key", f"category AS {quoted(column)}"
         )
         return self._look_up(rows, f"int({quoted(code)})", values, column)
 
@@ -63,7 +63,6 @@ class Dictionary(ABC):
             rows.selectExpr("*", f"{key} AS _key"),
             lookup,
             ["_key"],
-            frequency="_frequency",
             n_keys=self.sizes[column],
             row_bytes=self._longest,
         ).drop("_key")

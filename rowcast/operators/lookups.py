@@ -1,12 +1,87 @@
-"""Join a table with one row per key onto rows whose keys may be heavily skewed."""
+"""Joins for rows whose keys may be heavily skewed."""
 
+import math
+import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.frames import local_frame
+from rowcast.functions.values import quoted
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 64
+MAX_HOT_KEYS = 4_096
+MIN_ROWS_PER_SALT = 128
+
+
+def fits_broadcast(n_rows: int, row_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return n_rows * (row_bytes + ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
+    """Count a stored table, and mark it to be broadcast if it fits or to be shuffled if not."""
+    return F.broadcast(table) if fits_broadcast(table.count(), row_bytes) else table.hint("merge")
+
+
+class HotKeys:
+    """The commonest keys of some rows, and into how many parts a join splits each of them.
+
+    No part, and no key that is left whole, is expected to hold more than the larger of
+    ``MIN_ROWS_PER_SALT`` rows and a ``MAX_HOT_KEYS``-th of all rows.
+    """
+
+    def __init__(self, counted: DataFrame, key: Sequence[str], count: str = "count"):
+        """``counted`` has one row per key, with its number of rows in ``count``."""
+        self._types = [column.dataType for column in counted.select(*key).schema]
+        commonest = (
+            counted.select(F.xxhash64(*key).alias("hash"), F.col(count).alias("n_rows"))
+            .filter(F.col("n_rows") > MIN_ROWS_PER_SALT)
+            .orderBy(F.desc("n_rows"))
+            .take(MAX_HOT_KEYS)
+        )
+        share = max(MIN_ROWS_PER_SALT, sum(row.n_rows for row in commonest) / MAX_HOT_KEYS)
+        self._parts = [(hashed, math.ceil(n / share)) for hashed, n in commonest if n > share]
+
+    @staticmethod
+    def of(rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+        """Count the keys of ``rows``, null among them."""
+        return HotKeys(rows.groupBy(*key).agg(F.count("*").alias("_n_rows")), key, "_n_rows")
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``lookup`` onto ``rows``, as an inner, left, semi or anti join.
+
+        The rows of a hot key are salted by a hash of their values, which a retried task repeats,
+        and only that key's lookup rows are replicated.
+        """
+        if not self._parts:
+            return rows.join(lookup, list(key), how)
+        hashed, n_parts, salt = (f"_{uuid.uuid4().hex}" for _ in range(3))
+        parts = local_frame(rows.sparkSession, self._parts, f"{hashed} bigint, {n_parts} int")
+        # Equal numbers of different types join, but hash differently.
+        key_hash = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in zip(key, self._types)])
+
+        def salted(table: DataFrame, salts: Column) -> DataFrame:
+            marked = table.join(F.broadcast(parts), key_hash == F.col(hashed), "left")
+            return marked.withColumn(salt, salts).drop(hashed, n_parts)
+
+        ways = F.coalesce(n_parts, F.lit(1))
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        spread = salted(rows, F.pmod(F.hash(*map(quoted, hashable)), ways))
+        replicated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+        return spread.join(replicated.hint("merge"), [*key, salt], how).drop(salt)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Count the keys of ``rows``, and join ``lookup`` onto them with the hot keys split."""
+    return HotKeys.of(rows, key).join(rows, lookup, key, how)
 
 
 def attach(
@@ -14,29 +89,19 @@ def attach(
     lookup: DataFrame,
     key: Sequence[str],
     *,
-    frequency: str,
     n_keys: int,
     row_bytes: int,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``lookup`` onto ``rows`` without sending a hot key's rows to one task.
-
-    ``lookup`` has at most ``n_keys`` rows of at most ``row_bytes`` each. Its ``frequency`` column,
-    which is not joined, tells how common each key is among the rows.
+    """Left-join ``lookup``, which has at most ``n_keys`` rows of ``row_bytes`` each, onto ``rows``.
 
-    A lookup that fits the broadcast budget is broadcast whole. Otherwise as many of the commonest
-    keys as fit are broadcast, and only the rows of the remaining keys, all of them rare, are
-    shuffled. A hot key that the lookup lacks is left to Spark's adaptive skew join.
+    A lookup that fits the budget is broadcast. Otherwise the rows are shuffled once, with their hot
+    keys split whether or not the lookup has them. Those are found by counting ``keys``, which
+    stands in for ``rows`` if they are costly to compute. A stream's keys cannot be counted.
     """
-    key = list(key)
-    capacity = max(1, MAX_BROADCAST_BYTES // (row_bytes + ROW_OVERHEAD_BYTES))
-    if n_keys <= capacity:
-        return rows.join(F.broadcast(lookup.drop(frequency)), key, "left")
-
-    # At most `capacity` keys can each hold more than a `capacity`-th of the total.
-    total = lookup.agg(F.sum(frequency)).first()[0]
-    is_common = F.col(frequency) > total / capacity
-    common = lookup.filter(is_common).drop(frequency)
-    rare = lookup.filter(~is_common).drop(frequency)
-    common_rows = rows.join(F.broadcast(common), key)
-    other_rows = rows.join(F.broadcast(common.select(key)), key, "left_anti")
-    return common_rows.unionByName(other_rows.join(rare.hint("merge"), key, "left"))
+    if fits_broadcast(n_keys, row_bytes):
+        return rows.join(F.broadcast(lookup), list(key), "left")
+    if rows.isStreaming:
+        return rows.join(lookup, list(key), "left")
+    hot = HotKeys.of(rows if keys is None else keys, key)
+    return hot.join(rows, lookup.hint("merge"), key, "left")

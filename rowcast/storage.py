@@ -40,3 +40,8 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet table to a new ``path``, and return that table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table in the shared folder, and return that."""
+    return written(rows, new_run_folder(rows.sparkSession, purpose))

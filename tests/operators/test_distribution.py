@@ -9,7 +9,7 @@ from rowcast.frames import cached, collect_within
 from rowcast.operators import lookups, passes
 from rowcast.operators.running import running_totals
 from rowcast.operators.splits import PartedRows, Split
-from tests.support.tables import assert_same_rows, n_cached, tuples
+from tests.support.tables import assert_same_rows, n_cached, physical_plan, tuples
 
 
 def test_split_is_exhaustive_disjoint_and_ignores_layout_and_new_rows(spark):
@@ -38,14 +38,27 @@ def test_collecting_gives_all_rows_or_none(spark):
     assert collect_within(spark.range(6), 5) is None
 
 
-def test_a_hot_key_is_not_shuffled_when_the_lookup_is_too_large(spark, monkeypatch):
-    rows = spark.range(0, 6_000, 1, 6).selectExpr("id", "if(id % 2 = 0, 0, nullif(id, 7)) AS key")
-    lookup = rows.filter("key < 5000").groupBy("key").count().selectExpr("*", "-key AS value")
+@pytest.mark.parametrize("hot_key", ["0", "-1", "NULL"], ids=["known", "unknown", "null"])
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large(spark, configure, monkeypatch, hot_key):
+    key = f"if(id % 2 = 0, {hot_key}, nullif(id, 7)) AS key"
+    rows = spark.range(0, 6_000, 1, 6).selectExpr("id", key, "map(1, 2) AS unhashable")
+    lookup = spark.range(5_000).selectExpr("id AS key", "-id AS value")
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1_000)
-    joined = lookups.attach(rows, lookup, ["key"], frequency="count", n_keys=2_500, row_bytes=16)
-    assert_same_rows(joined, rows.join(lookup.drop("count"), "key", "left"))
+    configure("spark.sql.adaptive.enabled", False)
+    joined = lookups.attach(rows, lookup, ["key"], n_keys=5_000, row_bytes=16).drop("unhashable")
+    assert_same_rows(joined, rows.join(lookup, "key", "left").drop("unhashable"))
+    assert physical_plan(joined).count("Arguments: Range (0, 6000") == 1
     tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
-    assert tasks[tasks.key == 0].task.nunique() == 6
+    assert tasks[tasks.id % 2 == 0].task.nunique() >= 6
+    assert tasks.task.value_counts().max() < 1_500
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salted_join_equals_a_plain_join(spark, how):
+    rows = spark.range(3_000).selectExpr("id", "string(least(id % 9, 3)) AS a", "id % 2 AS b")
+    lookup = spark.range(9).selectExpr("string(id % 3 + 1) AS a", "id % 2 AS b", "id AS value")
+    joined = lookups.salted_join(rows, lookup, ["a", "b"], how)
+    assert_same_rows(joined, rows.join(lookup, ["a", "b"], how))
 
 
 def test_running_totals_across_ranges_equal_a_window_over_the_group(spark, configure):
