@@ -6,29 +6,28 @@ A fit minimises the same objective as MLlib's ``LinearRegression``::
 
 where ``w`` are the coefficients, and ``s`` and ``t`` the population deviations of the features and
 the label. MLlib scans the rows for every fit and again for every score. Here one scan serves a
-whole grid, cross-validation or backtest. Models too wide for that are handed to MLlib.
+whole grid, cross-validation or backtest, however many values the categories have.
 """
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
-from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from rowcast.frames import cached, side_by_side
-from rowcast.operators.features.encoding import Encoding, Features
-from rowcast.operators.metrics import RegressionScores, regression_metrics
+from rowcast.operators.features.encoding import Features
+from rowcast.operators.metrics import RegressionScores
 from rowcast.operators.regression.model import LinearModel
-from rowcast.operators.regression.penalties import NO_PENALTY, Penalty, minimise_quadratic
-from rowcast.operators.splits import PartedRows, Parts
+from rowcast.operators.regression.penalties import (
+    NO_PENALTY,
+    Penalty,
+    minimise_together,
+    quadratic_search,
+)
+from rowcast.operators.splits import Parts
 from rowcast.operators.statistics.moments import Moments, Summary
-
-ITERATIVE_SOLVER = {"maxIter": 1_000, "tol": 1e-10}
+from rowcast.operators.statistics.sparse import SparseMoments
 
 
 class Solution(NamedTuple):
@@ -40,58 +39,95 @@ class Solution(NamedTuple):
     n_rows: int
 
 
-def solve(moments: Moments, penalty: Penalty = NO_PENALTY) -> Solution:
-    """Regress the last variable on the others. Constant features get the coefficient 0."""
-    coefficients = np.zeros(len(moments.mean) - 1)
+def solve_each(
+    moments: Moments | SparseMoments, penalties: Sequence[Penalty], unused: Sequence[int] = ()
+) -> list[Solution]:
+    """Regress the last variable on the others. Constant and unused ones get the coefficient 0."""
+    deviation, width = np.sqrt(moments.variance), len(moments.mean) - 1
     if moments.n == 0:
-        return Solution(None, coefficients, None, 0)
-    used = np.flatnonzero(moments.varies[:-1])
-    label_deviation = moments.deviation[-1]
-    objective = label_deviation**2 / 2
-    if label_deviation > 0 and used.size:
-        scale = moments.deviation[used]
-        ridge = np.eye(used.size) * penalty.ridge / label_deviation
-        curvature = moments.correlation[np.ix_(used, used)] + ridge
-        slope = moments.covariance[used, -1] / scale
-        lasso = np.full(used.size, penalty.lasso)
-        scaled = minimise_quadratic(curvature, slope, lasso)
-        coefficients[used] = scaled / scale
-        objective += scaled @ curvature @ scaled / 2 - slope @ scaled + lasso @ np.abs(scaled)
-    intercept = moments.mean[-1] - coefficients @ moments.mean[:-1]
-    return Solution(float(intercept), coefficients, max(float(objective), 0.0), moments.n)
-
-
-def score(moments: Moments, fit: Solution | LinearModel) -> RegressionScores:
-    """Score a fit on the rows that ``moments`` describe, without visiting them again."""
-    if moments.n == 0 or fit.intercept is None:
-        return RegressionScores(moments.n)
-    mean_prediction = float(fit.intercept + fit.coefficients @ moments.mean[:-1])
-    error_weights = np.append(fit.coefficients, -1.0)
-    error_variance = max(error_weights @ moments.covariance @ error_weights, 0.0)
-    mse = float(error_variance + (mean_prediction - moments.mean[-1]) ** 2)
-    r2 = float(1 - mse / moments.covariance[-1, -1]) if moments.varies[-1] else None
-    return RegressionScores(moments.n, r2, math.sqrt(mse), mean_prediction)
-
-
-class LinearProblem(ABC):
-    """Labelled rows, divided into parts, on any of which models can be fitted and scored."""
+        return [Solution(None, np.zeros(width), None, 0)] * len(penalties)
+    if deviation[-1] == 0:
+        return [Solution(float(moments.mean[-1]), np.zeros(width), 0.0, moments.n)] * len(penalties)
+    # The search runs on standardised features. The label keeps its place, with the factor 0.
+    to_units = np.divide(1, deviation, out=np.zeros(width + 1), where=deviation > 0)
+    to_units[[*unused, width]] = 0
+    label, ones = np.eye(1, width + 1, width), np.ones(width + 1)
+    slope = moments.times(label)[0] * to_units
+    ridges = np.array([penalty.ridge / deviation[-1] for penalty in penalties])
+    lassos = np.array([penalty.lasso for penalty in penalties])
+    searches = [quadratic_search(slope, a * ones, b * ones) for a, b in zip(ridges, lassos)]
+    scaled = np.array(minimise_together(searches, lambda b: moments.times(b * to_units) * to_units))
+
+    errors = scaled * to_units - label
+    objectives = (errors * moments.times(errors)).sum(axis=1) / 2
+    objectives += ridges * (scaled**2).sum(axis=1) / 2 + lassos * np.abs(scaled).sum(axis=1)
+    return [
+        Solution(float(-weights @ moments.mean), weights[:-1], max(float(objective), 0.0), moments.n)
+        for weights, objective in zip(errors, objectives)
+    ]
+
+
+def solve(moments: Moments | SparseMoments, penalty: Penalty = NO_PENALTY) -> Solution:
+    """The result of ``solve_each`` for one penalty."""
+    return solve_each(moments, [penalty])[0]
+
+
+def score_each(
+    moments: Moments | SparseMoments, fits: Sequence[Solution | LinearModel]
+) -> list[RegressionScores]:
+    """Score fits on the rows that ``moments`` describe, without visiting them again."""
+    errors = np.array([np.append(fit.coefficients, -1.0) for fit in fits])
+    label_variance, scores = moments.variance[-1], []
+    for fit, error_variance in zip(fits, (errors * moments.times(errors)).sum(axis=1)):
+        if moments.n == 0 or fit.intercept is None:
+            scores.append(RegressionScores(moments.n))
+            continue
+        mean_prediction = float(fit.intercept + fit.coefficients @ moments.mean[:-1])
+        mse = float(max(error_variance, 0.0) + (mean_prediction - moments.mean[-1]) ** 2)
+        r2 = float(1 - mse / label_variance) if label_variance > 0 else None
+        scores.append(RegressionScores(moments.n, r2, math.sqrt(mse), mean_prediction))
+    return scores
+
+
+def score(moments: Moments | SparseMoments, fit: Solution | LinearModel) -> RegressionScores:
+    """The result of ``score_each`` for one fit."""
+    return score_each(moments, [fit])[0]
+
+
+class LinearProblem:
+    """The sums of labelled rows, divided into parts, on any of which models are fitted and scored.
+
+    Every fit learns its category dictionary from the parts that it trains on, or from all rows if
+    ``shared_dictionary`` is set. A fit that does not converge raises ``ArithmeticError``.
+    """
+
+    def __init__(self, summary: Summary, shared_dictionary: bool = False):
+        self._summary = summary
+        self._shared = summary.encoding() if shared_dictionary else None
 
     @property
-    @abstractmethod
     def parts(self) -> list[Hashable]:
         """The parts that have rows."""
+        return self._summary.parts
 
-    @abstractmethod
     def fit_each(
         self, penalties: Sequence[Penalty], parts: Parts = None, without: Sequence[str] = ()
     ) -> list[LinearModel]:
         """Fit one model per penalty on ``parts``. Numeric features in ``without`` get 0."""
+        encoding = self._shared or self._summary.encoding(parts)
+        unused = [encoding.features.numeric.index(name) for name in without]
+        fits = solve_each(self._summary.moments(encoding, parts), penalties, unused)
+        return [LinearModel(encoding, penalty, *fit) for penalty, fit in zip(penalties, fits)]
 
-    @abstractmethod
     def evaluate_each(
         self, models: Sequence[LinearModel], parts: Parts = None
     ) -> list[RegressionScores]:
         """Score models of this problem on ``parts``."""
+        scores = {}
+        for encoding in {model.encoding for model in models}:
+            alike = [model for model in models if model.encoding is encoding]
+            scores.update(zip(alike, score_each(self._summary.moments(encoding, parts), alike)))
+        return [scores[model] for model in models]
 
     def fit(
         self, penalty: Penalty = NO_PENALTY, parts: Parts = None, without: Sequence[str] = ()
@@ -109,92 +145,5 @@ def linear_problem(
     part: Column | None = None,
     shared_dictionary: bool = False,
 ) -> LinearProblem:
-    """Prepare rows with a finite label and finite numeric features for regression.
-
-    ``part`` divides the rows into a few parts. Every fit learns its category dictionary from the
-    parts that it trains on, or from all rows if ``shared_dictionary`` is set.
-    """
-    summary = Summary.scan(rows, features, label, part)
-    if summary is None:
-        return _WideProblem(PartedRows(rows, part), features, label, shared_dictionary)
-    return SummarisedProblem(summary, shared_dictionary)
-
-
-class SummarisedProblem(LinearProblem):
-    """Fits and scores from collected sums, without further Spark jobs."""
-
-    def __init__(self, summary: Summary, shared_dictionary: bool = False):
-        self._summary = summary
-        self._shared = summary.encoding() if shared_dictionary else None
-
-    @property
-    def parts(self) -> list[Hashable]:
-        return self._summary.parts
-
-    def fit_each(
-        self, penalties: Sequence[Penalty], parts: Parts = None, without: Sequence[str] = ()
-    ) -> list[LinearModel]:
-        encoding = self._shared or self._summary.encoding(parts)
-        unused = [encoding.features.numeric.index(name) for name in without]
-        moments = self._summary.moments(encoding, parts).held_constant(unused)
-        return [LinearModel(encoding, penalty, *solve(moments, penalty)) for penalty in penalties]
-
-    def evaluate_each(
-        self, models: Sequence[LinearModel], parts: Parts = None
-    ) -> list[RegressionScores]:
-        encodings = {model.encoding for model in models}
-        moments = {encoding: self._summary.moments(encoding, parts) for encoding in encodings}
-        return [score(moments[model.encoding], model) for model in models]
-
-
-class _WideProblem(LinearProblem):
-    """Fits with MLlib's iterative solver on sparse vectors, and scores by scanning the rows."""
-
-    def __init__(self, rows: PartedRows, features: Features, label: str, shared_dictionary: bool):
-        self._rows = rows
-        self._features = features
-        self._label = label
-        self._shared = Encoding.learn(rows.within(None), features) if shared_dictionary else None
-
-    @cached_property
-    def parts(self) -> list[Hashable]:
-        return self._rows.parts()
-
-    def fit_each(
-        self, penalties: Sequence[Penalty], parts: Parts = None, without: Sequence[str] = ()
-    ) -> list[LinearModel]:
-        rows = self._rows.within(parts).withColumns(dict.fromkeys(without, F.lit(0)))
-        encoding = self._shared or Encoding.learn(rows, self._features)
-        label = F.col(self._label).cast("double").alias("label")
-        with cached(encoding.with_ml_vector(rows).select("features", label)) as examples:
-            n, mean, variance = examples.selectExpr(
-                "count(*)", "avg(label)", "if(min(label) < max(label), var_samp(label), 0)"
-            ).first()
-            if not variance:
-                flat = Solution(mean, np.zeros(encoding.size), 0.0 if n else None, n)
-                return [LinearModel(encoding, penalty, *flat) for penalty in penalties]
-            fits = [partial(_solve_iteratively, examples, each, n, variance) for each in penalties]
-            solutions = side_by_side(rows.sparkSession, *fits)
-        return [LinearModel(encoding, penalty, *fit) for penalty, fit in zip(penalties, solutions)]
-
-    def evaluate_each(
-        self, models: Sequence[LinearModel], parts: Parts = None
-    ) -> list[RegressionScores]:
-        rows = self._rows.within(parts)
-        n_rows = rows.count()
-        results = [
-            regression_metrics(model.transform(rows), label=self._label).first() for model in models
-        ]
-        return [RegressionScores(n_rows, row.r2, row.rmse, row.mean_prediction) for row in results]
-
-
-def _solve_iteratively(examples: DataFrame, penalty: Penalty, n: int, variance: float) -> Solution:
-    # This solver scales by sample deviations, and reports its objective in label variances.
-    fitted = LinearRegression(
-        regParam=penalty.reg_param * math.sqrt((n - 1) / n),
-        elasticNetParam=penalty.elastic_net,
-        solver="l-bfgs",
-        **ITERATIVE_SOLVER,
-    ).fit(examples)
-    objective = fitted.summary.objectiveHistory[-1] * variance
-    return Solution(fitted.intercept, fitted.coefficients.toArray(), objective, n)
+    """Scan rows with a finite label and finite numeric features, which ``part`` divides."""
+    return LinearProblem(Summary.scan(rows, features, label, part), shared_dictionary)

@@ -2,9 +2,14 @@
 
 A model is a row of weights whose *slots* are the intercept, the numeric features and the
 indicators. A category that sets no indicator names the slot after the last.
+
+The Hessian is summed sparsely: its rows for the intercept and the numeric features, its diagonal,
+and a given list of pairs of slots. Any other pair adds to the diagonal of both its slots instead.
+That overstates the curvature, which shortens a step but does not move the minimum.
 """
 
 from collections.abc import Hashable
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +24,9 @@ class Examples(NamedTuple):
     n_positive: np.ndarray
     run_starts: np.ndarray
     run_slots: np.ndarray
+    # Each run's places in the list of pairs, and the slots of its pairs that are not listed.
+    run_pairs: np.ndarray
+    run_unlisted: np.ndarray
 
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
         from_indicators = np.append(weights, 0)[self.run_slots].sum(axis=1)
@@ -26,19 +34,20 @@ class Examples(NamedTuple):
         return weights[: len(self.values)] @ self.values + np.repeat(from_indicators, run_lengths)
 
 
-def by_part(batch: pa.RecordBatch) -> dict[Hashable, tuple]:
+def by_part(batch: pa.RecordBatch, pair_keys: np.ndarray, n_slots: int) -> dict[Hashable, tuple]:
     """The fields of ``Examples`` for each part in a batch.
 
-    The batch has ``part``, ``value_<i>``, ``slot_<i>``, ``n_rows`` and ``n_positive``.
+    The batch has ``part``, ``value_<i>``, ``slot_<i>``, ``n_rows`` and ``n_positive``. The
+    ascending ``pair_keys`` name pairs of slots as ``left << 32 | right``.
     """
     parts = batch["part"].dictionary_encode(null_encoding="encode")
     return {
-        name: tuple(_in_runs(batch.filter(parts.indices.to_numpy() == code)))
+        name: tuple(_in_runs(batch.filter(parts.indices.to_numpy() == code), pair_keys, n_slots))
         for code, name in enumerate(parts.dictionary.to_pylist())
     }
 
 
-def _in_runs(batch: pa.RecordBatch) -> Examples:
+def _in_runs(batch: pa.RecordBatch, pair_keys: np.ndarray, n_slots: int) -> Examples:
     def columns(prefix: str) -> list[np.ndarray]:
         return [batch[name].to_numpy() for name in batch.schema.names if name.startswith(prefix)]
 
@@ -49,14 +58,21 @@ def _in_runs(batch: pa.RecordBatch) -> Examples:
     starts = np.flatnonzero(np.append(True, np.diff(slots).any(axis=0)))
     n_rows, n_positive = np.array(columns("n_"), dtype=float).take(order, axis=1)
     values = np.array([ones, *columns("value_")]).take(order, axis=1)
-    return Examples(values, n_rows, n_positive, starts, slots.T[starts])
-
-
-def loss_derivatives(models: np.ndarray, examples: Examples) -> np.ndarray:
-    """Per model: the summed log-loss, then its gradient, then its flattened Hessian."""
-    values, n_rows, n_positive, run_starts, slots = examples
+    run_slots = slots.T[starts]
+    both = run_slots[:, np.array([*combinations(range(len(slots)), 2)], int).reshape(-1, 2)]
+    keys = both[..., 0].astype(np.int64) << 32 | both[..., 1]
+    places = np.searchsorted(pair_keys, keys).astype(np.int32)
+    is_listed = np.append(pair_keys, -1)[places] == keys
+    both[is_listed | (both == n_slots).any(axis=2)] = n_slots
+    places[~is_listed] = len(pair_keys)
+    unlisted = both.reshape(len(starts), -1)
+    return Examples(values, n_rows, n_positive, starts, run_slots, places, unlisted)
+
+
+def loss_derivatives(models: np.ndarray, examples: Examples, n_pairs: int) -> np.ndarray:
+    """Per model: the summed log-loss, then the Hessian's pairs, diagonal and rows, the gradient."""
+    values, n_rows, n_positive, run_starts, slots, run_pairs, unlisted = examples
     size, n_dense = models.shape[1], len(values)
-    slot_pairs = slots[:, :, None] * (size + 1) + slots[:, None, :]
     results = []
     for weights in models:
         log_odds = examples.log_odds(weights)
@@ -71,9 +87,9 @@ def loss_derivatives(models: np.ndarray, examples: Examples) -> np.ndarray:
         per_run = np.add.reduceat(weighted, run_starts, axis=1)
         sums = np.array([_sum_per_slot(slots, row, size + 1)[:size] for row in per_run])
         sums[:, :n_dense] = weighted @ values.T
-        hessian = _sum_per_slot(slot_pairs, per_run[0], (size + 1) ** 2).reshape(size + 1, -1)
-        hessian[:n_dense, :size], hessian[:size, :n_dense] = sums[:-1], sums[:-1].T
-        results.append(np.concatenate([[loss], sums[-1], hessian[:size, :size].ravel()]))
+        pairs = _sum_per_slot(run_pairs, per_run[0], n_pairs + 1)[:n_pairs]
+        diagonal = sums[0] + _sum_per_slot(unlisted, per_run[0], size + 1)[:size]
+        results.append(np.concatenate([[loss], pairs, diagonal, sums.ravel()]))
     return np.array(results)
 
 

@@ -7,26 +7,23 @@ A fit minimises the same objective as MLlib's ``LogisticRegression``::
 where ``w`` are the coefficients and ``s`` the sample deviations of the features. MLlib makes dozens
 of passes for each penalty. Here equal examples are merged first, and then every pass takes one
 proximal Newton step (Lee, Sun and Saunders, 2014) for all penalties at once, so that a whole grid
-costs about six passes. Models too wide for a Hessian per task are handed to MLlib.
+costs about six passes. The Hessians are sparse, so the method is the same at every width.
 """
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.frames import cached, side_by_side
 from rowcast.functions.values import quoted
 from rowcast.operators.features.encoding import Encoding, Features
 from rowcast.operators.metrics import Confusion
 from rowcast.operators.passes import Passes, passes_over
-from rowcast.operators.regression.linear import ITERATIVE_SOLVER, Solution
+from rowcast.operators.regression.linear import Solution
 from rowcast.operators.regression.log_loss import (
     Examples,
     by_part,
@@ -34,42 +31,30 @@ from rowcast.operators.regression.log_loss import (
     loss_derivatives,
 )
 from rowcast.operators.regression.model import LogisticModel
-from rowcast.operators.regression.penalties import NO_PENALTY, Penalty, minimise_quadratic
+from rowcast.operators.regression.penalties import (
+    NO_PENALTY,
+    Penalty,
+    minimise_together,
+    quadratic_search,
+)
 from rowcast.operators.splits import PartedRows, Parts
-from rowcast.operators.statistics.moments import Moments, Summary
+from rowcast.operators.statistics.moments import Summary
+from rowcast.operators.statistics.sparse import Pairs, SparseMoments
 
-MAX_NEWTON_TERMS = 400
 MAX_PASSES = 100
 # A fit is done once its next step promises less than this decrease of the objective.
 MIN_DECREASE = 1e-8
 # Log-odds at which a probability is 0 or 1 to double precision; used if only one label occurs.
 CERTAIN_LOG_ODDS = 40.0
 
-
-class LogisticProblem(ABC):
-    """Rows with a 0/1 label, divided into parts, on which models can be fitted and scored."""
-
-    @abstractmethod
-    def fit_each(self, penalties: Sequence[Penalty], parts: Parts = None) -> list[LogisticModel]:
-        """Fit one model per penalty on ``parts``."""
-
-    @abstractmethod
-    def evaluate_each(
-        self, models: Sequence[LogisticModel], parts: Parts = None
-    ) -> list[Confusion]:
-        """Count the hits and misses on ``parts`` of this problem's models, at threshold 0.5."""
-
-    def fit(self, penalty: Penalty = NO_PENALTY, parts: Parts = None) -> LogisticModel:
-        return self.fit_each([penalty], parts)[0]
-
-    def evaluate(self, model: LogisticModel, parts: Parts = None) -> Confusion:
-        return self.evaluate_each([model], parts)[0]
+# Multiplies a vector of weights by a Hessian.
+Curvature = Callable[[np.ndarray], np.ndarray]
 
 
 @contextmanager
 def logistic_problem(
     rows: DataFrame, features: Features, label: str = "label", part: Column | None = None
-) -> Iterator[LogisticProblem]:
+) -> Iterator["LogisticProblem"]:
     """Prepare rows with a 0/1 label and finite numeric features, cached until the context ends.
 
     ``part`` divides the rows into a few parts. The category dictionary is learnt from all rows.
@@ -77,17 +62,17 @@ def logistic_problem(
     is_binary = F.col(label).isin(0, 1)
     checked = F.when(is_binary, F.col(label)).otherwise(F.raise_error(f"{label} must be 0 or 1"))
     rows = rows.withColumn(label, checked)
-    parted = PartedRows(rows, part)
     summary = Summary.scan(rows, features, label, part)
-    encoding = summary.encoding() if summary else Encoding.learn(rows, features)
-    if summary is None or encoding.size > MAX_NEWTON_TERMS:
-        yield _WideProblem(parted, encoding, label)
-        return
+    encoding = summary.encoding()
+    overall = summary.moments(encoding)
     # Numeric features are measured from their means, which keeps the summed Hessian precise.
-    origin = summary.moments(encoding).mean[:-1].copy()
+    origin = overall.mean[:-1].copy()
     origin[len(features.numeric) :] = 0
-    with passes_over(_distinct_examples(parted, encoding, label, origin), by_part) as examples:
-        yield _NewtonProblem(examples, encoding, summary, origin)
+    pairs = Pairs(1 + overall.pairs.left, 1 + overall.pairs.right, overall.pairs.values)
+    prepare = partial(by_part, pair_keys=pairs.left << 32 | pairs.right, n_slots=1 + encoding.size)
+    distinct = _distinct_examples(PartedRows(rows, part), encoding, label, origin)
+    with passes_over(distinct, prepare) as examples:
+        yield LogisticProblem(examples, encoding, summary, origin, pairs)
 
 
 def _distinct_examples(
@@ -114,30 +99,30 @@ class _NewtonSearch:
     """One penalty's way to its minimum, in the coordinates of standardised features."""
 
     def __init__(
-        self, moments: Moments, origin: np.ndarray, penalty: Penalty, start: LogisticModel | None
+        self,
+        moments: SparseMoments,
+        origin: np.ndarray,
+        penalty: Penalty,
+        start: LogisticModel | None,
     ):
-        self._origin = origin
-        used = np.flatnonzero(moments.varies[:-1])
-        mean = moments.mean[used] - origin[used]
-        scale = moments.deviation[used] * math.sqrt(moments.n / (moments.n - 1))
-        self._to_weights = np.zeros((len(moments.mean), 1 + used.size))
-        self._to_weights[0] = np.append(1, -mean / scale)
-        self._to_weights[1 + used, 1 + np.arange(used.size)] = 1 / scale
-        is_penalised = np.arange(1 + used.size) > 0
+        self._origin, self._mean = origin, moments.mean[:-1] - origin
+        scale = np.sqrt(moments.variance[:-1] * moments.n / (moments.n - 1))
+        self._to_units = np.divide(1, scale, out=np.zeros(len(scale)), where=scale > 0)
+        is_penalised = np.arange(1 + len(scale)) > 0
         self._lasso, self._ridge = penalty.lasso * is_penalised, penalty.ridge * is_penalised
-        self._point = self._accepted = np.zeros(1 + used.size)
+        self._point = self._accepted = np.zeros(1 + len(scale))
         self._objective, self.is_done = math.inf, False
         self._n_rows = moments.n
         if start is None:
             self._leave_base_rate(moments)
         else:
             intercept = start.intercept + start.coefficients @ moments.mean[:-1]
-            self._point = np.append(intercept, start.coefficients[used] * scale)
+            self._point = np.append(intercept, start.coefficients * scale)
 
     @property
     def weights(self) -> np.ndarray:
         """The current log-odds at the origin, then the coefficients in the features' units."""
-        return self._to_weights @ self._point
+        return self._to_weights(self._point)
 
     @property
     def solution(self) -> Solution:
@@ -145,20 +130,23 @@ class _NewtonSearch:
         intercept = float(self.weights[0] - coefficients @ self._origin)
         return Solution(intercept, coefficients, self._objective, self._n_rows)
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, hessian: Curvature) -> None:
         """Take a step, given the mean log-loss and its derivatives at ``weights``."""
         point = self._point
         objective = loss + self._penalty_at(point)
         if objective > self._objective:
             self._point = (self._accepted + point) / 2
             return
-        gradient = self._to_weights.T @ gradient
-        hessian = self._to_weights.T @ hessian @ self._to_weights
-        curvature, slope = hessian + np.diag(self._ridge), hessian @ point - gradient
+
+        def bent(vector: np.ndarray) -> np.ndarray:
+            return self._standardised(hessian(self._to_weights(vector)))
+
+        gradient = self._standardised(gradient)
+        search = quadratic_search(bent(point) - gradient, self._ridge, self._lasso, point)
         self._accepted = point
-        self._point = minimise_quadratic(curvature, slope, self._lasso, point)
+        (self._point,) = minimise_together([search], lambda vectors: [bent(vectors[0])])
         step = self._point - point
-        expected_loss = loss + gradient @ step + step @ hessian @ step / 2
+        expected_loss = loss + gradient @ step + step @ bent(step) / 2
         expected = expected_loss + self._penalty_at(self._point)
         self.is_done = objective - expected < MIN_DECREASE
         self._objective = float(expected if self.is_done else objective)
@@ -166,14 +154,39 @@ class _NewtonSearch:
     def _penalty_at(self, point: np.ndarray) -> float:
         return self._lasso @ np.abs(point) + self._ridge @ point**2 / 2
 
-    def _leave_base_rate(self, moments: Moments) -> None:
-        """Take the first step without a pass: at the base rate, moments give all derivatives."""
-        rate, mean = moments.mean[-1], np.append(1, moments.mean[:-1] - self._origin)
+    def _to_weights(self, point: np.ndarray) -> np.ndarray:
+        coefficients = point[1:] * self._to_units
+        return np.concatenate([point[:1] - coefficients @ self._mean, coefficients])
+
+    def _standardised(self, gradient: np.ndarray) -> np.ndarray:
+        by_feature = (gradient[1:] - gradient[0] * self._mean) * self._to_units
+        return np.concatenate([gradient[:1], by_feature])
+
+    def _leave_base_rate(self, moments: SparseMoments) -> None:
+        """Start at the base rate, where collected moments give a first step without a pass."""
+        rate, mean = moments.mean[-1], np.append(1, self._mean)
         self._point[0] = math.log(rate / (1 - rate))
+        if moments.further_pairs is not None:
+            return
+
+        def covariances(vector: np.ndarray) -> np.ndarray:
+            return np.append(0, moments.times(vector[None])[0, :-1])
+
+        def hessian(weights: np.ndarray) -> np.ndarray:
+            spread = covariances(np.append(weights[1:], 0))
+            return rate * (1 - rate) * (spread + mean * (mean @ weights))
+
         entropy = -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
-        mean_products = np.pad(moments.covariance[:-1, :-1], (1, 0)) + np.outer(mean, mean)
-        gradient = np.append(0, -moments.covariance[:-1, -1])
-        self.advance(entropy, gradient, rate * (1 - rate) * mean_products)
+        self.advance(entropy, -covariances(np.append(0 * self._mean, 1)), hessian)
+
+
+def _summed_hessian(pairs: Pairs, diagonal: np.ndarray, rows: np.ndarray) -> Curvature:
+    def times(weights: np.ndarray) -> np.ndarray:
+        product = diagonal * weights + pairs.times(weights) + weights[: len(rows)] @ rows
+        product[: len(rows)] = rows @ weights
+        return product
+
+    return times
 
 
 def _single_label_solution(n_rows: int, label: float | None, size: int) -> Solution:
@@ -183,8 +196,21 @@ def _single_label_solution(n_rows: int, label: float | None, size: int) -> Solut
     return Solution(math.copysign(CERTAIN_LOG_ODDS, label - 0.5), np.zeros(size), 0.0, n_rows)
 
 
-class _NewtonProblem(LogisticProblem):
-    def __init__(self, examples: Passes, encoding: Encoding, summary: Summary, origin: np.ndarray):
+class LogisticProblem:
+    """Rows with a 0/1 label, divided into parts, on which models can be fitted and scored.
+
+    Made by ``logistic_problem``. A fit that does not converge raises ``ArithmeticError``.
+    """
+
+    def __init__(
+        self,
+        examples: Passes,
+        encoding: Encoding,
+        summary: Summary,
+        origin: np.ndarray,
+        pairs: Pairs,
+    ):
+        self._pairs = pairs
         self._origin = origin
         self._examples = examples
         self._encoding = encoding
@@ -192,8 +218,9 @@ class _NewtonProblem(LogisticProblem):
         self._warm_starts: dict[Penalty, LogisticModel] = {}
 
     def fit_each(self, penalties: Sequence[Penalty], parts: Parts = None) -> list[LogisticModel]:
+        """Fit one model per penalty on ``parts``."""
         moments, size = self._summary.moments(self._encoding, parts), 1 + self._encoding.size
-        if not moments.varies[-1]:
+        if moments.variance[-1] == 0:
             flat = _single_label_solution(moments.n, moments.mean[-1], size - 1)
             return [LogisticModel(self._encoding, penalty, *flat) for penalty in penalties]
 
@@ -201,15 +228,19 @@ class _NewtonProblem(LogisticProblem):
             _NewtonSearch(moments, self._origin, penalty, self._warm_starts.get(penalty))
             for penalty in penalties
         ]
-        n_passes = 0
+        n_passes, n_pairs = 0, len(self._pairs.values)
+        derivatives = partial(loss_derivatives, n_pairs=n_pairs)
         while unfinished := [search for search in searches if not search.is_done]:
             if (n_passes := n_passes + 1) > MAX_PASSES:
                 raise ArithmeticError(f"the logistic fit did not converge in {MAX_PASSES} passes")
             candidates = np.array([search.weights for search in unfinished])
-            shape = (len(candidates), 1 + size + size**2)
-            means = self._total(loss_derivatives, candidates, parts, shape) / moments.n
+            shape = (len(candidates), 1 + n_pairs + (len(moments.numeric) + 2) * size)
+            means = self._total(derivatives, candidates, parts, shape) / moments.n
             for search, row in zip(unfinished, means):
-                search.advance(row[0], row[1 : 1 + size], row[1 + size :].reshape(size, size))
+                pairs = self._pairs._replace(values=row[1 : 1 + n_pairs])
+                vectors = row[1 + n_pairs :].reshape(-1, size)
+                hessian = _summed_hessian(pairs, vectors[0], vectors[1:-1])
+                search.advance(row[0], vectors[-1], hessian)
 
         models = [
             LogisticModel(self._encoding, penalty, *search.solution)
@@ -222,11 +253,18 @@ class _NewtonProblem(LogisticProblem):
     def evaluate_each(
         self, models: Sequence[LogisticModel], parts: Parts = None
     ) -> list[Confusion]:
+        """Count the hits and misses on ``parts`` of all the models in one pass, at 0.5."""
         candidates = np.array([np.append(fit.intercept or 0.0, fit.coefficients) for fit in models])
         candidates[:, 0] += candidates[:, 1:] @ self._origin
         cells = self._total(confusion_cells, candidates, parts, (len(models), 4))
         return [Confusion(*row) for row in cells.astype(int).tolist()]
 
+    def fit(self, penalty: Penalty = NO_PENALTY, parts: Parts = None) -> LogisticModel:
+        return self.fit_each([penalty], parts)[0]
+
+    def evaluate(self, model: LogisticModel, parts: Parts = None) -> Confusion:
+        return self.evaluate_each([model], parts)[0]
+
     def _total(
         self, kernel: Callable, candidates: np.ndarray, parts: Parts, shape: tuple[int, int]
     ) -> np.ndarray:
@@ -235,41 +273,3 @@ class _NewtonProblem(LogisticProblem):
             return sum(kernel(candidates, Examples(*arrays)) for arrays in wanted)
 
         return self._examples.total(block_sum, shape)
-
-
-class _WideProblem(LogisticProblem):
-    """Fits with MLlib on sparse vectors, and scores by scanning the rows."""
-
-    def __init__(self, rows: PartedRows, encoding: Encoding, label: str):
-        self._rows = rows
-        self._encoding = encoding
-        self._label = label
-
-    def fit_each(self, penalties: Sequence[Penalty], parts: Parts = None) -> list[LogisticModel]:
-        vectors = self._encoding.with_ml_vector(self._rows.within(parts))
-        with cached(vectors.select("features", F.col(self._label).alias("label"))) as examples:
-            n, rate = examples.selectExpr("count(*)", "avg(label)").first()
-            if rate in (None, 0, 1):
-                solutions = [_single_label_solution(n, rate, self._encoding.size)] * len(penalties)
-            else:
-                fits = [partial(_solve_iteratively, examples, each, n) for each in penalties]
-                solutions = side_by_side(examples.sparkSession, *fits)
-        return [
-            LogisticModel(self._encoding, penalty, *solution)
-            for penalty, solution in zip(penalties, solutions)
-        ]
-
-    def evaluate_each(
-        self, models: Sequence[LogisticModel], parts: Parts = None
-    ) -> list[Confusion]:
-        rows = self._rows.within(parts)
-        scored = [model.transform(rows).fillna({"prediction": 0}) for model in models]
-        return [Confusion.of(table, self._label) for table in scored]
-
-
-def _solve_iteratively(examples: DataFrame, penalty: Penalty, n_rows: int) -> Solution:
-    fitted = LogisticRegression(
-        regParam=penalty.reg_param, elasticNetParam=penalty.elastic_net, **ITERATIVE_SOLVER
-    ).fit(examples)
-    objective = fitted.summary.objectiveHistory[-1]
-    return Solution(fitted.intercept, fitted.coefficients.toArray(), objective, n_rows)

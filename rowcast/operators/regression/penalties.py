@@ -1,14 +1,17 @@
 """Elastic-net penalties, and the model-sized quadratic problem that penalised fits come down to."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 # Directions in which standardised features vary less than this, relatively, count as collinear.
 COLLINEARITY_TOLERANCE = 1e-11
-OPTIMALITY_TOLERANCE = 1e-11
-MAX_SWEEPS = 1_000
+OPTIMALITY_TOLERANCE = 1e-14
+MAX_STEPS = 100_000
+
+# A search yields vectors, is sent each one's product with its matrix, and returns the minimum.
+Search = Generator[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,54 +42,64 @@ def penalty_grid(reg_params: Sequence[float], elastic_nets: Sequence[float]) ->
     return tuple(Penalty(float(reg), float(mix)) for reg in reg_params for mix in elastic_nets)
 
 
-def minimise_quadratic(
-    curvature: np.ndarray, slope: np.ndarray, lasso: np.ndarray, start: np.ndarray | None = None
-) -> np.ndarray:
-    """Minimise ``b @ curvature @ b / 2 - slope @ b + lasso @ abs(b)`` over ``b``.
+def quadratic_search(
+    slope: np.ndarray, ridge: np.ndarray, lasso: np.ndarray, start: np.ndarray | None = None
+) -> Search:
+    """Minimise ``b @ A @ b / 2 + ridge @ b**2 / 2 - slope @ b + lasso @ abs(b)`` over ``b``.
 
-    Without a lasso term this is a linear system, whose shortest solution is taken if features are
-    collinear. Otherwise coordinate descent picks the non-zero coefficients and an exact solve
-    settles their values. Descent alone would crawl on nearly collinear indicators.
+    The matrix ``A`` is only multiplied by, so the method is the same at every width. Conjugate
+    gradients move the non-zero coefficients. A coefficient that would change sign stops at zero, and
+    zeros are released once they pull harder than the rest (Dostal and Schoeberl, 2005). Without a
+    penalty, collinear features get the solution that is nearest to the start.
     """
-    if not lasso.any():
-        return _shortest_solution(curvature, slope)
-
-    curvature = curvature + np.eye(len(slope)) * COLLINEARITY_TOLERANCE * curvature.max()
-    solution = np.zeros(len(slope)) if start is None else start.copy()
-    tolerance = OPTIMALITY_TOLERANCE * np.abs(slope).max()
-    for _ in range(MAX_SWEEPS):
-        for j, row in enumerate(curvature):
-            pull = slope[j] - row @ solution + row[j] * solution[j]
-            solution[j] = np.sign(pull) * max(abs(pull) - lasso[j], 0) / row[j]
-        _settle_non_zero(curvature, slope, lasso, solution)
-        unmet_pull = np.abs(slope - curvature @ solution) - lasso
-        if np.all(unmet_pull[solution == 0] <= tolerance):
-            return solution + 0.0
-    raise ArithmeticError(f"the penalised fit did not converge in {MAX_SWEEPS} sweeps")
-
-
-def _shortest_solution(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
-    flat = COLLINEARITY_TOLERANCE * curvature.trace()
-    try:
-        # This succeeds exactly if no direction is nearly flat, and is far cheaper than an SVD.
-        np.linalg.cholesky(curvature - np.eye(len(slope)) * flat)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(curvature, slope, rcond=COLLINEARITY_TOLERANCE)[0]
-    return np.linalg.solve(curvature, slope)
-
-
-def _settle_non_zero(
-    curvature: np.ndarray, slope: np.ndarray, lasso: np.ndarray, solution: np.ndarray
-) -> None:
-    """Optimise the non-zero coefficients in place, dropping each one that would change sign."""
-    while (active := np.flatnonzero(solution)).size:
-        current = solution[active]
-        pull = slope[active] - lasso[active] * np.sign(current)
-        target = np.linalg.solve(curvature[np.ix_(active, active)], pull)
-        crossing = np.flatnonzero((target * current < 0) & (lasso[active] > 0))
-        if not crossing.size:
-            solution[active] = target
-            return
-        reach = current[crossing] / (current[crossing] - target[crossing])
-        solution[active] = current + reach.min() * (target - current)
-        solution[active[crossing[reach.argmin()]]] = 0.0
+    point = np.zeros(len(slope)) if start is None else start.copy()
+    pull = slope - (yield point) - ridge * point if point.any() else slope.copy()
+    tolerance = (OPTIMALITY_TOLERANCE * np.linalg.norm(slope)) ** 2
+    is_smooth, direction, last_force = lasso == 0, 0.0, np.inf
+    for _ in range(MAX_STEPS):
+        is_free = is_smooth | (point != 0)
+        moving = is_free * (pull - lasso * np.sign(point))
+        held = ~is_free * (pull - np.minimum(np.maximum(pull, -lasso), lasso))
+        force, held_force = moving @ moving, held @ held
+        if force + held_force <= tolerance:
+            return point + 0.0
+        if held_force > force:
+            direction, force, last_force = held, held_force, np.inf
+        else:
+            direction, last_force = moving + force / last_force * direction, force
+        product = (yield direction) + ridge * direction
+        curvature = direction @ product
+        is_flat = curvature <= COLLINEARITY_TOLERANCE * (direction @ direction)
+        step = np.inf if is_flat else force / curvature
+        shrinking = np.flatnonzero(~is_smooth & (point * direction < 0))
+        reaches = -point[shrinking] / direction[shrinking]
+        reach = min(step, reaches.min(initial=np.inf))
+        if reach == np.inf:
+            return point + 0.0
+        point, pull = point + reach * direction, pull - reach * product
+        if reach < step:
+            point[shrinking[reaches == reach]], last_force = 0.0, np.inf
+            if not is_flat and (reaches < step).sum() > 1:
+                # Going on to the full step stops many coefficients at once, if that is any better.
+                leap = (step - reach) * direction
+                leap[shrinking[reaches < step]] = -point[shrinking[reaches < step]]
+                product = (yield leap) + ridge * leap
+                if leap @ (product / 2 - pull + lasso * np.sign(point)) < 0:
+                    point, pull = point + leap, pull - product
+    raise ArithmeticError(f"the penalised fit did not converge in {MAX_STEPS} steps")
+
+
+def minimise_together(
+    searches: Sequence[Search], times: Callable[[np.ndarray], np.ndarray]
+) -> list[np.ndarray]:
+    """Run searches on one matrix in step, so that ``times`` multiplies for all of them at once."""
+    minima, replies = [None] * len(searches), dict.fromkeys(range(len(searches)))
+    while replies:
+        asked = {}
+        for index, product in replies.items():
+            try:
+                asked[index] = searches[index].send(product)
+            except StopIteration as finished:
+                minima[index] = finished.value
+        replies = dict(zip(asked, times(np.array(list(asked.values()))))) if asked else {}
+    return minima

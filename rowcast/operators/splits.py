@@ -10,13 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.frames import collect_within
 from rowcast.functions.hashing import N_BUCKETS, hash_bucket
 
 FIT, VALIDATION, HOLDOUT = "fit", "validation", "holdout"
 TRAINING = (FIT, VALIDATION)
 DEFAULT_SEED = 42
-MAX_PARTS = 100_000
 
 # Some of a table's parts, such as splits, folds or months. None stands for all of them.
 Parts = Collection[Hashable] | None
@@ -76,10 +74,3 @@ class PartedRows:
             return self.rows
         is_named = self.part.isin([name for name in parts if name is not None])
         return self.rows.filter(is_named | self.part.isNull() if None in parts else is_named)
-
-    def parts(self) -> list[Hashable]:
-        """The parts that have rows."""
-        names = collect_within(self.rows.select(self.part.alias("part")).distinct(), MAX_PARTS)
-        if names is None:
-            raise ValueError(f"rows can be divided into at most {MAX_PARTS} parts")
-        return names["part"].to_pylist()

@@ -5,7 +5,7 @@ per part (split, fold or month) therefore serves every fit and every score on an
 
 Indicators are never built. The scan sums the numeric columns per cell, which is one combination of
 category values. If there are too many cells to collect, Spark first rolls them up to totals, single
-values and pairs of values, whose number depends only on the model's width.
+values and pairs of values. If the pairs are still too many, the rare ones stay on the cluster.
 """
 
 from collections.abc import Hashable, Sequence
@@ -19,16 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.frames import collect_within
+from rowcast.frames import cached, collect_within
 from rowcast.functions.values import quoted
 from rowcast.functions.vectors import to_matrix
 from rowcast.operators.features.dictionaries import LocalDictionary
 from rowcast.operators.features.encoding import Encoding, Features
-from rowcast.operators.splits import Parts
+from rowcast.operators.splits import PartedRows, Parts
+from rowcast.operators.statistics.sparse import Pairs, SparseMoments
+from rowcast.storage import stored
 
 MAX_CELL_VALUES = 5_000_000
-MAX_ROLLED_UP_ROWS = 1_000_000
-MAX_DENSE_TERMS = 2_048
+MAX_LOCAL_PAIRS = 500_000
 # A variance computed from sums loses as many digits as its ratio to the squared mean has.
 MAX_CANCELLATION = 1e5
 TOTALS_COLUMNS = ("n_rows", "sums", "lows", "highs", "products")
@@ -56,6 +57,10 @@ class Moments:
         covariance = np.where(np.outer(varies, varies), covariance, 0)
         return cls(n, (mean + origin).astype(float), covariance.astype(float))
 
+    @property
+    def variance(self) -> np.ndarray:
+        return np.diag(self.covariance)
+
     @property
     def deviation(self) -> np.ndarray:
         return np.sqrt(np.diag(self.covariance))
@@ -72,10 +77,9 @@ class Moments:
         np.fill_diagonal(matrix, np.where(self.varies, 1, np.nan))
         return matrix
 
-    def held_constant(self, variables: Sequence[int]) -> Self:
-        """The moments with some variables fixed at their means, so that no fit can use them."""
-        is_free = ~np.isin(np.arange(len(self.mean)), variables)
-        return type(self)(self.n, self.mean, self.covariance * np.outer(is_free, is_free))
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row of ``vectors`` times the covariance matrix."""
+        return vectors @ self.covariance
 
     def select(self, variables: Sequence[int]) -> Self:
         """The moments of some of the variables, in the given order."""
@@ -200,24 +204,31 @@ class Summary:
     its values and towards each pair of them. A rolled-up row counts towards one of the three.
     """
 
-    def __init__(self, spark: SparkSession, sums: pa.Table, features: Features, origin: np.ndarray):
+    def __init__(
+        self,
+        spark: SparkSession,
+        sums: pa.Table,
+        features: Features,
+        origin: np.ndarray,
+        rare_pairs: DataFrame | None = None,
+    ):
         self._spark = spark
         self._sums = sums
         self._features = features
         self._origin = origin
+        self._rare_pairs = rare_pairs
 
     @classmethod
     def scan(
         cls, rows: DataFrame, features: Features, label: str, part: Column | None = None
-    ) -> Self | None:
+    ) -> Self:
         """Summarise rows whose numeric features and label are finite.
 
-        Returns None if the categories have too many values for a dense covariance matrix. A second
-        scan is made if a column lies so far from 0 that its variance would lose precision.
+        A second scan is made if a column lies so far from 0 that its variance would lose precision.
         """
         numeric = [*features.numeric, label]
         summary = cls.from_cells(cell_sums(rows, numeric, features.categorical, part), features)
-        if summary is None or not (totals := summary._totals(None)).is_far_from_zero:
+        if not (totals := summary._totals(None)).is_far_from_zero:
             return summary
         cells = cell_sums(rows, numeric, features.categorical, part, totals.mean)
         return cls.from_cells(cells, features, totals.mean)
@@ -225,20 +236,24 @@ class Summary:
     @classmethod
     def from_cells(
         cls, cells: DataFrame, features: Features, origin: np.ndarray | None = None
-    ) -> Self | None:
-        """Collect the ``cell_sums`` of the numeric features and a label, if they are few enough."""
-        n_numeric = len(features.numeric) + 1
+    ) -> Self:
+        """Summarise the ``cell_sums`` of the numeric features and a label, computing them once."""
+        spark, n_numeric = cells.sparkSession, len(features.numeric) + 1
+        origin = np.zeros(n_numeric) if origin is None else origin
         n_products = n_numeric * (n_numeric + 1) // 2
         values_per_cell = len(features.categorical) + 3 * n_numeric + n_products
-        sums = collect_within(cells, MAX_CELL_VALUES // values_per_cell)
-        if sums is None:
-            rolled_up = roll_up(cells, n_numeric, len(features.categorical))
-            sums = collect_within(rolled_up, MAX_ROLLED_UP_ROWS)
-        if sums is None:
-            return None
-        origin = np.zeros(n_numeric) if origin is None else origin
-        summary = cls(cells.sparkSession, sums, features, origin)
-        return summary if summary.encoding().size <= MAX_DENSE_TERMS else None
+        with cached(cells) as kept:
+            if (sums := collect_within(kept, MAX_CELL_VALUES // values_per_cell)) is not None:
+                return cls(spark, sums, features, origin)
+            rolled_up = stored(roll_up(kept, n_numeric, len(features.categorical)), "sums")
+        pairs = rolled_up.filter("n_values = 2")
+        n_pairs, n_rows = pairs.agg(F.count("*"), F.sum("n_rows")).first()
+        if n_pairs <= MAX_LOCAL_PAIRS:
+            return cls(spark, rolled_up.toArrow(), features, origin)
+        # Fewer than MAX_LOCAL_PAIRS pairs can each hold more than that share of the rows.
+        is_rare = (F.col("n_values") == 2) & (F.col("n_rows") <= n_rows / MAX_LOCAL_PAIRS)
+        common = rolled_up.filter(~is_rare).toArrow()
+        return cls(spark, common, features, origin, rolled_up.filter(is_rare))
 
     @property
     def parts(self) -> list[Hashable]:
@@ -253,27 +268,36 @@ class Summary:
             counts[name] = {row[f"c{index}"]: row["n_rows_sum"] for row in counted.to_pylist()}
         return Encoding(self._features, LocalDictionary(self._spark, counts))
 
-    def moments(self, encoding: Encoding, parts: Parts = None) -> Moments:
+    def moments(self, encoding: Encoding, parts: Parts = None) -> SparseMoments:
         """The moments over ``parts`` of the encoded features, followed by the label."""
-        size = encoding.size + 1
-        numeric = np.array([*range(len(self._features.numeric)), size - 1])
+        size, totals = encoding.size + 1, self._totals(parts)
+        numeric, n = np.array([*range(len(self._features.numeric)), size - 1]), max(totals.n, 1)
         # One spare slot at the end takes what belongs to no indicator.
-        sums, products = np.zeros(size + 1), np.zeros((size + 1, size + 1))
-
-        singles, pairs = self._rows(parts, n_values=1), self._rows(parts, n_values=2)
-        numeric_sums = to_matrix(singles["sums"]).reshape(-1, len(numeric))
+        counts, sums = np.zeros(size + 1), np.zeros((size + 1, len(numeric)))
+        singles = self._rows(parts, n_values=1)
         for position in _indicator_positions(singles, encoding):
-            np.add.at(sums, position, singles["n_rows"].to_numpy().astype(float))
-            np.add.at(products, np.ix_(position, numeric), numeric_sums)
-        for both in combinations(_indicator_positions(pairs, encoding), 2):
-            np.add.at(products, both, pairs["n_rows"].to_numpy().astype(float))
-        sums, products = sums[:size], (products + products.T + np.diag(sums))[:size, :size]
-
-        totals = self._totals(parts)
-        varies, origin = (sums > 0) & (sums < totals.n), np.zeros(size)
-        sums[numeric], varies[numeric], origin[numeric] = totals.sums, totals.varies, self._origin
-        products[np.ix_(numeric, numeric)] = totals.products
-        return Moments.from_sums(totals.n, sums, products, varies, origin)
+            np.add.at(counts, position, singles["n_rows"].to_numpy().astype(float))
+            np.add.at(sums, position, to_matrix(singles["sums"]).reshape(-1, len(numeric)))
+        mean = counts[:size] / n
+        rows = (sums[:size].T / n - np.outer(totals.mean, mean)) * totals.varies[:, None]
+        rows[:, numeric], mean[numeric] = totals.moments().covariance, totals.mean + self._origin
+        pairs = _pair_shares(self._rows(parts, n_values=2), encoding, n)
+        return SparseMoments(totals.n, mean, numeric, rows, pairs, self._rare(encoding, parts, n))
+
+    def _rare(self, encoding: Encoding, parts: Parts, n: int) -> DataFrame | None:
+        """The pairs that were not collected, with the columns of ``Pairs``."""
+        if self._rare_pairs is None:
+            return None
+        names = enumerate(map(quoted, self._features.categorical))
+        rows = PartedRows(self._rare_pairs, F.col("part")).within(parts)
+        named = rows.selectExpr(*[f"c{i} AS {name}" for i, name in names], f"n_rows / {n} AS _share")
+        positions = ", ".join(block.position_sql for block in encoding.blocks)
+        placed = (
+            encoding.with_codes(named)
+            .selectExpr(f"array_compact(array({positions})) AS at", "_share")
+            .filter("size(at) = 2")
+        )
+        return stored(placed.selectExpr("at[0]", "at[1]", "_share").toDF(*Pairs._fields), "pairs")
 
     def _totals(self, parts: Parts) -> NumericTotals:
         return NumericTotals.of(self._rows(parts, n_values=0), len(self._origin))
@@ -297,8 +321,20 @@ def _indicator_positions(rows: pa.Table, encoding: Encoding) -> list[np.ndarray]
     return positions
 
 
+def _pair_shares(rows: pa.Table, encoding: Encoding, n: int) -> Pairs:
+    """The distinct pairs of indicators, in ascending order, with their share of ``n`` rows."""
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for left, right in combinations(_indicator_positions(rows, encoding), 2):
+        is_pair = (left >= 0) & (right >= 0)
+        keys.append((left.astype(np.int64) << 32 | right)[is_pair])
+        counts.append(rows["n_rows"].to_numpy()[is_pair])
+    distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+    return Pairs(*np.divmod(distinct, 2**32), np.bincount(numbers, np.concatenate(counts)) / n)
+
+
 def numeric_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of finite numeric columns."""
     *others, last = columns
     summary = Summary.scan(rows, Features(tuple(others)), last)
-    return summary.moments(summary.encoding())
+    moments = summary.moments(summary.encoding())
+    return Moments(moments.n, moments.mean, moments.numeric_rows)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.values import month_start
 from rowcast.operators.metrics import CONFUSION_CELLS, CONFUSION_SCHEMA, confusion_counts
-from rowcast.operators.regression.linear import SummarisedProblem
-from rowcast.operators.statistics.moments import MAX_DENSE_TERMS, Summary, cell_sums
+from rowcast.operators.regression.linear import LinearProblem
+from rowcast.operators.statistics.moments import Summary, cell_sums
 from rowcast.plans.subscribers.engagement import RIDGE
 from rowcast.plans.subscribers.examples import FEATURES, VIEWS, usable_observations
 from rowcast.plans.subscribers.inactivity import with_baseline
@@ -35,10 +35,7 @@ class EngagementRefit(StreamingJob):
         return cell_sums(usable, [*FEATURES.numeric, VIEWS], FEATURES.categorical)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        summary = Summary.from_cells(batch, FEATURES)
-        if summary is None:
-            raise ValueError(f"a refit from sums takes at most {MAX_DENSE_TERMS} category values")
-        model = SummarisedProblem(summary).fit(RIDGE)
+        model = LinearProblem(Summary.from_cells(batch, FEATURES)).fit(RIDGE)
         terms = model.coefficient_table().selectExpr("*", f"{model.n_rows}L AS n_rows")
         self.models.commit(batch_id, terms.coalesce(1))
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rowcast.frames import cached, collect_within
 from rowcast.operators import lookups, passes
+from rowcast.operators.features.encoding import Features
+from rowcast.operators.regression.linear import linear_problem
 from rowcast.operators.running import running_totals
 from rowcast.operators.splits import PartedRows, Split
 from tests.support.tables import assert_same_rows, n_cached, physical_plan, tuples
@@ -28,7 +30,7 @@ def test_split_refuses_impossible_shares():
 
 def test_null_is_a_part_like_any_other(spark):
     parted = PartedRows(spark.range(3), F.expr("nullif(id, 1)"))
-    assert set(parted.parts()) == {0, None, 2}
+    assert set(linear_problem(parted.rows, Features(()), "id", parted.part).parts) == {0, None, 2}
     assert tuples(parted.within([None, 2])) == [(1,), (2,)]
     assert parted.within([]).isEmpty()
 

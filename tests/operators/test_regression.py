@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from rowcast.frames import local_frame
 from rowcast.operators.features.encoding import Features
 from rowcast.operators.metrics import Confusion
-from rowcast.operators.regression import logistic
+from rowcast.operators.regression import logistic, penalties
 from rowcast.operators.regression.linear import linear_problem
 from rowcast.operators.regression.logistic import logistic_problem
 from rowcast.operators.regression.model import LinearModel, LogisticModel
-from rowcast.operators.regression.penalties import Penalty, minimise_quadratic
+from rowcast.operators.regression.penalties import Penalty, minimise_together, quadratic_search
 from rowcast.operators.statistics import moments
-from tests.support.tables import assert_same_rows, close_to, tuples
+from tests.support.tables import assert_same_rows, close_to, counted_jobs, counted_reads, tuples
 
 FEATURES = Features(("a", "b", "constant"), ("kind",))
 PENALTIES = [Penalty(), Penalty(0.05, 0), Penalty(0.05, 0.5), Penalty(0.05, 1)]
+WIDE_FEATURES = Features(("a",), ("code", "kind"))
+WIDE_GRID = penalties.penalty_grid((0.001, 0.01, 0.1), (0, 0.5, 1))
 
 
 @pytest.fixture(scope="module")
@@ -81,30 +83,87 @@ def test_cells_too_many_to_collect_are_rolled_up_to_the_same_moments(rows, monke
         monkeypatch.setattr(moments, "MAX_CELL_VALUES", limit)
         summary = moments.Summary.scan(rows, features, "y", F.col("part"))
         results.append(summary.moments(summary.encoding([0]), [1, 2]))
-    assert results[1].covariance == close_to(results[0].covariance, 1e-12)
+    identity = np.eye(len(results[0].mean))
+    assert results[1].times(identity) == close_to(results[0].times(identity), 1e-12)
     assert results[1].mean == close_to(results[0].mean, 1e-12)
 
 
-def test_a_linear_model_too_wide_for_sums_gets_the_same_fit(rows, monkeypatch):
-    narrow = linear_problem(rows, FEATURES, "y", F.col("part"))
-    monkeypatch.setattr(moments, "MAX_DENSE_TERMS", 2)
-    wide = linear_problem(rows, FEATURES, "y", F.col("part"))
-    assert type(wide) is not type(narrow) and set(wide.parts) == set(narrow.parts)
-    found, expected = (each.fit(PENALTIES[2], [0, 1], without=["b"]) for each in (wide, narrow))
-    assert weights(found) == close_to(weights(expected), 1e-4) and expected.coefficients[1] == 0
-    assert (found.objective, found.n_rows) == close_to((expected.objective, expected.n_rows))
-    assert wide.evaluate(found, [2]).r2 == close_to(narrow.evaluate(expected, [2]).r2, 1e-4)
-    assert wide.evaluate(wide.fit(parts=[7]), [2]) == narrow.evaluate(narrow.fit(parts=[7]), [2])
-
-
-def test_a_logistic_model_too_wide_for_newton_steps_gets_the_same_fit(rows, monkeypatch):
-    results = []
-    for limit in (100, 2):
-        monkeypatch.setattr(logistic, "MAX_NEWTON_TERMS", limit)
-        with logistic_problem(rows, FEATURES, part=F.col("part")) as problem:
+def wide_table(n_values):
+    random, n = np.random.default_rng(5), 4 * n_values
+    a, code, kind = random.normal(5, 2, n), np.arange(n) % n_values, random.integers(6, size=n)
+    y = a + np.sin(code) + kind / 3 + random.normal(0, 1, n)
+    return pd.DataFrame({"a": a, "code": code, "kind": kind, "y": y, "label": (y > 6).astype(int)})
+
+
+def assert_minimum(model, table, label, link, ridge_scale, ddof, tolerance):
+    """The conditions for a minimum hold, by the rows themselves."""
+    values = model.encoding.dictionary.values()
+    codes = [pd.Index(values[name]).get_indexer(table[name].astype(str)) for name in values]
+    blocks = np.split(model.coefficients[1:], [len(values["code"]) - 1])
+    margin = model.intercept + model.coefficients[0] * table.a
+    margin += sum(np.append(block, 0)[code] for block, code in zip(blocks, codes))
+    errors, n = table[label] - link(margin), len(table)
+    shares = np.concatenate([np.bincount(code)[:-1] for code in codes]) / n
+    scale = np.sqrt(np.append(table.a.var(ddof=0), shares * (1 - shares)) * n / (n - ddof))
+    sums = [[errors @ table.a], *(np.bincount(code, errors)[:-1] for code in codes)]
+    scaled, lasso = model.coefficients * scale, model.penalty.lasso
+    pull = np.concatenate(sums) / n / scale - model.penalty.ridge / ridge_scale * scaled
+    assert abs(errors.mean()) < tolerance and np.abs(pull).max() <= lasso + tolerance
+    assert pull[scaled != 0] == close_to(lasso * np.sign(scaled[scaled != 0]), tolerance)
+    return errors
+
+
+def test_a_linear_grid_on_3000_terms_is_fitted_and_scored_in_one_scan(spark):
+    table = wide_table(3_000)
+    rows, n_read = counted_reads(spark.createDataFrame(table))
+    with counted_jobs(spark) as jobs:
+        problem = linear_problem(rows, WIDE_FEATURES, "y")
+        models = problem.fit_each([Penalty(), *WIDE_GRID])
+        scores = problem.evaluate_each(models)
+    assert n_read.value == len(table) and len(jobs) <= 8
+    for model, found in zip(models, scores):
+        errors = assert_minimum(model, table, "y", np.asarray, table.y.std(ddof=0), 0, 1e-9)
+        assert found.rmse == close_to(np.sqrt((errors**2).mean()))
+
+
+def test_a_logistic_grid_on_500_terms_shares_a_few_passes(spark):
+    table = wide_table(500)
+    rows, n_read = counted_reads(spark.createDataFrame(table))
+    with counted_jobs(spark) as jobs, logistic_problem(rows, WIDE_FEATURES) as problem:
+        models = problem.fit_each(WIDE_GRID)
+        confusions = problem.evaluate_each(models)
+    assert n_read.value == 2 * len(table) and len(jobs) <= 25
+    for model, found in zip(models, confusions):
+        errors = assert_minimum(model, table, "label", lambda x: 1 / (1 + np.exp(-x)), 1, 1, 1e-6)
+        assert found.accuracy == close_to((errors.abs() < 0.5).mean())
+
+
+def test_pairs_that_stay_on_the_cluster_give_the_same_fits(rows, monkeypatch):
+    rows = rows.selectExpr("*", "int(b) % 3 AS second")
+    features, results = Features(("a", "b"), ("kind", "second")), []
+    for limit in (10**6, 30):
+        monkeypatch.setattr(moments, "MAX_CELL_VALUES", limit)
+        monkeypatch.setattr(moments, "MAX_LOCAL_PAIRS", limit)
+        counted, n_read = counted_reads(rows)
+        problem = linear_problem(counted, features, "y", F.col("part"))
+        model = problem.fit(PENALTIES[2], [0, 1], without=["b"])
+        results.append([*weights(model), model.objective, problem.evaluate(model, [2]).r2])
+        assert problem.evaluate(problem.fit(parts=[7]), [2]).r2 is None
+        assert (n_read.value, model.coefficients[1]) == (400, 0)
+        with logistic_problem(rows, features, part=F.col("part")) as problem:
             model = problem.fit(PENALTIES[2], [0, 1])
             results.append([*weights(model), model.objective, *problem.evaluate(model, [2]).cells])
-    assert results[1] == close_to(results[0], 1e-3)
+    assert results[2] == close_to(results[0], 1e-9)
+    assert results[3] == close_to(results[1], 1e-3)
+
+
+def test_a_fit_that_does_not_converge_says_so(rows, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="1 passes"), logistic_problem(rows, FEATURES) as task:
+        task.fit()
+    monkeypatch.setattr(penalties, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="1 steps"):
+        linear_problem(rows, FEATURES, "y").fit()
 
 
 def test_columns_far_from_zero_lose_no_precision(rows):
@@ -170,7 +229,8 @@ def test_lasso_solutions_are_optimal_even_for_repeated_features(seed, n_rows, wi
     random = np.random.default_rng(seed)
     x = random.normal(size=(n_rows, width))[:, random.integers(width, size=width + 2)]
     curvature, slope = x.T @ x / n_rows, x.T @ random.normal(size=n_rows) / n_rows
-    solution = minimise_quadratic(curvature, slope, np.full(len(slope), lasso))
+    search = quadratic_search(slope, np.zeros(len(slope)), np.full(len(slope), lasso))
+    (solution,) = minimise_together([search], lambda vectors: vectors @ curvature)
     pull = slope - curvature @ solution
     assert np.all(np.abs(pull) <= lasso + 1e-8)
     assert pull[solution != 0] == close_to(lasso * np.sign(solution[solution != 0]), 1e-8)

@@ -1,8 +1,10 @@
 """Run analyses and DuckDB statements on a folder of tables, and compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,6 +79,47 @@ def physical_plan(rows: DataFrame) -> str:
     )
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the ids of the Spark jobs that ran in the context."""
+    context, group, job_ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield job_ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    job_ids += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plan of every query that ran in the context."""
+
+    def history() -> object:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    earlier, plans = history(), []
+    last_id = -1 if earlier.isEmpty() else earlier.last().executionId()
+    yield plans
+    newest_first = history().reverseIterator()
+    while newest_first.hasNext() and (query := newest_first.next()).executionId() > last_id:
+        plans.append(query.physicalPlanDescription())
+
+
+def counted_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that grows whenever one of them is computed."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def n_cached(spark: SparkSession) -> int:
     """How many data sets are cached, apart from the factors of MLlib's ALS, which it keeps."""
     names = [rdd.name() for rdd in spark.sparkContext._jsc.getPersistentRDDs().values()]
