@@ -1,41 +1,44 @@
 """CSV exports on disk: a header line, then records whose types are inferred."""
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from rowcast.functions.values import quoted
 from rowcast.sources.tables import Table
 from rowcast.storage import checkpointed
 
 CSV_PATTERN = "*.csv"
+NUMBER_TYPES = ("int", "bigint", "double")
+
+
+def name_filter(path: str) -> str:
+    """A pattern for the files that a path names itself, and for the CSV files of a folder."""
+    own = path.rstrip("/").rpartition("/")[2]
+    # Outside braces a comma stands for itself, and it must keep doing so inside the new ones.
+    own = re.sub(r",(?![^{]*})", r"\\,", own)
+    return f"{{{CSV_PATTERN},{own}}}"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, pattern: str = CSV_PATTERN
+    spark: SparkSession, path: str, schema: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Read a file, a folder or a glob as one table. Every file starts with its own header.
 
-    Only files whose name matches ``pattern`` are read. Giving a ``schema`` saves the scan that
-    infers the types.
+    Every file that the path names is read, and of a folder those named ``*.csv``; a ``pattern`` for
+    the names replaces that choice. A record is one line, so large files can be split. Giving a
+    ``schema`` saves the scan that infers the types.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=schema is None,
-        escape='"',
-        pathGlobFilter=pattern,
-    )
+    return _reader(spark, path, pattern).csv(path, schema=schema, inferSchema=schema is None)
 
 
 def read_export(
-    spark: SparkSession, table: Table, path: str, pattern: str = CSV_PATTERN
+    spark: SparkSession, table: Table, path: str, pattern: str | None = None
 ) -> DataFrame:
-    """Read CSV exports of ``table`` and bring them into the table's shape."""
-    return conform(read_csv(spark, path, pattern=pattern), table)
+    """Read CSV exports of ``table`` as text, and bring them into the table's shape."""
+    return conform(_reader(spark, path, pattern).csv(path), table)
 
 
 def conform(export: DataFrame, table: Table) -> DataFrame:
@@ -43,22 +46,26 @@ def conform(export: DataFrame, table: Table) -> DataFrame:
 
     Names match whatever their case and punctuation, so ``NoOfReps`` is ``no_of_reps``. Unknown
     columns are dropped, and absent ones stay absent, so a job that needs one fails by naming it.
-    Text that does not fit its column, such as ``n/a`` for a count, becomes null. An export without
+    Each cell is converted from its own text, and one that does not fit, such as ``n/a`` for a count,
+    becomes null. No number is narrowed: a weight of 72.5 makes its column a double. An export without
     an id gets one, and is checkpointed so that a retried task cannot number the rows differently.
     """
     names = {_plain(name): name for name in table.columns}
     names.update({_plain(alias): name for alias, name in table.aliases.items()})
-    fields: dict[str, StructField] = {}
-    for field in export.schema:
-        name = names.get(_plain(field.name))
+    fields: dict[str, str] = {}
+    for field in export.columns:
+        name = names.get(_plain(field))
         if name in fields:
-            raise ValueError(f"both {fields[name].name!r} and {field.name!r} stand for {name!r}")
+            raise ValueError(f"both {fields[name]!r} and {field!r} stand for {name!r}")
         if name:
             fields[name] = field
     if not fields:
         raise ValueError(f"none of the columns {export.columns} belongs to {table.name}")
 
-    columns = {name: _converted(field, table.columns[name]) for name, field in fields.items()}
+    texts = {name: F.col(quoted(field)).cast("string") for name, field in fields.items()}
+    counts = {name: text for name, text in texts.items() if table.columns[name] == "int"}
+    types = {**table.columns, **_number_types(export, counts)}
+    columns = {name: text.try_cast(types[name]) for name, text in texts.items()}
     needs_key = table.generated_key is not None and table.generated_key not in columns
     if needs_key:
         columns[table.generated_key] = F.monotonically_increasing_id()
@@ -70,11 +77,16 @@ def _plain(name: str) -> str:
     return re.sub(r"[\W_]", "", name).lower()
 
 
-def _converted(field: StructField, type_name: str) -> Column:
-    """Cast to the table's type, except that no number is narrowed: a weight of 72.5 stays."""
-    column = F.col(quoted(field.name))
-    is_number = isinstance(field.dataType, NumericType)
-    is_fraction = is_number and not isinstance(field.dataType, IntegralType)
-    if (type_name == "int" and is_number) or (type_name == "bigint" and is_fraction):
-        return column
-    return column.try_cast(type_name)
+def _reader(spark: SparkSession, path: str, pattern: str | None) -> DataFrameReader:
+    return spark.read.options(header=True, escape='"', pathGlobFilter=pattern or name_filter(path))
+
+
+def _number_types(export: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
+    """For each column, the narrowest type that holds all of its cells that are numbers."""
+
+    def widest(text: Column) -> Column:
+        fits = [F.when(text.try_cast(kind).isNotNull(), n) for n, kind in enumerate(NUMBER_TYPES)]
+        return F.max(F.coalesce(*fits))
+
+    widths = export.agg(*map(widest, texts.values())).first() if texts else ()
+    return {name: NUMBER_TYPES[width or 0] for name, width in zip(texts, widths)}

@@ -1,5 +1,6 @@
 """Reading CSV exports, and bringing them into a table's shape."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -51,3 +52,27 @@ def test_ambiguous_and_foreign_headers_are_refused(spark, tmp_path, header, mess
     (tmp_path / "houses.csv").write_text(f"{header}\n1,2\n")
     with pytest.raises(ValueError, match=message):
         read_export(spark, HOUSES, str(tmp_path))
+
+
+def test_each_cell_is_converted_from_its_own_text(spark, tmp_path):
+    lines = ["competitor_id,gender,weight,age", "1,01,72.5,7", "2,1,60.5,", f"{2**60 + 1},1,n/a,?"]
+    (tmp_path / "gym.csv").write_text("\n".join([*lines, "4.5,1.0,70,8"]))
+    rows = read_export(spark, GYM_COMPETITORS, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "string", "int", "double"]
+    assert tuples(rows) == [
+        (None, "1.0", 8, 70.0),
+        (1, "01", 7, 72.5),
+        (2, "1", None, 60.5),
+        (2**60 + 1, "1", None, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "wanted"),
+    [("*.csv*", [1, 2]), ("*", [1, 2, 3]), ("3,x.txt", [3]), ("*.{gz,txt}", [2, 3]), ("", [1])],
+)
+def test_every_file_that_a_path_names_is_read(spark, tmp_path, name, wanted):
+    (tmp_path / "1.csv").write_text("n\n1\n")
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"n\n2\n"))
+    (tmp_path / "3,x.txt").write_text("n\n3\n")
+    assert [n for (n,) in tuples(read_csv(spark, f"{tmp_path}/{name}"))] == wanted
