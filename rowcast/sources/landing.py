@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.frames import cached, spread
+from rowcast.frames import cached
 from rowcast.functions import csv_text
 from rowcast.functions.csv_text import line_fields, text_lines, typed_value
 from rowcast.operators.lookups import attach
 from rowcast.sources.tables import Table
 from rowcast.storage import checkpointed, written
 
-LARGE_FILE_BYTES = 4 * 2**20
+LINES_PER_PIECE = 4_096
 ORIGIN_COLUMNS = ("file_name", "record_no", "raw_line")
 QUARANTINE_SCHEMA = "file_name string, record_no int, raw_line string, problem string"
 
@@ -31,15 +31,9 @@ def csv_files(files: DataFrame, folder: str | None = None) -> DataFrame:
 def records_of(files: DataFrame) -> DataFrame:
     """Cut files into records, numbered from 1. Works on streams too.
 
-    The records of a large file are shuffled, so that many tasks share their parsing. Those of all
-    other files stay where they are.
+    The texts are read once. They are dealt to tasks in pieces, so many tasks share a large file.
     """
-    lines = F.posexplode(text_lines("file_text")).alias("record_no", "raw_line")
-    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
-    of_small = spread(files.filter(~is_large)).select("file_name", "folder", lines)
-    of_large = files.filter(is_large).select("file_name", "folder", lines)
-    both = of_small.unionByName(of_large.repartition("file_name", "record_no"))
-    return both.filter("record_no > 0")
+    return _lines_of(files).filter("record_no > 0")
 
 
 def parse_records(records: DataFrame, table: Table) -> DataFrame:
@@ -92,30 +86,35 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     The names come from the header of the folder's first file that has one. Records with another
     number of fields are ignored. A column gets the narrowest type that holds all of its values.
     """
-    columns = (
-        files.select("folder", "file_name", csv_text.first_line("file_text").alias("header"))
-        .groupBy("folder")
-        .agg(F.expr("min_by(header, if(header IS NULL, NULL, file_name)) AS header"))
-        .select("folder", line_fields(F.col("header")).alias("names"))
-        .selectExpr("folder", "size(names) width", "posexplode(names) AS (position, column_name)")
-    )
-    profiles = (
-        _with_fields(records_of(files))
-        .selectExpr("folder", "size(fields) AS width", "posexplode(fields) AS (position, field)")
-        .groupBy("folder", "width", "position")
+    header = F.expr("if(record_no = 0, struct(file_name, field), NULL) AS header")
+    # Each header field forms a group of its own, so that the same scan yields names and profiles.
+    groups = (
+        _with_fields(_lines_of(files))
+        .selectExpr("*", "size(fields) AS width", "posexplode(fields) AS (position, field)")
+        .groupBy("folder", "width", "position", header)
         .agg(
             F.bit_and(csv_text.fitting_types(F.col("field"))).alias("types"),
             F.expr("count_if(field = '') AS null_count"),
             F.expr("count_if(field != '') AS value_count"),
         )
     )
-    return columns.join(profiles, ["folder", "width", "position"], "left").select(
-        "folder",
-        F.expr("position + 1 AS ordinal"),
-        "column_name",
-        csv_text.narrowest_type(F.col("types")).alias("inferred_type"),
-        F.expr("nvl(null_count, 0) AS null_count"),
-        F.expr("nvl(value_count, 0) AS value_count"),
+    profile = [
+        F.expr(f"max({name}) FILTER (WHERE header IS NULL) AS {name}")
+        for name in ("types", "null_count", "value_count")
+    ]
+    return (
+        groups.groupBy("folder", "width", "position")
+        .agg(F.min("header").alias("header"), *profile)
+        .withColumn("first_file", F.expr("min(header.file_name) OVER (PARTITION BY folder)"))
+        .filter("header.file_name = first_file")
+        .select(
+            "folder",
+            F.expr("position + 1 AS ordinal"),
+            F.expr("header.field AS column_name"),
+            csv_text.narrowest_type(F.col("types")).alias("inferred_type"),
+            F.expr("nvl(null_count, 0) AS null_count"),
+            F.expr("nvl(value_count, 0) AS value_count"),
+        )
     )
 
 
@@ -162,27 +161,40 @@ def _beside_their_folders(summaries: DataFrame) -> DataFrame:
         .groupBy("folder", "header")
         .count()
         .groupBy("folder")
-        .agg(
-            F.expr("min(struct(-count, header)).header AS usual_header"),
-            F.expr("sum(count) AS n_files"),
-        )
+        .agg(F.expr("min(struct(-count, header)).header AS usual_header"))
     )
     originals = (
         summaries.filter("n_records > 0")
         .groupBy("folder", "digest")
         .agg(F.min("file_name").alias("original"), F.count("*").alias("n_files"))
         .filter("n_files > 1")
+        .drop("n_files")
     )
     n_files, n_folders, row_bytes = summaries.selectExpr(
         "count(*)",
         "count(DISTINCT folder)",
         "nvl(max(octet_length(concat_ws('', file_name, folder, header, digest))), 0)",
     ).first()
-    join = partial(attach, frequency="n_files", row_bytes=row_bytes)
+    join = partial(attach, row_bytes=row_bytes)
     with_originals = join(summaries, originals, ["folder", "digest"], n_keys=n_files // 2)
     return join(with_originals, usual_headers, ["folder"], n_keys=n_folders)
 
 
+def _lines_of(files: DataFrame) -> DataFrame:
+    """Like ``records_of``, but with each header as record 0."""
+    pieces = (
+        f"transform(sequence(0, size(lines), {LINES_PER_PIECE}),"
+        f" first -> struct(first AS first, slice(lines, first + 1, {LINES_PER_PIECE}) AS piece))"
+    )
+    return (
+        files.withColumn("lines", _computed_once(text_lines("file_text")))
+        .selectExpr("file_name", "folder", f"inline({pieces})")
+        .repartition("file_name", "first")
+        .selectExpr("file_name", "folder", "first", "posexplode(piece) AS (place, raw_line)")
+        .selectExpr("file_name", "folder", "first + place AS record_no", "raw_line")
+    )
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", _computed_once(line_fields(F.col("raw_line"))))
 

@@ -11,8 +11,8 @@ from rowcast.functions import csv_text
 from rowcast.operators import lookups
 from rowcast.plans.inputs.exports import csv_file_audit
 from rowcast.sources import folders, landing
-from rowcast.sources.tables import COURSE_VIEWS
-from tests.support.tables import assert_same_rows, tuples
+from rowcast.sources.tables import COURSE_VIEWS, EXPORT_FILES
+from tests.support.tables import assert_same_rows, physical_plan, tuples
 
 FILES = "file_name string, folder string, file_text string"
 
@@ -70,7 +70,7 @@ def test_every_record_is_either_accepted_or_quarantined_with_a_reason(spark, tmp
 
 
 def test_the_records_of_a_large_file_are_shared_among_tasks(spark, monkeypatch, configure):
-    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(landing, "LINES_PER_PIECE", 10)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     sizes = {"large.csv": 500, "small.csv": 3}
     texts = [(name, "x", "\n".join(map(str, range(n + 1)))) for name, n in sizes.items()]
@@ -82,6 +82,15 @@ def test_the_records_of_a_large_file_are_shared_among_tasks(spark, monkeypatch,
     assert tasks.nunique().to_dict() == {"large.csv": 8, "small.csv": 1}
 
 
+def test_landed_text_is_scanned_once_and_a_line_is_split_once(built):
+    files = built.frame(EXPORT_FILES)
+    records = landing.records_of(files)
+    for result in (records, landing.infer_schemas(files)):
+        assert physical_plan(result).count(") Scan parquet") == 1
+    parsed = physical_plan(landing.accepted(landing.parse_records(records, COURSE_VIEWS)))
+    assert parsed.count("split(raw_line") == 1
+
+
 def test_audit_of_more_files_than_can_be_broadcast(built, monkeypatch):
     expected = built.arrow(csv_file_audit)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 700)
