@@ -9,12 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.frames import collect_within
 from rowcast.functions.aggregates import within_one_sql
 from rowcast.functions.vectors import struct_list_fields
+from rowcast.operators.lookups import attach
+from rowcast.operators.running import running_totals
+from rowcast.storage import stored
 
-MAX_MATRIX_COLUMNS = 100_000
 ITEMS_PER_TILE = 512
+MIN_USER_SHARDS = 16
 # The most matrix cells, or products, that a task works on at a time.
 MAX_CELLS = 1_000_000
 
@@ -27,26 +29,36 @@ _MERGES = (
 )
 
 
+class Catalogue:
+    """The distinct ``item_id`` values of some rows, numbered on the cluster in ascending order."""
+
+    def __init__(self, rows: DataFrame):
+        items = stored(rows.select("item_id").distinct(), "items")
+        placed = running_totals(items, [], ["item_id"], {"place": F.lit(1)})
+        self.table = placed.selectExpr("item_id", "int(place - 1) AS position")
+        self.size = items.count()
+
+    def with_positions(self, rows: DataFrame) -> DataFrame:
+        return attach(rows, self.table, ["item_id"], n_keys=self.size, row_bytes=16)
+
+
 class RatingMatrix:
     """Summed ratings, with one row per ``user_id`` and one column per ``item_id``, ascending."""
 
     def __init__(self, ratings: DataFrame):
-        items = collect_within(ratings.select("item_id").distinct(), MAX_MATRIX_COLUMNS)
-        if items is None:
-            raise ValueError(f"a dense matrix row holds at most {MAX_MATRIX_COLUMNS} items")
-        self.item_ids = np.sort(items["item_id"].to_numpy())
+        self.items = Catalogue(ratings)
         self._ratings = ratings
 
     def as_arrays(self) -> DataFrame:
         """``user_id``, the ``n_items`` rated, and ``ratings`` with null for every unrated item."""
-        item_ids, width = self.item_ids, len(self.item_ids)
+        width = self.items.size
         step = max(1, MAX_CELLS // max(width, 1))
 
         def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for users in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
-                rated, totals = struct_list_fields(users["cells"])
+                positions, totals = struct_list_fields(users["cells"])
                 row_starts = pc.list_parent_indices(users["cells"]).to_numpy() * width
-                filled = row_starts + np.searchsorted(item_ids, rated)
+                filled = row_starts + positions
                 values = np.zeros(users.num_rows * width)
                 is_null = np.ones(len(values), dtype=bool)
                 values[filled], is_null[filled] = totals, False
@@ -57,45 +69,32 @@ class RatingMatrix:
                     ["user_id", "n_items", "ratings"],
                 )
 
+        total = F.expr("double(sum(rating)) AS total")
         return (
-            self._ratings.groupBy("user_id", "item_id")
-            .agg(F.expr("double(sum(rating)) AS total"))
+            self.items.with_positions(self._ratings.groupBy("user_id", "item_id").agg(total))
             .groupBy("user_id")
-            .agg(F.expr("collect_list(struct(item_id, total)) AS cells"))
+            .agg(F.expr("collect_list(struct(position, total)) AS cells"))
             .mapInArrow(unfold, "user_id bigint, n_items int, ratings array<double>")
         )
 
     def as_columns(self) -> DataFrame:
         """``user_id``, then one column per item, named by its id."""
-        columns = [f"ratings[{index}] AS `{item}`" for index, item in enumerate(self.item_ids)]
+        names = self.items.table.orderBy("position").collect()
+        columns = [f"ratings[{position}] AS `{item}`" for item, position in names]
         return self.as_arrays().selectExpr("user_id", *columns)
 
 
-def item_correlations(cells: DataFrame, n_items: int, min_users: int = 2) -> DataFrame:
+def item_correlations(cells: DataFrame, items: Catalogue, min_users: int = 2) -> DataFrame:
     """Correlate each pair of items over the users who have a value for both.
 
-    ``cells`` has one ``value`` per ``user_id`` and ``item_id``, for roughly ``n_items`` items. The
-    result has ``item_a < item_b``, ``n_users`` and ``correlation``, which is null if either item's
-    values are all equal among those users.
+    ``cells`` has one ``value`` per ``user_id`` and ``item_id``. The result has ``item_a < item_b``,
+    ``n_users`` and ``correlation``, which is null if either item's values are all equal among those
+    users.
 
-    The sums are entries of the sparse matrix's Gram product. Each task multiplies its own users'
-    rows and emits sums per pair of items, so no row is made or shuffled per user and pair. A large
-    catalogue is cut into tiles of columns, which are multiplied tile by tile. That bounds every
-    row, and spreads the work of a user who has rated a great many items over the cluster.
+    The sums are entries of the sparse matrix's Gram product, which is cut into tiles. A task adds
+    its users' products into the matrices of one tile at a time, so no row is made per user and pair.
     """
-    n_tiles = max(1, math.ceil(n_items / ITEMS_PER_TILE))
-    strips = cells.groupBy("user_id", F.expr(f"pmod(xxhash64(item_id), {n_tiles}) AS tile")).agg(
-        F.expr("collect_list(struct(item_id, double(value))) AS strip")
-    )
-    if n_tiles == 1:
-        factors = strips.selectExpr("strip AS left", "strip AS right")
-    else:
-        factors = (
-            strips.selectExpr("user_id", "tile AS left_tile", "strip AS left")
-            .join(strips.selectExpr("user_id", "strip AS right").hint("merge"), "user_id")
-            .repartition("user_id", "left_tile")
-            .select("left", "right")
-        )
+    factors = tile_factors(cells, items)
     schema = "item_a bigint, item_b bigint, " + ", ".join(f"{name} double" for name in _MERGES)
     merged = [F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGES.items()]
     sums = factors.mapInArrow(_gram_products, schema).groupBy(_PAIR).agg(*merged)
@@ -108,39 +107,80 @@ def item_correlations(cells: DataFrame, n_items: int, min_users: int = 2) -> Dat
     )
 
 
+def tile_factors(cells: DataFrame, items: Catalogue) -> DataFrame:
+    """Each user's ``left`` and ``right`` cells for each pair of tiles that they have cells in.
+
+    A user's tiles are paired as numbers. The cells are joined on by user and tile, so no single
+    task copies or multiplies all the cells of a user who has a great many.
+    """
+    cell = f"struct(position % {ITEMS_PER_TILE} AS slot, item_id, double(value) AS value)"
+    strips = (
+        items.with_positions(cells)
+        .groupBy("user_id", F.expr(f"position DIV {ITEMS_PER_TILE} AS tile"))
+        .agg(F.expr(f"sort_array(collect_list({cell})) AS strip"))
+    )
+    n_tiles = math.ceil(items.size / ITEMS_PER_TILE)
+    if n_tiles <= 1:
+        return strips.selectExpr("tile left_tile", "tile right_tile", "strip left", "strip right")
+    strips, tiles = stored(strips, "strips"), ["left_tile", "right_tile"]
+    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(MIN_USER_SHARDS, 8 * n_tasks // n_tiles**2)
+    return (
+        strips.groupBy("user_id")
+        .agg(F.collect_list("tile").alias("tiles"))
+        .selectExpr("*", "explode(tiles) AS left_tile")
+        .join(strips.toDF("user_id", "left_tile", "left").hint("merge"), ["user_id", "left_tile"])
+        .selectExpr("*", "explode(filter(tiles, tile -> tile >= left_tile)) AS right_tile")
+        .join(strips.toDF("user_id", "right_tile", "right").hint("merge"), ["user_id", "right_tile"])
+        .repartition(*tiles, F.pmod(F.hash("user_id"), F.lit(n_shards)))
+        .select(*tiles, "left", "right")
+        .sortWithinPartitions(*tiles)
+    )
+
+
+class _TileSums:
+    """The matrices of ``_MERGES`` for one pair of tiles. ``drain`` empties them for the next."""
+
+    START = np.array([[{"sum": 0, "min": np.inf, "max": -np.inf}[m]] for m in _MERGES.values()])
+
+    def __init__(self) -> None:
+        self._sums = np.repeat(self.START, ITEMS_PER_TILE**2, axis=1)
+        self._items = np.zeros((2, ITEMS_PER_TILE), np.int64)
+
+    def add(self, left: pa.ListArray, right: pa.ListArray, is_diagonal: bool) -> None:
+        left_slots, left_items, left_values = struct_list_fields(left)
+        right_slots, right_items, right_values = struct_list_fields(right)
+        self._items[0, left_slots], self._items[1, right_slots] = left_items, right_items
+        row, lengths = pc.list_parent_indices(left).to_numpy(), right.value_lengths().to_numpy()
+        ends = np.cumsum(lengths)[row]
+        # Within one tile, a cell meets only the later cells of its user.
+        n_partners = ends - np.arange(len(row)) - 1 if is_diagonal else lengths[row]
+        i = np.repeat(np.arange(len(row)), n_partners)
+        j = np.arange(len(i)) + (ends - np.cumsum(n_partners))[i]
+        cells, a, b = left_slots[i] * ITEMS_PER_TILE + right_slots[j], left_values[i], right_values[j]
+        terms = [1.0, a, b, a * a, b * b, a * b, a, b, a, b]
+        for sums, merge, term in zip(self._sums, _MERGES.values(), terms):
+            {"sum": np.add, "min": np.minimum, "max": np.maximum}[merge].at(sums, cells, term)
+
+    def drain(self) -> pa.RecordBatch:
+        cells = np.flatnonzero(self._sums[0])
+        items = [ids[slots] for ids, slots in zip(self._items, np.divmod(cells, ITEMS_PER_TILE))]
+        batch = pa.record_batch([*items, *self._sums[:, cells]], [*_PAIR, *_MERGES])
+        self._sums[:, cells] = self.START
+        return batch
+
+
 def _gram_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Multiply slices of bounded work, and add up their products for as long as they stay small."""
-    held: list[pa.Table] = []
+    """Add up rows that are sorted by their tiles, in slices of bounded work."""
+    sums, current = _TileSums(), None
     for batch in batches:
-        left, right = (pc.list_value_length(column).to_numpy() for column in batch.columns)
+        left, right = (batch[side].value_lengths().to_numpy() for side in ("left", "right"))
         share = np.cumsum(left.astype(np.int64) * right) // MAX_CELLS
-        _, starts, lengths = np.unique(share, return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths):
-            held = [_per_item_pair([*held, _products(*batch.slice(start, length).columns)])]
-            if held[0].num_rows > MAX_CELLS // 4:
-                yield from held.pop().to_batches()
-    for table in held:
-        yield from table.to_batches()
-
-
-def _products(left: pa.ListArray, right: pa.ListArray) -> pa.Table:
-    """The summands, above the diagonal, of the product of two sparse matrices with equal rows."""
-    left_items, left_values = struct_list_fields(left)
-    right_items, right_values = struct_list_fields(right)
-    row = pc.list_parent_indices(left).to_numpy()
-    right_lengths = pc.list_value_length(right).to_numpy()
-    partners = right_lengths[row]
-    i = np.repeat(np.arange(len(row)), partners)
-    j = np.arange(len(i)) + (np.cumsum(right_lengths)[row] - np.cumsum(partners))[i]
-    is_upper = left_items[i] < right_items[j]
-    i, j = i[is_upper], j[is_upper]
-
-    a, b = left_values[i], right_values[j]
-    summands, extremes = [np.ones(len(a)), a, b, a * a, b * b, a * b], [a, b, a, b]
-    columns = [left_items[i], right_items[j], *summands, *extremes]
-    return pa.table(columns, [*_PAIR, *_MERGES])
-
-
-def _per_item_pair(tables: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(tables).group_by(_PAIR, use_threads=False)
-    return grouped.aggregate(list(_MERGES.items())).rename_columns([*_PAIR, *_MERGES])
+        keys = np.array([batch["left_tile"].to_numpy(), batch["right_tile"].to_numpy(), share])
+        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            if (tiles := tuple(keys[:2, start])) != current:
+                yield sums.drain()
+            current = tiles
+            sums.add(batch["left"][start:end], batch["right"][start:end], tiles[0] == tiles[1])
+    yield sums.drain()

@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.values import all_finite, all_present
-from rowcast.operators.recommendation.rating_matrix import RatingMatrix, item_correlations
+from rowcast.operators.recommendation.rating_matrix import (
+    Catalogue,
+    RatingMatrix,
+    item_correlations,
+)
 from rowcast.operators.statistics.profiling import distinct_estimates
 from rowcast.sources.tables import COURSE_VIEWS
 
@@ -61,9 +65,8 @@ def course_rating_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate how far the same users got in two courses, for pairs with five common viewers."""
     ratings = ratings_from(COURSE_VIEWS.read(spark, data_dir))
-    n_courses = ratings.agg(F.approx_count_distinct("item_id")).first()[0]
     furthest = ratings.groupBy("user_id", "item_id").agg(F.max("rating").alias("value"))
-    pairs = item_correlations(furthest, n_courses, MIN_COMMON_VIEWERS)
+    pairs = item_correlations(furthest, Catalogue(ratings), MIN_COMMON_VIEWERS)
     return pairs.withColumnsRenamed({"item_a": "course_a", "item_b": "course_b"})
 
 

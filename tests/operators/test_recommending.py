@@ -1,5 +1,7 @@
 """Factorisation, top matches and item correlations, on both sides of their size limits."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from rowcast.operators.recommendation.alternating import Ratings, fit_users
 from rowcast.operators.recommendation.rule_grid import spans
 from rowcast.operators.recommendation.rules import LeastSquares, Offsets
 from tests.support import brute_force as brute
-from tests.support.tables import assert_same_rows, close_to, tuples
+from tests.support.tables import assert_same_rows, close_to, physical_plan, tuples
 
 RULE = LeastSquares(rank=3, penalty=0.1)
 
@@ -125,10 +127,30 @@ def test_item_correlations_equal_those_of_a_dense_matrix(spark, table, monkeypat
     monkeypatch.setattr(rating_matrix, "ITEMS_PER_TILE", items_per_tile)
     monkeypatch.setattr(rating_matrix, "MAX_CELLS", 200)
     cells = table.groupby(["user_id", "item_id"]).rating.max().rename("value")
-    result = rating_matrix.item_correlations(spark.createDataFrame(cells.reset_index()), 15, 18)
+    rows = spark.createDataFrame(cells.reset_index())
+    result = rating_matrix.item_correlations(rows, rating_matrix.Catalogue(rows), 18)
     dense = cells.unstack()
     counts, correlations = dense.notna().T.astype(int) @ dense.notna().astype(int), dense.corr()
     pairs = [(a, b) for a in range(15) for b in range(a + 1, 15) if counts[a][b] >= 18]
     assert 0 < len(pairs) < 105
     expected = [(a, b, counts[a][b], correlations[a][b]) for a, b in pairs]
     assert np.array(tuples(result)) == close_to(expected)
+
+
+def test_a_user_with_5000_items_is_paired_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    cells = spark.range(5_000).selectExpr("7L AS user_id", "id AS item_id", "id AS value")
+    factors = rating_matrix.tile_factors(cells, rating_matrix.Catalogue(cells))
+    join_keys = re.findall(r"Left keys \[\d\]: \[(.*)\]", re.sub(r"#\w+", "", physical_plan(factors)))
+    assert join_keys == ["user_id, left_tile", "user_id, right_tile"]
+    pairs = tuples(factors.selectExpr("left_tile", "right_tile", "spark_partition_id()"))
+    assert [pair[:2] for pair in pairs] == [(a, b) for a in range(10) for b in range(a, 10)]
+    assert len({task for *_, task in pairs}) == 8
+
+
+def test_the_matrix_takes_100001_items(spark):
+    ratings = spark.range(100_001).selectExpr("id % 3 AS user_id", "-id AS item_id", "id AS rating")
+    rows = sorted(rating_matrix.RatingMatrix(ratings).as_arrays().collect())
+    assert [row.n_items for row in rows] == [33_334, 33_334, 33_333]
+    for user, _, found in rows:
+        assert found == [n if n % 3 == user else None for n in range(100_000, -1, -1)]
