@@ -17,7 +17,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.frames import cached, local_frame, spread
+from rowcast.frames import cached, local_frame
 from rowcast.functions.values import flag, quoted, text_sql
 from rowcast.operators.features.dictionaries import learn_dictionary
 from rowcast.operators.features.encoding import Features
@@ -25,6 +25,8 @@ from rowcast.operators.splits import DEFAULT_SEED
 from rowcast.storage import new_run_folder
 
 MAX_BINS = 32
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 1_000_000
 ROOT = 1
 NODE_SCHEMA = (
     "tree_id int, node_id int, n_rows bigint, mean_label double, "
@@ -124,10 +126,13 @@ class Trees:
 class TreeGrower:
     """Training rows that are cached for growing several models. Made by ``tree_grower``."""
 
-    def __init__(self, examples: DataFrame, features: Features, values: Mapping[str, list[str]]):
+    def __init__(
+        self, examples: DataFrame, features: Features, values: Mapping[str, list[str]], n_rows: int
+    ):
         self._examples = examples
         self._names = (*features.categorical, *features.numeric)
         self._values = values
+        self._n_rows = n_rows
 
     def tree(self, max_depth: int, seed: int = DEFAULT_SEED) -> Trees:
         """A Gini tree for a 0/1 label."""
@@ -143,7 +148,7 @@ class TreeGrower:
         return self._grow(DecisionTreeRegressor(maxDepth=max_depth, seed=seed))
 
     def _grow(self, estimator: Estimator, n_trees: int = 1) -> Trees:
-        if self._examples.isEmpty():
+        if self._n_rows == 0:
             return Trees([Node(tree_id, ROOT, 0, 0.0) for tree_id in range(n_trees)])
         estimator.setMaxBins(max([MAX_BINS, *map(len, self._values.values())]))
         is_regression = isinstance(estimator, DecisionTreeRegressor)
@@ -177,13 +182,23 @@ class TreeGrower:
 
 
 @contextmanager
-def tree_grower(rows: DataFrame, features: Features, label: str = "label") -> Iterator[TreeGrower]:
+def tree_grower(
+    rows: DataFrame, features: Features, label: str = "label", key: Sequence[str] = ()
+) -> Iterator[TreeGrower]:
     """Prepare rows without missing values, cached until the context ends.
 
     Categories get no indicators and no order: a split sends any subset of their values left.
+
+    MLlib draws per partition. The rows are therefore dealt and sorted by a hash of their values, so
+    that the trees depend on neither files nor cores. A ``key`` spreads rows that are otherwise equal.
     """
-    needed = rows.select(label, *features.categorical, *features.numeric)
-    with cached(spread(needed)) as training:
+    needed, n_rows = [label, *features.categorical, *features.numeric], rows.count()
+    dealt = (
+        rows.select(*needed, F.xxhash64(*key, *needed).alias("_hash"))
+        .repartition(max(MIN_PARTITIONS, n_rows // ROWS_PER_PARTITION), "_hash")
+        .sortWithinPartitions("_hash")
+    )
+    with cached(dealt.select(needed)) as training:
         dictionary = learn_dictionary(training, features.categorical)
         codes = {name: f"_code_{name}" for name in features.categorical}
         coded = dictionary.encode(training, codes).select(
@@ -193,7 +208,7 @@ def tree_grower(rows: DataFrame, features: Features, label: str = "label") -> It
         )
         assembler = VectorAssembler(inputCols=coded.columns[1:], outputCol="_features")
         examples = assembler.transform(coded).selectExpr("_features AS features", "_label AS label")
-        yield TreeGrower(examples, features, dictionary.values())
+        yield TreeGrower(examples, features, dictionary.values(), n_rows)
 
 
 def _saved_nodes(spark: SparkSession, model: Model) -> dict[tuple[int, int], Row]:

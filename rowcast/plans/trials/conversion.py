@@ -88,7 +88,8 @@ def fit_rate_tree(trials: DataFrame) -> Trees:
 
 
 def _grower(trials: DataFrame) -> AbstractContextManager[TreeGrower]:
-    return tree_grower(labelled(trials).filter(has_usage() & ~SPLIT.is_holdout()), FEATURES)
+    training = labelled(trials).filter(has_usage() & ~SPLIT.is_holdout())
+    return tree_grower(training, FEATURES, key=SPLIT.key)
 
 
 def _scored(trials: DataFrame, **scores: Column) -> DataFrame:

@@ -82,3 +82,19 @@ def test_an_outlier_is_found_although_a_far_wilder_one_outshines_it(spark):
     with kmeans.point_set(rows, 1) as points:
         (clustering,) = points.cluster([4])
     assert clustering.centers[2:].tolist() == [[1e6], [2e9]]
+
+
+def test_the_start_is_the_proposal_with_the_least_error_over_all_points(spark, monkeypatch):
+    proposals, table = [], np.random.default_rng(3).normal(size=(3_000, 2))
+
+    def propose_and_keep(*arguments):
+        proposals.extend(seeding.propose_centers(*arguments))
+        return proposals[-seeding.RESTARTS :]
+
+    monkeypatch.setattr(kmeans, "propose_centers", propose_and_keep)
+    monkeypatch.setattr(kmeans, "MAX_SURPRISE", 0)
+    monkeypatch.setattr(seeding, "POINTS_PER_TERM", 10)
+    with kmeans.point_set(vectors(spark, table), 2) as points:
+        (start,) = points.starts([6])
+    errors = [((table[:, None] - each) ** 2).sum(axis=2).min(axis=1).sum() for each in proposals]
+    assert len(errors) == kmeans.MAX_DRAWS * seeding.RESTARTS and start.sse == close_to(min(errors))

@@ -10,6 +10,7 @@ from rowcast.frames import local_frame
 from rowcast.operators.cutoffs import best_cutoffs
 from rowcast.operators.features.encoding import Features
 from rowcast.operators.trees import Trees, tree_grower
+from rowcast.storage import written
 from tests.support.tables import close_to, tuples
 
 
@@ -58,3 +59,29 @@ def test_of_equally_good_cutoffs_the_lowest_wins_and_constants_have_none(spark):
     examples = [(1, 7, 1), (2, 7, 0), (3, 7, 0), (4, 7, 1), (None, 7, 1)]
     rows = local_frame(spark, examples, "x int, constant int, label int")
     assert tuples(best_cutoffs(rows, ["x", "constant"])) == [("x", 1, close_to(1 / 6), 1, 1, 3, 1)]
+
+
+def forest_of(rows):
+    with tree_grower(rows, Features(("a", "b"), ("kind",)), key=["id"]) as grower:
+        return grower.forest(n_trees=20, max_depth=3)
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    columns = ["hash(id) % 900 AS a", "id % 29 AS b", "string(id % 5) AS kind"]
+    return spark.range(15_000).selectExpr("id", *columns, "int(a / 50 + b + id % 17 > 25) AS label")
+
+
+def test_the_forest_is_the_same_from_one_file_and_from_four(spark, noisy, tmp_path):
+    nodes = []
+    for n_files in (1, 4):
+        rows = written(noisy.repartition(n_files), str(tmp_path / str(n_files)))
+        nodes.append(tuples(forest_of(rows).to_frame(spark)))
+    assert nodes[0] == nodes[1]
+
+
+def test_forest_scoring_stays_short_enough_for_the_jvm_to_compile(spark, noisy):
+    scored = noisy.select(forest_of(noisy).mean_label())
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    stage = debug.codegenStringSeq(scored._jdf.queryExecution().executedPlan()).head()
+    assert 0 < stage._3().maxMethodCodeSize() < 8_000
