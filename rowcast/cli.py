@@ -89,13 +89,13 @@ def run_analysis(spark: SparkSession, options: argparse.Namespace) -> Reports:
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Check the CSV files of a folder, and infer their columns."""
-    files = folders.read_files(spark, options.input, options.pattern)
+    files = folders.read_files(spark, options.input, options.pattern or CSV_PATTERN)
     return {"files": landing.audit_files(files), "columns": landing.infer_schemas(files)}
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Load the CSV files of a folder into a typed table, and quarantine their bad records."""
-    records = folders.read_records(spark, options.input, options.pattern)
+    records = folders.read_records(spark, options.input, options.pattern or CSV_PATTERN)
     return landing.load_records(records, TABLES[options.table], options.into)
 
 
@@ -115,10 +115,11 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> Reports:
         if not isinstance(job, TrialScoring):
             raise SystemExit(f"{options.name} has no option --train-on")
         job.train(conform(spark.read.parquet(options.train_on), table))
+    batch_size = options.files_per_batch, options.batch_bytes
     if isinstance(job, ExportIngest):
-        stream = folders.watch_records(spark, f"{options.input}/*", options.files_per_batch)
+        stream = folders.watch_records(spark, f"{options.input}/*", *batch_size)
     else:
-        stream = table.watch(spark, options.input, options.files_per_batch)
+        stream = table.watch(spark, options.input, *batch_size)
     job.start(stream, options.interval).awaitTermination()
     return {"result": job.result()}
 
@@ -157,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_input = argparse.ArgumentParser(add_help=False)
     csv_input.add_argument("--input", required=True, help="file, folder or glob")
-    csv_input.add_argument("--pattern", default=CSV_PATTERN, help="names of the files to read")
+    csv_input.add_argument("--pattern", help="names of the files to read; in a folder, *.csv")
     any_input = argparse.ArgumentParser(add_help=False, parents=[csv_input])
     any_input.add_argument("--parquet", action="store_true", help="the input is Parquet, not CSV")
 
@@ -186,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--input", required=True, help="folder of Parquet files, or the landing area")
     sub.add_argument("--state", required=True, help="folder for the job's progress and tables")
     sub.add_argument("--interval", help="keep running, with a batch every so often: '1 minute'")
-    sub.add_argument("--files-per-batch", type=int, help="instead of a gigabyte per core")
+    sub.add_argument("--batch-bytes", type=int, default=tables.BATCH_BYTES, help="most per batch")
+    sub.add_argument("--files-per-batch", type=int, help="instead of --batch-bytes")
     sub.add_argument("--train-on", help="Parquet trials to fit the tree on, for the first start")
     return parser

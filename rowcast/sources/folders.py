@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
 from rowcast.sources.csv_files import CSV_PATTERN
-from rowcast.sources.tables import batched_reader
+from rowcast.sources.tables import BATCH_BYTES, batched_reader
 
 
 def read_records(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) -> DataFrame:
@@ -20,9 +20,14 @@ def read_records(spark: SparkSession, path: str, pattern: str = CSV_PATTERN) ->
     return _as_records(spark.read.text(path, lineSep="\n", pathGlobFilter=pattern))
 
 
-def watch_records(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_records(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Like ``read_records``, but as a stream of the CSV files as they land."""
-    reader = batched_reader(spark, files_per_batch)
+    reader = batched_reader(spark, files_per_batch, batch_bytes)
     return _as_records(reader.text(path, lineSep="\n", pathGlobFilter=CSV_PATTERN))
 
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-BATCH_BYTES_PER_CORE = 2**30
+# Batch borders shape what a stream learns, so they must not depend on the cluster.
+BATCH_BYTES = 64 * 2**30
 
 
 @dataclass(frozen=True)
@@ -36,18 +37,23 @@ class Table:
         return self.watch(spark, f"{data_dir}/{{{self.name}.parquet}}")
 
     def watch(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        batch_bytes: int = BATCH_BYTES,
     ) -> DataFrame:
         """Stream the Parquet files that arrive in a folder or match a pattern."""
-        return batched_reader(spark, files_per_batch).schema(self.schema).parquet(path)
+        return batched_reader(spark, files_per_batch, batch_bytes).schema(self.schema).parquet(path)
 
 
-def batched_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that works off a backlog in bounded batches, by default of a gigabyte per core."""
+def batched_reader(
+    spark: SparkSession, files_per_batch: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataStreamReader:
+    """A reader that works off a backlog in batches of so many files, or else of so many bytes."""
     if files_per_batch:
         return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    budget = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", budget)
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
 GYM_COMPETITORS = Table(

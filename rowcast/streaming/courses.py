@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.operators.matching import MATCHES_TYPE
-from rowcast.operators.recommendation.alternating import fit_users
+from rowcast.operators.recommendation.alternating import fit_users, merged_pairs, with_new_items
 from rowcast.operators.recommendation.factors import Vectors, ranked
 from rowcast.plans.courses.ratings import as_courses, is_rating, ratings_from
 from rowcast.plans.courses.recommendations import N_RECOMMENDATIONS, TASTES, fit_tastes
@@ -13,7 +13,7 @@ from rowcast.storage import checkpointed, new_run_folder
 from rowcast.streaming.job import StreamingJob
 from rowcast.streaming.tables import BatchTable, UpsertTable
 
-RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double"
+PAIRS_SCHEMA = "user_id bigint, item_id bigint, n_ratings bigint, total double, bucket int"
 VECTORS_SCHEMA = "item_id bigint, n_ratings bigint, vector array<double>"
 LISTS_SCHEMA = f"user_id bigint, matches {MATCHES_TYPE}, refreshed_in bigint"
 
@@ -49,15 +49,23 @@ def _latest_reports(reports: DataFrame) -> DataFrame:
 class RecommendationRefresh(StreamingJob):
     """Keep every user's five best unwatched courses current.
 
-    A batch refreshes only the users in it, by solving their vectors against the stored course
-    vectors. Every ``retrain_every`` batches, and whenever a new course appears, the course vectors
-    are retrained on all ratings and everyone is refreshed.
+    Ratings are stored merged per user and course, in ``n_buckets`` buckets of users. A batch reads
+    only the buckets of its users, and solves their vectors against the stored course vectors. A new
+    course is solved from its viewers. Every ``retrain_every`` batches the ratings are compacted, the
+    course vectors are retrained on all of them, and everyone is refreshed.
+
+    ``n_buckets`` must stay as it was at the job's first start.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, retrain_every: int = 24):
+    def __init__(
+        self, spark: SparkSession, folder: str, retrain_every: int = 24, n_buckets: int = 32
+    ):
         super().__init__(spark, folder)
         self._retrain_every = retrain_every
-        self.ratings = BatchTable(spark, f"{folder}/ratings", RATINGS_SCHEMA)
+        self._bucket = F.pmod(F.hash("user_id"), F.lit(n_buckets))
+        self.pairs = UpsertTable(
+            spark, f"{folder}/pairs", PAIRS_SCHEMA, _summed_pairs, retrain_every, "bucket"
+        )
         self.course_vectors = BatchTable(spark, f"{folder}/course_vectors", VECTORS_SCHEMA)
         self.lists = UpsertTable(
             spark, f"{folder}/lists", LISTS_SCHEMA, _newest_lists, compact_every=retrain_every
@@ -67,25 +75,37 @@ class RecommendationRefresh(StreamingJob):
         return ratings_from(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.commit(batch_id, batch)
-        arrived, history = self.ratings.read([batch_id]), self.ratings.read()
+        arrived = checkpointed(merged_pairs(batch).withColumn("bucket", self._bucket))
+        self.pairs.upsert(batch_id, arrived)
         courses = self.course_vectors.previous(batch_id)
-        new_courses = arrived.select("item_id").distinct().join(courses, "item_id", "left_anti")
-        if batch_id % self._retrain_every == 0 or not new_courses.isEmpty():
+        known = Vectors(courses, "item_id", courses.count(), TASTES.rank)
+        if batch_id % self._retrain_every == 0 or known.size == 0:
+            history = self.pairs.read(batch_id)
             factors = fit_tastes(history)
-            self.course_vectors.commit(batch_id, factors.items.table)
         else:
-            viewers = arrived.select("user_id").distinct()
-            history = checkpointed(history.join(viewers, "user_id", "left_semi"))
-            known = Vectors(courses, "item_id", courses.count(), TASTES.rank)
-            factors = fit_users(history, known, TASTES)
+            history = checkpointed(self.history_of(arrived, batch_id))
+            factors = fit_users(history, with_new_items(history, known, TASTES), TASTES)
+        if factors.items is not known:
+            self.course_vectors.commit(batch_id, factors.items.table)
         lists = factors.recommendation_lists(N_RECOMMENDATIONS, excluded=history)
         self.lists.upsert(batch_id, lists.selectExpr("*", f"{batch_id}L AS refreshed_in"))
 
+    def history_of(self, viewers: DataFrame, batch_id: int) -> DataFrame:
+        """The stored pairs of these users, read from their buckets alone."""
+        users = viewers.select("user_id").distinct()
+        buckets = [bucket for (bucket,) in users.select(self._bucket).distinct().collect()]
+        near = self.pairs.read(batch_id).filter(F.col("bucket").isin(buckets))
+        return near.join(users, "user_id", "semi")
+
     def result(self) -> DataFrame:
         return as_courses(ranked(self.lists.read()))
 
 
+def _summed_pairs(pairs: DataFrame) -> DataFrame:
+    sums = F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total")
+    return pairs.groupBy("bucket", "user_id", "item_id").agg(*sums)
+
+
 def _newest_lists(lists: DataFrame) -> DataFrame:
     return lists.groupBy("user_id").agg(
         F.max_by("matches", "refreshed_in").alias("matches"),

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowcast.frames import local_frame
 
@@ -20,10 +21,13 @@ class BatchTable:
     """A folder with one ``batch=<id>`` partition per committed batch.
 
     It serves as an append-only table through ``read``, or as a series of snapshots through
-    ``latest`` and ``previous``.
+    ``latest`` and ``previous``. With ``partition_by``, a filter on that column skips whole folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
+        self._partition_by = partition_by
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -37,9 +41,11 @@ class BatchTable:
         The rows are computed either way, because a stateful stream saves its state only then.
         """
         attempt = f"{self._path}/_attempts/{uuid.uuid4().hex}"
-        rows.write.parquet(attempt)
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.parquet(attempt, partitionBy=self._partition_by)
         target = self._as_path(self._folder(batch_id))
-        if not (self._has(batch_id) or self._files.rename(self._as_path(attempt), target)):
+        if not (self.has(batch_id) or self._files.rename(self._as_path(attempt), target)):
             raise OSError(f"could not commit batch {batch_id} to {self._path}")
 
     def batch_ids(self) -> list[int]:
@@ -52,7 +58,8 @@ class BatchTable:
         folders = list(map(self._folder, self.batch_ids() if batch_ids is None else batch_ids))
         if not folders:
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).select(StructType.fromDDL(self._schema).names)
 
     def latest(self) -> DataFrame:
         """The rows of the last batch."""
@@ -60,10 +67,10 @@ class BatchTable:
 
     def previous(self, batch_id: int) -> DataFrame:
         """The rows of the last batch before ``batch_id``, found without listing older batches."""
-        earlier = filter(self._has, reversed(range(batch_id)))
+        earlier = filter(self.has, reversed(range(batch_id)))
         return self.read(list(islice(earlier, 1)))
 
-    def _has(self, batch_id: int) -> bool:
+    def has(self, batch_id: int) -> bool:
         return self._files.exists(self._as_path(self._folder(batch_id)))
 
     def _folder(self, batch_id: int | str) -> str:
@@ -85,9 +92,10 @@ class UpsertTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
+        partition_by: str | None = None,
     ):
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema, partition_by)
+        self._changes = BatchTable(spark, f"{path}/changes", schema, partition_by)
         self._merge = merge
         self._compact_every = compact_every
 
@@ -95,10 +103,13 @@ class UpsertTable:
         if batch_id % self._compact_every:
             self._changes.commit(batch_id, self._merge(rows))
         else:
-            self._snapshots.commit(batch_id, self._merge(self.read().unionByName(rows)))
-
-    def read(self) -> DataFrame:
-        base = self._snapshots.batch_ids()[-1:]
-        newer = [each for each in self._changes.batch_ids() if each > max(base, default=-1)]
+            self._snapshots.commit(batch_id, self._merge(self.read(batch_id - 1).unionByName(rows)))
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table after a batch, which is found without listing older ones; or after the last."""
+        if as_of is None:
+            as_of = max([-1, *self._snapshots.batch_ids(), *self._changes.batch_ids()])
+        base = list(islice(filter(self._snapshots.has, range(as_of, -1, -1)), 1))
+        newer = list(filter(self._changes.has, range(max(base, default=-1) + 1, as_of + 1)))
         snapshot = self._snapshots.read(base)
         return self._merge(snapshot.unionByName(self._changes.read(newer))) if newer else snapshot
