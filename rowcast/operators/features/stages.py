@@ -1,20 +1,29 @@
 """The feature encoding as a stage of an MLlib ``Pipeline``, to feed any MLlib estimator."""
 
+from dataclasses import replace
+
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from rowcast.operators.features.encoding import Encoding, Features
 
 
+def coded(features: Features) -> Features:
+    """The same features, with the code columns that the encoder adds in place of the categories."""
+    return replace(features, categorical=tuple(f"{name}_code" for name in features.categorical))
+
+
 class FeatureEncoderModel(Model):
-    """Adds the ``features`` vector. ``encoding`` holds the dictionary that was learnt."""
+    """Adds ``<category>_code`` and the ``features`` vector, by the learnt ``encoding``."""
 
     def __init__(self, encoding: Encoding):
         super().__init__()
         self.encoding = encoding
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.encoding.with_ml_vector(dataset)
+        features = self.encoding.features
+        codes = dict(zip(features.categorical, coded(features).categorical))
+        return self.encoding.dictionary.encode(self.encoding.with_ml_vector(dataset), codes)
 
 
 class FeatureEncoder(Estimator):

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
+from rowcast.operators.features.encoding import Features
 from rowcast.operators.metrics import Confusion, RegressionScores
-from rowcast.operators.regression.linear import LinearProblem
+from rowcast.operators.regression.linear import LinearProblem, linear_problem
 from rowcast.operators.regression.logistic import LogisticProblem
 from rowcast.operators.regression.model import LinearModel
 from rowcast.operators.regression.penalties import Penalty
-from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION
+from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION, Split
 
 Problem = LinearProblem | LogisticProblem
 Scores = RegressionScores | Confusion
@@ -76,3 +78,26 @@ def tune(problem: Problem, grid: Sequence[Penalty]) -> TunedModel:
     return TunedModel(
         search, model, problem.evaluate(model, TRAINING), problem.evaluate(model, [HOLDOUT])
     )
+
+
+class PenaltySearchModel(Model):
+    """Adds the ``prediction`` of the refitted ``winner``. ``search`` holds all candidates."""
+
+    def __init__(self, tuned: TunedModel):
+        super().__init__()
+        self.search, self.winner = tuned.search, tuned.model
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.winner.transform(dataset)
+
+
+class PenaltySearch(Estimator):
+    """Tunes a linear regression as a stage of an MLlib ``Pipeline``, in one scan."""
+
+    def __init__(self, features: Features, label: str, grid: Sequence[Penalty], split: Split):
+        super().__init__()
+        self.features, self.label, self.grid, self.split = features, label, grid, split
+
+    def _fit(self, dataset: DataFrame) -> PenaltySearchModel:
+        problem = linear_problem(dataset, self.features, self.label, self.split.part())
+        return PenaltySearchModel(tune(problem, self.grid))

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.frames import local_frame
-from rowcast.operators.features.stages import FeatureEncoder
+from rowcast.operators.features.stages import FeatureEncoder, coded
 from rowcast.operators.regression.linear import LinearProblem, linear_problem
 from rowcast.operators.regression.model import LinearModel
 from rowcast.operators.regression.penalties import Penalty, penalty_grid
-from rowcast.operators.regression.tuning import search_grid, tune
+from rowcast.operators.regression.tuning import PenaltySearch, search_grid, tune
 from rowcast.plans.houses import examples
 from rowcast.plans.houses.examples import FEATURES, LABEL, SPLIT, usable_sales
 from rowcast.sources.tables import HOUSES
@@ -64,6 +63,12 @@ class PriceModel:
         }
 
 
+def fit_price_stages(training: DataFrame) -> PipelineModel:
+    """Fit the price model as one pipeline, whose last stage holds the search and its ``winner``."""
+    stages = [FeatureEncoder(FEATURES), PenaltySearch(coded(FEATURES), LABEL, GRID, SPLIT)]
+    return Pipeline(stages=stages).fit(training)
+
+
 def train_and_save(houses: DataFrame, model_path: str) -> None:
     """Fit the ridge price model on all usable sales, and save it with its dictionaries."""
     linear_problem(usable_sales(houses), FEATURES, LABEL).fit(RIDGE).save(model_path)
@@ -101,12 +106,7 @@ def house_price_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit encoder and regression as MLlib stages on the training sales, and value the holdout.
-
-    This is the pattern for giving the house features to any other MLlib estimator.
-    """
+    """Fit encoder and penalty search as MLlib stages on the training sales; value the holdout."""
     sales = usable_sales(HOUSES.read(spark, data_dir))
-    stages = [FeatureEncoder(FEATURES), LinearRegression(labelCol=LABEL, regParam=RIDGE.reg_param)]
-    fitted = Pipeline(stages=stages).fit(sales.filter(~SPLIT.is_holdout()))
-    scored = fitted.transform(sales.filter(SPLIT.is_holdout()))
-    return scored.select(*VALUE_COLUMNS)
+    fitted = fit_price_stages(sales.filter(~SPLIT.is_holdout()))
+    return fitted.transform(sales.filter(SPLIT.is_holdout())).select(*VALUE_COLUMNS)

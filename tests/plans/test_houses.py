@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rowcast.plans.houses import evaluation, markets, pricing, screening
+from rowcast.plans.houses.examples import SPLIT, usable_sales
 from rowcast.sources.tables import HOUSES
 from tests.support import brute_force as brute
 from tests.support.tables import close_to
@@ -73,8 +74,17 @@ def test_price_model_refits_the_winner_and_scores_both_sides(tables, sales):
     on_training = brute.r2_and_rmse(training.price, predict(training, training, weights))
     on_holdout = brute.r2_and_rmse(holdout.price, predicted)
     assert list(model[SIDES]) == close_to([len(training), len(holdout), *on_training, *on_holdout])
-    result = tables.run(pricing.holdout_price_predictions)
-    assert_same_predictions(result, holdout.assign(prediction=predicted))
+    for analysis in (pricing.holdout_price_predictions, pricing.staged_price_predictions):
+        assert_same_predictions(tables.run(analysis), holdout.assign(prediction=predicted))
+
+
+def test_the_fitted_stages_hold_the_encoding_the_search_and_the_winner(tables):
+    training = usable_sales(tables.frame(HOUSES)).filter(~SPLIT.is_holdout())
+    encoder, tuner = pricing.fit_price_stages(training).stages
+    model = tables.run(pricing.house_price_model).squeeze()
+    assert tuner.winner.parameters[:2] == (model.reg_param, model.elastic_net)
+    assert [each.penalty for each in tuner.search.candidates] == list(pricing.GRID)
+    assert encoder.encoding.size == len(model.coefficients)
 
 
 def test_saved_model_values_every_sale_with_usable_features(tables, houses, sales):
@@ -96,7 +106,6 @@ def test_holdout_errors_of_the_ridge_model(tables, sales):
     by_zipcode = tables.run(evaluation.house_price_errors_by_zipcode).sort_values("zipcode")
     assert by_zipcode.to_numpy() == close_to(expected)
     assert tables.run(evaluation.holdout_price_metrics).to_numpy() == close_to([summary(holdout)])
-    assert_same_predictions(tables.run(pricing.staged_price_predictions), holdout)
 
 
 def test_cross_validation_tests_each_fold_on_a_model_of_the_others(tables, sales):
