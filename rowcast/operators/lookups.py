@@ -36,7 +36,7 @@ class HotKeys:
 
     def __init__(self, counted: DataFrame, key: Sequence[str], count: str = "count"):
         """``counted`` has one row per key, with its number of rows in ``count``."""
-        self._types = [column.dataType for column in counted.select(*key).schema]
+        self._types = [column.dataType for column in counted.select(*key).schema.toNullable()]
         commonest = (
             counted.select(F.xxhash64(*key).alias("hash"), F.col(count).alias("n_rows"))
             .filter(F.col("n_rows") > MIN_ROWS_PER_SALT)

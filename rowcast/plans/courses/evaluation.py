@@ -1,5 +1,6 @@
 """How well does the recommender predict viewing that it has not seen, and with which settings?"""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from rowcast.operators.metrics import regression_metrics
 from rowcast.operators.recommendation.alternating import Ratings
 from rowcast.operators.recommendation.factors import Factors
 from rowcast.operators.recommendation.rule_grid import spans
-from rowcast.operators.recommendation.rules import LeastSquares
+from rowcast.operators.recommendation.rules import LeastSquares, Offsets
 from rowcast.operators.splits import FIT, HOLDOUT, TRAINING, VALIDATION, PartedRows, Split
 from rowcast.plans.courses.ratings import (
     BASIS_POINTS,
@@ -24,7 +25,7 @@ from rowcast.plans.courses.ratings import (
 from rowcast.plans.courses.recommendations import (
     ITERATIONS,
     N_RECOMMENDATIONS,
-    fit_offsets,
+    TASTES,
     fit_tastes,
 )
 from rowcast.sources.tables import COURSE_VIEWS
@@ -62,10 +63,14 @@ def course_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_predictions_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every held-out rating, using the additive baseline for new users and courses."""
     ratings = ratings_from(COURSE_VIEWS.read(spark, data_dir), PERCENT)
-    mean, offsets = fit_offsets(ratings.filter(~SPLIT.is_holdout()))
-    baseline = f"{mean}D + nvl(user_vector[0], 0) + nvl(item_vector[0], 0)"
-    return as_courses(offsets.with_vectors(_scored_holdout(ratings))).selectExpr(
-        "user_id", "course_id", "rating", "cold_start", f"nvl(score, {baseline}) AS prediction"
+    training = Ratings(ratings.filter(~SPLIT.is_holdout()))
+    # Both models share the passes and the lookups; the offset follows the tastes in each vector.
+    both = training.fit(TASTES, Offsets(training.level.mean), iterations=ITERATIONS)
+    score = dot("user_vector", "item_vector", range(TASTES.rank))
+    offsets = [F.zeroifnull(F.col(side)[TASTES.rank]) for side in ("user_vector", "item_vector")]
+    prediction = F.coalesce(score, training.level.mean + sum(offsets)).alias("prediction")
+    return as_courses(both.with_vectors(ratings.filter(SPLIT.is_holdout()))).select(
+        "user_id", "course_id", "rating", score.isNull().alias("cold_start"), prediction
     )
 
 
@@ -82,6 +87,8 @@ def course_recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per setting; all of them are fitted in the same passes. Errors are in
     proportions watched, so that scales compare, and cover the pairs whose user and course were
     trained on. The winner is refitted on all training ratings and alone gets holdout scores.
+    Its hit rate stands beside that of offering the most rated courses. Popularity often wins,
+    because the factorisation learns how far a course is watched and not whether it is opened.
     """
     # The parts are read many times, and hashing costs more than reading.
     ratings = ratings_from(COURSE_VIEWS.read(spark, data_dir)).withColumn("part", SPLIT.part())
@@ -92,8 +99,8 @@ def course_recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     training, holdout = parted.within(TRAINING), parted.within([HOLDOUT])
     winner = fit_tastes(training, best.rule)
     scores = regression_metrics(winner.predict(holdout), label="rating").first()
-    passed_over = (False, None, None, None)
-    verdict = (True, scores.n_rows, scores.rmse, hit_rate(winner, training, holdout))
+    hit_rates = [hit_rate(model, training, holdout) for model in (winner, _by_popularity(winner))]
+    verdict, passed_over = (True, scores.n_rows, scores.rmse, *hit_rates), (False, *[None] * 4)
     return local_frame(
         spark,
         [
@@ -102,7 +109,8 @@ def course_recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         "rating_scale int, rank int, reg_param double, validation_rows bigint, "
         "validation_rmse double, is_best boolean, "
-        "holdout_rows bigint, holdout_rmse double, top_five_hit_rate double",
+        "holdout_rows bigint, holdout_rmse double, top_five_hit_rate double, "
+        "popular_five_hit_rate double",
     )
 
 
@@ -120,6 +128,15 @@ def hit_rate(factors: Factors, training: DataFrame, holdout: DataFrame) -> float
     )
 
 
+def _by_popularity(factors: Factors) -> Factors:
+    """A model of the same users and courses whose score is a course's number of ratings."""
+    users = factors.users.table.withColumn("vector", F.expr("array(1D)"))
+    items = factors.items.table.withColumn("vector", F.expr("array(double(n_ratings))"))
+    return Factors(
+        replace(factors.users, table=users, width=1), replace(factors.items, table=items, width=1)
+    )
+
+
 def _scored_holdout(ratings: DataFrame) -> DataFrame:
     factors = fit_tastes(ratings.filter(~SPLIT.is_holdout()))
     scored = factors.predict(ratings.filter(SPLIT.is_holdout()), "score")

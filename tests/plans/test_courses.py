@@ -96,11 +96,11 @@ def test_streamed_recommendations_are_those_of_the_batch_job(tables):
     assert_same_rows(tables.arrow(stream_recommendation_refresh), expected)
 
 
-def offsets(views):
+def offsets(views, n_alternations=10):
     """The mean percentage, then the course offsets and the user offsets."""
     excess = views.share * 100 - views.share.mean() * 100
     users = pd.Series(0.0, views.user_id.unique())
-    for _ in range(10):
+    for _ in range(n_alternations):
         courses = (excess - views.user_id.map(users)).groupby(views.course_id).mean() / 1.1
         users = (excess - views.course_id.map(courses)).groupby(views.user_id).mean() / 1.1
     return views.share.mean() * 100, courses, users
@@ -124,7 +124,7 @@ def test_holdout_predictions_follow_the_ratings_and_mark_cold_starts(tables, vie
     assert tables.arrow(evaluation.course_holdout_predictions)["prediction"].null_count == 0
     assert result.prediction.corr(result.rating) > 0.3
 
-    mean, courses, users = offsets(training)
+    mean, courses, users = offsets(training, n_alternations=11)
     grip, keenness = holdout.course_id.map(courses).fillna(0), holdout.user_id.map(users).fillna(0)
     expected = np.where(is_known, result.prediction, mean + grip + keenness)
     filled = tables.run(evaluation.holdout_predictions_with_fallback).sort_values([*PAIR, "rating"])
@@ -138,7 +138,25 @@ def test_tuning_picks_the_lowest_error_and_beats_guessing(tables, views):
     assert winner.validation_rmse == result.validation_rmse.min()
     assert result.holdout_rmse.count() == 1
     assert winner.holdout_rmse < views.share[views.is_holdout].std()
-    assert 0 < winner.top_five_hit_rate <= 1
+
+
+def test_hit_rates_equal_those_of_ranking_every_course(tables, views):
+    winner = tables.run(evaluation.course_recommender_tuning).query("is_best").squeeze()
+    rule = evaluation.Setting(winner.rating_scale, int(winner["rank"]), winner.reg_param).rule
+    training, holdout = views[~views.is_holdout], views[views.is_holdout]
+    rows = tables.spark.createDataFrame(training[[*PAIR, "share"]])
+    fit = recommendations.fit_tastes(rows.toDF("user_id", "item_id", "rating"), rule)
+    users, courses = (
+        side.table.toArrow().to_pandas().set_index(side.key).sort_index()
+        for side in (fit.users, fit.items)
+    )
+    watched, hits = training.groupby("user_id").course_id.unique(), []
+    for user, held_out in holdout[holdout.user_id.isin(users.index)].groupby("user_id").course_id:
+        rankings = [courses.vector.map(users.vector[user].dot), courses.n_ratings]
+        tops = [scores.drop(watched[user]).nlargest(5).index for scores in rankings]
+        hits.append([held_out.isin(top).any() for top in tops])
+    reported = [winner.top_five_hit_rate, winner.popular_five_hit_rate]
+    assert reported == close_to(np.mean(hits, axis=0))
 
 
 def test_audiences_cover_all_users_and_have_well_watched_favourites(tables, views):

@@ -5,14 +5,20 @@ import re
 import pytest
 
 from rowcast.catalog import analyses
+from rowcast.operators import lookups
 from rowcast.plans.courses.ratings import viewer_history
 from rowcast.sources.tables import ALL_TABLES, COURSE_VIEWS
-from tests.support.tables import Tables, n_cached, physical_plan, write_table
+from tests.support.tables import (
+    Tables,
+    assert_same_rows,
+    executed_plans,
+    n_cached,
+    physical_plan,
+    write_table,
+)
 
 # Cross joins, and Python called row by row.
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
-# MLlib's own regression refuses to train on nothing.
-NEEDS_ROWS = {"staged_price_predictions"}
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +30,7 @@ def empty(spark, tmp_path_factory):
     return tables
 
 
-@pytest.mark.parametrize("name", [name for name in analyses() if name not in NEEDS_ROWS])
+@pytest.mark.parametrize("name", analyses())
 def test_analysis_copes_with_empty_tables(empty, name):
     assert empty.arrow(analyses()[name]).column_names
 
@@ -36,6 +42,39 @@ def test_no_plan_has_a_step_that_cannot_scale(tables):
         assert len(re.findall(r"\) ArrowEvalPython", plan)) <= 1, f"{name} calls Python twice"
 
 
+@pytest.mark.parametrize(
+    ("name", "n_scans"),
+    [
+        ("gym_reps_regression", 2),
+        ("gym_segmentation", 3),
+        ("house_price_model", 1),
+        ("engagement_forecast", 1),
+        ("engagement_monthly_backtest", 1),
+        ("inactivity_model", 2),
+        ("trial_conversion_model", 3),
+        ("course_recommendations", 3),
+    ],
+)
+def test_the_jobs_that_fit_a_model_scale_and_read_their_table_a_few_times(built, name, n_scans):
+    with executed_plans(built.spark) as plans:
+        analyses()[name](built.spark, str(built.folder)).toArrow()
+    assert len(plans) > 1 and not any(re.search(UNSCALABLE, plan) for plan in plans)
+    # A cached scan shows in every plan that reads the cache, under that cache's own columns.
+    scans = [plan for plan in plans if str(built.folder) in plan]
+    caches = [re.search(r"InMemoryRelation\s+Arguments: \[.*?\]", plan) for plan in scans]
+    assert 0 < len({cache[0] for cache in caches if cache}) + caches.count(None) <= n_scans
+
+
+@pytest.mark.parametrize("name", ["course_recommendations", "holdout_predictions_with_fallback"])
+def test_lookups_too_large_to_broadcast_add_no_scan_to_the_plan(built, monkeypatch, name):
+    expected = built.arrow(analyses()[name])
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "MIN_ROWS_PER_SALT", 4)
+    result = analyses()[name](built.spark, str(built.folder))
+    assert physical_plan(result).count(") Scan parquet") == 1
+    assert_same_rows(result, expected)
+
+
 def test_no_analysis_leaves_anything_in_the_cache(tables):
     for analysis in analyses().values():
         tables.arrow(analysis)
