@@ -38,6 +38,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -80,10 +82,10 @@ def blocks_of(html: str) -> list[Block]:
     """The blocks that hold text, with references decoded and white space reduced.
 
     Scripts, styles and comments give none. Unclosed elements end with the element around them,
-    and end tags that close nothing are ignored.
+    and end tags that close nothing are ignored. All outside a declared article is furniture.
     """
     blocks, tags, pieces = [], [], []
-    stack, n_open, n_linked = [_Element()], Counter(), 0
+    stack, n_open, n_linked, highest = [_Element()], Counter(), 0, UNDECLARED
     # The element that the current block belongs to. Furniture inside it is left out of the text.
     home = stack[0]
 
@@ -94,10 +96,10 @@ def blocks_of(html: str) -> list[Block]:
             if closed == tag:
                 break
 
-    parts = [*_MARKUP.split(html.removeprefix("﻿")), None, "/", "html", ""]
+    parts = [*_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")), None, "/", "html", ""]
     for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text and stack[-1].is_furniture <= home.is_furniture:
-            pieces.append(unescape(text))
+            pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             n_linked += len(text.strip()) if n_open["a"] else 0
         if not name:
             continue
@@ -115,9 +117,10 @@ def blocks_of(html: str) -> list[Block]:
         if not slash and tag not in VOID and (tag == "a" or not attributes.endswith("/")):
             stack.append(stack[-1].child(tag, attributes))
             n_open[tag] += 1
+            highest = max(highest, stack[-1].standing)
         if tag in BLOCKS:
             home = stack[-1]
-    return blocks
+    return [each._replace(is_furniture=True) if each.standing < highest else each for each in blocks]
 
 
 def _is_marked(values: dict[str, str]) -> bool:

@@ -131,12 +131,11 @@ def extract_main_text(
 def _remaining(page: Sequence[Block], is_boilerplate: np.ndarray) -> tuple[str, int, int]:
     """The text of the blocks that are neither repeats nor marked as outside the article."""
     unique = [block for block, repeats in zip(page, is_boilerplate) if not repeats]
-    standing = max((block.standing for block in page), default=UNDECLARED)
     kept = [
         block.text
         for block in unique
-        if block.standing == standing and not block.is_furniture
-        if standing != UNDECLARED or block.is_heading or not block.is_links
+        if not block.is_furniture
+        if block.standing != UNDECLARED or block.is_heading or not block.is_links
     ]
     return "\n".join(kept), len(page) - len(unique), len(unique) - len(kept)
 
