@@ -43,20 +43,30 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """Text after the tags ``markup``. Its ``slot`` is a hash of the block elements around it."""
+    """Text after the tags ``markup``. Its ``slot`` is a hash of the block elements around it.
+
+    There are ``depth`` of those, and ``shared_depth`` of them also hold the block before.
+    """
 
     markup: str
     text: str
     slot: int
+    depth: int
     standing: int
     is_furniture: bool
     is_heading: bool
     is_links: bool
+    shared_depth: int
+
+    @property
+    def is_prose(self) -> bool:
+        return not (self.is_furniture or self.is_heading or self.is_links)
 
 
 class _Element(NamedTuple):
     tag: str = ""
     slot: int = 0
+    depth: int = 0
     standing: int = UNDECLARED
     is_furniture: bool = False
     is_heading: bool = False
@@ -75,7 +85,57 @@ class _Element(NamedTuple):
             is_furniture = True
         elif not is_furniture and (tag == "article" or values.get("itemprop") == "articlebody"):
             standing = ARTICLE
-        return _Element(tag, slot, standing, is_furniture, self.is_heading or tag in HEADINGS)
+        depth, is_heading = self.depth + (tag in BLOCKS), self.is_heading or tag in HEADINGS
+        return _Element(tag, slot, depth, standing, is_furniture, is_heading)
+
+
+class _Reader:
+    """Follows a page's tags and text in order, with the open elements as a stack."""
+
+    def __init__(self) -> None:
+        self.blocks: list[Block] = []
+        self.highest_standing = UNDECLARED
+        self._stack, self._n_open = [_Element()], Counter()
+        # The block being read: its element, the tags before it, and its text so far.
+        self._home, self._tags, self._shared_depth = self._stack[0], [], 0
+        self._pieces, self._n_linked = [], 0
+
+    def text(self, text: str) -> None:
+        # Furniture inside a paragraph, such as a button, is left out of it.
+        if self._stack[-1].is_furniture <= self._home.is_furniture:
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
+            self._n_linked += len(text.strip()) if self._n_open["a"] else 0
+
+    def tag(self, tag: str, is_end: bool, attributes: str = "") -> None:
+        if tag in BLOCKS:
+            self._end_block()
+            # A digit makes the tag one token that no ordinary word equals.
+            self._tags.append(f"{is_end:d}{tag}")
+            if tag != "br":
+                self._close("p")
+        if is_end or (tag in UNNESTED and self._stack[-1].tag == tag):
+            self._close(tag)
+        self._shared_depth = min(self._shared_depth, self._stack[-1].depth)
+        if not is_end and tag not in VOID and (tag == "a" or not attributes.endswith("/")):
+            self._stack.append(self._stack[-1].child(tag, attributes))
+            self._n_open[tag] += 1
+            self.highest_standing = max(self.highest_standing, self._stack[-1].standing)
+        if tag in BLOCKS:
+            self._home = self._stack[-1]
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            place = (*self._home[1:], 2 * self._n_linked > len(text), self._shared_depth)
+            self.blocks.append(Block(" ".join(self._tags), text, *place))
+            self._tags, self._shared_depth = [], self._home.depth
+        self._pieces, self._n_linked = [], 0
+
+    def _close(self, tag: str) -> None:
+        while self._n_open[tag]:
+            closed = self._stack.pop().tag
+            self._n_open[closed] -= 1
+            if closed == tag:
+                break
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -84,43 +144,19 @@ def blocks_of(html: str) -> list[Block]:
     Scripts, styles and comments give none. Unclosed elements end with the element around them,
     and end tags that close nothing are ignored. All outside a declared article is furniture.
     """
-    blocks, tags, pieces = [], [], []
-    stack, n_open, n_linked, highest = [_Element()], Counter(), 0, UNDECLARED
-    # The element that the current block belongs to. Furniture inside it is left out of the text.
-    home = stack[0]
-
-    def close(tag: str) -> None:
-        while n_open[tag]:
-            closed = stack.pop().tag
-            n_open[closed] -= 1
-            if closed == tag:
-                break
-
-    parts = [*_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")), None, "/", "html", ""]
-    for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text and stack[-1].is_furniture <= home.is_furniture:
-            pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            n_linked += len(text.strip()) if n_open["a"] else 0
-        if not name:
-            continue
-        tag = name.lower()
-        if tag in BLOCKS:
-            if joined := " ".join("".join(pieces).split()):
-                blocks.append(Block(" ".join(tags), joined, *home[1:], 2 * n_linked > len(joined)))
-                tags.clear()
-            pieces, n_linked = [], 0
-            tags.append(f"0{tag}" if slash else f"1{tag}")
-            if tag != "br":
-                close("p")
-        if slash or (tag in UNNESTED and stack[-1].tag == tag):
-            close(tag)
-        if not slash and tag not in VOID and (tag == "a" or not attributes.endswith("/")):
-            stack.append(stack[-1].child(tag, attributes))
-            n_open[tag] += 1
-            highest = max(highest, stack[-1].standing)
-        if tag in BLOCKS:
-            home = stack[-1]
-    return [each._replace(is_furniture=True) if each.standing < highest else each for each in blocks]
+    reader = _Reader()
+    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.text(parts[0])
+    for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        if name:
+            reader.tag(name.lower(), bool(slash), attributes)
+        if text:
+            reader.text(text)
+    reader.tag("html", is_end=True)
+    return [
+        block._replace(is_furniture=True) if block.standing < reader.highest_standing else block
+        for block in reader.blocks
+    ]
 
 
 def _is_marked(values: dict[str, str]) -> bool:

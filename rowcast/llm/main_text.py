@@ -6,7 +6,8 @@ block is boilerplate only if nearly all pages have it, or if it stands in a slot
 the host's pages mostly repeat. The unique runs remain.
 
 Repetition cannot show what a host has only once, such as a reader's comment or the menu of its only
-page. A check of the markup follows for those.
+page. A check of the markup follows for those. It drops what is named as furniture, and what lies
+outside the article. A page that declares no article has it where the host has most of its own text.
 """
 
 import json
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.llm import urls
-from rowcast.llm.kernels.markup import UNDECLARED, Block, blocks_of
+from rowcast.llm.kernels.markup import ARTICLE, UNDECLARED, Block, blocks_of
 from rowcast.llm.kernels.suffix_array import page_support
 from rowcast.llm.kernels.words import Sequences, Words, bounds_of, by_chunk
 from rowcast.operators.lookups import attach
@@ -47,45 +48,56 @@ class Boilerplate:
     page_share: float = 0.9
     min_pages: int = 8
 
-    def found_in(self, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
-        """For each of a host's distinct pages, which of its blocks are boilerplate."""
-        page_bounds = bounds_of([len(page) for page in pages])
-        if not page_bounds[-1]:
-            return [np.zeros(0, bool)] * len(pages)
+    def main_texts(self, pages: Sequence[Sequence[Block]]) -> list[tuple[str, int, int]]:
+        """For each of a host's distinct pages, the columns of ``EXTRACTED``."""
         blocks = [block for page in pages for block in page]
-        tokens = Words.of(pa.array([part for block in blocks for part in block[:2]])).hashed()
-        streams = Sequences(tokens.values, tokens.bounds[2 * page_bounds])
-        support = page_support(streams, self.min_tokens)
+        if not blocks:
+            return [("", 0, 0)] * len(pages)
+        bounds = bounds_of([len(page) for page in pages])
+        parts = [part for block in blocks for part in (block.markup, block.text)]
+        tokens = Words.of(pa.array(parts)).hashed()
+        support = page_support(Sequences(tokens.values, tokens.bounds[2 * bounds]), self.min_tokens)
 
         def n_covered(min_support: float) -> np.ndarray:
             return np.diff(bounds_of(support >= min_support)[tokens.bounds])[1::2]
 
         n_words, n_repeated = tokens.lengths[1::2], n_covered(2)
-        in_template = self._in_template(blocks, page_bounds, n_words, n_repeated)
+        slots = _Slots(blocks, bounds, n_words, n_repeated)
+        is_covered = 2 * n_repeated >= n_words
+        in_template = slots.in_template(self.slot_share, self.min_pages)
         n_everywhere = n_covered(max(self.min_pages, self.page_share * len(pages)))
         # If the pages have next to nothing of their own, what is everywhere is their article.
-        has_own_text = (2 * n_repeated < n_words).sum() >= len(pages)
+        has_own_text = 2 * (~is_covered).sum() >= len(pages)
         is_everywhere = has_own_text & (n_everywhere > self.slot_share * n_words)
-        is_boilerplate = is_everywhere | (in_template & (2 * n_repeated >= n_words))
-        return np.split(is_boilerplate, page_bounds[1:-1])
+        per_page = np.split(is_everywhere | (is_covered & in_template), bounds[1:-1])
+        return [_remaining(*page, slots.dominant) for page in zip(pages, per_page)]
 
-    def _in_template(
+
+class _Slots:
+    """The slots of a host's layout. The ``dominant`` one, if any, has most of its unique prose."""
+
+    def __init__(
         self, blocks: list[Block], bounds: np.ndarray, n_words: np.ndarray, n_repeated: np.ndarray
-    ) -> np.ndarray:
+    ):
+        names, slots = np.unique([block.slot for block in blocks], return_inverse=True)
+        is_prose = np.array([block.is_prose for block in blocks])
+        prose, unique = (np.bincount(slots, is_prose * n) for n in (n_words, n_words - n_repeated))
+        main = np.lexsort([prose, unique])[-1]
+        self.dominant = names[main] if 2 * unique[main] > unique.sum() else None
+        self._is_content = (slots == main) | [block.is_heading for block in blocks]
+        self._is_declared = np.array([block.standing != UNDECLARED for block in blocks])
+        totals = np.maximum(np.bincount(slots, n_words), 1)
+        self._covered_share = (np.bincount(slots, n_repeated) / totals)[slots]
+        uses = np.unique(Sequences(slots, bounds).owners * len(names) + slots)
+        self._n_pages = np.bincount(uses % len(names))[slots]
+
+    def in_template(self, share: float, min_pages: int) -> np.ndarray:
         """Which blocks stand in a slot that mostly repeats.
 
         Headings do not, nor does the slot with the most unique words, even among copies.
         """
-        columns = Block(None, None, *map(np.array, zip(*[block[2:] for block in blocks])))
-        slots = np.unique(columns.slot, return_inverse=True)[1]
-        repeats = np.bincount(slots, n_repeated) > self.slot_share * np.bincount(slots, n_words)
-        is_prose = ~(columns.is_furniture | columns.is_heading | columns.is_links)
-        prose = [np.bincount(slots, is_prose * n) for n in (n_words, n_words - n_repeated)]
-        repeats[np.lexsort(prose)[-1]] = False
-        uses = np.unique(Sequences(slots, bounds).owners * len(repeats) + slots)
-        is_proven = np.bincount(uses % len(repeats)) >= self.min_pages
-        may_go = (columns.standing == UNDECLARED) | is_proven[slots]
-        return repeats[slots] & may_go & ~columns.is_heading
+        is_proven = ~self._is_declared | (self._n_pages >= min_pages)
+        return (self._covered_share > share) & is_proven & ~self._is_content
 
 
 def extract_main_text(
@@ -112,7 +124,7 @@ def extract_main_text(
     def extract(part: pa.Table) -> pa.Table:
         encoded = part["blocks"].combine_chunks().dictionary_encode()
         distinct = [_unpacked(packed) for packed in encoded.dictionary.to_pylist()]
-        results = list(map(_remaining, distinct, boilerplate.found_in(distinct)))
+        results = boilerplate.main_texts(distinct)
         columns = pa.array(results, pa.struct(EXTRACTED)).take(encoded.indices).flatten()
         names = ["page_id", "url", *EXTRACTED.names]
         return pa.table([part["page_id"], part["url"], *columns], names=names)
@@ -128,16 +140,36 @@ def extract_main_text(
     )
 
 
-def _remaining(page: Sequence[Block], is_boilerplate: np.ndarray) -> tuple[str, int, int]:
-    """The text of the blocks that are neither repeats nor marked as outside the article."""
-    unique = [block for block, repeats in zip(page, is_boilerplate) if not repeats]
+def _remaining(
+    page: Sequence[Block], is_boilerplate: np.ndarray, main_slot: int | None
+) -> tuple[str, int, int]:
+    """The text of the blocks that are neither repeats nor outside the article."""
     kept = [
         block.text
-        for block in unique
-        if not block.is_furniture
-        if block.standing != UNDECLARED or block.is_heading or not block.is_links
+        for block, repeats, is_inside in zip(page, is_boilerplate, _in_article(page, main_slot))
+        if is_inside and not repeats and not block.is_furniture
+    ]
+    n_repeated = int(is_boilerplate.sum())
+    return "\n".join(kept), n_repeated, len(page) - n_repeated - len(kept)
+
+
+def _in_article(page: Sequence[Block], main_slot: int | None) -> list[bool]:
+    """Which blocks lie in a declared article, or else in the elements that hold the main slot."""
+    inside = [block.slot == main_slot for block in page]
+    if not any(inside) or any(block.standing == ARTICLE for block in page):
+        return [each.standing != UNDECLARED or each.is_heading or not each.is_links for each in page]
+    parent_depth = page[inside.index(True)].depth - 1
+    joined = [later for later in range(1, len(page)) if page[later].shared_depth >= parent_depth]
+    for later in [*joined, *reversed(joined)]:
+        inside[later - 1] = inside[later] = inside[later - 1] or inside[later]
+    # The title often stands before the element that holds the text.
+    first = inside.index(True)
+    titles = [at for at in range(first + 1) if page[at].is_heading and not page[at].is_furniture]
+    inside[max(titles, default=first)] = True
+    return [
+        is_inside and (block.is_heading or block.slot == main_slot or not block.is_links)
+        for block, is_inside in zip(page, inside)
     ]
-    return "\n".join(kept), len(page) - len(unique), len(unique) - len(kept)
 
 
 def _packed(blocks: list[Block]) -> bytes:

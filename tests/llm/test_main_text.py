@@ -45,6 +45,17 @@ def test_repetition_alone_finds_a_template_that_the_markup_does_not_name(
     assert extracted(spark, pages, part_bytes=part_bytes) == list(map("\n".join, articles))
 
 
+def test_comments_outside_an_undeclared_article_go_and_its_title_and_lists_stay(spark):
+    prose = Prose()
+    articles = [[prose.text(n) for n in (4, 3 + 20 * number, 3, 5, 9)] for number in range(12)]
+    pages = [
+        f"<div><h1>{title}</h1></div><div class=a><p>{first}<h2>{heading}</h2><ul><li>{item}</ul>"
+        f"<p>{last}</div><div class=b><h3>Replies</h3><div><p>{prose.text(40)}</div></div>"
+        for title, first, heading, item, last in articles
+    ]
+    assert extracted(spark, pages) == list(map("\n".join, articles))
+
+
 def test_a_notice_in_every_article_goes_but_only_on_the_host_that_repeats_it(spark):
     prose = Prose()
     notice, lines = prose.text(15), [prose.text(40) for _ in range(13)]
