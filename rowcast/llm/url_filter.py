@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from rowcast.llm import urls
 from rowcast.llm.components import connected_components
-from rowcast.operators.lookups import salted_join
+from rowcast.operators.lookups import attach, salted_join
 from rowcast.storage import stored
 
 RULES = "verdict string, host string, path string"
 
 # Comments and scripts are matched too, without a group, so that tags inside them are passed over.
-_LINK_TAG = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*+))"
-)
+_LINK_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*+))"
 _REFRESH_TARGET = r"""(?is)^\s*[\d.]*\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
 
 
@@ -92,18 +90,15 @@ def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .select("verdict", urls.lower_case("host").alias("domain"), F.expr("nvl(path, '') prefix"))
         .withColumn("rule", F.concat("domain", "prefix"))
     )
+    n_rules, longest = rules.agg(F.count("*"), F.max(F.octet_length("rule"))).first()
     url = F.concat(F.lit("://"), "address")
     domains = addresses.select(
-        "address", urls.path(url).alias("path"), F.split(urls.host(url), r"\.").alias("labels")
-    ).selectExpr(
-        "address",
-        "path",
-        "explode(transform(labels, (label, i) -> array_join(slice(labels, i + 1, size(labels)), '.')))"
-        " AS domain",
-    )
+        "address", urls.path(url).alias("path"), urls.host(url).alias("host")
+    ).withColumn("domain", F.explode(urls.domains(F.col("host"))))
+    winner = F.expr("max(struct(length(rule) AS length, verdict = 'allow' AS allows, rule)) AS own")
     return (
-        salted_join(domains, rules, ["domain"])
+        attach(domains, rules, ["domain"], n_keys=n_rules, row_bytes=2 * (longest or 0))
         .filter(F.col("path").startswith(F.col("prefix")))
         .groupBy("address")
-        .agg(F.expr("max(struct(length(rule) AS length, verdict = 'allow' AS allows, rule)) AS own"))
+        .agg(winner)
     )

@@ -25,6 +25,12 @@ def path(url: Column | str) -> Column:
     return _part(url, 2)
 
 
+def domains(host_name: Column) -> Column:
+    """The host itself and every domain above it."""
+    labels = F.split(host_name, r"\.")
+    return F.transform(labels, lambda _, n: F.array_join(F.slice(labels, -n - 1, n + 1), "."))
+
+
 def address(url: Column | str) -> Column:
     """The URL without scheme, fragment and tracking parameters; null if it has no host."""
     query = F.regexp_replace(F.regexp_replace(_part(url, 3), _TRACKING, ""), r"[?&]\z", "")
