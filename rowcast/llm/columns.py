@@ -17,7 +17,7 @@ def working_name(purpose: str) -> str:
 
 
 def packed_words(text: Column | str) -> Column:
-    """The hashes of a text's words as one binary value, which is what alignments are shuffled as."""
+    """The hashes of a text's words as one binary value, to be shuffled for alignments."""
 
     def pack(texts: pa.Array) -> pa.Array:
         return Words.of(texts).hashed().packed()

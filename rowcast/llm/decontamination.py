@@ -35,7 +35,7 @@ Choice = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Winnowing:
-    """``window_words`` decides what is found; ``gram_words`` only how many fingerprints it takes."""
+    """``window_words`` decides what is found; ``gram_words`` only at what cost."""
 
     window_words: int = 10
     gram_words: int = 6
@@ -115,7 +115,8 @@ class Contamination:
                 sort_array(collect_set(struct(first_word, end_word))),
                 struct(0L AS n, 0L AS reach),
                 (seen, span) -> struct(
-                    seen.n + greatest(0, span.end_word - greatest(span.first_word, seen.reach)) AS n,
+                    seen.n + greatest(0, span.end_word - greatest(span.first_word, seen.reach))
+                        AS n,
                     greatest(seen.reach, span.end_word) AS reach),
                 seen -> seen.n)"""
         )

@@ -36,7 +36,8 @@ def banded_matches(shorter: np.ndarray, longer: np.ndarray, band: int) -> int:
     reach = len(longer) - len(shorter) + band
     for row, element in enumerate(shorter):
         low, high = max(0, row - band), min(len(longer), row + reach + 1)
-        reached = np.maximum(best[low + 1 : high + 1], best[low:high] + (longer[low:high] == element))
+        diagonal = best[low:high] + (longer[low:high] == element)
+        reached = np.maximum(best[low + 1 : high + 1], diagonal)
         np.maximum.accumulate(reached, out=best[low + 1 : high + 1])
     return int(best[-1])
 

@@ -1,4 +1,4 @@
-"""Sum over all ways to cut words into the pieces of a vocabulary: the forward-backward algorithm."""
+"""Sum over all ways to cut words into a vocabulary's pieces: the forward-backward algorithm."""
 
 from collections.abc import Sequence
 
@@ -53,7 +53,7 @@ class Lattice:
         return np.log(totals) - self._lengths * np.log(BYTE_SCALE)
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, if a word's segmentations share its count by probability."""
+        """How often each piece is used, if segmentations share a word's count by probability."""
         forward, lasts = self._forward(probabilities), self._firsts + self._lengths
         backward, counts = np.zeros_like(forward), np.zeros(len(probabilities))
         backward[lasts] = word_counts / forward[lasts]

@@ -21,7 +21,7 @@ def sketches(shingles: Sequences, n_sketches: int, n_minima: int) -> np.ndarray:
     """One row of ``n_sketches`` hashes per text. Every text must have a shingle.
 
     A sketch takes the ``n_minima`` labelled shingles that one random ranking puts first, and hashes
-    them in the order of the text. Texts whose shared shingles are in the same order, and are a share
+    them in the order of the text. Texts whose shared shingles keep their order, and are a share
     s of all their shingles, agree on a sketch with a probability of about ``s ** n_minima``.
     """
     labelled = occurrence_labelled(shingles).values

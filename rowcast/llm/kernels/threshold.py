@@ -66,7 +66,8 @@ def _merged(best: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray
     all_scores = np.hstack([best[0], scores])
     all_ids = np.hstack([best[1], np.broadcast_to(ids, scores.shape)])
     contends = all_scores >= np.partition(all_scores, -k, axis=1)[:, -k, None]
-    owners, contenders = np.nonzero(contends)[0], np.stack([all_scores[contends], all_ids[contends]])
+    owners = np.nonzero(contends)[0]
+    contenders = np.stack([all_scores[contends], all_ids[contends]])
     order = np.lexsort([contenders[1], ~contenders[0], owners])
     firsts = np.searchsorted(owners, np.arange(len(scores)))
     return contenders[:, order[firsts[:, None] + np.arange(k)]]

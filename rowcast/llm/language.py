@@ -166,8 +166,10 @@ def _log_likelihoods(texts: pa.Array, trie: Trie, probabilities: np.ndarray) ->
     words = by_chunk(_words)(texts)
     encoded, owners = words.flatten().dictionary_encode(), words.value_parent_indices().to_numpy()
     scores = [np.zeros((len(probabilities), 0), np.float32)]
-    for chunk in text_chunks([pa.record_batch({"word": encoded.dictionary})], "word", LATTICE_BYTES):
+    distinct = pa.record_batch({"word": encoded.dictionary})
+    for chunk in text_chunks([distinct], "word", LATTICE_BYTES):
         lattice = _lattice(chunk["word"], trie)
         scores.append(np.float32([lattice.log_likelihoods(row) for row in probabilities]))
     numbers = encoded.indices.to_numpy()
-    return np.transpose([np.bincount(owners, row[numbers], len(texts)) for row in np.hstack(scores)])
+    per_language = [np.bincount(owners, row[numbers], len(texts)) for row in np.hstack(scores)]
+    return np.transpose(per_language)

@@ -157,7 +157,9 @@ def _in_article(page: Sequence[Block], main_slot: int | None) -> list[bool]:
     """Which blocks lie in a declared article, or else in the elements that hold the main slot."""
     inside = [block.slot == main_slot for block in page]
     if not any(inside) or any(block.standing == ARTICLE for block in page):
-        return [each.standing != UNDECLARED or each.is_heading or not each.is_links for each in page]
+        return [
+            block.standing != UNDECLARED or block.is_heading or not block.is_links for block in page
+        ]
     parent_depth = page[inside.index(True)].depth - 1
     joined = [later for later in range(1, len(page)) if page[later].shared_depth >= parent_depth]
     for later in [*joined, *reversed(joined)]:

@@ -70,7 +70,7 @@ class Similarity:
 
     def holds(self, words: str, other_words: str) -> Column:
         def verify(packed: pa.Array, other_packed: pa.Array) -> pa.Array:
-            ones, others = (self.shingles(Sequences.unpack(side)) for side in (packed, other_packed))
+            ones, others = map(self.shingles, map(Sequences.unpack, (packed, other_packed)))
             needed = (ones.lengths + others.lengths) * self.threshold / (1 + self.threshold)
             return pa.array(
                 aligns(ones[index], others[index], math.ceil(n_matches - ROUNDING))
@@ -113,7 +113,8 @@ class NearDuplicates:
             .groupBy("text_id")
             .agg(first_copy.alias("row"))
         )
-        return distinct.join(self._verdicts().filter("NOT stays"), "text_id", "anti").select("row.*")
+        superseded = self._verdicts().filter("NOT stays")
+        return distinct.join(superseded, "text_id", "anti").select("row.*")
 
     def _verdicts(self) -> DataFrame:
         """Per text: its group's ``class_id`` and ``class_size``, and whether it ``stays``."""

@@ -65,9 +65,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 40 shards of near equal bytes."""
     documents = DOCUMENTS.read(spark, data_dir)
-    sharded = training_shards(documents.select("doc_id", "text", _crc32("text").alias("text_crc32")))
+    checksum = _crc32("text").alias("text_crc32")
+    sharded = training_shards(documents.select("doc_id", "text", checksum))
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

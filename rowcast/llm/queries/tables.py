@@ -4,7 +4,13 @@ from rowcast.sources.tables import Table
 
 DOCUMENTS = Table(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 LABELS = Table("labels", {"doc_id": "bigint", "toxic": "int"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})

@@ -14,7 +14,7 @@ QUERIES_PER_READ = 256
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, as far as 64 bits reach; null if any is not finite."""
+    """``floor(scale * x)`` of each component, within 64 bits; null if any is not finite."""
     is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(scale * x.cast("double"))))
 
@@ -58,7 +58,9 @@ def top_inner_products(
     return (
         _tiled(queries, "query_block", n_query_blocks, "block", n_blocks)
         .groupBy(*tile)
-        .cogroup(_tiled(candidates, "block", n_blocks, "query_block", n_query_blocks).groupBy(*tile))
+        .cogroup(
+            _tiled(candidates, "block", n_blocks, "query_block", n_query_blocks).groupBy(*tile)
+        )
         .applyInArrow(search, "query_id bigint, row_hash bigint, vec_id bigint, score bigint")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .filter(F.col("rank") <= k)
@@ -83,5 +85,6 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors' first ``width`` components; the other table has only zeros beyond those."""
     lists = pc.list_slice(vectors.combine_chunks(), 0, width)
     matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    is_given = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = lists.flatten().to_numpy()
     return matrix

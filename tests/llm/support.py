@@ -25,7 +25,8 @@ class Prose:
     def __init__(self, seed: int = 0, letters: str = "abcdefghijklmnopqrstuvwxyzéß"):
         self.random = random.Random(seed)
         self.vocabulary = [
-            "".join(self.random.choices(letters, k=self.random.randint(2, 11))) for _ in range(3_000)
+            "".join(self.random.choices(letters, k=self.random.randint(2, 11)))
+            for _ in range(3_000)
         ]
 
     def words(self, n: int) -> list[str]:

@@ -15,7 +15,7 @@ def test_paths_and_a_hub_take_few_steps(spark, monkeypatch):
     links += [(nodes[400], node) for node in nodes[401:]]
     purposes, stored = [], components.stored
     monkeypatch.setattr(
-        components, "stored", lambda rows, purpose: purposes.append(purpose) or stored(rows, purpose)
+        components, "stored", lambda rows, name: purposes.append(name) or stored(rows, name)
     )
     found = components.connected_components(local_frame(spark, links, "a int, b int"))
     assert dict(tuples(found)) == smallest_reachable(links)

@@ -77,8 +77,10 @@ def test_a_host_of_copies_keeps_its_article(spark, tag, n_pages):
 def test_markup_removes_what_a_single_page_cannot_show_to_repeat(spark):
     page = """<!DOCTYPE html><html><head><title>No</title><style>p {}</style></head>
         <body class="sidebar"><header>No</header><div id="cookie-bar">No</div><nav>No</nav>
-        <div class="has-sidebar"><article class="tag-social"><header><h1>A &amp; B</h1><p>No</header>
-        <p>One  <b>bo</b>ld\n\tword&#33;<span class="ad">No</span> More<br>Two<script>"</p>"</script>
+        <div class="has-sidebar"><article class="tag-social">
+        <header><h1>A &amp; B</h1><p>No</header>
+        <p>One  <b>bo</b>ld\n\tword&#33;<span class="ad">No</span> More<br>Two
+        <script>"</p>"</script>
         <ul><li>1 < 2<li>&lt;i&gt; <a title="a>b" href=x/>link</a></ul><!-- <p>No -->
         <div class="ad-slot"><p>No</div><p hidden>No<form>No<button>No</button></form>
         <section class="comments"><article><p>No</p></article></section>Three</article>

@@ -57,7 +57,8 @@ def test_taken_words_meet_the_targets_on_any_partitioning_and_join(spark, monkey
 
 def test_odd_rows_are_sized_and_repeated_unchanged(spark):
     rows = [(None, "a\tb\x0bc\u00a0d", None), (1, None, None), (2, "", "x"), (3, " é ", "y")]
-    rows += [(3, " é ", "y"), (4, "w " * 500_000, "y"), (5, "a", "unweighted"), (6, "a", "unlisted")]
+    rows += [(3, " é ", "y"), (4, "w " * 500_000, "y")]
+    rows += [(5, "a", "unweighted"), (6, "a", "unlisted")]
     documents = with_clashing_columns(local_frame(spark, rows, SOURCED))
     weights = [(None, 3, 1.0), ("x", 0, 1.0), ("y", 500_002, 1.0), ("unweighted", 1, None)]
     mixture = Mixture(local_frame(spark, weights, WEIGHED), budget=5)
@@ -81,6 +82,7 @@ def test_the_query_mixes_the_sample_without_python(spark, corpus_dir):
     sizes = result.groupby("source")["size"].sum().to_dict()
     weights = {name: (3, 1, 2)[place % 3] for place, name in enumerate(sorted(sizes))}
     assert list(result.source_size) == list(result.source.map(sizes))
-    assert list(result.target) == pytest.approx(list(result.source.map(reshared(sizes, weights, 1.5))))
+    targets = reshared(sizes, weights, 1.5)
+    assert list(result.target) == pytest.approx(list(result.source.map(targets)))
     assert (result.taken <= 2 * result["size"]).all()
     assert result.taken.sum() == pytest.approx(1.5 * result["size"].sum(), rel=0.05)

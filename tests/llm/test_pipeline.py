@@ -56,7 +56,8 @@ def test_odd_rows_and_extra_columns_pass_through(spark, folder):
     docs = with_clashing_columns(local_frame(spark, rows * 2, DOCUMENTS.schema))
     clean, distinct, unleaked, mixed, sharded = outputs(spark, docs, folder)
     assert tuples(clean) == tuples(docs)
-    assert tuples(distinct) == tuples(unleaked) == tuples(mixed.distinct()) == tuples(docs.distinct())
+    assert tuples(distinct) == tuples(docs.distinct())
+    assert tuples(distinct) == tuples(unleaked) == tuples(mixed.distinct())
     assert tuples(sharded.drop("size", "shard", "slot")) == tuples(mixed.drop("size"))
 
 

@@ -16,5 +16,6 @@ def test_query_equals_its_statement(spark, corpus_dir, query):
             connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql_statement(query)).to_arrow_table()
     actual = query(spark, corpus_dir).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

@@ -25,7 +25,9 @@ def by_scoring_everything(queries, candidates, k):
 
 
 def searched(spark, queries, candidates, k, **options):
-    tables = [with_clashing_columns(local_frame(spark, rows, VECTORS)) for rows in (queries, candidates)]
+    tables = [
+        with_clashing_columns(local_frame(spark, rows, VECTORS)) for rows in (queries, candidates)
+    ]
     return tuples(top_inner_products(*tables, k, **options))
 
 

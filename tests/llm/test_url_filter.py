@@ -50,7 +50,8 @@ def test_the_query_applies_the_rules_to_the_sample_without_python(spark, corpus_
 
 def test_odd_urls_are_taken_apart_and_judged(spark):
     odd = [None, "", "example.org/es/", "://", "x://A.Example.ORG/es/É?q#f", "http://example.org"]
-    odd += ["http://notexample.org/es/", "http://example.org?/es/", "http://a.com/DE/", "a://com/de/"]
+    odd += ["http://notexample.org/es/", "http://example.org?/es/"]
+    odd += ["http://a.com/DE/", "a://com/de/"]
     odd += ["http://a.com:80/de/", "http://É.org/\n/x\n", "http://a.net/?u=http://a.com/de/"]
     odd += ["http:///de/", "http://a.example.org/en/1" + "0" * 100_000, "http://a..com/de/"]
     result = judged(spark, [(url, None) for url in odd], URL_RULES).select(*JUDGED)
@@ -108,7 +109,8 @@ def test_aliases_are_read_from_tags_in_any_style_but_not_from_comments_or_script
 def test_references_resolve_as_in_a_browser(spark):
     references = "g ./g g/ /g //g/h ?y g?y #s . .. ../ ../g ../../../g g/../h https://x/y".split()
     pairs = [(base, each) for base in ("http://a/b/c/d?q", "http://a") for each in references]
-    rows = local_frame(spark, [(*pair, urljoin(*pair)) for pair in pairs], "a string, b string, c string")
+    triples = [(*pair, urljoin(*pair)) for pair in pairs]
+    rows = local_frame(spark, triples, "a string, b string, c string")
     found = urls.address(urls.resolved(F.col("a"), F.col("b")))
     assert tuples(rows.filter(~found.eqNullSafe(urls.address("c")))) == []
 
