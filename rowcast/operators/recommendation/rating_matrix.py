@@ -92,7 +92,7 @@ def item_correlations(cells: DataFrame, items: Catalogue, min_users: int = 2) ->
     users.
 
     The sums are entries of the sparse matrix's Gram product, which is cut into tiles. A task adds
-    its users' products into the matrices of one tile at a time, so no row is made per user and pair.
+    its users' products into one tile's matrices at a time, so no row is made per user and pair.
     """
     factors = tile_factors(cells, items)
     schema = "item_a bigint, item_b bigint, " + ", ".join(f"{name} double" for name in _MERGES)
@@ -131,7 +131,9 @@ def tile_factors(cells: DataFrame, items: Catalogue) -> DataFrame:
         .selectExpr("*", "explode(tiles) AS left_tile")
         .join(strips.toDF("user_id", "left_tile", "left").hint("merge"), ["user_id", "left_tile"])
         .selectExpr("*", "explode(filter(tiles, tile -> tile >= left_tile)) AS right_tile")
-        .join(strips.toDF("user_id", "right_tile", "right").hint("merge"), ["user_id", "right_tile"])
+        .join(
+            strips.toDF("user_id", "right_tile", "right").hint("merge"), ["user_id", "right_tile"]
+        )
         .repartition(*tiles, F.pmod(F.hash("user_id"), F.lit(n_shards)))
         .select(*tiles, "left", "right")
         .sortWithinPartitions(*tiles)
@@ -157,7 +159,8 @@ class _TileSums:
         n_partners = ends - np.arange(len(row)) - 1 if is_diagonal else lengths[row]
         i = np.repeat(np.arange(len(row)), n_partners)
         j = np.arange(len(i)) + (ends - np.cumsum(n_partners))[i]
-        cells, a, b = left_slots[i] * ITEMS_PER_TILE + right_slots[j], left_values[i], right_values[j]
+        cells = left_slots[i] * ITEMS_PER_TILE + right_slots[j]
+        a, b = left_values[i], right_values[j]
         terms = [1.0, a, b, a * a, b * b, a * b, a, b, a, b]
         for sums, merge, term in zip(self._sums, _MERGES.values(), terms):
             {"sum": np.add, "min": np.minimum, "max": np.maximum}[merge].at(sums, cells, term)

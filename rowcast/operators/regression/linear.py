@@ -62,7 +62,7 @@ def solve_each(
     objectives = (errors * moments.times(errors)).sum(axis=1) / 2
     objectives += ridges * (scaled**2).sum(axis=1) / 2 + lassos * np.abs(scaled).sum(axis=1)
     return [
-        Solution(float(-weights @ moments.mean), weights[:-1], max(float(objective), 0.0), moments.n)
+        Solution(float(-weights @ moments.mean), weights[:-1], float(max(objective, 0)), moments.n)
         for weights, objective in zip(errors, objectives)
     ]
 

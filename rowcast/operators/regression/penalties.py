@@ -48,7 +48,7 @@ def quadratic_search(
     """Minimise ``b @ A @ b / 2 + ridge @ b**2 / 2 - slope @ b + lasso @ abs(b)`` over ``b``.
 
     The matrix ``A`` is only multiplied by, so the method is the same at every width. Conjugate
-    gradients move the non-zero coefficients. A coefficient that would change sign stops at zero, and
+    gradients move the non-zero coefficients. One that would change its sign stops at zero, and
     zeros are released once they pull harder than the rest (Dostal and Schoeberl, 2005). Without a
     penalty, collinear features get the solution that is nearest to the start.
     """

@@ -290,7 +290,8 @@ class Summary:
             return None
         names = enumerate(map(quoted, self._features.categorical))
         rows = PartedRows(self._rare_pairs, F.col("part")).within(parts)
-        named = rows.selectExpr(*[f"c{i} AS {name}" for i, name in names], f"n_rows / {n} AS _share")
+        categories = [f"c{index} AS {name}" for index, name in names]
+        named = rows.selectExpr(*categories, f"n_rows / {n} AS _share")
         positions = ", ".join(block.position_sql for block in encoding.blocks)
         placed = (
             encoding.with_codes(named)

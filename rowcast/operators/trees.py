@@ -190,7 +190,7 @@ def tree_grower(
     Categories get no indicators and no order: a split sends any subset of their values left.
 
     MLlib draws per partition. The rows are therefore dealt and sorted by a hash of their values, so
-    that the trees depend on neither files nor cores. A ``key`` spreads rows that are otherwise equal.
+    that the trees depend on neither files nor cores. A ``key`` spreads otherwise equal rows.
     """
     needed, n_rows = [label, *features.categorical, *features.numeric], rows.count()
     dealt = (

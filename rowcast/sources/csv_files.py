@@ -46,8 +46,8 @@ def conform(export: DataFrame, table: Table) -> DataFrame:
 
     Names match whatever their case and punctuation, so ``NoOfReps`` is ``no_of_reps``. Unknown
     columns are dropped, and absent ones stay absent, so a job that needs one fails by naming it.
-    Each cell is converted from its own text, and one that does not fit, such as ``n/a`` for a count,
-    becomes null. No number is narrowed: a weight of 72.5 makes its column a double. An export without
+    Each cell is converted from its own text, and one that does not fit, like ``n/a`` for a count,
+    becomes null. No number is narrowed: 72.5 makes its column a double. An export without
     an id gets one, and is checkpointed so that a retried task cannot number the rows differently.
     """
     names = {_plain(name): name for name in table.columns}

@@ -51,7 +51,7 @@ class RecommendationRefresh(StreamingJob):
 
     Ratings are stored merged per user and course, in ``n_buckets`` buckets of users. A batch reads
     only the buckets of its users, and solves their vectors against the stored course vectors. A new
-    course is solved from its viewers. Every ``retrain_every`` batches the ratings are compacted, the
+    course is solved from its viewers. Every ``retrain_every`` batches, ratings are compacted, the
     course vectors are retrained on all of them, and everyone is refreshed.
 
     ``n_buckets`` must stay as it was at the job's first start.

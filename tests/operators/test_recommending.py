@@ -141,7 +141,8 @@ def test_a_user_with_5000_items_is_paired_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
     cells = spark.range(5_000).selectExpr("7L AS user_id", "id AS item_id", "id AS value")
     factors = rating_matrix.tile_factors(cells, rating_matrix.Catalogue(cells))
-    join_keys = re.findall(r"Left keys \[\d\]: \[(.*)\]", re.sub(r"#\w+", "", physical_plan(factors)))
+    plan = re.sub(r"#\w+", "", physical_plan(factors))
+    join_keys = re.findall(r"Left keys \[\d\]: \[(.*)\]", plan)
     assert join_keys == ["user_id, left_tile", "user_id, right_tile"]
     pairs = tuples(factors.selectExpr("left_tile", "right_tile", "spark_partition_id()"))
     assert [pair[:2] for pair in pairs] == [(a, b) for a in range(10) for b in range(a, 10)]
