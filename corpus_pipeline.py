@@ -5,13 +5,17 @@ unchanged; the last adds ``size``, ``shard`` and ``slot``. Null and empty texts
 contaminated, one of each survives deduplication, and an empty table passes through as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.llm.decontamination import Contamination
 from rowcast.llm.near_duplicates import NearDuplicates
 from rowcast.llm.queries.documents import toxicity_model, training_mixture, training_shards
 from rowcast.llm.queries.tables import BENCHMARK, DOCUMENTS
+from rowcast.llm.sharding import write_shards
 from rowcast.llm.toxicity import drop_toxic
+from rowcast.session import build_session
 from rowcast.storage import stored
 
 
@@ -55,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), options.tables), options.output)
