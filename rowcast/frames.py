@@ -40,6 +40,14 @@ def collect_within(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
+def unused_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

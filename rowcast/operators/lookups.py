@@ -2,13 +2,12 @@
 
 import math
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.frames import local_frame
+from rowcast.frames import local_frame, unused_name
 from rowcast.functions.values import quoted
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -61,7 +60,8 @@ class HotKeys:
         """
         if not self._parts:
             return rows.join(lookup, list(key), how)
-        hashed, n_parts, salt = (f"_{uuid.uuid4().hex}" for _ in range(3))
+        names = ("_key_hash", "_n_parts", "_salt")
+        hashed, n_parts, salt = (unused_name(name, rows, lookup) for name in names)
         parts = local_frame(rows.sparkSession, self._parts, f"{hashed} bigint, {n_parts} int")
         # Equal numbers of different types join, but hash differently.
         key_hash = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in zip(key, self._types)])

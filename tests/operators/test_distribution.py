@@ -58,7 +58,7 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large(spark, configure, monk
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     rows = spark.range(3_000).selectExpr("id", "string(least(id % 9, 3)) AS a", "id % 2 AS b")
-    lookup = spark.range(9).selectExpr("string(id % 3 + 1) AS a", "id % 2 AS b", "id AS value")
+    lookup = spark.range(9).selectExpr("string(id % 3 + 1) AS a", "id % 2 AS b", "id AS _SALT")
     joined = lookups.salted_join(rows, lookup, ["a", "b"], how)
     assert_same_rows(joined, rows.join(lookup, ["a", "b"], how))
 
