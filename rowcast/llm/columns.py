@@ -1,7 +1,5 @@
 """Column expressions that several operators share."""
 
-import uuid
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +9,6 @@ from rowcast.llm.kernels.words import Words, by_chunk
 PACKED_WORD_BYTES = 4
 
 
-def working_name(purpose: str) -> str:
-    """A name for a temporary column that no column of the caller has."""
-    return f"_{purpose}_{uuid.uuid4().hex}"
-
-
 def packed_words(text: Column | str) -> Column:
     """The hashes of a text's words as one binary value, to be shuffled for alignments."""
 

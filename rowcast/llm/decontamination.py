@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.llm.columns import working_name
+from rowcast.frames import unused_name
 from rowcast.llm.kernels.winnowing import winnow
 from rowcast.llm.kernels.words import Words, by_chunk, nested, ranges
 from rowcast.operators.lookups import broadcast_if_small, salted_join
@@ -129,7 +129,7 @@ class Contamination:
 
     def clean(self) -> DataFrame:
         """The rows, unchanged, that hold no window."""
-        key = working_name("key")
+        key = unused_name("key", self._documents)
         hit = stored(self._hits.select(F.col("key").alias(key)).distinct(), "contaminated")
         keyed = self._documents.withColumn(key, _row_key())
         return keyed.join(broadcast_if_small(hit, row_bytes=32), key, "anti").drop(key)
