@@ -101,21 +101,25 @@ class _Slots:
 
 
 def extract_main_text(
-    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), part_bytes: int = 4 * 2**20
+    pages: DataFrame,
+    boilerplate: Boilerplate = Boilerplate(),
+    part_bytes: int = 4 * 2**20,
+    part_pages: int = 400,
 ) -> DataFrame:
     """The main text of ``pages``, which have ``page_id``, ``url`` and ``html``.
 
     Every row gives one: ``page_id``, ``url``, ``text`` with one line per block, and how many blocks
     went as repeats (``n_repeated_blocks``) and then for their markup (``n_marked_blocks``).
 
-    A host with more than ``part_bytes`` of HTML is dealt at random into parts of that size, each
-    with a suffix array of its own; a template shows in every part. Pages are always read whole.
+    A host with over ``part_pages`` pages or ``part_bytes`` of HTML is dealt at random into parts of
+    that size, each with its own suffix array; a template shows in every part. Pages are read whole.
     Null or empty HTML gives an empty text. Pages without a host form one. Rows with equal blocks
     count as one page, and get the same text. Other columns are ignored.
     """
     hosted = pages.select("page_id", "url", "html", F.xxhash64(urls.host("url")).alias("host"))
     n_bytes = F.sum(F.zeroifnull(F.octet_length("html")) + PAGE_OVERHEAD_BYTES)
-    sizes = hosted.groupBy("host").agg(F.ceil(n_bytes / part_bytes).alias("n_parts"))
+    n_parts = F.ceil(F.greatest(n_bytes / part_bytes, F.count("*") / part_pages))
+    sizes = hosted.groupBy("host").agg(n_parts.alias("n_parts"))
     large = stored(sizes.filter("n_parts > 1"), "hosts")
 
     def parse(sources: pa.Array) -> pa.Array:
