@@ -11,7 +11,8 @@ No step pairs all members of a bucket, and none is capped:
 1. Equal texts become one. Each is sketched, and texts that agree on a sketch share a bucket.
 2. Every member of a bucket is aligned with its most central member, which settles tight groups.
 3. Among the members of buckets that still hold several groups, an exact prefix filter on their
-   rarest shingles finds the remaining pairs that could link two groups. Those are aligned too.
+   rarest shingles finds the remaining pairs that could link two groups. An exact bound on their
+   differences, from a bitmap of each text, rules out most of them. The others are aligned too.
 """
 
 import math
@@ -32,6 +33,7 @@ from rowcast.storage import stored
 
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
 ROUNDING = 1e-6
+BITMAP_LONGS = 16
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,24 @@ class Similarity:
 
         return F.arrow_udf(by_chunk(label), "array<bigint>")(words)
 
+    def bitmap(self, words: str) -> Column:
+        """Each shingle flips one bit, so two texts differ in no more bits than shingles."""
+
+        def flip(packed: pa.Array) -> pa.Array:
+            shingles = order_minhash.occurrence_labelled(self.shingles(Sequences.unpack(packed)))
+            longs, bits = np.divmod(shingles.values % (64 * BITMAP_LONGS), 64)
+            bitmaps = np.zeros((len(packed), BITMAP_LONGS), np.uint64)
+            np.bitwise_xor.at(bitmaps, (shingles.owners, longs), 1 << bits)
+            return nested(bitmaps.view(np.int64).ravel(), np.full(len(packed), BITMAP_LONGS))
+
+        return F.arrow_udf(by_chunk(flip), "array<bigint>")(words)
+
+    def bitmaps_allow(self) -> Column:
+        """False where ``bitmap`` and ``length`` rule out a text with the ``other_`` ones."""
+        flips = [f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in range(BITMAP_LONGS)]
+        allowed = F.expr("length + other_length") * (1 - self.threshold) / (1 + self.threshold)
+        return F.zeroifnull(F.expr(" + ".join(flips))) <= allowed + ROUNDING
+
     def holds(self, words: str, other_words: str) -> Column:
         def verify(packed: pa.Array, other_packed: pa.Array) -> pa.Array:
             ones, others = map(self.shingles, map(Sequences.unpack, (packed, other_packed)))
@@ -164,16 +184,17 @@ class NearDuplicates:
         """
         probes = self._rare_shingles(texts)
         hot = HotKeys.of(probes, ["shingle"])
+        known = ["other_length", "other_reach", "other_bitmap"]
         # The shorter text of a pair must be able to match a text of its own length.
-        index = probes.filter("reach >= length").toDF(
-            "shingle", "other_id", "other_group", "other_length", "other_reach"
-        )
+        index = probes.filter("reach >= length").toDF("shingle", "other_id", "other_group", *known)
         summaries = index.groupBy("shingle", "other_group").agg(
-            F.min("other_length").alias("other_length"), F.max("other_reach").alias("other_reach")
+            F.expr("min(other_length) AS other_length"),
+            F.expr("max(other_reach) AS other_reach"),
+            F.expr("if(count(*) = 1, first(other_bitmap), NULL) AS other_bitmap"),
         )
-        fits = "other_length <= least(length, reach) AND length <= other_reach"
-        met = hot.join(probes, summaries, ["shingle"]).filter(f"group != other_group AND {fits}")
-        met = stored(met.drop("other_length", "other_reach"), "meetings")
+        fits = F.expr("other_length <= least(length, reach) AND length <= other_reach")
+        fits &= (F.col("group") != F.col("other_group")) & self._similarity.bitmaps_allow()
+        met = stored(hot.join(probes, summaries, ["shingle"]).filter(fits).drop(*known), "meetings")
         return salted_join(met, index, ["shingle", "other_group"]).filter(fits)
 
     def _rare_shingles(self, texts: DataFrame) -> DataFrame:
@@ -184,9 +205,10 @@ class NearDuplicates:
         """
         threshold = self._similarity.threshold
         shingles = self._similarity.labelled_shingles("words").alias("shingles")
+        bitmap = self._similarity.bitmap("words")
+        texts = stored(self._words.join(texts, "text_id").withColumn("bitmap", bitmap), "unsettled")
         entries = (
-            stored(self._words.join(texts, "text_id"), "unsettled")
-            .select("text_id", "group", shingles)
+            texts.select("text_id", "group", shingles)
             .selectExpr("text_id", "group", "size(shingles) AS length", "shingles")
             .selectExpr("text_id", "group", "length", "explode_outer(shingles) AS shingle")
         )
@@ -200,7 +222,8 @@ class NearDuplicates:
             .select("shingle", "text_id", "group", "length", reach.alias("reach"))
             .filter(F.col("reach") >= threshold * F.col("length"))
         )
-        return stored(rare, "probes")
+        with_bitmaps = rare.join(texts.select("text_id", "bitmap"), "text_id")
+        return stored(with_bitmaps.select(*rare.columns, "bitmap"), "probes")
 
 
 def _text_id() -> Column:
