@@ -78,7 +78,7 @@ class LanguageModel:
             return pa.record_batch({"language": names.take(best), "score": score}).to_struct_array()
 
         schema = "struct<language: string, score: double>"
-        return F.arrow_udf(by_chunk(identify, BATCH_BYTES), schema)(text)
+        return F.arrow_udf(by_chunk(identify, BATCH_BYTES), schema)(F.make_valid_utf8(text))
 
 
 def fit_languages(
@@ -87,13 +87,13 @@ def fit_languages(
     """Learn from the whole ``text`` of all rows that have a ``lang``; other columns are ignored.
 
     One scan counts words per language. Expectation maximisation then runs over those counts on the
-    cluster, and only piece counts reach the driver. All single bytes are added to the vocabulary,
+    cluster, and only piece counts are collected. All single bytes are added to the vocabulary,
     so that any text has a segmentation. Null and wordless texts teach nothing, repeated rows count
     each time, and an empty table gives a model without languages.
     """
     pieces = sorted({*vocabulary, *(bytes([byte]) for byte in range(256))} - {b""})
     counted = (
-        documents.selectExpr("string(lang) AS lang", "text")
+        documents.selectExpr("string(lang) AS lang", "make_valid_utf8(text) AS text")
         .dropna()
         .mapInArrow(_word_counts, "lang string, word binary, count bigint")
         .groupBy("lang", "word")

@@ -133,7 +133,8 @@ def extract_main_text(
         names = ["page_id", "url", *EXTRACTED.names]
         return pa.table([part["page_id"], part["url"], *columns], names=names)
 
-    parsed = hosted.withColumn("blocks", F.arrow_udf(by_chunk(parse), "binary")("html"))
+    blocks = F.arrow_udf(by_chunk(parse), "binary")(F.make_valid_utf8("html"))
+    parsed = hosted.withColumn("blocks", blocks)
     part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_parts", F.lit(1)))
     schema = hosted.select("page_id", "url").schema.toDDL()
     return (
