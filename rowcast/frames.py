@@ -53,17 +53,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions for the work that follows.
-
-    A large scan already has enough partitions and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
-
-
 def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run functions that launch Spark jobs concurrently, so that each fills the others' gaps."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

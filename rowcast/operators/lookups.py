@@ -91,17 +91,17 @@ def attach(
     *,
     n_keys: int,
     row_bytes: int,
-    keys: DataFrame | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``lookup``, which has at most ``n_keys`` rows of ``row_bytes`` each, onto ``rows``.
 
     A lookup that fits the budget is broadcast. Otherwise the rows are shuffled once, with their hot
-    keys split whether or not the lookup has them. Those are found by counting ``keys``, which
-    stands in for ``rows`` if they are costly to compute. A stream's keys cannot be counted.
+    keys split whether or not the lookup has them. A table of each key's ``count``, as
+    ``counted``, saves a pass over the rows to find them. A stream's keys cannot be counted.
     """
     if fits_broadcast(n_keys, row_bytes):
         return rows.join(F.broadcast(lookup), list(key), "left")
     if rows.isStreaming:
         return rows.join(lookup, list(key), "left")
-    hot = HotKeys.of(rows if keys is None else keys, key)
+    hot = HotKeys.of(rows, key) if counted is None else HotKeys(counted, key)
     return hot.join(rows, lookup.hint("merge"), key, "left")

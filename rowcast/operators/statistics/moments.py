@@ -47,15 +47,13 @@ class Moments:
     covariance: np.ndarray
 
     @classmethod
-    def from_sums(
-        cls, n: int, sums: np.ndarray, products: np.ndarray, varies: np.ndarray, origin: np.ndarray
-    ) -> Self:
-        """Build moments from the sums and summed products of ``variables - origin``."""
+    def from_sums(cls, n: int, sums: np.ndarray, products: np.ndarray, varies: np.ndarray) -> Self:
+        """Build moments from the sums and summed products of the variables."""
         mean = sums.astype(np.longdouble) / max(n, 1)
         covariance = products.astype(np.longdouble) / max(n, 1) - np.outer(mean, mean)
         varies = varies & (np.diag(covariance) > 0)
         covariance = np.where(np.outer(varies, varies), covariance, 0)
-        return cls(n, (mean + origin).astype(float), covariance.astype(float))
+        return cls(n, mean.astype(float), covariance.astype(float))
 
     @property
     def variance(self) -> np.ndarray:
@@ -193,8 +191,7 @@ class NumericTotals:
         return bool(np.any(self.varies & (self.mean**2 > MAX_CANCELLATION * variance)))
 
     def moments(self) -> Moments:
-        origin = np.zeros_like(self.sums)
-        return Moments.from_sums(self.n, self.sums, self.products, self.varies, origin)
+        return Moments.from_sums(self.n, self.sums, self.products, self.varies)
 
 
 class Summary:
