@@ -24,6 +24,8 @@ HISTOGRAM_BITS = 12
 # A group on a median is divided only if it is heavier than every row and this share of a shard.
 GROUP_SHARE = 0.02
 SORT_BYTES = 64 * 2**20
+# Pieces reach tasks by hash, which is even only if each task gets many.
+PIECES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -202,7 +204,9 @@ def _by_node(splits: Mapping[int, _Split], fields: Sequence[str]) -> list[dict |
 
 def _with_slots(rows: DataFrame, points: DataFrame, n_shards: int, shard_bytes: float) -> DataFrame:
     """Number each shard's rows in pieces of bounded size, so no task sorts a whole large shard."""
-    n_pieces = math.ceil(shard_bytes / SORT_BYTES)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = math.ceil(max(shard_bytes / SORT_BYTES, PIECES_PER_TASK * n_tasks / n_shards))
+    # A piece is a range of hashes, so the slots do not depend on the number of pieces.
     piece = F.shiftright(F.shiftright("row_hash", 32) * n_pieces + 2**31 * n_pieces, 32)
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("piece"))
     offsets = (
