@@ -1,18 +1,40 @@
 """Column expressions that several operators share."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.llm.kernels.words import Words, by_chunk
+from rowcast.llm.kernels.words import CHUNK_BYTES, Words, by_chunk
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3 * 2**20
 PACKED_WORD_BYTES = 4
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size itself.
+
+    Spark's default suits narrow rows. With texts, every task fills buffers of many times that size
+    outside the JVM's heap, and executors do not give that memory back.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def text_udf(
+    function: Callable[..., pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
+    """A column function that sees about ``chunk_bytes`` of its first column at a time."""
+    bound_arrow_batches(SparkSession.active())
+    return F.arrow_udf(by_chunk(function, chunk_bytes), result_type)
+
+
 def packed_words(text: Column | str) -> Column:
     """The hashes of a text's words as one binary value, to be shuffled for alignments."""
 
     def pack(texts: pa.Array) -> pa.Array:
         return Words.of(texts).hashed().packed()
 
-    return F.arrow_udf(by_chunk(pack), "binary")(text)
+    return text_udf(pack, "binary")(text)

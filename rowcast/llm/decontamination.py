@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.frames import unused_name
+from rowcast.llm.columns import text_udf
 from rowcast.llm.kernels.winnowing import winnow
-from rowcast.llm.kernels.words import Words, by_chunk, nested, ranges
+from rowcast.llm.kernels.words import Words, nested, ranges
 from rowcast.operators.lookups import broadcast_if_small, salted_join
 from rowcast.storage import stored
 
@@ -70,7 +71,7 @@ class Winnowing:
             per_text = nested(fingerprints, np.bincount(owners, minlength=len(texts)))
             return _struct(n_words=hashes.lengths, fingerprints=per_text)
 
-        return F.arrow_udf(by_chunk(fingerprint), FINGERPRINTED)(text)
+        return text_udf(fingerprint, FINGERPRINTED)(text)
 
 
 class Contamination:

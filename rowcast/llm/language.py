@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.values import literal
+from rowcast.llm.columns import ARROW_BATCH_BYTES, bound_arrow_batches, text_udf
 from rowcast.llm.kernels.lattice import MAX_BYTES, Lattice, Trie, trie_of
 from rowcast.llm.kernels.words import (
     LETTERS,
@@ -35,7 +36,6 @@ from rowcast.storage import stored
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-BATCH_BYTES = 8 * 2**20
 LATTICE_BYTES = 2**18
 # Smoothing: a count that every piece starts with, and a share of probability that is spread evenly.
 PSEUDO_COUNT = 0.01
@@ -78,7 +78,7 @@ class LanguageModel:
             return pa.record_batch({"language": names.take(best), "score": score}).to_struct_array()
 
         schema = "struct<language: string, score: double>"
-        return F.arrow_udf(by_chunk(identify, BATCH_BYTES), schema)(F.make_valid_utf8(text))
+        return text_udf(identify, schema, ARROW_BATCH_BYTES)(F.make_valid_utf8(text))
 
 
 def fit_languages(
@@ -91,6 +91,7 @@ def fit_languages(
     so that any text has a segmentation. Null and wordless texts teach nothing, repeated rows count
     each time, and an empty table gives a model without languages.
     """
+    bound_arrow_batches(documents.sparkSession)
     pieces = sorted({*vocabulary, *(bytes([byte]) for byte in range(256))} - {b""})
     counted = (
         documents.selectExpr("string(lang) AS lang", "make_valid_utf8(text) AS text")
@@ -126,7 +127,7 @@ def _lattice(words: pa.Array, trie: Trie) -> Lattice:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches, chunk_bytes=BATCH_BYTES):
+    for batch in text_chunks(batches, chunk_bytes=ARROW_BATCH_BYTES):
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             words, counts = by_chunk(_words)(texts).flatten().value_counts().flatten()

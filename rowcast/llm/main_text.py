@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.llm import urls
+from rowcast.llm.columns import text_udf
 from rowcast.llm.kernels.markup import ARTICLE, UNDECLARED, Block, blocks_of
 from rowcast.llm.kernels.suffix_array import page_support
-from rowcast.llm.kernels.words import Sequences, Words, bounds_of, by_chunk
+from rowcast.llm.kernels.words import Sequences, Words, bounds_of
 from rowcast.operators.lookups import attach
 from rowcast.storage import stored
 
@@ -133,7 +134,7 @@ def extract_main_text(
         names = ["page_id", "url", *EXTRACTED.names]
         return pa.table([part["page_id"], part["url"], *columns], names=names)
 
-    blocks = F.arrow_udf(by_chunk(parse), "binary")(F.make_valid_utf8("html"))
+    blocks = text_udf(parse, "binary")(F.make_valid_utf8("html"))
     parsed = hosted.withColumn("blocks", blocks)
     part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_parts", F.lit(1)))
     schema = hosted.select("page_id", "url").schema.toDDL()

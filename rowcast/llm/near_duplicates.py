@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowcast.llm.columns import packed_words
+from rowcast.llm.columns import packed_words, text_udf
 from rowcast.llm.components import connected_components
 from rowcast.llm.kernels import order_minhash
 from rowcast.llm.kernels.alignment import aligns
-from rowcast.llm.kernels.words import Sequences, Words, by_chunk, nested
+from rowcast.llm.kernels.words import Sequences, Words, nested
 from rowcast.operators.lookups import HotKeys, broadcast_if_small, salted_join
 from rowcast.storage import stored
 
@@ -61,14 +61,14 @@ class Similarity:
             has_words = words.lengths > 0
             return nested(rows[has_words].ravel(), has_words * self.n_sketches)
 
-        return F.arrow_udf(by_chunk(sketch), "array<bigint>")(text)
+        return text_udf(sketch, "array<bigint>")(text)
 
     def labelled_shingles(self, words: str) -> Column:
         def label(packed: pa.Array) -> pa.Array:
             labelled = order_minhash.occurrence_labelled(self.shingles(Sequences.unpack(packed)))
             return nested(labelled.values.view(np.int64), labelled.lengths)
 
-        return F.arrow_udf(by_chunk(label), "array<bigint>")(words)
+        return text_udf(label, "array<bigint>")(words)
 
     def bitmap(self, words: str) -> Column:
         """Each shingle flips one bit, so two texts differ in no more bits than shingles."""
@@ -80,7 +80,7 @@ class Similarity:
             np.bitwise_xor.at(bitmaps, (shingles.owners, longs), 1 << bits)
             return nested(bitmaps.view(np.int64).ravel(), np.full(len(packed), BITMAP_LONGS))
 
-        return F.arrow_udf(by_chunk(flip), "array<bigint>")(words)
+        return text_udf(flip, "array<bigint>")(words)
 
     def bitmaps_allow(self) -> Column:
         """False where ``bitmap`` and ``length`` rule out a text with the ``other_`` ones."""
@@ -97,7 +97,7 @@ class Similarity:
                 for index, n_matches in enumerate(needed)
             )
 
-        return F.arrow_udf(by_chunk(verify), "boolean")(words, other_words)
+        return text_udf(verify, "boolean")(words, other_words)
 
 
 class NearDuplicates:

@@ -1,6 +1,8 @@
 """Score texts for toxicity with a sparse logistic model of hashed word n-grams and skip-grams."""
 
 import math
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.llm.columns import bound_arrow_batches, text_udf
 from rowcast.llm.kernels.ftrl import Ftrl
 from rowcast.llm.kernels.words import Sequences, Words, text_chunks
 from rowcast.operators.lookups import broadcast_if_small
@@ -72,20 +75,17 @@ class ToxicityModel:
         features = self.features
         shared = SparkSession.active().sparkContext.broadcast((self.coordinates, self.weights))
 
-        @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             coordinates, weights = shared.value
             is_active = np.zeros(features.intercept + 1, bool)
             is_active[coordinates] = True
-            margins = []
-            for chunk in text_chunks([pa.record_batch({"text": texts})]):
-                found, n_words = features.of(chunk["text"], among=is_active)
-                values = features.values(found.values, n_words[found.owners])
-                terms = values * weights[np.searchsorted(coordinates, found.values)]
-                margins.append(np.add.reduceat(terms, found.bounds[:-1]))
-            return pa.array(np.exp(-np.logaddexp(0, -np.concatenate(margins))))
+            found, n_words = features.of(texts, among=is_active)
+            values = features.values(found.values, n_words[found.owners])
+            terms = values * weights[np.searchsorted(coordinates, found.values)]
+            margins = np.add.reduceat(terms, found.bounds[:-1])
+            return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
-        return toxicity(text)
+        return text_udf(toxicity, "double")(text)
 
 
 def fit_toxicity(
@@ -106,6 +106,7 @@ def fit_toxicity(
     Labels with a null id or value are ignored, and an id that is labelled both ways is toxic.
     Without a toxic example, as with empty tables, every score is 0.
     """
+    bound_arrow_batches(documents.sparkSession)
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
@@ -121,23 +122,29 @@ def fit_toxicity(
         return ToxicityModel(features, np.array([features.intercept]), np.array([-np.inf]))
     n_learners = math.ceil((n_bytes or 1) / learner_bytes)
 
-    def learn(share: pa.Table) -> pa.Table:
-        share = share.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = []
-        for chunk in text_chunks(share.to_batches()):
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts are streamed, and their coordinates go into one buffer that is given back whole.
+        buffer, rows = array("i"), []
+        for chunk in text_chunks(batches):
             found, n_words = features.of(chunk["text"])
-            texts += [(found[index], length) for index, length in enumerate(n_words)]
-        coordinates, weights = learner.fit(
-            lambda index: (texts[index][0], features.values(*texts[index])),
-            share["toxic"].to_numpy(),
-            features.intercept + 1,
-        )
+            bounds = len(buffer) + found.bounds
+            places, labelled = chunk["place"].to_pylist(), chunk["toxic"].to_pylist()
+            rows += zip(places, labelled, bounds, bounds[1:], n_words)
+            buffer.frombytes(found.values.tobytes())
+        _, labelled, starts, ends, lengths = zip(*sorted(rows))
+
+        def example(index: int) -> tuple[np.ndarray, np.ndarray]:
+            own = np.frombuffer(buffer, np.int32)[starts[index] : ends[index]]
+            return own, features.values(own, lengths[index])
+
+        coordinates, weights = learner.fit(example, np.array(labelled), features.intercept + 1)
         # The intercept is listed even if it is zero, because scoring looks it up for every text.
         coordinates, weights = np.append(coordinates, features.intercept), np.append(weights, 0.0)
-        return pa.table({"coordinate": coordinates, "weight": weights})
+        yield pa.record_batch({"coordinate": coordinates, "weight": weights})
 
     averaged = (
-        examples.withColumn("learner", F.pmod(F.hash("doc_id", "text"), F.lit(n_learners)))
+        examples.select("text", "toxic", F.xxhash64("doc_id", "text").alias("place"))
+        .withColumn("learner", F.pmod("place", F.lit(n_learners)).cast("int"))
         .repartitionById(n_learners, "learner")
         .groupBy("learner")
         .applyInArrow(learn, "coordinate bigint, weight double")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
+from rowcast.llm.columns import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, bound_arrow_batches
 from rowcast.llm.queries import documents, embeddings, pages
 from rowcast.llm.queries.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tests.llm.support import Prose
@@ -59,3 +60,12 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     for table in (BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES):
         write_table(tmp_path, table, [])
     assert query(spark, str(tmp_path)).toArrow().num_rows == 0
+
+
+def test_a_batch_size_that_the_session_chose_is_left_alone(spark):
+    silent, decided = spark.newSession(), spark.newSession()
+    decided.conf.set(ARROW_BATCH_SETTING, "9m")
+    for session in (silent, decided):
+        bound_arrow_batches(session)
+    assert silent.conf.get(ARROW_BATCH_SETTING) == str(ARROW_BATCH_BYTES)
+    assert decided.conf.get(ARROW_BATCH_SETTING) == "9m"
