@@ -1,11 +1,13 @@
 """Logistic regression by FTRL-proximal (McMahan et al., 2013)."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
+Example = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -23,7 +25,7 @@ class Ftrl:
 
     def fit(
         self,
-        example: Callable[[int], tuple[np.ndarray, np.ndarray]],
+        example: Callable[[int], Example],
         labels: np.ndarray,
         n_coordinates: int,
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -31,11 +33,15 @@ class Ftrl:
 
         ``example(i)`` gives the distinct coordinates and the values of the i-th example.
         """
-        pulls, squares = np.zeros((2, n_coordinates), np.float32)
+        is_live = self._can_leave_zero(map(example, range(len(labels))), n_coordinates)
+        live = np.flatnonzero(is_live)
+        pulls, squares = np.zeros((2, len(live)), np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
             for index in random.permutation(len(labels)):
                 coordinates, values = example(index)
+                kept = is_live[coordinates]
+                coordinates, values = np.searchsorted(live, coordinates[kept]), values[kept]
                 pull, square = pulls[coordinates], squares[coordinates]
                 weights = self._weights(pull, square)
                 probability = (1 + math.tanh(float(weights @ values) / 2)) / 2
@@ -44,8 +50,15 @@ class Ftrl:
                 slowing = (np.sqrt(grown) - np.sqrt(square)) / self.alpha
                 pulls[coordinates] = pull + gradient - slowing * weights
                 squares[coordinates] = grown
-        active = np.flatnonzero((pulls > self.l1) | (pulls < -self.l1))
-        return active, self._weights(pulls[active], squares[active])
+        active = np.abs(pulls) > self.l1
+        return live[active], self._weights(pulls[active], squares[active])
+
+    def _can_leave_zero(self, examples: Iterable[Example], n_coordinates: int) -> np.ndarray:
+        """No gradient exceeds its value, so most rare coordinates never need any state."""
+        totals = np.zeros(n_coordinates, np.float32)
+        for coordinates, values in examples:
+            totals[coordinates] += np.abs(values)
+        return totals > self.l1 / self.epochs
 
     def _weights(self, pull: np.ndarray, square: np.ndarray) -> np.ndarray:
         beyond_l1 = np.clip(pull, -self.l1, self.l1) - pull
