@@ -38,16 +38,17 @@ def with_counts_filled(observations: DataFrame) -> DataFrame:
 
 def usable_observations(observations: DataFrame, exclude_cancelled: bool = False) -> DataFrame:
     """The observations with an age and all categories, with counts filled and both labels."""
-    usable = with_counts_filled(observations).filter(_is_usable(exclude_cancelled))
+    usable = with_counts_filled(observations).filter(is_usable(exclude_cancelled))
     return usable.withColumn(INACTIVE, watched_nothing(VIEWS))
 
 
 def row_counts(observations: DataFrame, exclude_cancelled: bool = False) -> DataFrame:
     """How many observations ``usable_observations`` keeps and skips."""
-    return count_usable(with_counts_filled(observations), _is_usable(exclude_cancelled))
+    return count_usable(with_counts_filled(observations), is_usable(exclude_cancelled))
 
 
-def _is_usable(exclude_cancelled: bool) -> Column:
+def is_usable(exclude_cancelled: bool = False) -> Column:
+    """Whether an observation, with its counts filled, has all that the models read."""
     is_complete = all_finite(*FEATURES.numeric, VIEWS) & all_present(*FEATURES.categorical)
     return is_complete & is_active() if exclude_cancelled else is_complete
 
