@@ -1,9 +1,11 @@
 """The feature encoding as a stage of an MLlib ``Pipeline``, to feed any MLlib estimator."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowcast.operators.features.encoding import Encoding, Features
 
@@ -13,6 +15,17 @@ def coded(features: Features) -> Features:
     return replace(features, categorical=tuple(f"{name}_code" for name in features.categorical))
 
 
+class Derivation(Transformer):
+    """A stage that learns nothing: it adds the columns that ``derive`` computes from raw rows."""
+
+    def __init__(self, derive: Callable[[DataFrame], DataFrame]):
+        super().__init__()
+        self.derive = derive
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.derive(dataset)
+
+
 class FeatureEncoderModel(Model):
     """Adds ``<category>_code`` and the ``features`` vector, by the learnt ``encoding``."""
 
@@ -20,6 +33,15 @@ class FeatureEncoderModel(Model):
         super().__init__()
         self.encoding = encoding
 
+    def decode_terms(self, table: DataFrame) -> DataFrame:
+        """Rename each ``term`` of a later stage, such as 'country_code=0', to 'country=US'."""
+        names = self.encoding.dictionary.table.selectExpr(
+            "concat(column_name, '_code=', category_code) AS term",
+            "concat(column_name, '=', category) AS decoded",
+        )
+        named = table.join(names, "term", "left")
+        return named.withColumn("term", F.coalesce("decoded", "term")).drop("decoded")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features = self.encoding.features
         codes = dict(zip(features.categorical, coded(features).categorical))

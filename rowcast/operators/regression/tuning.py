@@ -81,11 +81,14 @@ def tune(problem: Problem, grid: Sequence[Penalty]) -> TunedModel:
 
 
 class PenaltySearchModel(Model):
-    """Adds the ``prediction`` of the refitted ``winner``. ``search`` holds all candidates."""
+    """Adds the ``prediction`` of the refitted ``winner``, whose scores are in ``train``.
+
+    ``search`` holds all candidates with their validation scores.
+    """
 
     def __init__(self, tuned: TunedModel):
         super().__init__()
-        self.search, self.winner = tuned.search, tuned.model
+        self.search, self.winner, self.train = tuned.search, tuned.model, tuned.train
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.winner.transform(dataset)

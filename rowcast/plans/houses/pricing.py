@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowcast.frames import local_frame
-from rowcast.operators.features.stages import FeatureEncoder, coded
+from rowcast.functions.aggregates import r_squared, rmse
+from rowcast.operators.features.stages import Derivation, FeatureEncoder, coded
 from rowcast.operators.regression.linear import LinearProblem, linear_problem
 from rowcast.operators.regression.model import LinearModel
 from rowcast.operators.regression.penalties import Penalty, penalty_grid
@@ -64,11 +66,59 @@ class PriceModel:
 
 
 def fit_price_stages(training: DataFrame) -> PipelineModel:
-    """Fit the price model as one pipeline, whose last stage holds the search and its ``winner``."""
-    stages = [FeatureEncoder(FEATURES), PenaltySearch(coded(FEATURES), LABEL, GRID, SPLIT)]
+    """Fit one model that values raw sales. Its stages derive, encode, and search the penalty."""
+    stages = [
+        Derivation(examples.with_above_share),
+        FeatureEncoder(FEATURES),
+        PenaltySearch(coded(FEATURES), LABEL, GRID, SPLIT),
+    ]
     return Pipeline(stages=stages).fit(training)
 
 
+class StagedPriceModel:
+    """Fit the house encoders and the penalty search as one reusable model, and judge it.
+
+    ``model`` is the MLlib pipeline, fitted on the training sales; ``encoder`` and ``tuner`` are
+    its fitted stages.
+    """
+
+    def __init__(self, houses: DataFrame):
+        self._all = houses
+        sales = usable_sales(houses).select(*houses.columns)
+        self._holdout = sales.filter(SPLIT.is_holdout())
+        self.model = fit_price_stages(sales.filter(~SPLIT.is_holdout()))
+        _, self.encoder, self.tuner = self.model.stages
+
+    def holdout_predictions(self) -> DataFrame:
+        """The holdout sales with the model's ``prediction``; none if no sale was trained on."""
+        valued = self.model.transform(self._holdout).select(*VALUE_COLUMNS)
+        return valued.filter(F.lit(self.tuner.winner.n_rows > 0))
+
+    def summary(self) -> DataFrame:
+        """One row: the winning penalty, its intercept, and its scores on both sides."""
+        winner, train = self.tuner.winner, self.tuner.train
+        scores = F.count("*"), r_squared(LABEL, "prediction"), rmse(LABEL, "prediction")
+        holdout = self.holdout_predictions().agg(*scores).first()
+        penalty = winner.penalty.reg_param, winner.penalty.elastic_net
+        return local_frame(
+            self._all.sparkSession,
+            [(*penalty, winner.intercept, train.n_rows, train.r2, train.rmse, *holdout)],
+            "reg_param double, elastic_net double, intercept double, "
+            "train_rows bigint, train_r2 double, train_rmse double, "
+            "holdout_rows bigint, holdout_r2 double, holdout_rmse double",
+        )
+
+    def reports(self) -> dict[str, DataFrame]:
+        return {
+            "row_counts": examples.row_counts(self._all),
+            "summary": self.summary(),
+            "tuning": self.tuner.search.report(self._all.sparkSession, validation_r2="r2"),
+            "dictionaries": self.encoder.encoding.dictionary.table,
+            "coefficients": self.encoder.decode_terms(self.tuner.winner.coefficient_table()),
+            "holdout_predictions": self.holdout_predictions(),
+        }
+
+
 def train_and_save(houses: DataFrame, model_path: str) -> None:
     """Fit the ridge price model on all usable sales, and save it with its dictionaries."""
     linear_problem(usable_sales(houses), FEATURES, LABEL).fit(RIDGE).save(model_path)
@@ -107,6 +157,17 @@ def house_price_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit encoder and penalty search as MLlib stages on the training sales; value the holdout."""
-    sales = usable_sales(HOUSES.read(spark, data_dir))
-    fitted = fit_price_stages(sales.filter(~SPLIT.is_holdout()))
-    return fitted.transform(sales.filter(SPLIT.is_holdout())).select(*VALUE_COLUMNS)
+    return StagedPriceModel(HOUSES.read(spark, data_dir)).holdout_predictions()
+
+
+def house_price_tuned_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value the raw holdout sales with the staged model, naming its width and winning penalty."""
+    staged = StagedPriceModel(HOUSES.read(spark, data_dir))
+    penalty = staged.tuner.winner.penalty
+    return staged.holdout_predictions().withColumns(
+        {
+            "vector_size": F.lit(staged.encoder.encoding.size),
+            "reg_param": F.lit(float(penalty.reg_param)),
+            "elastic_net": F.lit(float(penalty.elastic_net)),
+        }
+    )

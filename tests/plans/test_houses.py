@@ -80,13 +80,38 @@ def test_price_model_refits_the_winner_and_scores_both_sides(tables, sales):
 
 def test_the_fitted_stages_hold_the_encoding_the_search_and_the_winner(tables):
     training = usable_sales(tables.frame(HOUSES)).filter(~SPLIT.is_holdout())
-    encoder, tuner = pricing.fit_price_stages(training).stages
+    _, encoder, tuner = pricing.fit_price_stages(training).stages
     model = tables.run(pricing.house_price_model).squeeze()
     assert tuner.winner.parameters[:2] == (model.reg_param, model.elastic_net)
     assert [each.penalty for each in tuner.search.candidates] == list(pricing.GRID)
     assert encoder.encoding.size == len(model.coefficients)
 
 
+def test_the_staged_model_reports_what_the_plain_one_does_under_the_same_names(tables):
+    houses = tables.frame(HOUSES)
+    staged, plain = pricing.StagedPriceModel(houses).reports(), pricing.PriceModel(houses).reports()
+    summary, expected = staged["summary"], plain["summary"]
+    assert summary.first() == close_to(expected.select(summary.columns).first(), 1e-5)
+    coefficients = dict(plain["coefficients"].collect())
+    assert dict(staged["coefficients"].collect()) == pytest.approx(coefficients, rel=1e-5, abs=1e-3)
+
+
+def test_staged_values_name_the_width_and_the_penalty_of_their_model(tables):
+    model = tables.run(pricing.house_price_model).squeeze()
+    result = tables.run(pricing.house_price_tuned_stages)
+    described = set(zip(result.vector_size, result.reg_param, result.elastic_net))
+    assert described == {(len(model.coefficients), model.reg_param, model.elastic_net)}
+    assert_same_predictions(result, tables.run(pricing.holdout_price_predictions))
+
+
+def test_stages_value_nothing_without_training_sales_but_need_only_one_part_of_them(built):
+    fitting, validation, holdout = SPLIT.sets(built.frame(HOUSES)).values()
+    assert pricing.StagedPriceModel(holdout).holdout_predictions().isEmpty()
+    for training in (fitting, validation):
+        valued = pricing.StagedPriceModel(training.union(holdout)).holdout_predictions().toPandas()
+        assert np.isfinite(valued.prediction).sum() == usable_sales(holdout).count()
+
+
 def test_saved_model_values_every_sale_with_usable_features(tables, houses, sales):
     is_usable = np.isfinite(houses[NUMERIC]).all(axis=1)
     houses.loc[is_usable, "prediction"] = predict(houses[is_usable], sales)
