@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.catalog import analyses
 from rowcast.plans.courses.audiences import Audiences
+from rowcast.plans.courses.popularity import PopularCourses
 from rowcast.plans.courses.recommendations import Recommender
 from rowcast.plans.gym.repetitions import RepetitionModel
 from rowcast.plans.gym.segments import Segmentation
 from rowcast.plans.houses import pricing
 from rowcast.plans.houses.examples import HoldoutEncoding, SaleSplit
 from rowcast.plans.houses.screening import FeatureScreening
+from rowcast.plans.subscribers.drift import FeatureDrift
 from rowcast.plans.subscribers.engagement import EngagementForecast
 from rowcast.plans.subscribers.inactivity import InactivityModel
 from rowcast.plans.trials.conversion import ConversionModels
@@ -37,10 +39,13 @@ JOBS = {
     "house-split": (tables.HOUSES, SaleSplit),
     "house-encoding": (tables.HOUSES, HoldoutEncoding),
     "house-prices": (tables.HOUSES, pricing.PriceModel),
+    "house-price-stages": (tables.HOUSES, pricing.StagedPriceModel),
     "engagement": (tables.CHAPTER_VIEWS, EngagementForecast),
     "inactivity": (tables.CHAPTER_VIEWS, InactivityModel),
+    "subscriber-drift": (tables.CHAPTER_VIEWS, FeatureDrift),
     "trial-conversion": (tables.FREE_TRIALS, ConversionModels),
     "course-recommendations": (tables.COURSE_VIEWS, Recommender),
+    "course-popularity": (tables.COURSE_VIEWS, PopularCourses),
     "course-audiences": (tables.COURSE_VIEWS, Audiences),
 }
 JOB_OPTIONS = ("exclude_cancelled", "rating_scale")

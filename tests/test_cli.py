@@ -34,6 +34,8 @@ SAME_AS = {
     "house-screening": ("correlations", "house_feature_screening"),
     "house-encoding": ("vectors", "house_holdout_features"),
     "house-prices": ("tuning", "house_price_tuning_report"),
+    "house-price-stages": ("tuning", "house_price_tuning_report"),
+    "subscriber-drift": ("drift", "subscriber_feature_drift"),
     "trial-conversion": ("country_codes", "trial_country_dictionary"),
 }
 

@@ -53,6 +53,8 @@ def test_no_plan_has_a_step_that_cannot_scale(tables):
         ("inactivity_model", 2),
         ("trial_conversion_model", 3),
         ("course_recommendations", 3),
+        ("course_popularity_baseline", 1),
+        ("subscriber_feature_drift", 1),
     ],
 )
 def test_the_jobs_that_fit_a_model_scale_and_read_their_table_a_few_times(built, name, n_scans):
