@@ -65,23 +65,26 @@ def extend(
     ``drop`` less than the best so far (Zhang et al., 2000).
     """
     room, other_room = len(one) - start, len(other) - other_start
-    best, best_score = Extension(0, 0, 0, 0), 0.0
+    best, best_score = (0, 0, 0, 0), 0.0
     fronts, n_edits = {0: (0, 0)}, 0
     while fronts:
-        following = {}
+        following, spent = {}, n_edits * edit_cost
         for diagonal, (n_matches, at) in fronts.items():
-            end, shift = min(room, other_room - diagonal), other_start + diagonal
-            if at > end or n_matches - n_edits * edit_cost < best_score - drop:
+            end = room if room < other_room - diagonal else other_room - diagonal
+            if at > end or n_matches - spent < best_score - drop:
                 continue
+            shift, entry = other_start + diagonal, at
             while at < end and one[start + at] == other[shift + at]:
-                at, n_matches = at + 1, n_matches + 1
-            if (score := n_matches - n_edits * edit_cost) > best_score:
-                best, best_score = Extension(at, at + diagonal, n_matches, n_edits), score
-            for turn, step in ((-1, 1), (0, 1), (1, 0)):
-                reached = (n_matches, at + step)
-                following[diagonal + turn] = max(reached, following.get(diagonal + turn, reached))
+                at += 1
+            n_matches += at - entry
+            if n_matches - spent > best_score:
+                best, best_score = (at, at + diagonal, n_matches, n_edits), n_matches - spent
+            here, onward = (n_matches, at), (n_matches, at + 1)
+            for turned, front in (diagonal - 1, onward), (diagonal, onward), (diagonal + 1, here):
+                if turned not in following or following[turned] < front:
+                    following[turned] = front
         fronts, n_edits = following, n_edits + 1
-    return best
+    return Extension(*best)
 
 
 def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
