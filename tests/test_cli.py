@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from rowcast import cli
 from rowcast.catalog import analyses
+from rowcast.plans.subscribers.drift import FeatureDrift
 from rowcast.sources import landing
 from rowcast.sources import tables as schemas
 from tests.support.tables import assert_same_rows
@@ -35,7 +36,6 @@ SAME_AS = {
     "house-encoding": ("vectors", "house_holdout_features"),
     "house-prices": ("tuning", "house_price_tuning_report"),
     "house-price-stages": ("tuning", "house_price_tuning_report"),
-    "subscriber-drift": ("drift", "subscriber_feature_drift"),
     "trial-conversion": ("country_codes", "trial_country_dictionary"),
 }
 
@@ -70,6 +70,13 @@ def test_job_reads_exports_and_writes_its_reports(built, tmp_path, capsys, name)
         assert_same_rows(reports[report], built.arrow(analyses()[analysis]))
 
 
+def test_the_drift_of_an_export_is_that_of_its_table_with_empty_text_as_null(built, tmp_path):
+    exported = export(built, schemas.CHAPTER_VIEWS, tmp_path / "in")
+    run("job", "subscriber-drift", "--input", exported, "--output", tmp_path)
+    expected = FeatureDrift(built.frame(schemas.CHAPTER_VIEWS).replace("", None)).monthly
+    assert_same_rows(pq.read_table(tmp_path / "drift"), expected)
+
+
 def test_cancelled_subscribers_can_be_excluded(built, tmp_path):
     source = built.folder / "chapter_views.parquet"
     paths = ("--input", source, "--output", tmp_path)
