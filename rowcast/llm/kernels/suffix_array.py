@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from rowcast.llm.kernels.words import Sequences
+from rowcast.llm.kernels.words import Sequences, ranges
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -19,11 +19,25 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return np.sort(ranks * len(tokens) + np.arange(len(tokens))) % max(len(tokens), 1), ranks
 
 
-def page_support(pages: Sequences, min_length: int) -> np.ndarray:
+def window_pages(
+    pages: Sequences, length: int, is_counted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every window of ``length`` tokens, and how many of the counted pages have it."""
+    grams = pages.grams(range(length))
+    windows, kinds = np.unique(grams.values, return_inverse=True)
+    uses = np.sort(kinds * len(is_counted) + grams.owners)
+    kinds, owners = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(is_counted))
+    return windows, np.bincount(kinds[is_counted[owners]], minlength=len(windows))
+
+
+def page_support(
+    pages: Sequences, min_length: int, totals: tuple[np.ndarray, np.ndarray] | None = None
+) -> np.ndarray:
     """For each token, on how many pages the commonest long substring that covers it occurs.
 
     Long means ``min_length`` tokens or more. A longer repeat is covered by its own stretches of
-    that length, which occur on at least as many pages, so suffixes are sorted no deeper.
+    that length, which occur on at least as many pages, so suffixes are sorted no deeper. If there
+    are more pages than these, ``totals`` has the sums of ``window_pages`` for what they share.
     """
     if not len(pages.values):
         return np.zeros(0, np.int64)
@@ -34,6 +48,14 @@ def page_support(pages: Sequences, min_length: int) -> np.ndarray:
     owners = np.repeat(np.arange(len(ends)), pages.lengths + 1)[order]
     is_new = (np.diff(ranks[order], prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
     starting_here = np.bincount(ranks[order][is_new])[ranks]
+    if totals is not None and len(totals[0]):
+        by_hash = np.argsort(totals[0])
+        windows, counts = (column[by_hash] for column in totals)
+        grams = pages.grams(range(min_length))
+        at = np.searchsorted(windows, grams.values).clip(max=len(windows) - 1)
+        starts = ranges(pages.bounds[:-1] + np.arange(len(ends)), grams.lengths)
+        is_shared = windows[at] == grams.values
+        starting_here[starts[is_shared]] = counts[at[is_shared]]
     support = starting_here.copy()
     for back in range(1, min_length):
         np.maximum(support[back:], starting_here[:-back], out=support[back:])

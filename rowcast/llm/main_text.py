@@ -1,9 +1,10 @@
 """Extract the main text of web pages by removing what the pages of a host repeat.
 
-The tags and words of a host's pages are concatenated into one suffix array, which shows the long
+The tags and words of a host's pages are concatenated into a suffix array, which shows the long
 substrings that distinct pages share. Articles repeat too, as quotations and copies, so a covered
 block is boilerplate only if nearly all pages have it, or if it stands in a slot of the layout where
-the host's pages mostly repeat. The unique runs remain.
+the host's pages mostly repeat. The unique runs remain. A large host is read in parts, whose counts
+are added up before anything is decided.
 
 Repetition cannot show what a host has only once, such as a reader's comment or the menu of its only
 page. A check of the markup follows for those. It drops what is named as furniture, and what lies
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from rowcast.llm import urls
 from rowcast.llm.columns import text_udf
 from rowcast.llm.kernels.markup import ARTICLE, UNDECLARED, Block, blocks_of
-from rowcast.llm.kernels.suffix_array import page_support
-from rowcast.llm.kernels.words import Sequences, Words, bounds_of
-from rowcast.operators.lookups import attach
+from rowcast.llm.kernels.suffix_array import page_support, window_pages
+from rowcast.llm.kernels.words import Sequences, Words, bounds_of, nested
+from rowcast.operators.lookups import attach, salted_join
 from rowcast.storage import stored
 
 # What a page weighs in a task apart from its HTML.
@@ -33,6 +34,13 @@ PAGE_OVERHEAD_BYTES = 256
 EXTRACTED = pa.schema(
     {"text": pa.string(), "n_repeated_blocks": pa.int32(), "n_marked_blocks": pa.int32()}
 )
+PART = ["host", "part"]
+WINDOWS = "host bigint, part bigint, bucket bigint, windows array<bigint>, counts array<bigint>"
+COVERAGE = (
+    "host bigint, part bigint, block bigint, slot bigint, is_counted boolean, opens_slot boolean, "
+    "is_prose boolean, is_heading boolean, is_declared boolean, "
+    "n_words bigint, n_repeated bigint, n_everywhere bigint, n_pages bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -49,56 +57,91 @@ class Boilerplate:
     page_share: float = 0.9
     min_pages: int = 8
 
-    def main_texts(self, pages: Sequence[Sequence[Block]]) -> list[tuple[str, int, int]]:
-        """For each of a host's distinct pages, the columns of ``EXTRACTED``."""
-        blocks = [block for page in pages for block in page]
-        if not blocks:
-            return [("", 0, 0)] * len(pages)
-        bounds = bounds_of([len(page) for page in pages])
-        parts = [part for block in blocks for part in (block.markup, block.text)]
-        tokens = Words.of(pa.array(parts)).hashed()
-        support = page_support(Sequences(tokens.values, tokens.bounds[2 * bounds]), self.min_tokens)
+    def coverage(self, part: pa.Table, shared: pa.Table) -> pa.Table:
+        """How many words of each block of a part repeat, given the windows ``shared`` beyond it."""
+        pages = _Part(part)
+        tokens, bounds = pages.tokens()
+        windows, counts = _windows_in(shared)
+        support = page_support(tokens, self.min_tokens, (windows.view(np.uint64), counts))
 
         def n_covered(min_support: float) -> np.ndarray:
-            return np.diff(bounds_of(support >= min_support)[tokens.bounds])[1::2]
-
-        n_words, n_repeated = tokens.lengths[1::2], n_covered(2)
-        slots = _Slots(blocks, bounds, n_words, n_repeated)
-        is_covered = 2 * n_repeated >= n_words
-        in_template = slots.in_template(self.slot_share, self.min_pages)
-        n_everywhere = n_covered(max(self.min_pages, self.page_share * len(pages)))
-        # If the pages have next to nothing of their own, what is everywhere is their article.
-        has_own_text = 2 * (~is_covered).sum() >= len(pages)
-        is_everywhere = has_own_text & (n_everywhere > self.slot_share * n_words)
-        per_page = np.split(is_everywhere | (is_covered & in_template), bounds[1:-1])
-        return [_remaining(*page, slots.dominant) for page in zip(pages, per_page)]
-
-
-class _Slots:
-    """The slots of a host's layout. The ``dominant`` one, if any, has most of its unique prose."""
-
-    def __init__(
-        self, blocks: list[Block], bounds: np.ndarray, n_words: np.ndarray, n_repeated: np.ndarray
-    ):
-        names, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-        is_prose = np.array([block.is_prose for block in blocks])
-        prose, unique = (np.bincount(slots, is_prose * n) for n in (n_words, n_words - n_repeated))
-        main = np.lexsort([prose, unique])[-1]
-        self.dominant = names[main] if 2 * unique[main] > unique.sum() else None
-        self._is_content = (slots == main) | [block.is_heading for block in blocks]
-        self._is_declared = np.array([block.standing != UNDECLARED for block in blocks])
-        totals = np.maximum(np.bincount(slots, n_words), 1)
-        self._covered_share = (np.bincount(slots, n_repeated) / totals)[slots]
-        uses = np.unique(Sequences(slots, bounds).owners * len(names) + slots)
-        self._n_pages = np.bincount(uses % len(names))[slots]
-
-    def in_template(self, share: float, min_pages: int) -> np.ndarray:
-        """Which blocks stand in a slot that mostly repeats.
-
-        Headings do not, nor does the slot with the most unique words, even among copies.
+            return np.diff(bounds_of(support >= min_support)[bounds])[1::2]
+
+        slots = np.array([block.slot for block in pages.blocks], np.int64)
+        owners = Sequences(slots, pages.bounds).owners
+        opens_slot = np.zeros(len(slots), bool)
+        opens_slot[np.unique(owners * 2**32 + slots, return_index=True)[1]] = True
+        n_pages = part["n_pages"][0].as_py() or len(pages.distinct)
+        return _keyed(
+            part,
+            block=np.arange(len(slots)),
+            slot=slots,
+            is_counted=pages.is_counted[owners],
+            opens_slot=opens_slot,
+            is_prose=np.array([block.is_prose for block in pages.blocks], bool),
+            is_heading=np.array([block.is_heading for block in pages.blocks], bool),
+            is_declared=np.array([block.standing != UNDECLARED for block in pages.blocks], bool),
+            n_words=np.diff(bounds)[1::2],
+            n_repeated=n_covered(2),
+            n_everywhere=n_covered(max(self.min_pages, self.page_share * n_pages)),
+            n_pages=np.full(len(slots), n_pages),
+        )
+
+    def verdicts(self, blocks: DataFrame) -> DataFrame:
+        """Whether each block ``is_boilerplate``, by the coverage of all blocks of its host.
+
+        The main slot has the most unique prose, and is ``dominant`` if that is over half of it.
+        Neither that slot nor a heading is part of the template, even among copies.
         """
-        is_proven = ~self._is_declared | (self._n_pages >= min_pages)
-        return (self._covered_share > share) & is_proven & ~self._is_content
+        slots = (
+            blocks.filter("is_counted")
+            .groupBy("host", "slot")
+            .agg(
+                F.expr("sum(if(is_prose, n_words, 0)) AS n_prose"),
+                F.expr("sum(if(is_prose, n_words - n_repeated, 0)) AS n_unique"),
+                F.expr("sum(n_repeated) / greatest(sum(n_words), 1) AS covered_share"),
+                F.expr("count_if(opens_slot) AS n_slot_pages"),
+                F.expr("count_if(2 * n_repeated < n_words) AS n_own_blocks"),
+            )
+        )
+        slots = stored(slots, "slots")
+        hosts = slots.groupBy("host").agg(
+            F.expr("max(struct(n_unique, n_prose, slot)).slot AS main"),
+            F.expr("2 * max(n_unique) > sum(n_unique) AS main_dominates"),
+            F.expr("sum(n_own_blocks) AS n_own_blocks"),
+        )
+        layout = salted_join(slots.drop("n_own_blocks"), hosts, ["host"])
+        is_covered = 2 * F.col("n_repeated") >= F.col("n_words")
+        is_proven = ~F.col("is_declared") | (F.col("n_slot_pages") >= self.min_pages)
+        is_content = F.expr("slot = main OR is_heading")
+        in_template = (F.col("covered_share") > self.slot_share) & is_proven & ~is_content
+        # If the pages have next to nothing of their own, what is everywhere is their article.
+        has_own_text = 2 * F.col("n_own_blocks") >= F.col("n_pages")
+        is_everywhere = has_own_text & (F.col("n_everywhere") > self.slot_share * F.col("n_words"))
+        return attach(blocks, layout, ["host", "slot"], n_keys=slots.count(), row_bytes=72).select(
+            *PART,
+            "block",
+            (is_everywhere | (is_covered & in_template)).alias("is_boilerplate"),
+            F.expr("if(main_dominates, main, NULL) AS dominant"),
+        )
+
+
+class _Part:
+    """The ``distinct`` pages among some rows, in an order that does not depend on the rows'."""
+
+    def __init__(self, rows: pa.Table):
+        packed = np.array(rows["blocks"].to_pylist(), object)
+        packed, firsts, self.page_of_row = np.unique(packed, return_index=True, return_inverse=True)
+        self.distinct = [_unpacked(page) for page in packed]
+        self.is_counted = rows["is_counted"].to_numpy()[firsts]
+        self.blocks = [block for page in self.distinct for block in page]
+        self.bounds = bounds_of([len(page) for page in self.distinct])
+
+    def tokens(self) -> tuple[Sequences, np.ndarray]:
+        """Each page's tags and words, and where the tags and the words of each block start."""
+        pieces = [piece for block in self.blocks for piece in (block.markup, block.text)]
+        tokens = Words.of(pa.array(pieces, pa.large_string())).hashed()
+        return Sequences(tokens.values, tokens.bounds[2 * self.bounds]), tokens.bounds
 
 
 def extract_main_text(
@@ -113,39 +156,117 @@ def extract_main_text(
     went as repeats (``n_repeated_blocks``) and then for their markup (``n_marked_blocks``).
 
     A host with over ``part_pages`` pages or ``part_bytes`` of HTML is dealt at random into parts of
-    that size, each with its own suffix array; a template shows in every part. Pages are read whole.
-    Null or empty HTML gives an empty text. Pages without a host form one. Rows with equal blocks
-    count as one page, and get the same text. Other columns are ignored.
+    that size. They only bound a task's memory: every page is judged by the counts of its whole
+    host. Pages are read whole. Null or empty HTML gives an empty text. Pages without a host form
+    one. Rows with equal blocks count as one page, and get the same text. Other columns are ignored.
     """
-    hosted = pages.select("page_id", "url", "html", F.xxhash64(urls.host("url")).alias("host"))
-    n_bytes = F.sum(F.zeroifnull(F.octet_length("html")) + PAGE_OVERHEAD_BYTES)
-    n_parts = F.ceil(F.greatest(n_bytes / part_bytes, F.count("*") / part_pages))
-    sizes = hosted.groupBy("host").agg(n_parts.alias("n_parts"))
-    large = stored(sizes.filter("n_parts > 1"), "hosts")
 
     def parse(sources: pa.Array) -> pa.Array:
         return pa.array([_packed(blocks_of(html or "")) for html in sources.to_pylist()])
 
-    def extract(part: pa.Table) -> pa.Table:
-        encoded = part["blocks"].combine_chunks().dictionary_encode()
-        distinct = [_unpacked(packed) for packed in encoded.dictionary.to_pylist()]
-        results = boilerplate.main_texts(distinct)
-        columns = pa.array(results, pa.struct(EXTRACTED)).take(encoded.indices).flatten()
-        names = ["page_id", "url", *EXTRACTED.names]
-        return pa.table([part["page_id"], part["url"], *columns], names=names)
-
-    blocks = text_udf(parse, "binary")(F.make_valid_utf8("html"))
-    parsed = hosted.withColumn("blocks", blocks)
-    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_parts", F.lit(1)))
-    schema = hosted.select("page_id", "url").schema.toDDL()
+    def cover(part: pa.Table, shared: pa.Table) -> pa.Table:
+        return boilerplate.coverage(part, shared)
+
+    parsed = pages.select(
+        "page_id",
+        "url",
+        F.xxhash64(urls.host("url")).alias("host"),
+        (F.zeroifnull(F.octet_length("html")) + PAGE_OVERHEAD_BYTES).alias("n_bytes"),
+        text_udf(parse, "binary")(F.make_valid_utf8("html")).alias("blocks"),
+    )
+    parsed = stored(parsed.withColumn("digest", F.unhex(F.md5("blocks"))), "pages")
+    dealt = _dealt(parsed, part_bytes, part_pages)
+    parts = dealt.drop("page_id", "url")
+    shared = _shared_windows(parts, boilerplate.min_tokens)
+    blocks = parts.groupBy(*PART).cogroup(shared.groupBy(*PART)).applyInArrow(cover, COVERAGE)
+    verdicts = boilerplate.verdicts(stored(blocks, "blocks"))
+    schema = parsed.select("page_id", "url").schema.toDDL()
+    schema += ", text string, n_repeated_blocks int, n_marked_blocks int"
+    return dealt.groupBy(*PART).cogroup(verdicts.groupBy(*PART)).applyInArrow(_extracted, schema)
+
+
+def _dealt(parsed: DataFrame, part_bytes: int, part_pages: int) -> DataFrame:
+    """The pages with their ``part``; in a large host, also its ``n_parts`` and ``n_pages``.
+
+    Copies are spread over the parts like all rows, and each page ``is_counted`` in only one.
+    """
+    n_parts = F.ceil(F.greatest(F.sum("n_bytes") / part_bytes, F.count("*") / part_pages))
+    n_pages = F.count_distinct("digest")
+    sizes = parsed.groupBy("host").agg(n_parts.alias("n_parts"), n_pages.alias("n_pages"))
+    large = stored(sizes.filter("n_parts > 1"), "hosts")
+    part = F.pmod(F.xxhash64("page_id", "url", "digest"), F.coalesce("n_parts", F.lit(1)))
+    dealt = attach(parsed, large, ["host"], n_keys=large.count(), row_bytes=24)
+    dealt = dealt.withColumn("part", part)
+    homes = dealt.groupBy("host", "digest").agg(
+        F.expr("min(part) AS home"), F.expr("max(part) > min(part) AS is_spread")
+    )
+    homes = stored(homes.filter("is_spread").drop("is_spread"), "copies")
     return (
-        attach(parsed.drop("html"), large, ["host"], n_keys=large.count(), row_bytes=16)
-        .withColumn("part", part)
-        .groupBy("host", "part")
-        .applyInArrow(extract, f"{schema}, text string, n_repeated_blocks int, n_marked_blocks int")
+        attach(dealt, homes, ["host", "digest"], n_keys=homes.count(), row_bytes=40)
+        .withColumn("is_counted", F.expr("home IS NULL OR home = part"))
+        .drop("n_bytes", "digest", "home")
     )
 
 
+def _shared_windows(pages: DataFrame, n_tokens: int) -> DataFrame:
+    """Per part, its ``windows`` of tokens that other parts have too, with the host's ``counts``.
+
+    Each part counts its own pages per window, and deals the counts by hash into as many buckets as
+    the host has parts. A bucket is thus about as large as a part, however common a window is.
+    """
+
+    def count(part: pa.Table) -> pa.Table:
+        own = _Part(part)
+        windows, counts = window_pages(own.tokens()[0], n_tokens, own.is_counted)
+        windows = windows.view(np.int64)
+        buckets, lists = _listed_by(windows % part["n_parts"][0].as_py(), windows, counts)
+        return _keyed(part, bucket=buckets, **lists)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        windows, counts = _windows_in(bucket)
+        lengths = bucket["windows"].combine_chunks().value_lengths()
+        senders = np.repeat(bucket["part"].to_numpy(), lengths)
+        kinds = np.unique(windows, return_inverse=True)[1]
+        totals = np.bincount(kinds, counts).astype(np.int64)[kinds]
+        is_shared = totals > np.maximum(counts, 1)
+        parts, lists = _listed_by(senders[is_shared], windows[is_shared], totals[is_shared])
+        host, number = (np.full(len(parts), bucket[name][0].as_py()) for name in ("host", "bucket"))
+        return pa.table({"host": host, "part": parts, "bucket": number, **lists})
+
+    counted = pages.filter("n_parts > 1").groupBy(*PART).applyInArrow(count, WINDOWS)
+    return stored(counted.groupBy("host", "bucket").applyInArrow(add_up, WINDOWS), "windows")
+
+
+def _listed_by(
+    keys: np.ndarray, windows: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct keys, and the columns that list the windows and counts of each."""
+    order = np.argsort(keys)
+    names, sizes = np.unique(keys, return_counts=True)
+    return names, {"windows": nested(windows[order], sizes), "counts": nested(counts[order], sizes)}
+
+
+def _windows_in(rows: pa.Table) -> list[np.ndarray]:
+    return [rows[name].combine_chunks().flatten().to_numpy() for name in ("windows", "counts")]
+
+
+def _keyed(part: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """These columns, after the host and the number of the part."""
+    n_rows = len(next(iter(columns.values())))
+    return pa.table({name: np.full(n_rows, part[name][0].as_py()) for name in PART} | columns)
+
+
+def _extracted(part: pa.Table, verdicts: pa.Table) -> pa.Table:
+    """The ``page_id`` and ``url`` of a part's rows, with the columns of ``EXTRACTED``."""
+    pages = _Part(part)
+    per_page = np.split(verdicts.sort_by("block")["is_boilerplate"].to_numpy(), pages.bounds[1:-1])
+    dominant = verdicts["dominant"][0].as_py() if len(verdicts) else None
+    results = [_remaining(*page, dominant) for page in zip(pages.distinct, per_page)]
+    columns = pa.array(results, pa.struct(EXTRACTED)).take(pages.page_of_row).flatten()
+    names = ["page_id", "url", *EXTRACTED.names]
+    return pa.table([part["page_id"], part["url"], *columns], names=names)
+
+
 def _remaining(
     page: Sequence[Block], is_boilerplate: np.ndarray, main_slot: int | None
 ) -> tuple[str, int, int]:

@@ -64,6 +64,18 @@ def test_a_notice_in_every_article_goes_but_only_on_the_host_that_repeats_it(spa
     assert found == [*lines[:12], f"{lines[12]}\n{notice}"]
 
 
+@pytest.mark.parametrize("part_pages", [2_000, 400, 50])
+def test_a_rare_notice_is_judged_by_the_whole_host_at_any_part_size(spark, part_pages):
+    prose = Prose()
+    notice, rarer, lines = prose.text(15), prose.text(15), [prose.text(30) for _ in range(1_600)]
+    extras = [f"<div class=x>{notice}</div>"] * 8 + [f"<div class=y>{rarer}</div>"] * 7
+    extras += [""] * (len(lines) - len(extras))
+    pages = [f"<article><p>{line}</p>{extra}</article>" for line, extra in zip(lines, extras)]
+    wanted = [f"{line}\n{rarer}" if rarer in extra else line for line, extra in zip(lines, extras)]
+    # Copies count once, whichever parts they fall into, so seven pages stay too few.
+    assert extracted(spark, pages + pages[:15], part_pages=part_pages) == wanted + wanted[:15]
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 @pytest.mark.parametrize("n_pages", [2, 20])
 def test_a_host_of_copies_keeps_its_article(spark, tag, n_pages):
