@@ -14,7 +14,7 @@ def aligns(one: np.ndarray, other: np.ndarray, n_matches: int) -> bool:
     Elements that only one side has cannot match, and equal ends always do, so only the rest is
     aligned. The band widens until it succeeds or holds every alignment that is good enough.
     """
-    one, other = one[_among(one, other)], other[_among(other, one)]
+    one, other = one[among(one, other)], other[among(other, one)]
     for _ in range(2):
         shorter = min(len(one), len(other))
         n_equal = int(np.argmin(np.append(one[:shorter] == other[:shorter], False)))
@@ -87,7 +87,75 @@ def extend(
     return Extension(*best)
 
 
-def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
+def seeded_extensions(
+    one: np.ndarray, other: np.ndarray, seed_length: int, max_edits: int
+) -> list[Extension]:
+    """For each number of edits, the alignment from the two starts that has the most matches.
+
+    All begin and end with ``seed_length`` matches in a row. Unlike ``extend``, this never gives up.
+    """
+    other, rows = other[: len(one) + max_edits], np.arange(len(one))[:, None]
+    equal = np.zeros((len(one), len(one) + 2 * max_edits), bool)
+    equal[:, max_edits : max_edits + len(other)] = one[:, None] == other
+    band = equal[rows, rows + np.arange(2 * max_edits + 1)]
+    starts_seed = np.lib.stride_tricks.sliding_window_view(band, seed_length, axis=0).all(axis=2)
+    has_seed = starts_seed.any(axis=1)
+    # A cell is a number of edits and that number less the diagonal, so skipping an element of
+    # ``other`` stays in its column.
+    edits = np.arange(max_edits + 1)
+    diagonals = edits[:, None] - np.arange(2 * max_edits + 1)
+    cells = (diagonals + max_edits).clip(0)
+    matches = np.full(cells.shape, -np.inf)
+    matches[0, 0] = 0
+    most, ends, shifts = np.full(len(edits), -np.inf), np.zeros_like(edits), np.zeros_like(edits)
+    for row in range(np.flatnonzero(has_seed).max(initial=-1) + 1):
+        if has_seed[row]:
+            closed = np.where(starts_seed[row][cells], matches + seed_length, -np.inf)
+            best = edits, closed.argmax(axis=1)
+            gains = closed[best] > most
+            most[gains], shifts[gains] = closed[best][gains], diagonals[best][gains]
+            ends[gains] = row + seed_length
+        onward = np.where(band[row][cells], matches + 1, -np.inf)
+        if row >= seed_length:
+            for step in (1, 2):
+                np.maximum(onward[1:, step:], matches[:-1, :-step], out=onward[1:, step:])
+        matches = np.maximum.accumulate(onward) if row + 1 >= seed_length else onward
+    table = np.column_stack([ends, ends + shifts, most, edits])[most > 0]
+    return [Extension(*fields) for fields in table.astype(int).tolist()]
+
+
+def matches_before(
+    one: np.ndarray, other: np.ndarray, is_seed: np.ndarray, n_rows: int, max_edits: int
+) -> list[np.ndarray]:
+    """The most matches of an alignment that begins with any seed and leads up to another.
+
+    ``is_seed[i, j]`` tells whether the two share a seed from those positions on. Each of its first
+    ``n_rows`` gives a table, by the number of edits allowed and by seed.
+    """
+    seed_length, tables = len(one) - len(is_seed) + 1, []
+    nothing = np.min_scalar_type(-len(one) - 1).type(-len(one) - 1)
+    # Each number of edits has a line of cells. They are laid end to end, with room between them.
+    width = len(other) + max_edits + 2
+    matches = np.full((max_edits + 1, width), nothing)
+    for row in range(n_rows):
+        if row >= seed_length:
+            ends = matches[:, seed_length : len(other) + 1]
+            np.maximum(ends, np.where(is_seed[row - seed_length], seed_length, nothing), out=ends)
+        cells = matches.reshape(-1)
+        for step in ((width + 1) << power for power in range(max_edits.bit_length())):
+            cells[step:] = np.maximum(cells[step:], cells[:-step])
+        tables.append(np.maximum(matches.take(is_seed[row].nonzero()[0], axis=1), 0))
+        onward, is_equal = np.full_like(matches, nothing), other == one[row]
+        onward[:, 1 : len(other) + 1] = np.where(is_equal, matches[:, : len(other)] + 1, nothing)
+        matches, edited = onward, onward.reshape(-1)
+        for step in (width, width + 1):
+            np.maximum(edited[step:], cells[:-step], out=edited[step:])
+        matches[:, len(other) + 1 :] = nothing
+    return tables
+
+
+def among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
+    """Which of the values the pool has."""
     if not len(pool):
         return np.zeros(len(values), bool)
     ordered = np.sort(pool)
