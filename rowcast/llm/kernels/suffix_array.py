@@ -19,13 +19,27 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return np.sort(ranks * len(tokens) + np.arange(len(tokens))) % max(len(tokens), 1), ranks
 
 
+def window_marks(pages: Sequences, length: int) -> np.ndarray:
+    """For every window of ``length`` tokens, the least hash of the shorter grams within it.
+
+    Equal windows have the same mark, and so do most neighbours, so there are far fewer marks.
+    """
+    n_grams = max(1, length // 2)
+    grams = pages.grams(range(length - n_grams + 1))
+    starts = ranges(grams.bounds[:-1], np.maximum(pages.lengths - length + 1, 0))
+    return np.min([grams.values[starts + offset] for offset in range(n_grams)], axis=0)
+
+
 def window_pages(
-    pages: Sequences, length: int, is_counted: np.ndarray
+    pages: Sequences,
+    length: int,
+    is_counted: np.ndarray,
+    chosen: np.ndarray | slice = slice(None),
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every window of ``length`` tokens, and how many of the counted pages have it."""
+    """The hash of every chosen window of ``length`` tokens, and how many counted pages have it."""
     grams = pages.grams(range(length))
-    windows, kinds = np.unique(grams.values, return_inverse=True)
-    uses = np.sort(kinds * len(is_counted) + grams.owners)
+    windows, kinds = np.unique(grams.values[chosen], return_inverse=True)
+    uses = np.sort(kinds * len(is_counted) + grams.owners[chosen])
     kinds, owners = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(is_counted))
     return windows, np.bincount(kinds[is_counted[owners]], minlength=len(windows))
 

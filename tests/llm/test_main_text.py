@@ -13,7 +13,7 @@ from rowcast.llm.queries.pages import page_texts
 from rowcast.llm.queries.tables import PAGES
 from rowcast.operators import lookups
 from tests.llm.support import Prose, with_clashing_columns
-from tests.support.tables import tuples
+from tests.support.tables import executed_plans, tuples
 
 
 def extracted(spark, pages, host=lambda number: "site.test", **options):
@@ -76,6 +76,19 @@ def test_a_rare_notice_is_judged_by_the_whole_host_at_any_part_size(spark, part_
     assert extracted(spark, pages + pages[:15], part_pages=part_pages) == wanted + wanted[:15]
 
 
+def test_pages_are_not_shuffled_and_leave_no_table_in_the_catalog(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    prose, tables = Prose(), spark.catalog.listTables()
+    notice, lines = prose.text(15), [prose.text(40) for _ in range(12)]
+    pages = [f"<article>{paragraphs([line, notice])}</article>" for line in lines]
+    with executed_plans(spark) as plans:
+        found = extracted(spark, pages + pages[:1], lambda number: number // 12, part_pages=2)
+    assert found == [*lines, f"{lines[0]}\n{notice}"]
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    assert shuffled and not any(re.search(r"\bblocks#", columns) for columns in shuffled)
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 @pytest.mark.parametrize("n_pages", [2, 20])
 def test_a_host_of_copies_keeps_its_article(spark, tag, n_pages):
