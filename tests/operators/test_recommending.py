@@ -1,6 +1,7 @@
 """Factorisation, top matches and item correlations, on both sides of their size limits."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from rowcast.frames import local_frame
 from rowcast.operators import lookups, matching
 from rowcast.operators.recommendation import alternating, rating_matrix
 from rowcast.operators.recommendation.alternating import Ratings, fit_users
-from rowcast.operators.recommendation.rule_grid import spans
+from rowcast.operators.recommendation.rule_grid import RuleGrid, spans, stacked
 from rowcast.operators.recommendation.rules import LeastSquares, Offsets
 from tests.support import brute_force as brute
 from tests.support.tables import assert_same_rows, close_to, physical_plan, tuples
@@ -78,6 +79,27 @@ def test_rules_fitted_together_do_not_affect_each_other(ratings):
         assert together[:, span] == close_to(matrix(prepared.fit(rule, iterations=2).users.table))
 
 
+def test_a_block_of_users_is_solved_exactly_without_holding_all_their_sums():
+    random, n_users = np.random.default_rng(6), 10_000
+    user = np.repeat(np.arange(n_users), random.geometric(1 / 6, n_users))
+    item, counts = random.integers(300, size=len(user)), random.integers(1, 3, size=len(user))
+    rating, grid = random.random(len(user)), RuleGrid([RULE, LeastSquares(10, 0.1)] * 4)
+    items = random.random((300, grid.width))
+    block = {"user_ids": range(n_users), "by_user": stacked(user, item, counts, counts * rating)}
+    tracemalloc.start()
+    try:
+        found = alternating._solve_users(grid, items, block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * n_users * grid.n_sums / 2
+    for one in [*range(0, n_users, 97), np.bincount(user).argmax()]:
+        rated = np.repeat(np.flatnonzero(user == one), counts[user == one])
+        for span in spans(grid.rules):
+            wanted = brute.ridge_vector(items[item[rated]][:, span], rating[rated], 0.1)
+            assert found[one, span] == close_to(wanted)
+
+
 def test_a_catalogue_too_large_for_tasks_gets_the_same_vectors(ratings, monkeypatch, configure):
     prepared = Ratings(ratings)
     rules = [RULE, Offsets(prepared.level.mean)]
